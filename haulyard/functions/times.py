@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, time, timezone
+from itertools import pairwise
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
@@ -70,3 +72,9 @@ def previous_month_value(value: str, months: WindowSpec, month: str = "month_sta
     """A monthly value in the calendar month just before; null if that month has no row."""
     adjacent = F.lag(month).over(months) == F.add_months(month, -1)
     return F.when(adjacent, F.lag(value).over(months))
+
+
+def periods(timestamp: str, cutoffs: Sequence[date]) -> list[Column]:
+    """One condition for each period that ascending UTC `cutoffs` divide time into."""
+    reached = [F.col(timestamp) >= utc_midnight(day) for day in cutoffs]
+    return [begun & ~over for begun, over in pairwise([F.lit(True), *reached, F.lit(False)])]

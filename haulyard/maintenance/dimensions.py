@@ -16,6 +16,12 @@ from haulyard.operators.ordered import with_row_number
 from haulyard.operators.ranking import first_per_key
 from haulyard.sources.warehouse import Warehouse
 
+_SITE_FIELDS = ("site_id", "site_name", "latitude", "longitude", "city", "state")
+
+# The silver columns that the site and vendor dimensions read.
+SITE_INPUTS = ("event_id", "failure_timestamp", *(f"location_{field}" for field in _SITE_FIELDS))
+VENDOR_INPUTS = ("vendor_id", "vendor_name", "event_timestamp", "event_id")
+
 
 def dim_date(failures: DataFrame, repairs: DataFrame) -> DataFrame:
     """The days on which failures occurred or repairs began, with their calendar attributes."""
@@ -43,8 +49,7 @@ def dim_site(failures: DataFrame) -> DataFrame:
     latest = first_per_key(
         failures, ["location_site_id"], [F.desc("failure_timestamp"), F.desc("event_id")]
     )
-    fields = ("site_id", "site_name", "latitude", "longitude", "city", "state")
-    sites = latest.select(*(F.col(f"location_{field}").alias(field) for field in fields))
+    sites = latest.select(*(F.col(f"location_{field}").alias(field) for field in _SITE_FIELDS))
     return with_row_number(sites, ["site_id"], "site_sk")
 
 
@@ -64,7 +69,7 @@ def dim_weather_condition(failures: DataFrame) -> DataFrame:
 
 def latest_vendors(repairs: DataFrame) -> DataFrame:
     """Each vendor's latest repair, which gives its current name."""
-    mentions = repairs.select("vendor_id", "vendor_name", "event_timestamp", "event_id")
+    mentions = repairs.select(*VENDOR_INPUTS)
     return first_per_key(mentions, ["vendor_id"], [F.desc("event_timestamp"), F.desc("event_id")])
 
 

@@ -133,10 +133,10 @@ def monthly_unplanned_downtime(spells: DataFrame) -> DataFrame:
 
 
 def fact_truck_downtime(
-    spells: DataFrame, trucks: DataFrame, sites: DataFrame, causes: DataFrame, weather: DataFrame
+    daily: DataFrame, trucks: DataFrame, sites: DataFrame, causes: DataFrame, weather: DataFrame
 ) -> DataFrame:
     """`daily_downtime` with the keys of the truck version, register site, cause and weather."""
-    keyed = join_one_version(daily_downtime(spells), trucks, "truck_id", "date_key", "truck_sk")
+    keyed = join_one_version(daily, trucks, "truck_id", "date_key", "truck_sk")
     keyed = with_dimension_key(keyed, sites, "site_sk", "site_id")
     keyed = with_dimension_key(keyed, causes, "downtime_cause_sk", "cause")
     keyed = with_dimension_key(keyed, weather, "weather_condition_sk", "weather_condition")

@@ -10,6 +10,38 @@ from haulyard.operators.joins import join_summary, with_dimension_key
 from haulyard.operators.versions import join_all_versions
 from haulyard.sources.schemas import SENSORS
 
+# The silver columns that pass into each fact unchanged.
+_FAILURE_DETAILS = (
+    "failure_timestamp",
+    "failure_code",
+    "severity",
+    "truck_odometer_miles",
+    "truck_engine_hours",
+    *SENSORS,
+    "weather_temperature_f",
+    "weather_humidity_pct",
+)
+_REPAIR_DETAILS = (
+    "repair_start_timestamp",
+    "repair_end_timestamp",
+    "repair_status",
+    "repair_category",
+    "labor_hours",
+)
+
+# All silver columns that each fact reads.
+FAILURE_FACT_INPUTS = (
+    *("failure_id", "truck_id", "location_site_id", "failure_type", "weather_condition"),
+    *_FAILURE_DETAILS,
+)
+REPAIR_FACT_INPUTS = (
+    *("repair_id", "addresses_failure_id", "truck_id", "location_site_id", "vendor_id"),
+    *_REPAIR_DETAILS,
+    "parts_used",
+)
+
+OPEN_FAILURE_SUMMARY = ("failure_id", "truck_id", "failure_timestamp", "severity")
+
 
 def parts_cost() -> Column:
     """Quantity times unit cost over a repair's `parts_used`; null if no entry has both.
@@ -50,14 +82,7 @@ def fact_failure_event(
         "site_sk",
         "failure_type_sk",
         "weather_condition_sk",
-        "failure_timestamp",
-        "failure_code",
-        "severity",
-        "truck_odometer_miles",
-        "truck_engine_hours",
-        *SENSORS,
-        "weather_temperature_f",
-        "weather_humidity_pct",
+        *_FAILURE_DETAILS,
     )
 
 
@@ -75,11 +100,7 @@ def fact_repair_event(
         "truck_sk",
         "site_sk",
         "vendor_sk",
-        "repair_start_timestamp",
-        "repair_end_timestamp",
-        "repair_status",
-        "repair_category",
-        "labor_hours",
+        *_REPAIR_DETAILS,
         "repair_cost",
         (seconds / SECONDS_PER_HOUR).alias("repair_duration_hours"),
     )
@@ -89,3 +110,19 @@ def open_failures(failures: DataFrame, repairs: DataFrame) -> DataFrame:
     """The failures that no repair addresses; any repair closes one, whatever its status."""
     addressed = repairs.select(F.col("addresses_failure_id").alias("failure_id")).distinct()
     return join_summary(failures, addressed, ["failure_id"], "left_anti")
+
+
+def open_failure_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Compare two lists of open failures: each event was opened, closed or is still open."""
+    summary = F.struct(*OPEN_FAILURE_SUMMARY)
+    compared = before.select("event_id", summary.alias("old")).join(
+        after.select("event_id", summary.alias("new")), "event_id", "full"
+    )
+    kind = (
+        F.when(F.col("old").isNull(), "opened")
+        .when(F.col("new").isNull(), "closed")
+        .otherwise("still_open")
+    )
+    return compared.withColumn("last_known", F.coalesce("new", "old")).select(
+        "event_id", kind.alias("change_kind"), "last_known.*"
+    )

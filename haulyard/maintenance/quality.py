@@ -44,10 +44,10 @@ _SKETCH_BITS = 14
 
 
 def silver_rule_report(latest: DataFrame) -> DataFrame:
-    """The outcomes of all silver rules, in one pass over the latest deliveries."""
+    """The outcomes of all silver rules, in one pass over the latest deliveries with details."""
     clean = EVENT_RULES.accepts()
     return rule_report(
-        with_details(latest),
+        latest,
         {
             EVENT_RULES: F.lit(True),
             FAILURE_RULES: clean & F.expr(IS_FAILURE),

@@ -7,18 +7,14 @@ takes its place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulyard.functions.times import parse_iso_timestamp
-from haulyard.operators.lineage import checkpoint
 from haulyard.operators.ranking import first_per_key
-from haulyard.rules import EVENT_RULES, FAILURE_RULES, REPAIR_RULES
-from haulyard.sources.inputs import read_source
+from haulyard.rules import FAILURE_RULES, REPAIR_RULES
 from haulyard.sources.schemas import EVENT_CONTEXT, SENSORS
 
-RANK = "_rank"
-
 IS_FAILURE = "event_type = 'FAILURE'"
 IS_REPAIR = "event_type = 'REPAIR'"
 
@@ -132,8 +128,9 @@ def clean_candidates(bronze: DataFrame) -> DataFrame:
     return latest_deliveries(flatten_events(bronze).select(*CLEAN_COLUMNS))
 
 
-def with_details(events: DataFrame, paths: tuple[str, ...] = _FAILURE_PATHS + _REPAIR_PATHS) -> DataFrame:
+def with_details(events: DataFrame) -> DataFrame:
     """Lift the failure and repair details of flattened events into columns, parsing times."""
+    paths = _FAILURE_PATHS + _REPAIR_PATHS
     return events.withColumns(
         {_leaf(p): parse_iso_timestamp(p) if p.endswith("_timestamp") else F.col(p) for p in paths}
     )
@@ -141,50 +138,19 @@ def with_details(events: DataFrame, paths: tuple[str, ...] = _FAILURE_PATHS + _R
 
 def failure_candidates(clean: DataFrame) -> DataFrame:
     """The rows of the failure table before its rules are enforced."""
-    return with_details(clean.where(IS_FAILURE), _FAILURE_PATHS).select(*FAILURE_COLUMNS)
+    return with_details(clean.where(IS_FAILURE)).select(*FAILURE_COLUMNS)
 
 
 def repair_candidates(clean: DataFrame) -> DataFrame:
     """The rows of the repair table before its rules are enforced."""
-    return with_details(clean.where(IS_REPAIR), _REPAIR_PATHS).select(*REPAIR_COLUMNS)
-
-
-def read_latest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`clean_candidates` straight from the bronze files, for analyses that need few columns.
-
-    A fingerprint would make Spark read every column, long notes included. The place of a row in
-    the files settles the last ties just as repeatably and leaves column pruning intact.
-    """
-    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    bronze = read_source(spark, data_dir, "bronze_events").withColumn("_place_in_files", place)
-    return latest_deliveries(flatten_events(bronze), F.col("_place_in_files"))
-
-
-def read_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean events, computed on the fly."""
-    return EVENT_RULES.enforce(read_latest_deliveries(spark, data_dir))
+    return with_details(clean.where(IS_REPAIR)).select(*REPAIR_COLUMNS)
 
 
-def failures_of(clean: DataFrame) -> DataFrame:
-    """The valid failures among clean events."""
-    return FAILURE_RULES.enforce(failure_candidates(clean))
+def is_valid_failure() -> Column:
+    """Whether a clean event, with its details lifted, belongs in the failure table."""
+    return F.expr(IS_FAILURE) & FAILURE_RULES.accepts()
 
 
-def repairs_of(clean: DataFrame) -> DataFrame:
-    """The valid repairs among clean events."""
-    return REPAIR_RULES.enforce(repair_candidates(clean))
-
-
-def split_once(clean: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
-    """Some columns of the failures and of the repairs, for a job that reads them repeatedly.
-
-    Both come from one narrow checkpoint, so bronze is scanned and deduplicated a single time.
-    """
-    valid = (F.expr(IS_FAILURE) & FAILURE_RULES.accepts()) | (
-        F.expr(IS_REPAIR) & REPAIR_RULES.accepts()
-    )
-    events = checkpoint(with_details(clean).where(valid).select("event_type", *columns))
-    return (
-        events.where(IS_FAILURE).select(*(c for c in columns if c in FAILURE_COLUMNS)),
-        events.where(IS_REPAIR).select(*(c for c in columns if c in REPAIR_COLUMNS)),
-    )
+def is_valid_repair() -> Column:
+    """Whether a clean event, with its details lifted, belongs in the repair table."""
+    return F.expr(IS_REPAIR) & REPAIR_RULES.accepts()

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from haulyard.sources.upsert import BATCH_ID
 from haulyard.sources.warehouse import Table
-from haulyard.streaming.runner import BATCH_ID
 
 BRONZE = Table(
     "maintenance_events_bronze",

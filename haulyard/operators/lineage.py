@@ -34,3 +34,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, for a result that is read several times."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: readers prune columns and joins know the true size."""
+    folder = scratch_folder(df.sparkSession)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable
-from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from haulyard.operators.expectations import Inspection, RuleSet
-from haulyard.sources.warehouse import Table, Warehouse
+from haulyard.sources.warehouse import Table, Warehouse, new_run_id
 
 EVENT_RULES = RuleSet(
     "maintenance_events_clean",
@@ -72,9 +70,8 @@ def record_rule_counts(
     warehouse: Warehouse, reports: Iterable[DataFrame], run_id: str | None = None
 ) -> None:
     """Keep rule reports under a run's id; recording an id again replaces its earlier counts."""
-    run_id = run_id or f"run-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
     counts = reduce(DataFrame.unionByName, reports)
-    warehouse.replace_partition(RULE_COUNTS, run_id, counts)
+    warehouse.replace_partition(RULE_COUNTS, run_id or new_run_id(), counts)
 
 
 def replace_checked(

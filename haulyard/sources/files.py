@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 COMPLETE = "_COMPLETE"
 
@@ -16,8 +16,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        location = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._system = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = self._system.makeQualified(location)
         self.path = self._location.toString()
 
@@ -30,9 +30,6 @@ class Folder:
     def make(self) -> None:
         self._system.mkdirs(self._location)
 
-    def is_empty(self) -> bool:
-        return not (self.exists() and self._system.listStatusIterator(self._location).hasNext())
-
     def mark(self, marker: str) -> None:
         """Leave an empty file, which appears either wholly or not at all."""
         self._system.create(self._location.suffix(f"/{marker}")).close()
@@ -40,12 +37,19 @@ class Folder:
     def has(self, marker: str) -> bool:
         return self._system.exists(self._location.suffix(f"/{marker}"))
 
+    def names(self) -> list[str]:
+        """The names of the files and subfolders, in order; none if the folder is missing."""
+        entries = self._system.listStatus(self._location) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def complete_children(self) -> list[Folder]:
         """The subfolders that are marked as completely written, in the order of their names."""
-        if not self.exists():
-            return []
-        names = sorted(entry.getPath().getName() for entry in self._system.listStatus(self._location))
-        return [self / name for name in names if self.has(f"{name}/{COMPLETE}")]
+        return [self / name for name in self.names() if self.has(f"{name}/{COMPLETE}")]
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Write rows into this folder, which holds no others, and read them back."""
+        rows.write.mode("append").parquet(self.path)
+        return self._spark.read.schema(rows.schema).parquet(self.path)
 
     @contextmanager
     def working_child(self) -> Iterator[Folder]:

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulyard.sources.rescue import parse_with_rescue
+from haulyard.sources.upsert import BatchWriter, ensure_batched
 from haulyard.sources.warehouse import Table, Warehouse
-from haulyard.streaming.runner import BATCH_ID, MAX_BYTES_PER_BATCH, run_batches
+from haulyard.streaming.runner import new_files, run_batches
 
 RUN_NUMBER = "_run_number"
 
@@ -16,13 +17,21 @@ _REPLAYED_PATH = r"/replay=(-?\d+)_([^/]*)/[^/]+$"
 
 
 def land_json_lines(
-    warehouse: Warehouse, rows: DataFrame, subfolder: str = "events", mode: str = "append"
+    warehouse: Warehouse,
+    rows: DataFrame,
+    subfolder: str = "events",
+    mode: str = "append",
+    file_set: str | None = None,
 ) -> str:
-    """Write each row as one line of JSON into the domain's raw folder, and return that folder."""
+    """Write each row as one line of JSON into the domain's raw folder, and return that folder.
+
+    `file_set` names a column that is not written but sorts the lines into folders.
+    """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"Mode must be 'append' or 'overwrite', not {mode!r}")
     folder = warehouse.raw_folder(subfolder)
-    rows.write.mode(mode).options(**_EXACT_TIMES).json(folder)
+    writer = rows.write.mode(mode).options(**_EXACT_TIMES, partitionOverwriteMode="static")
+    writer.save(folder, format="json", partitionBy=file_set)
     return folder
 
 
@@ -71,20 +80,21 @@ def ingest_json_lines(
     no line is lost or doubled. `run_number` is the caller's label for the rows of this run.
     """
     lines = (
-        warehouse.spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-        .option("maxFileAge", "36500d")
-        .text(warehouse.raw_folder(), recursiveFileLookup=True)
+        new_files(warehouse.spark)
+        .text(warehouse.raw_folder(), lineSep="\n")
         .where(F.col("value").rlike(r"\S"))
         .select("value", *_origin_columns())
     )
     rows = parse_with_rescue(lines, schema).withColumn(RUN_NUMBER, F.lit(run_number).cast("int"))
-    warehouse.ensure(table, rows.withColumn(BATCH_ID, F.lit(0)).schema)
-    run_batches(
-        warehouse, table.name, rows, lambda batch, n: warehouse.replace_partition(table, n, batch)
-    )
+    ensure_batched(warehouse, table, rows)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        BatchWriter(warehouse, table, batch_id).append(batch)
+
+    run_batches(warehouse, table.name, rows, store)
     return warehouse.read(table)
 
 
 def adopt_bronze_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     """Start a bronze table from rows ingested elsewhere, stored as the batch before the first."""
-    warehouse.replace_partition(table, -1, rows.withColumn(RUN_NUMBER, F.lit(None).cast("int")))
+    BatchWriter(warehouse, table, -1).append(rows.withColumn(RUN_NUMBER, F.lit(None).cast("int")))

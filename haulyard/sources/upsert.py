@@ -1,94 +1,118 @@
-"""Upserts and deletes on a partitioned Parquet table."""
+"""Appends, upserts and deletes on Parquet tables that are loaded in numbered batches.
 
-from __future__ import annotations
+Every batch owns one partition, so repeating a batch that was cut short doubles nothing. An upsert
+also takes the rows that it supersedes out of earlier partitions. Finding them reads only the key
+columns, and only the partitions that hold any are rewritten.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulyard.operators.joins import join_summary
-from haulyard.operators.lineage import checkpoint
 from haulyard.sources.files import COMPLETE
 from haulyard.sources.warehouse import Table, Warehouse
 
-_GONE = "_gone"
+BATCH_ID = "_batch_id"
+
 _PUBLISHED = "_PUBLISHED"
 
 
-class UpsertTarget:
-    """The writer of a table that changes by key; only partitions with changes are rewritten.
+def ensure_batched(warehouse: Warehouse, table: Table, like: DataFrame) -> None:
+    """Create the table with the columns of `like`, so that it can be read before any batch."""
+    warehouse.ensure(table, like.withColumn(BATCH_ID, F.lit(0)).schema)
+
 
-    Spark swaps partitions one after another, so a stop in between could lose one. Their new
-    content is therefore staged whole before the table is touched, and opening the target finishes
-    an upsert that was interrupted.
+def read_batched(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The rows of all batches, without their batch numbers."""
+    return warehouse.read(table).drop(BATCH_ID)
+
+
+class BatchWriter:
+    """What one batch sees of a table that is partitioned by `BATCH_ID`, and what it writes there.
+
+    Only the newest batch may be repeated under its own number, because later batches build on the
+    earlier ones. Opening the writer finishes a rewrite that a stop interrupted.
     """
 
-    def __init__(self, warehouse: Warehouse, table: Table):
+    def __init__(self, warehouse: Warehouse, table: Table, batch_id: int):
         self._warehouse = warehouse
         self._table = table
-        self._staging = warehouse.folder / f"staging/{table.name}"
+        self._batch_id = batch_id
+        self._staging = warehouse.folder / f"_staging/{table.name}"
         for leftover in self._staging.complete_children():
             if not leftover.has(_PUBLISHED):
-                self._publish(warehouse.spark.read.parquet(leftover.path))
+                self._overwrite_partitions(warehouse.spark.read.parquet(leftover.path))
                 leftover.mark(_PUBLISHED)
 
-    def stored(self, like: DataFrame) -> DataFrame:
-        """The stored rows with the columns of `like`; none before the first upsert."""
-        if self._warehouse.exists(self._table):
-            return self._warehouse.read(self._table).select(*like.columns)
-        return like.limit(0)
+        stored = [int(value) for value in warehouse.partition_values(table)]
+        if any(number > batch_id for number in stored):
+            raise ValueError(f"{table.name} is at batch {max(stored)}, past batch {batch_id}")
+        self.is_first = all(number == batch_id for number in stored)
+
+    def earlier(self) -> DataFrame:
+        """The rows that earlier batches left; there is no such table yet if `is_first`."""
+        return self._earlier_partitions().drop(BATCH_ID)
 
-    def upsert(self, changes: DataFrame, on: Sequence[str], delete: Column | None = None) -> None:
-        """Replace the stored rows that agree with any of `changes` in the non-null columns `on`.
+    def everything(self) -> DataFrame:
+        """All stored rows, including any that this batch has written."""
+        return read_batched(self._warehouse, self._table)
 
-        Changes that meet `delete` remove their matches and add nothing. The partition column
-        must be filled in all others; if it is part of `on`, no other partition is even read.
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Store the batch's rows and read them back."""
+        return self._warehouse.replace_partition(self._table, self._batch_id, rows)
+
+    def append_unseen(self, rows: DataFrame) -> DataFrame:
+        """Store, once each, the rows that no earlier batch has stored, and read them back."""
+        if self.is_first:
+            return self.append(rows.distinct())
+        with self._warehouse.working_folder() as folder:
+            offered = folder.hold(rows.distinct())
+            # If the batch is small, narrowing the table down to it first needs no shuffle.
+            seen = join_summary(self.earlier(), offered, rows.columns, "left_semi", null_safe=True)
+            return self.append(offered.subtract(seen))
+
+    def upsert(self, rows: DataFrame, keys: DataFrame) -> None:
+        """Let `rows` take the place of all stored rows that match one of the distinct `keys`.
+
+        A key that has no row among `rows` is thereby deleted.
         """
-        partition = self._table.partition_by
-        changes = checkpoint(changes.withColumn(_GONE, F.lit(False) if delete is None else delete))
-        added = changes.where(~F.col(_GONE))
-        if not self._warehouse.exists(self._table):
-            self._write(added)
-            self._warehouse.register(self._table, added.drop(_GONE).schema)
-            return
+        self.append(rows)
+        self.remove_earlier(keys)
 
-        stored = self._warehouse.read(self._table)
-        keys = changes.select(*on).distinct()
-        replaced = keys if partition in on else join_summary(stored, keys, on, "left_semi")
-        partitions = replaced.select(partition).union(added.select(partition)).distinct()
-        touched = [row[partition] for row in partitions.collect()]
-        if not touched:
+    def remove_earlier(self, keys: DataFrame) -> None:
+        """Delete the rows of earlier batches that match one of the distinct, non-null `keys`."""
+        if self.is_first:
             return
-        content = (
-            join_summary(
-                stored.where(F.col(partition).isin(touched)), keys.withColumn(_GONE, F.lit(True)), on
-            )
-            .fillna({_GONE: False})
-            .unionByName(added)
-        )
-        with self._staging.working_child() as staged:
-            content.write.mode("append").parquet(staged.path)
-            staged.mark(COMPLETE)
-            self._publish(self._warehouse.spark.read.schema(content.schema).parquet(staged.path))
-
-    def _write(self, rows: DataFrame) -> None:
-        partition = self._table.partition_by
-        (
-            rows.drop(_GONE)
-            .hint("rebalance", partition)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self._warehouse.table_folder(self._table), partitionBy=partition)
+        earlier = self._earlier_partitions()
+        marked = join_summary(earlier, keys.withColumn("_gone", F.lit(True)), keys.columns)
+        # One row per affected partition.
+        losses = (
+            marked.groupBy(BATCH_ID)
+            .agg(F.count("_gone").alias("gone"), F.count("*").alias("stored"))
+            .where("gone > 0")
+            .collect()
         )
+        thinned = [number for number, gone, stored in losses if gone < stored]
+        if thinned:
+            kept = marked.where(F.col(BATCH_ID).isin(thinned) & F.col("_gone").isNull())
+            self._rewrite(kept.drop("_gone"))
+        for number, gone, stored in losses:
+            if gone == stored:
+                self._warehouse.replace_partition(self._table, number, earlier.limit(0))
 
-    def _publish(self, staged: DataFrame) -> None:
-        """Overwrite the staged partitions. Removed rows are staged too, to show emptied ones."""
-        emptied = dict(staged.groupBy(self._table.partition_by).agg(F.every(_GONE)).collect())
-        if not emptied:
-            return
-        self._write(staged.where(~F.col(_GONE)))
-        nothing = staged.drop(_GONE).limit(0)
-        for value in (value for value, is_empty in emptied.items() if is_empty):
-            self._warehouse.replace_partition(self._table, value, nothing)
-        self._warehouse.add_partitions(self._table, nothing.schema, emptied)
+    def _earlier_partitions(self) -> DataFrame:
+        return self._warehouse.read(self._table).where(F.col(BATCH_ID) < self._batch_id)
+
+    def _rewrite(self, kept: DataFrame) -> None:
+        """Spark swaps partitions one by one, so their new content is first staged as a whole."""
+        with self._staging.working_child() as staging:
+            staged = staging.hold(kept)
+            staging.mark(COMPLETE)
+            self._overwrite_partitions(staged)
+
+    def _overwrite_partitions(self, rows: DataFrame) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._warehouse.table_folder(self._table), partitionBy=BATCH_ID)
+        self._warehouse.refresh(self._table)

@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timezone
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -28,6 +29,8 @@ from haulyard.sources.inputs import source_path
 from haulyard.sources.schemas import SOURCE_SCHEMAS
 
 SESSION_CATALOG = "spark_catalog"
+CATALOG_SETTING = "spark.haulyard.catalog"
+ROOT_SETTING = "spark.haulyard.root"
 
 # The known domains and the names of their raw folders.
 RAW_FOLDERS = {
@@ -48,6 +51,11 @@ class Table:
     partition_by: str | None = None
 
 
+def new_run_id() -> str:
+    """A unique name for a run that sorts by its starting time."""
+    return f"run-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
@@ -86,12 +94,24 @@ class Warehouse:
         schema = f"{domain}_{uuid.uuid4().hex[:12]}"
         return cls(spark, SESSION_CATALOG, domain, scratch_folder(spark), schema)
 
+    @classmethod
+    def of_session(cls, spark: SparkSession, domain: str) -> Warehouse:
+        """The warehouse that the session's settings name, or a scratch one if they name none."""
+        root = spark.conf.get(ROOT_SETTING, None)
+        if not root:
+            return cls.scratch(spark, domain)
+        return cls(spark, spark.conf.get(CATALOG_SETTING, SESSION_CATALOG), domain, root)
+
     def raw_folder(self, subfolder: str = "events") -> str:
         return f"{self.folder.path}/{RAW_FOLDERS[self.domain]}/{subfolder}"
 
     def checkpoint_folder(self, job: str) -> str:
         return f"{self.folder.path}/_checkpoints/{job}"
 
+    def working_folder(self) -> AbstractContextManager[Folder]:
+        """A new folder for the length of a `with` block, so that long runs leave no litter."""
+        return (self.folder / "_working").working_child()
+
     def model_folder(self, name: str) -> str:
         return f"{self.folder.path}/models/{name}"
 
@@ -139,23 +159,29 @@ class Warehouse:
         self.register(table, rows.schema)
         return self.read(table)
 
-    def replace_partition(self, table: Table, value: PartitionValue, rows: DataFrame) -> None:
-        """Write one partition and keep the others; writing it again doubles nothing."""
+    def replace_partition(self, table: Table, value: PartitionValue, rows: DataFrame) -> DataFrame:
+        """Write one partition and read it back; the others stay, and a repeat doubles nothing."""
+        name = self.full_name(table.name)
         folder = f"{self.table_folder(table)}/{table.partition_by}={value}"
         rows = rows.drop(table.partition_by)
         rows.write.mode("overwrite").parquet(folder)
-        self.add_partitions(table, rows.withColumn(table.partition_by, F.lit(value)).schema, [value])
-
-    def add_partitions(
-        self, table: Table, schema: StructType, values: Iterable[PartitionValue]
-    ) -> None:
-        """Tell the catalog about partitions whose files were just written."""
-        name = self.full_name(table.name)
-        if not self.spark.catalog.tableExists(name):
-            self.register(table, schema)
-            return
-        specs = " ".join(f"PARTITION ({table.partition_by} = {_literal(v)})" for v in values)
-        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {specs}")
+        if self.spark.catalog.tableExists(name):
+            partition = f"PARTITION ({table.partition_by} = {_literal(value)})"
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition}")
+        else:
+            self.register(table, rows.withColumn(table.partition_by, F.lit(value)).schema)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+    def partition_values(self, table: Table) -> list[str]:
+        """The values, as text, for which a partitioned table has a folder."""
+        prefix = f"{table.partition_by}="
+        names = (self.folder / table.name).names()
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+    def refresh(self, table: Table) -> None:
+        """Forget the cached file list of a table whose files were just rewritten."""
+        if self.exists(table):
+            self.spark.catalog.refreshTable(self.full_name(table.name))
 
     def swap(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a table in one step: readers see the old rows or the new ones, never a mix.
@@ -193,9 +219,8 @@ class Warehouse:
 
     def layer_of(self, table: Table) -> str:
         """The table's `quality` property as the catalog holds it."""
-        return self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name(table.name)} ('quality')").first()[
-            "value"
-        ]
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name(table.name)}")
+        return dict(properties.collect())["quality"]
 
     def inventory(self, totals: Mapping[Table, Iterable[Column]]) -> DataFrame:
         """Name, layer, row count and any further totals of tables, read back from storage."""

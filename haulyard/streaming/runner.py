@@ -1,44 +1,64 @@
-"""Starting the streams of a warehouse."""
+"""Reading tables as streams, and running streams from their checkpoints."""
 
 from __future__ import annotations
 
+import re
 import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from haulyard.sources.inputs import source_path
+from haulyard.sources.schemas import SOURCE_SCHEMAS
+from haulyard.sources.upsert import read_batched
 from haulyard.sources.warehouse import Table, Warehouse
 
-BATCH_ID = "_batch_id"
-
-# A backlog is worked off in batches of about this size, each with its own commit.
-MAX_BYTES_PER_BATCH = 256 * 1024**3
-
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# A backlog is worked off in batches of about this many bytes, each with its own commit.
+BATCH_BYTES_SETTING = "spark.haulyard.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 64 * 1024**3
 
 # Rows count however late they come, so state outgrows the heap and belongs on disk.
 _STATE_ON_DISK = {
-    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _starting = threading.Lock()
 
 
-def follow(warehouse: Warehouse, table: Table) -> DataFrame:
-    """Read an append-only table as a stream of its new files."""
-    return (
-        warehouse.spark.readStream.schema(warehouse.read(table).drop(BATCH_ID).schema)
-        .option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-        .parquet(warehouse.table_folder(table), recursiveFileLookup=True)
+def new_files(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every file once, however old it is when it appears."""
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    return spark.readStream.options(
+        maxBytesPerTrigger=batch_bytes, maxFileAge="36500d", recursiveFileLookup=True
     )
 
 
+def follow_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a source table as a stream of its files."""
+    # A stream needs a folder or a pattern, and the table may be a single file.
+    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", source_path(data_dir, name))
+    return new_files(spark).schema(SOURCE_SCHEMAS[name]).parquet(f"{literal[:-1]}[{literal[-1]}]")
+
+
+def follow_table(warehouse: Warehouse, table: Table) -> DataFrame:
+    """Read an append-only table as a stream of its files.
+
+    A repeated batch replaces its files. The stream skips those that are gone and delivers their
+    rows from the new files, so a row may come twice but is never lost.
+    """
+    reader = new_files(warehouse.spark).schema(read_batched(warehouse, table).schema)
+    return reader.option("ignoreMissingFiles", True).parquet(warehouse.table_folder(table))
+
+
 def run_batches(
     warehouse: Warehouse,
     job: str,
     stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
+    handle: Callable[[DataFrame, int], object],
     every: str | None = None,
     output_mode: str = "append",
 ) -> None:
@@ -48,24 +68,10 @@ def run_batches(
     repeatable. The run ends when it has caught up, or goes on if `every` names an interval
     such as "1 minute".
     """
-    _run(warehouse, job, stream.writeStream.outputMode(output_mode).foreachBatch(handle), every)
-
-
-def run_appending(
-    warehouse: Warehouse, table: Table, stream: DataFrame, every: str | None = None
-) -> DataFrame:
-    """Append a stream to a table exactly once through Spark's file sink, and read it back."""
-    writer = stream.writeStream.format("parquet").option("path", warehouse.table_folder(table))
-    warehouse.ensure(table, stream.schema)
-    _run(warehouse, table.name, writer, every)
-    warehouse.spark.catalog.refreshTable(warehouse.full_name(table.name))
-    return warehouse.read(table)
-
-
-def _run(warehouse: Warehouse, job: str, writer: DataStreamWriter, every: str | None) -> None:
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     writer = writer.option("checkpointLocation", warehouse.checkpoint_folder(job))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = _start(warehouse.spark, writer)
+    query = _start(stream.sparkSession, writer)
     try:
         query.awaitTermination()
     finally:
