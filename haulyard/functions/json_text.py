@@ -17,14 +17,13 @@ _STRING_LIST = rf"^\s*\[\s*(?:{_STRING}(?:\s*,\s*{_STRING})*+)?\s*\]\s*\z"
 
 def parse_whole(text: Column, data_type: str) -> Column:
     """Parse text that is exactly one JSON value of `data_type`; anything else gives null."""
-    # Inside a list, trailing text is either a syntax error or a second element.
+    # The parser reaches the closing member only if the value is complete and nothing trails it.
     parsed = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit("]}")),
-        f"items array<{data_type}>, damaged string",
-        {**STRICT_JSON, "columnNameOfCorruptRecord": "damaged"},
+        F.concat(F.lit('{"content":'), text, F.lit(',"closed":true}')),
+        f"content {data_type}, closed boolean",
+        STRICT_JSON,
     )
-    sound = F.filter(F.array(parsed), lambda p: p["damaged"].isNull() & (F.size(p["items"]) == 1))
-    return F.get(F.get(sound, 0)["items"], 0)
+    return F.get(F.filter(F.array(parsed), lambda whole: whole["closed"]), 0)["content"]
 
 
 def object_keys(text: Column) -> Column:

@@ -25,14 +25,12 @@ def parse_iso_timestamp(column: str) -> Column:
 
     A bare cast would apply the session's zone and would turn "10:15" into a time of today.
     """
-    text = F.col(column)
-    delimited = F.regexp_replace(text, _ANY_ISO, "$1-$2-$3T$4:$5:$6.$7$8")
-    zero_filled = F.regexp_replace(delimited, r"(?<=[T:.])(?!\d)", "00")
-    completed = F.regexp_replace(zero_filled, r"(\.\d+)$", "$1Z")
-    return (
-        F.when(text.rlike(_COMPLETE_ISO), text)
-        .when(text.rlike(_ANY_ISO), completed)
-        .try_cast("timestamp")
+    delimited = f"regexp_replace({column}, r'{_ANY_ISO}', '$1-$2-$3T$4:$5:$6.$7$8')"
+    zero_filled = rf"regexp_replace({delimited}, r'(?<=[T:.])(?!\d)', '00')"
+    with_zone = rf"regexp_replace({zero_filled}, r'(\.\d+)$', '$1Z')"
+    return F.expr(
+        f"""try_cast(CASE WHEN {column} RLIKE r'{_COMPLETE_ISO}' THEN {column}
+                          WHEN {column} RLIKE r'{_ANY_ISO}' THEN {with_zone} END AS timestamp)"""
     )
 
 

@@ -18,9 +18,11 @@ def land_events(
     return land_json_lines(warehouse, events.select(*EVENT_FIELDS), subfolder, mode)
 
 
-def ingest_events(warehouse: Warehouse, run_number: int | None = None) -> DataFrame:
+def ingest_events(
+    warehouse: Warehouse, run_number: int | None = None, every: str | None = None
+) -> DataFrame:
     """Append the files that landed since the last run to the bronze table, and return it."""
-    return ingest_json_lines(warehouse, BRONZE, EVENT_SCHEMA, run_number)
+    return ingest_json_lines(warehouse, BRONZE, EVENT_SCHEMA, run_number, every)
 
 
 def ingest_ledger(bronze: DataFrame) -> DataFrame:

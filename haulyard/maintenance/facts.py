@@ -48,11 +48,9 @@ def parts_cost() -> Column:
 
     The sum stays inside the row, so it needs no explode and no shuffle.
     """
-    prices = F.transform("parts_used", lambda part: part["quantity"] * part["unit_cost"])
-    return F.aggregate(
-        prices,
-        F.lit(None).cast("double"),
-        lambda total, price: F.coalesce(total + price, total, price),
+    prices = "transform(parts_used, part -> part.quantity * part.unit_cost)"
+    return F.expr(
+        f"aggregate({prices}, double(NULL), (total, price) -> coalesce(total + price, total, price))"
     )
 
 

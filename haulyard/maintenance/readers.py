@@ -38,7 +38,7 @@ def read_latest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     bronze = read_source(spark, data_dir, "bronze_events").withColumn("_place_in_files", place)
     events = with_cost_and_duration(silver.with_details(silver.flatten_events(bronze)))
-    return silver.latest_deliveries(events, F.col("_place_in_files"))
+    return silver.latest_deliveries(events, "_place_in_files")
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:

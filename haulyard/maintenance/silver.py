@@ -94,6 +94,8 @@ REPAIR_COLUMNS = (
     *_ORIGIN,
 )
 
+_FINGERPRINT = f"xxhash64({', '.join(CLEAN_COLUMNS)})"
+
 
 def flatten_events(bronze: DataFrame) -> DataFrame:
     """Parse the event time and add the sender, truck, location and weather fields as columns."""
@@ -101,7 +103,7 @@ def flatten_events(bronze: DataFrame) -> DataFrame:
     return flat.withColumn("event_timestamp", parse_iso_timestamp("event_timestamp"))
 
 
-def delivery_rank(last_resort: Column | None = None) -> Column:
+def delivery_rank(last_resort: str = _FINGERPRINT) -> Column:
     """Orders the flattened deliveries of one event; the greatest wins.
 
     Ingestion time decides, then event time, then the name of the source file. Of two lines that
@@ -109,16 +111,13 @@ def delivery_rank(last_resort: Column | None = None) -> Column:
     fingerprint of the content, so that retries and reruns make the same choice.
     """
     presence = (f"IF({f} IS NULL, 0, {1 << bit})" for bit, f in enumerate(reversed(_ESSENTIALS)))
-    return F.struct(
-        "_ingestion_timestamp",
-        "event_timestamp",
-        "_source_file",
-        F.expr(" + ".join(presence)).alias("completeness"),
-        (F.xxhash64(*CLEAN_COLUMNS) if last_resort is None else last_resort).alias("last_resort"),
+    return F.expr(
+        f"""struct(_ingestion_timestamp, event_timestamp, _source_file,
+                   {" + ".join(presence)} AS completeness, {last_resort} AS last_resort)"""
     )
 
 
-def latest_deliveries(events: DataFrame, last_resort: Column | None = None) -> DataFrame:
+def latest_deliveries(events: DataFrame, last_resort: str = _FINGERPRINT) -> DataFrame:
     """The winning delivery of each flattened event, valid or not; null ids count as one event."""
     return first_per_key(events, ["event_id"], [delivery_rank(last_resort).desc()])
 
@@ -131,9 +130,8 @@ def clean_candidates(bronze: DataFrame) -> DataFrame:
 def with_details(events: DataFrame) -> DataFrame:
     """Lift the failure and repair details of flattened events into columns, parsing times."""
     paths = _FAILURE_PATHS + _REPAIR_PATHS
-    return events.withColumns(
-        {_leaf(p): parse_iso_timestamp(p) if p.endswith("_timestamp") else F.col(p) for p in paths}
-    )
+    times = {_leaf(p): parse_iso_timestamp(_leaf(p)) for p in paths if p.endswith("_timestamp")}
+    return events.selectExpr("*", *paths).withColumns(times)
 
 
 def failure_candidates(clean: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Estimator, Pipeline, Transformer
+from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from haulyard.functions.numbers import or_zero
 from haulyard.functions.times import utc_midnight
 from haulyard.ml.features import FEATURE_KEY
-from haulyard.ml.risk import SEED, assembler, class_label
+from haulyard.ml.risk import SEED, assembler, class_label, fit
 from haulyard.operators.joins import join_summary
 from haulyard.operators.lineage import materialize
 from haulyard.sources.schemas import SENSORS
@@ -43,7 +43,7 @@ def _predict(
     """Add a `prediction` of `label` to the later rows; it is 0 if there is nothing to learn from."""
     if training.isEmpty():
         return later.withColumn("prediction", F.lit(0.0))
-    return Pipeline(stages=list(stages)).fit(training).transform(later)
+    return fit(stages, training).transform(later)
 
 
 def _estimate_repairs(costs: DataFrame, target: Column, cutoff: date) -> DataFrame:

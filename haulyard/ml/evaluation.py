@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,7 +59,7 @@ def compare_models(warehouse: Warehouse, readings: DataFrame, cutoff: date) -> D
     """Train three kinds of classifier before `cutoff`, and store and judge their later scores."""
     spark = warehouse.spark
     classifiers = {
-        "logistic_regression": LogisticRegression(),
+        "logistic_regression": risk.logistic_regression(),
         "decision_tree": DecisionTreeClassifier(maxDepth=5, seed=risk.SEED),
         "random_forest": risk.forest(),
     }

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -49,16 +50,38 @@ def forest() -> RandomForestClassifier:
     return RandomForestClassifier(numTrees=20, maxDepth=5, seed=SEED)
 
 
+def logistic_regression() -> GeneralizedLinearRegression:
+    """Unpenalised maximum likelihood; its `prediction` is the probability of label 1.
+
+    Reweighted least squares reaches the optimum in a handful of passes, where a gradient method
+    would need dozens for the same precision.
+    """
+    return GeneralizedLinearRegression(family="binomial", tol=1e-8)
+
+
+def fit(stages: Sequence[Estimator | Transformer], examples: DataFrame) -> PipelineModel:
+    """Fit a pipeline that can be applied anywhere.
+
+    A fresh forest holds the session in its training summary, and a session that has observed
+    metrics cannot be sent to executors. The copy leaves the summary behind.
+    """
+    return Pipeline(stages=list(stages)).fit(examples).copy()
+
+
+def _examples(readings: DataFrame) -> DataFrame:
+    return labelled(readings).select(*FEATURES, class_label(F.col("will_fail"), 2))
+
+
 def train(readings: DataFrame, classifier: Estimator | None = None) -> PipelineModel:
     """Fit a classifier, by default the forest, on the labelled readings.
 
     Until there are any, the model has no stages and sees no risk anywhere.
     """
-    examples = labelled(readings).select(*FEATURES, class_label(F.col("will_fail"), 2))
+    examples = _examples(readings)
     if examples.isEmpty():
         _log.warning("No labelled readings to learn from; every failure probability will be 0")
         return PipelineModel([])
-    return Pipeline(stages=[assembler(*FEATURES), classifier or forest()]).fit(examples)
+    return fit([assembler(*FEATURES), classifier or forest()], examples)
 
 
 def score(model: PipelineModel, readings: DataFrame) -> DataFrame:
@@ -66,17 +89,17 @@ def score(model: PipelineModel, readings: DataFrame) -> DataFrame:
 
     `readings` may be a stream.
     """
-    probability = vector_to_array("probability")[1] if model.stages else F.lit(0.0)
+    scored = model.transform(complete(readings))
+    if "probability" in scored.columns:
+        probability = vector_to_array("probability")[1]
+    else:
+        probability = F.col("prediction") if model.stages else F.lit(0.0)
     at_risk = F.col("failure_probability") > 0.5
-    return (
-        model.transform(complete(readings))
-        .withColumn("failure_probability", probability)
-        .select(
-            *readings.columns,
-            at_risk.cast("int").alias("prediction"),
-            "failure_probability",
-            F.when(at_risk, HIGH_RISK).otherwise(LOW_RISK).alias("failure_risk"),
-        )
+    return scored.withColumn("failure_probability", probability).select(
+        *readings.columns,
+        at_risk.cast("int").alias("prediction"),
+        "failure_probability",
+        F.when(at_risk, HIGH_RISK).otherwise(LOW_RISK).alias("failure_risk"),
     )
 
 
@@ -95,17 +118,12 @@ def feature_importance(readings: DataFrame) -> DataFrame:
 
 
 def failure_odds(readings: DataFrame) -> DataFrame:
-    """The change in the log odds of failure per unit of each feature, by maximum likelihood.
-
-    Reweighted least squares reaches the optimum in a handful of passes, where a gradient method
-    would need dozens for the same precision.
-    """
-    examples = labelled(readings)
+    """The change in the log odds of failure per unit of each feature."""
+    examples = _examples(readings)
     row_count = examples.count()
     coefficients = [0.0] * (1 + len(FEATURES))
     if row_count:
-        regression = GeneralizedLinearRegression(labelCol="will_fail", family="binomial", tol=1e-8)
-        model = regression.fit(assembler(*FEATURES).transform(examples))
+        model = logistic_regression().fit(assembler(*FEATURES).transform(examples))
         coefficients = [model.intercept, *model.coefficients.toArray().tolist()]
     return summary_frame(
         readings.sparkSession,

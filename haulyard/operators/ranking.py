@@ -17,7 +17,7 @@ def top_per_key(
     of the table sends no more than `limit` rows per task. Null keys form one group.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn(rank, position).where(F.col(rank) <= limit)
+    return df.withColumn(rank, position).where(f"{rank} <= {limit}")
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulyard.sources.rescue import parse_with_rescue
@@ -54,24 +54,26 @@ def replay_archived_lines(warehouse: Warehouse, lines: DataFrame) -> str:
     return warehouse.raw_folder()
 
 
-def _unescaped(name: Column) -> Column:
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+def _unescaped(name: str) -> str:
+    return f"url_decode(replace({name}, '+', '%2B'))"
 
 
-def _origin_columns() -> list[Column]:
+def _origin_columns() -> list[str]:
     """When and in which file a line arrived; replayed files keep what they first had."""
-    path = F.col("_metadata.file_path")
-    landed = F.regexp_extract(path, _REPLAYED_PATH, 1).try_cast("bigint")
+    replayed = f"_metadata.file_path RLIKE r'{_REPLAYED_PATH}'"
+    landed, name = (f"regexp_extract(_metadata.file_path, r'{_REPLAYED_PATH}', {n})" for n in (1, 2))
+    time = f"IF({replayed}, timestamp_micros(bigint({landed})), current_timestamp())"
     # The name is escaped twice: as a partition folder, and again as part of a URI.
-    name = _unescaped(_unescaped(F.regexp_extract(path, _REPLAYED_PATH, 2)))
-    return [
-        F.coalesce(F.timestamp_micros(landed), F.current_timestamp()).alias("_ingestion_timestamp"),
-        F.when(landed.isNull(), F.col("_metadata.file_name")).otherwise(name).alias("_source_file"),
-    ]
+    file = f"IF({replayed}, {_unescaped(_unescaped(name))}, {_unescaped('_metadata.file_name')})"
+    return [f"{time} AS _ingestion_timestamp", f"{file} AS _source_file"]
 
 
 def ingest_json_lines(
-    warehouse: Warehouse, table: Table, schema: str, run_number: int | None = None
+    warehouse: Warehouse,
+    table: Table,
+    schema: str,
+    run_number: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Append the non-blank lines of all new raw files to a bronze table, and return the table.
 
@@ -83,7 +85,7 @@ def ingest_json_lines(
         new_files(warehouse.spark)
         .text(warehouse.raw_folder(), lineSep="\n")
         .where(F.col("value").rlike(r"\S"))
-        .select("value", *_origin_columns())
+        .selectExpr("value", *_origin_columns())
     )
     rows = parse_with_rescue(lines, schema).withColumn(RUN_NUMBER, F.lit(run_number).cast("int"))
     ensure_batched(warehouse, table, rows)
@@ -91,7 +93,7 @@ def ingest_json_lines(
     def store(batch: DataFrame, batch_id: int) -> None:
         BatchWriter(warehouse, table, batch_id).append(batch)
 
-    run_batches(warehouse, table.name, rows, store)
+    run_batches(warehouse, table.name, rows, store, every)
     return warehouse.read(table)
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -11,6 +13,12 @@ from haulyard.functions.json_text import STRICT_JSON, object_keys, parse_whole
 RESCUED = "_rescued_data"
 
 _OBJECT = "map<string,variant>"
+_MEMBER_WITH_VALUE = r'"\s*+:\s*+(?!null)'
+
+# Members are written one by one because a map would refuse two equal paths.
+_MISFITS_AS_JSON = r"""
+    '{' || array_join(transform(_misfits, misfit ->
+        regexp_replace(to_json(map(misfit.key, misfit.value)), r'^\{|\}\z', '')), ',') || '}'"""
 
 
 def parse_with_rescue(lines: DataFrame, schema: str, text: str = "value") -> DataFrame:
@@ -20,68 +28,87 @@ def parse_with_rescue(lines: DataFrame, schema: str, text: str = "value") -> Dat
     of each undeclared or mistyped field to its value, or to a list of values for a field inside
     a list. A line that is not one complete JSON object gives null fields and is rescued whole.
     No line is lost and none raises an error.
+
+    A line that yields as many values as it has members is parsed only once. The others are parsed
+    again without a schema, to see what went missing.
     """
     struct = StructType.fromDDL(schema)
-    line, raw, typed = F.col(text), F.col("_raw"), F.col("_typed")
-    # An object that repeats a key cannot be a variant. It is still read, and also rescued whole.
-    readable = raw.isNotNull() | object_keys(line).isNotNull()
-    members = F.transform(
-        "_misfits", lambda misfit: _inside_braces(F.create_map(misfit["key"], misfit["value"]))
+    line = F.col(text)
+    # The parser reaches the closing member only if the line is complete and nothing trails it.
+    parsed = F.from_json(
+        F.concat(F.lit('{"fields":'), line, F.lit(',"closed":true}')),
+        StructType().add("fields", struct).add("closed", "boolean"),
+        STRICT_JSON,
     )
-    rescued = F.when(raw.isNull(), line).when(
-        F.size("_misfits") > 0, F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+    fits = F.expr(
+        f"(_parsed.closed AND _parsed.fields IS NOT NULL AND endswith(rtrim({text}), '}}') AND "
+        f"regexp_count({text}, r'{_MEMBER_WITH_VALUE}') = {_value_count('_parsed.fields', struct)}"
+        ") IS TRUE"
     )
+    # An object that repeats a key cannot be a variant. It is still read, and also rescued whole.
+    readable = F.expr("_fits OR _raw IS NOT NULL") | object_keys(line).isNotNull()
+    misfits = _misfits("_raw", "_parsed.fields", struct, "")
+    rescued = f"""
+        CASE WHEN _fits THEN NULL
+             WHEN _raw IS NULL THEN {text}
+             WHEN size(_misfits) > 0 THEN {_MISFITS_AS_JSON} END AS {RESCUED}"""
     return (
-        lines.withColumn("_raw", parse_whole(line, _OBJECT))
-        .withColumn("_typed", F.when(readable, F.from_json(line, struct, STRICT_JSON)))
-        .withColumn("_misfits", _misfits(raw, typed, struct, ""))
-        .select("_typed.*", *(c for c in lines.columns if c != text), rescued.alias(RESCUED))
+        lines.withColumn("_parsed", parsed)
+        .withColumn("_fits", fits)
+        .withColumn("_raw", F.when(~F.col("_fits"), parse_whole(line, _OBJECT)))
+        .withColumns(
+            {
+                "_typed": F.when(readable, F.col("_parsed.fields")),
+                "_misfits": F.expr(f"IF(_raw IS NULL, NULL, {misfits})"),
+            }
+        )
+        .selectExpr("_typed.*", *(c for c in lines.columns if c != text), rescued)
     )
 
 
-def _inside_braces(single_entry: Column) -> Column:
-    """Members are written one by one because a map would refuse two equal paths."""
-    return F.regexp_replace(F.to_json(single_entry), r"^\{|\}\z", "")
-
-
-def _entry(path: Column, value: Column) -> Column:
-    return F.struct(path.alias("key"), value.alias("value"))
-
-
-def _misfits(raw: Column, typed: Column, schema: StructType, prefix: str) -> Column:
-    """The (path, value) entries of a raw object that did not reach its typed counterpart."""
-
-    def is_lost(entry: Column) -> Column:
-        verdict = F.when(entry["value"].isNull() | F.is_variant_null(entry["value"]), False)
-        for name in schema.names:
-            verdict = verdict.when(entry["key"] == name, typed[name].isNull())
-        return verdict.otherwise(True)
-
-    found = [
-        F.transform(
-            F.filter(F.map_entries(raw), is_lost),
-            lambda entry: _entry(F.concat(F.lit(prefix), entry["key"]), entry["value"]),
-        )
-    ]
+def _nested(schema: StructType) -> Iterator[tuple[str, StructType, bool]]:
+    """Name and schema of each field that holds objects, and whether it holds a list of them."""
     for field in schema:
-        kind, path = field.dataType, f"{prefix}{field.name}."
-        sent, kept = raw[field.name], typed[field.name]
-        if isinstance(kind, StructType):
-            found.append(_misfits(sent.try_cast(_OBJECT), kept, kind, path))
-        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType):
-            found.append(_list_misfits(sent, kept, kind.elementType, path))
-    return F.when(typed.isNotNull(), F.flatten(F.array_compact(F.array(*found))))
-
-
-def _list_misfits(sent: Column, kept: Column, element: StructType, prefix: str) -> Column:
-    """The misfits of all objects in a list, with the values of one path gathered in a list."""
-    each = F.zip_with(
-        sent.try_cast(f"array<{_OBJECT}>"), kept, lambda r, t: _misfits(r, t, element, prefix)
-    )
-    entries = F.flatten(F.array_compact(each))
-    return F.transform(
-        F.array_distinct(entries["key"]),
-        lambda path: _entry(
-            path, F.filter(entries, lambda entry: entry["key"] == path)["value"].cast("variant")
-        ),
-    )
+        is_list = isinstance(field.dataType, ArrayType)
+        inner = field.dataType.elementType if is_list else field.dataType
+        if isinstance(inner, StructType):
+            yield field.name, inner, is_list
+
+
+def _value_count(typed: str, schema: StructType) -> str:
+    """SQL for the number of non-null fields of a typed object, at any depth."""
+    counts = [f"int({typed}.`{name}` IS NOT NULL)" for name in schema.names]
+    for name, inner, is_list in _nested(schema):
+        if is_list:
+            each = f"(total, item) -> total + {_value_count('item', inner)}"
+            counts.append(f"coalesce(aggregate({typed}.`{name}`, 0, {each}), 0)")
+        else:
+            counts.append(_value_count(f"{typed}.`{name}`", inner))
+    return f"({' + '.join(counts)})"
+
+
+def _misfits(raw: str, typed: str, schema: StructType, prefix: str) -> str:
+    """SQL for the (path, value) entries of a raw object that did not reach the typed one."""
+    lost = " ".join(f"WHEN '{name}' THEN {typed}.`{name}` IS NULL" for name in schema.names)
+    own = f"""
+        map_filter({raw}, (key, content) -> CASE key {lost} ELSE true END
+            AND content IS NOT NULL AND NOT is_variant_null(content))"""
+    found = [f"transform(map_entries({own}), e -> struct('{prefix}' || e.key AS key, e.value))"]
+    for name, inner, is_list in _nested(schema):
+        kept, path = f"{typed}.`{name}`", f"{prefix}{name}."
+        if is_list:
+            sent = f"try_cast({raw}['{name}'] AS array<{_OBJECT}>)"
+            found.append(_list_misfits(sent, kept, inner, path))
+        else:
+            found.append(_misfits(f"try_cast({raw}['{name}'] AS {_OBJECT})", kept, inner, path))
+    return f"IF({typed} IS NULL, NULL, flatten(array_compact(array({', '.join(found)}))))"
+
+
+def _list_misfits(sent: str, kept: str, element: StructType, prefix: str) -> str:
+    """SQL for the misfits of all objects in a list, with the values of a path in one list."""
+    each = f"zip_with({sent}, {kept}, (sent, kept) -> {_misfits('sent', 'kept', element, prefix)})"
+    return f"""
+        transform(array(flatten(array_compact({each}))), entries ->
+            transform(array_distinct(entries.key), path -> struct(
+                path AS key, cast(filter(entries, e -> e.key = path).value AS variant) AS value))
+        )[0]"""

@@ -19,9 +19,11 @@ from haulyard.transport.tables import BRONZE, TRIP_JOURNAL, TRUCK_DAY_TOTALS
 TRUCK_DAY = ("truck_id", "date_key")
 
 
-def ingest_tickets(warehouse: Warehouse, run_number: int | None = None) -> DataFrame:
+def ingest_tickets(
+    warehouse: Warehouse, run_number: int | None = None, every: str | None = None
+) -> DataFrame:
     """Append the ticket files that landed since the last run to the bronze table, and return it."""
-    return ingest_json_lines(warehouse, BRONZE, SOURCE_SCHEMAS["haul_trips"], run_number)
+    return ingest_json_lines(warehouse, BRONZE, SOURCE_SCHEMAS["haul_trips"], run_number, every)
 
 
 def latest_revisions(tickets: DataFrame) -> DataFrame:
