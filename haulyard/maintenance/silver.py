@@ -53,14 +53,17 @@ _REPAIR_PATHS = (
 # The fields whose presence makes one delivery more complete than another, weightiest first.
 _ESSENTIALS = (
     "event_type",
-    "truck_id",
+    "truck.truck_id",
     "failure.failure_id",
     "repair.repair_id",
-    "location_site_id",
-    "weather_condition",
+    "location.site_id",
+    "weather.condition",
     "service.vendor_id",
 )
 
+# What decides between two deliveries of one event, in this order; the greater value wins.
+_PRECEDENCE = ("_ingestion_timestamp", "event_timestamp", "_source_file", "_completeness")
+
 
 def _leaf(path: str) -> str:
     return path.rpartition(".")[2]
@@ -99,32 +102,33 @@ _FINGERPRINT = f"xxhash64({', '.join(CLEAN_COLUMNS)})"
 
 def flatten_events(bronze: DataFrame) -> DataFrame:
     """Parse the event time and add the sender, truck, location and weather fields as columns."""
-    flat = bronze.selectExpr("*", *(f"{path} AS {name}" for name, path in _CONTEXT.items()))
-    return flat.withColumn("event_timestamp", parse_iso_timestamp("event_timestamp"))
+    presence = (f"IF({f} IS NULL, 0, {1 << bit})" for bit, f in enumerate(reversed(_ESSENTIALS)))
+    return bronze.selectExpr(
+        "*",
+        *(f"{path} AS {name}" for name, path in _CONTEXT.items()),
+        f"{' + '.join(presence)} AS _completeness",
+    ).withColumn("event_timestamp", parse_iso_timestamp("event_timestamp"))
 
 
-def delivery_rank(last_resort: str = _FINGERPRINT) -> Column:
-    """Orders the flattened deliveries of one event; the greatest wins.
+def latest_deliveries(events: DataFrame, last_resort: str = _FINGERPRINT) -> DataFrame:
+    """The winning delivery of each flattened event, valid or not; null ids count as one event.
 
     Ingestion time decides, then event time, then the name of the source file. Of two lines that
     agree in all three the more complete one wins, and failing that `last_resort`, by default a
     fingerprint of the content, so that retries and reruns make the same choice.
     """
-    presence = (f"IF({f} IS NULL, 0, {1 << bit})" for bit, f in enumerate(reversed(_ESSENTIALS)))
-    return F.expr(
-        f"""struct(_ingestion_timestamp, event_timestamp, _source_file,
-                   {" + ".join(presence)} AS completeness, {last_resort} AS last_resort)"""
-    )
+    order = [*map(F.desc, _PRECEDENCE), F.expr(last_resort).desc()]
+    return first_per_key(events, ["event_id"], order)
 
 
-def latest_deliveries(events: DataFrame, last_resort: str = _FINGERPRINT) -> DataFrame:
-    """The winning delivery of each flattened event, valid or not; null ids count as one event."""
-    return first_per_key(events, ["event_id"], [delivery_rank(last_resort).desc()])
+def delivery_rank() -> Column:
+    """The order of `latest_deliveries` as one value that can be stored; the greatest wins."""
+    return F.expr(f"struct({', '.join(_PRECEDENCE)}, {_FINGERPRINT} AS fingerprint)")
 
 
 def clean_candidates(bronze: DataFrame) -> DataFrame:
     """The rows of the clean table before its rules are enforced."""
-    return latest_deliveries(flatten_events(bronze).select(*CLEAN_COLUMNS))
+    return latest_deliveries(flatten_events(bronze)).selectExpr(*CLEAN_COLUMNS)
 
 
 def with_details(events: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -239,7 +240,7 @@ class Warehouse:
         path = self.folder.path
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace} LOCATION {_literal(path)}")
         details = dict(self.spark.sql(f"DESCRIBE SCHEMA {self.namespace}").collect())
-        if Folder(self.spark, details["Location"]).path != path:
+        if Folder(self.spark, unquote(details["Location"])).path != path:
             raise ValueError(f"{self.namespace} is stored at {details['Location']}, not at {path}")
 
     def _reattach(self, table: Table) -> bool:

@@ -39,8 +39,8 @@ OPEN_FAILURE_COLUMNS = (
 
 def ranked_deliveries(bronze: DataFrame) -> DataFrame:
     """Bronze rows in the shape of the clean table, each with its rank among its event's rows."""
-    events = silver.flatten_events(bronze).selectExpr(*silver.CLEAN_COLUMNS)
-    return events.withColumn(RANK, silver.delivery_rank())
+    events = silver.flatten_events(bronze).withColumn(RANK, silver.delivery_rank())
+    return events.selectExpr(*silver.CLEAN_COLUMNS, RANK)
 
 
 def _best_of_batch(deliveries: DataFrame) -> DataFrame:
