@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulyard.functions.numbers import or_zero
@@ -122,17 +122,15 @@ def audit_history(history: DataFrame) -> DataFrame:
     )
 
 
-def in_force_on(day: Column) -> Column:
-    """Whether a version is in force on a day."""
-    return (F.col(START) <= day) & (F.col(END).isNull() | (day < F.col(END)))
-
-
 def monthly_snapshots(history: DataFrame, first: date, last: date) -> DataFrame:
-    """The version of each truck on `first` and on the same day of each month up to `last`.
+    """The version of each truck on `first` and on the same day of each month up to that of `last`.
 
     Where versions overlap, the latest start wins, then the greatest key.
     """
-    dates = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))
-    in_force = history.withColumn("snapshot_date", F.explode(F.filter(dates, in_force_on)))
+    months = range((last.year - first.year) * 12 + last.month - first.month + 1)
+    dates = ", ".join(f"add_months(DATE '{first}', {month})" for month in months)
+    in_force = history.selectExpr("*", f"explode(array({dates})) AS snapshot_date").where(
+        f"{START} <= snapshot_date AND ({END} IS NULL OR snapshot_date < {END})"
+    )
     newest = [F.desc(START), F.desc("truck_sk")]
     return first_per_key(in_force, ["snapshot_date", "truck_id"], newest)

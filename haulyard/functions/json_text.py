@@ -15,20 +15,20 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _STRING_LIST = rf"^\s*\[\s*(?:{_STRING}(?:\s*,\s*{_STRING})*+)?\s*\]\s*\z"
 
 
-def parse_whole(text: Column, data_type: str) -> Column:
-    """Parse text that is exactly one JSON value of `data_type`; anything else gives null."""
-    # The parser reaches the closing member only if the value is complete and nothing trails it.
-    parsed = F.from_json(
-        F.concat(F.lit('{"content":'), text, F.lit(',"closed":true}')),
-        f"content {data_type}, closed boolean",
-        STRICT_JSON,
-    )
-    return F.get(F.filter(F.array(parsed), lambda whole: whole["closed"]), 0)["content"]
+def parse_marked(text: Column, data_type: str) -> Column:
+    """A struct of the parsed `content` and a mark `closed`.
+
+    The mark is a member put after the text. The parser reaches it, and it is true, only if the text
+    is one complete value with nothing trailing it.
+    """
+    marked = F.concat(F.lit('{"content":'), text, F.lit(',"closed":true}'))
+    return F.from_json(marked, f"content {data_type}, closed boolean", STRICT_JSON)
 
 
 def object_keys(text: Column) -> Column:
     """The distinct top-level keys of a complete JSON object; null for any other text."""
-    return F.array_distinct(F.map_keys(parse_whole(text, "map<string,string>")))
+    complete = F.filter(F.array(parse_marked(text, "map<string,string>")), lambda p: p["closed"])
+    return F.array_distinct(F.map_keys(F.get(complete, 0)["content"]))
 
 
 def string_list(text: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from haulyard.maintenance import downtime, facts, notes, readers, reliability, repairs
-from haulyard.maintenance.readers import EventExtract
+from haulyard.maintenance.readers import extract_events
 from haulyard.sources.inputs import read_source
 
 
@@ -33,7 +33,7 @@ def open_failure_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trucks that are down now, ranked by the severity and age of their open failures."""
     links = ("failure_id", "addresses_failure_id")
     details = ("truck_id", "severity", "failure_timestamp", "event_timestamp")
-    extract = EventExtract(spark, data_dir, *links, *details)
+    extract = extract_events(spark, data_dir, *links, *details).stored()
     return downtime.triage(facts.open_failures(extract.failures, extract.repairs), extract.events)
 
 
@@ -91,7 +91,8 @@ def repair_costs(spark: SparkSession, data_dir: str) -> DataFrame:
         "duration_hours",
         "parts_cost",
     )
-    return readers.read_repair_costs(spark, data_dir, *own).drop("addresses_failure_id")
+    costs = readers.read_repair_costs(spark, data_dir, *own)
+    return costs.select("event_id", *own, "failure_type", "severity", "failure_timestamp")
 
 
 def mttr_by_failure_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +110,7 @@ def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each repair, whether and when the truck had the same type of failure again."""
     columns = (*readers.LINK_COLUMNS, "truck_id", "vendor_id", "repair_end_timestamp")
-    extract = EventExtract(spark, data_dir, *columns)
+    extract = extract_events(spark, data_dir, *columns)
     return repairs.repair_effectiveness(
         repairs.with_addressed_failure(extract.repairs, extract.failures),
         reliability.dated_failures(extract.failures),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulyard.functions.numbers import ratio
+from haulyard.functions.times import SECONDS_PER_DAY
 from haulyard.operators.lineage import materialize
 
 # The fields of `notes` and who writes them.
@@ -46,12 +47,33 @@ def themes_of(text: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(words, with_pairs)))
 
 
+def _mentions(notes: DataFrame) -> DataFrame:
+    """How often and when each kind of author mentions each theme, per system."""
+    return (
+        notes.groupBy("author", "text", "system")
+        .agg(
+            F.count("*").alias("notes"),
+            F.count_if("recent").alias("recent"),
+            F.min("event_timestamp").alias("first_seen"),
+            F.max("event_timestamp").alias("last_seen"),
+        )
+        .withColumn("theme", F.explode(themes_of(F.col("text"))))
+        .groupBy("author", "theme", "system")
+        .agg(
+            F.sum("notes").alias("notes"),
+            F.sum("recent").alias("recent"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+    )
+
+
 def note_themes(events: DataFrame, min_notes: int = 3) -> DataFrame:
     """The themes that each kind of author mentions in at least `min_notes` clean events.
 
     `top_system` is the failure type, or for repairs the category, that a theme most often comes
     with. `recent_lift` compares the theme's share of the notes of the last 90 days with its share
-    overall; above 1 it is on the rise.
+    overall; above 1 it is on the rise. Notes that repeat word for word are taken apart only once.
     """
     texts = F.create_map(*(c for f, a in AUTHORS.items() for c in (F.lit(a), F.col("notes")[f])))
     notes = materialize(
@@ -61,23 +83,15 @@ def note_themes(events: DataFrame, min_notes: int = 3) -> DataFrame:
             F.explode(texts).alias("author", "text"),
         ).where(F.col("text").rlike(r"\S"))
     )
-    recent_from = notes.agg(F.max("event_timestamp")).scalar() - F.expr(
-        f"INTERVAL {RECENT_DAYS * 24} HOURS"
-    )
-    notes = notes.withColumn("recent", F.col("event_timestamp") > recent_from)
+    latest = F.lit(notes.agg(F.unix_seconds(F.max("event_timestamp"))).first()[0])
+    age_seconds = latest - F.unix_seconds("event_timestamp")
+    notes = notes.withColumn("recent", age_seconds < RECENT_DAYS * SECONDS_PER_DAY)
     written = notes.groupBy("author").agg(
         F.count("*").alias("all_notes"), F.count_if("recent").alias("all_recent")
     )
     commonest = F.min(F.when(F.col("system").isNotNull(), F.struct(-F.col("notes"), "system")))
     themes = (
-        notes.withColumn("theme", F.explode(themes_of(F.col("text"))))
-        .groupBy("author", "theme", "system")
-        .agg(
-            F.count("*").alias("notes"),
-            F.count_if("recent").alias("recent"),
-            F.min("event_timestamp").alias("first_seen"),
-            F.max("event_timestamp").alias("last_seen"),
-        )
+        _mentions(notes)
         .groupBy("author", "theme")
         .agg(
             F.sum("notes").alias("note_count"),

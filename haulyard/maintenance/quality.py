@@ -9,12 +9,14 @@ from haulyard.functions.json_text import object_keys
 from haulyard.maintenance.silver import (
     IS_FAILURE,
     IS_REPAIR,
+    PRECEDENCE,
     flatten_events,
-    latest_deliveries,
     with_details,
 )
 from haulyard.operators.expectations import one_row_per_problem, rule_report
 from haulyard.operators.joins import join_summary
+from haulyard.operators.lineage import materialize
+from haulyard.operators.ranking import first_per_key
 from haulyard.rules import (
     DOWNTIME_MEASURES,
     DOWNTIME_RULES,
@@ -59,11 +61,9 @@ def silver_rule_report(latest: DataFrame) -> DataFrame:
 def rejected_events(bronze: DataFrame) -> DataFrame:
     """The bronze rows that a silver table drops, whole, with `dataset` and `failed_rules`.
 
-    A superseded delivery is not a reject, but every row without an event id is.
+    A superseded delivery is not a reject, but every row without an event id is. Only the few
+    invalid rows are shuffled whole; the valid ones contribute just their order of precedence.
     """
-    events = flatten_events(bronze.withColumn("_delivered", F.struct(*bronze.columns)))
-    has_id = F.col("event_id").isNotNull()
-    judged = with_details(latest_deliveries(events.where(has_id)).union(events.where(~has_id)))
     verdicts = [
         F.when(
             F.expr(scope) & ~rules.accepts(),
@@ -77,11 +77,25 @@ def rejected_events(bronze: DataFrame) -> DataFrame:
             (REPAIR_RULES, IS_REPAIR),
         )
     ]
-    return (
-        judged.withColumn("_verdict", F.coalesce(*verdicts))
-        .where(F.col("_verdict").isNotNull())
-        .select("_verdict.*", "_delivered.*")
+    events = with_details(flatten_events(bronze.selectExpr("*", "struct(*) AS _delivered")))
+    events = events.withColumns({"_verdict": F.coalesce(*verdicts), "_order": F.struct(*PRECEDENCE)})
+    invalid = materialize(
+        events.where("_verdict IS NOT NULL").select("event_id", "_order", "_verdict", "_delivered")
+    )
+    latest_first = [F.desc("_order"), F.desc("_delivered")]
+    suspects = first_per_key(invalid.where("event_id IS NOT NULL"), ["event_id"], latest_first)
+    contested = invalid.select("event_id").distinct()
+    rivals = (
+        join_summary(events.where("_verdict IS NULL"), contested, ["event_id"], "left_semi")
+        .groupBy("event_id")
+        .agg(F.max("_order").alias("_rival"))
+    )
+    standing = (
+        suspects.join(rivals, "event_id", "left")
+        .where("_rival IS NULL OR _rival < _order")
+        .drop("_rival")
     )
+    return standing.union(invalid.where("event_id IS NULL")).select("_verdict.*", "_delivered.*")
 
 
 def downtime_rule_report(downtime: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 Analyses use these instead of storing the wide silver tables first. Everything that can be derived
 row by row is derived before the deduplication, so Spark reads only the nested fields that an
-analysis needs and shuffles parsed times and summed costs rather than texts and lists.
+analysis needs and shuffles verdicts, parsed times and summed costs rather than texts and lists.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,61 +31,82 @@ LINK_COLUMNS = (
 )
 
 
-def read_latest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_latest_deliveries(spark: SparkSession, data_dir: str, *pinned: str) -> DataFrame:
     """The winning delivery of each event, valid or not, with all details as columns.
 
     A fingerprint would make Spark read every column, long notes included. The place of a row in
-    the files settles the last ties just as repeatably and leaves column pruning intact.
+    the files settles the last ties just as repeatably and leaves column pruning intact. `pinned`
+    columns come after it in the order, where they decide nothing but are safe from pruning.
     """
-    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    bronze = read_source(spark, data_dir, "bronze_events").withColumn("_place_in_files", place)
+    bronze = read_source(spark, data_dir, "bronze_events").selectExpr(
+        "*", "xxhash64(_metadata.file_name, _metadata.row_index) AS _place_in_files"
+    )
+    verdicts = {
+        "_is_clean": EVENT_RULES.accepts(),
+        "_is_failure": silver.is_valid_failure(),
+        "_is_repair": silver.is_valid_repair(),
+    }
     events = with_cost_and_duration(silver.with_details(silver.flatten_events(bronze)))
-    return silver.latest_deliveries(events, "_place_in_files")
+    return silver.latest_deliveries(events.withColumns(verdicts), ["_place_in_files", *pinned])
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean events, with all details as columns."""
-    return EVENT_RULES.enforce(read_latest_deliveries(spark, data_dir))
+    return read_latest_deliveries(spark, data_dir).where("_is_clean")
 
 
 def read_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the silver failure table."""
-    failures = read_events(spark, data_dir).where(silver.is_valid_failure())
-    return failures.selectExpr(*silver.FAILURE_COLUMNS)
+    return EventExtract(read_events(spark, data_dir)).failures
 
 
 def read_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the silver repair table, with `duration_hours` and `parts_cost`."""
-    repairs = read_events(spark, data_dir).where(silver.is_valid_repair())
-    return repairs.selectExpr(*_COSTED_REPAIR_COLUMNS)
+    return EventExtract(read_events(spark, data_dir)).repairs
 
 
+@dataclass(frozen=True)
 class EventExtract:
-    """A few columns of the clean `events`, `failures` and `repairs`, for reading repeatedly.
+    """Some columns of the clean `events`, and the valid `failures` and `repairs` among them."""
 
-    All three come from one narrow copy, so bronze is scanned and deduplicated a single time.
-    """
+    events: DataFrame
+
+    @property
+    def failures(self) -> DataFrame:
+        return self._part("_is_failure", silver.FAILURE_COLUMNS)
+
+    @property
+    def repairs(self) -> DataFrame:
+        return self._part("_is_repair", _COSTED_REPAIR_COLUMNS)
 
-    def __init__(self, spark: SparkSession, data_dir: str, *columns: str):
-        roles = {"_is_failure": silver.is_valid_failure(), "_is_repair": silver.is_valid_repair()}
-        events = read_events(spark, data_dir).withColumns(roles)
-        self.events = materialize(events.select(*roles, *dict.fromkeys(columns)))
-        self.failures = self._part("_is_failure", silver.FAILURE_COLUMNS)
-        self.repairs = self._part("_is_repair", _COSTED_REPAIR_COLUMNS)
+    def stored(self) -> EventExtract:
+        """The same extract read from a copy, for a job that runs several queries on it."""
+        return EventExtract(materialize(self.events))
 
     def _part(self, role: str, own_columns: tuple[str, ...]) -> DataFrame:
-        return self.events.where(role).select(*(c for c in self.events.columns if c in own_columns))
+        columns = [column for column in self.events.columns if column in own_columns]
+        return self.events.where(role).selectExpr(*sorted(columns, key=own_columns.index))
+
+
+def extract_events(spark: SparkSession, data_dir: str, *columns: str) -> EventExtract:
+    """A few `columns` for a query that reads both failures and repairs.
+
+    Both sides shuffle the same columns, so Spark scans and shuffles bronze once for the two.
+    """
+    pinned = ("_is_failure", "_is_repair", *dict.fromkeys(columns))
+    latest = read_latest_deliveries(spark, data_dir, *pinned)
+    return EventExtract(latest.where("_is_clean").selectExpr(*pinned))
 
 
 def read_repair_costs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Some `columns` of the repairs, with type, severity and time of the failure addressed."""
-    extract = EventExtract(spark, data_dir, *LINK_COLUMNS, *columns)
+    extract = extract_events(spark, data_dir, *LINK_COLUMNS, *columns)
     return with_addressed_failure(extract.repairs, extract.failures)
 
 
 def read_failure_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Waiting time, repair time and total downtime of each failure."""
-    extract = EventExtract(spark, data_dir, *downtime.DOWNTIME_INPUTS)
+    extract = extract_events(spark, data_dir, *downtime.DOWNTIME_INPUTS)
     return downtime.failure_downtime(extract.failures, extract.repairs)
 
 

@@ -7,6 +7,8 @@ takes its place.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,19 +52,20 @@ _REPAIR_PATHS = (
     "service.parts_used",
 )
 
-# The fields whose presence makes one delivery more complete than another, weightiest first.
+# The values whose presence makes one delivery more complete than another, weightiest first. Those
+# that the drop rules ask for come first, so a valid delivery beats an invalid twin.
 _ESSENTIALS = (
     "event_type",
     "truck.truck_id",
-    "failure.failure_id",
-    "repair.repair_id",
+    """CASE event_type WHEN 'FAILURE' THEN failure.failure_id
+                       WHEN 'REPAIR' THEN repair.repair_id ELSE event_type END""",
     "location.site_id",
     "weather.condition",
     "service.vendor_id",
 )
 
 # What decides between two deliveries of one event, in this order; the greater value wins.
-_PRECEDENCE = ("_ingestion_timestamp", "event_timestamp", "_source_file", "_completeness")
+PRECEDENCE = ("_ingestion_timestamp", "event_timestamp", "_source_file", "_completeness")
 
 
 def _leaf(path: str) -> str:
@@ -97,8 +100,6 @@ REPAIR_COLUMNS = (
     *_ORIGIN,
 )
 
-_FINGERPRINT = f"xxhash64({', '.join(CLEAN_COLUMNS)})"
-
 
 def flatten_events(bronze: DataFrame) -> DataFrame:
     """Parse the event time and add the sender, truck, location and weather fields as columns."""
@@ -110,20 +111,21 @@ def flatten_events(bronze: DataFrame) -> DataFrame:
     ).withColumn("event_timestamp", parse_iso_timestamp("event_timestamp"))
 
 
-def latest_deliveries(events: DataFrame, last_resort: str = _FINGERPRINT) -> DataFrame:
+def latest_deliveries(events: DataFrame, last_resort: Sequence[str] = ()) -> DataFrame:
     """The winning delivery of each flattened event, valid or not; null ids count as one event.
 
     Ingestion time decides, then event time, then the name of the source file. Of two lines that
     agree in all three the more complete one wins, and failing that `last_resort`, by default a
     fingerprint of the content, so that retries and reruns make the same choice.
     """
-    order = [*map(F.desc, _PRECEDENCE), F.expr(last_resort).desc()]
-    return first_per_key(events, ["event_id"], order)
+    order = [*PRECEDENCE, *(last_resort or [delivery_rank()["fingerprint"]])]
+    return first_per_key(events, ["event_id"], [F.desc(value) for value in order])
 
 
-def delivery_rank() -> Column:
+def delivery_rank(content: Sequence[str] = CLEAN_COLUMNS) -> Column:
     """The order of `latest_deliveries` as one value that can be stored; the greatest wins."""
-    return F.expr(f"struct({', '.join(_PRECEDENCE)}, {_FINGERPRINT} AS fingerprint)")
+    fingerprint = f"xxhash64({', '.join(content)})"
+    return F.expr(f"struct({', '.join(PRECEDENCE)}, {fingerprint} AS fingerprint)")
 
 
 def clean_candidates(bronze: DataFrame) -> DataFrame:

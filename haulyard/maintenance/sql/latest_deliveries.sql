@@ -6,6 +6,7 @@ FROM dated_deliveries
 QUALIFY row_number() OVER (
     PARTITION BY event_id
     ORDER BY _ingestion_timestamp DESC, event_time DESC NULLS LAST, _source_file DESC,
-             event_type IS NULL, truck.truck_id IS NULL, failure.failure_id IS NULL,
-             repair.repair_id IS NULL, location.site_id IS NULL, weather.condition IS NULL,
-             service.vendor_id IS NULL) = 1
+             event_type IS NULL, truck.truck_id IS NULL,
+             event_type = 'FAILURE' AND failure.failure_id IS NULL
+                 OR event_type = 'REPAIR' AND repair.repair_id IS NULL,
+             location.site_id IS NULL, weather.condition IS NULL, service.vendor_id IS NULL) = 1

@@ -13,6 +13,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulyard.operators.lineage import checkpoint
 from haulyard.sources.inputs import summary_frame
 
 FEATURES = ("equipment_age_days", "avg_temperature", "vibration_level", "maintenance_count")
@@ -47,7 +48,7 @@ def assembler(*columns: str) -> VectorAssembler:
 
 def forest() -> RandomForestClassifier:
     """The standard failure classifier."""
-    return RandomForestClassifier(numTrees=20, maxDepth=5, seed=SEED)
+    return RandomForestClassifier(numTrees=20, maxDepth=5, seed=SEED, rawPredictionCol="")
 
 
 def logistic_regression() -> GeneralizedLinearRegression:
@@ -62,9 +63,13 @@ def logistic_regression() -> GeneralizedLinearRegression:
 def fit(stages: Sequence[Estimator | Transformer], examples: DataFrame) -> PipelineModel:
     """Fit a pipeline that can be applied anywhere.
 
+    Fitting passes over the examples many times, so a few files are first spread over all cores.
     A fresh forest holds the session in its training summary, and a session that has observed
     metrics cannot be sent to executors. The copy leaves the summary behind.
     """
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    if examples.rdd.getNumPartitions() < cores:
+        examples = checkpoint(examples.repartition(cores))
     return Pipeline(stages=list(stages)).fit(examples).copy()
 
 
@@ -123,7 +128,7 @@ def failure_odds(readings: DataFrame) -> DataFrame:
     row_count = examples.count()
     coefficients = [0.0] * (1 + len(FEATURES))
     if row_count:
-        model = logistic_regression().fit(assembler(*FEATURES).transform(examples))
+        model = fit([assembler(*FEATURES), logistic_regression()], examples).stages[-1]
         coefficients = [model.intercept, *model.coefficients.toArray().tolist()]
     return summary_frame(
         readings.sparkSession,

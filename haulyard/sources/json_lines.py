@@ -45,7 +45,8 @@ def replay_archived_lines(warehouse: Warehouse, lines: DataFrame) -> str:
     origin = F.concat_ws("_", F.unix_micros("landed_at"), "source_file").alias("replay")
     (
         lines.select(origin, "line_number", "line_text")
-        .orderBy("replay", "line_number")
+        .hint("rebalance", "replay")
+        .sortWithinPartitions("replay", "line_number")
         .drop("line_number")
         .write.mode("append")
         .partitionBy("replay")
@@ -81,6 +82,7 @@ def ingest_json_lines(
     partition of the table. A batch that is repeated after a stop replaces its own partition, so
     no line is lost or doubled. `run_number` is the caller's label for the rows of this run.
     """
+    warehouse.make_folders()
     lines = (
         new_files(warehouse.spark)
         .text(warehouse.raw_folder(), lineSep="\n")

@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from haulyard.functions.json_text import STRICT_JSON, object_keys, parse_whole
+from haulyard.functions.json_text import parse_marked
 
 RESCUED = "_rescued_data"
 
-_OBJECT = "map<string,variant>"
-_MEMBER_WITH_VALUE = r'"\s*+:\s*+(?!null)'
-
-# Members are written one by one because a map would refuse two equal paths.
-_MISFITS_AS_JSON = r"""
-    '{' || array_join(transform(_misfits, misfit ->
-        regexp_replace(to_json(map(misfit.key, misfit.value)), r'^\{|\}\z', '')), ',') || '}'"""
+# Text inside a string can match as well, which only makes a line get a closer look.
+_MEMBER_WITH_VALUE = r':(?<=["\s]:)(?! ?null)'
 
 
 def parse_with_rescue(lines: DataFrame, schema: str, text: str = "value") -> DataFrame:
@@ -29,86 +26,77 @@ def parse_with_rescue(lines: DataFrame, schema: str, text: str = "value") -> Dat
     a list. A line that is not one complete JSON object gives null fields and is rescued whole.
     No line is lost and none raises an error.
 
-    A line that yields as many values as it has members is parsed only once. The others are parsed
-    again without a schema, to see what went missing.
+    Spark parses every line once. Only a line that yields fewer values than it has members is also
+    sent to Python, to see what went missing.
     """
-    struct = StructType.fromDDL(schema)
-    line = F.col(text)
-    # The parser reaches the closing member only if the line is complete and nothing trails it.
-    parsed = F.from_json(
-        F.concat(F.lit('{"fields":'), line, F.lit(',"closed":true}')),
-        StructType().add("fields", struct).add("closed", "boolean"),
-        STRICT_JSON,
-    )
+    value_count = _value_count("_parsed.content", StructType.fromDDL(schema))
     fits = F.expr(
-        f"(_parsed.closed AND _parsed.fields IS NOT NULL AND endswith(rtrim({text}), '}}') AND "
-        f"regexp_count({text}, r'{_MEMBER_WITH_VALUE}') = {_value_count('_parsed.fields', struct)}"
-        ") IS TRUE"
+        f"""_parsed.closed AND _parsed.content IS NOT NULL
+            AND regexp_count({text}, r'{_MEMBER_WITH_VALUE}') = {value_count}"""
     )
-    # An object that repeats a key cannot be a variant. It is still read, and also rescued whole.
-    readable = F.expr("_fits OR _raw IS NOT NULL") | object_keys(line).isNotNull()
-    misfits = _misfits("_raw", "_parsed.fields", struct, "")
-    rescued = f"""
-        CASE WHEN _fits THEN NULL
-             WHEN _raw IS NULL THEN {text}
-             WHEN size(_misfits) > 0 THEN {_MISFITS_AS_JSON} END AS {RESCUED}"""
+    kept = F.to_json("_parsed", {"ignoreNullFields": "true"})
+    doubtful = F.when(fits, None).otherwise(F.array(text, kept).cast("array<binary>"))
     return (
-        lines.withColumn("_parsed", parsed)
-        .withColumn("_fits", fits)
-        .withColumn("_raw", F.when(~F.col("_fits"), parse_whole(line, _OBJECT)))
-        .withColumns(
-            {
-                "_typed": F.when(readable, F.col("_parsed.fields")),
-                "_misfits": F.expr(f"IF(_raw IS NULL, NULL, {misfits})"),
-            }
+        lines.withColumn("_parsed", parse_marked(F.col(text), f"struct<{schema}>"))
+        .withColumn("_rescue", _rescuer()(doubtful))
+        .withColumn("_fields", F.expr("IF(_rescue.unreadable, NULL, _parsed.content)"))
+        .selectExpr(
+            "_fields.*",
+            *(column for column in lines.columns if column != text),
+            f"IF(_rescue.unreadable, {text}, _rescue.misfits) AS {RESCUED}",
         )
-        .selectExpr("_typed.*", *(c for c in lines.columns if c != text), rescued)
     )
 
 
-def _nested(schema: StructType) -> Iterator[tuple[str, StructType, bool]]:
-    """Name and schema of each field that holds objects, and whether it holds a list of them."""
-    for field in schema:
-        is_list = isinstance(field.dataType, ArrayType)
-        inner = field.dataType.elementType if is_list else field.dataType
-        if isinstance(inner, StructType):
-            yield field.name, inner, is_list
-
-
-def _value_count(typed: str, schema: StructType) -> str:
-    """SQL for the number of non-null fields of a typed object, at any depth."""
-    counts = [f"int({typed}.`{name}` IS NOT NULL)" for name in schema.names]
-    for name, inner, is_list in _nested(schema):
-        if is_list:
-            each = f"(total, item) -> total + {_value_count('item', inner)}"
-            counts.append(f"coalesce(aggregate({typed}.`{name}`, 0, {each}), 0)")
-        else:
-            counts.append(_value_count(f"{typed}.`{name}`", inner))
-    return f"({' + '.join(counts)})"
-
-
-def _misfits(raw: str, typed: str, schema: StructType, prefix: str) -> str:
-    """SQL for the (path, value) entries of a raw object that did not reach the typed one."""
-    lost = " ".join(f"WHEN '{name}' THEN {typed}.`{name}` IS NULL" for name in schema.names)
-    own = f"""
-        map_filter({raw}, (key, content) -> CASE key {lost} ELSE true END
-            AND content IS NOT NULL AND NOT is_variant_null(content))"""
-    found = [f"transform(map_entries({own}), e -> struct('{prefix}' || e.key AS key, e.value))"]
-    for name, inner, is_list in _nested(schema):
-        kept, path = f"{typed}.`{name}`", f"{prefix}{name}."
-        if is_list:
-            sent = f"try_cast({raw}['{name}'] AS array<{_OBJECT}>)"
-            found.append(_list_misfits(sent, kept, inner, path))
-        else:
-            found.append(_misfits(f"try_cast({raw}['{name}'] AS {_OBJECT})", kept, inner, path))
-    return f"IF({typed} IS NULL, NULL, flatten(array_compact(array({', '.join(found)}))))"
-
-
-def _list_misfits(sent: str, kept: str, element: StructType, prefix: str) -> str:
-    """SQL for the misfits of all objects in a list, with the values of a path in one list."""
-    each = f"zip_with({sent}, {kept}, (sent, kept) -> {_misfits('sent', 'kept', element, prefix)})"
-    return f"""
-        transform(array(flatten(array_compact({each}))), entries ->
-            transform(array_distinct(entries.key), path -> struct(
-                path AS key, cast(filter(entries, e -> e.key = path).value AS variant) AS value))
-        )[0]"""
+def _value_count(value: str, kind: DataType) -> str:
+    """SQL for the number of non-null fields inside a value, at any depth."""
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType):
+        add = f"(total, item) -> total + {_value_count('item', kind.elementType)}"
+        return f"coalesce(aggregate({value}, 0, {add}), 0)"
+    if not isinstance(kind, StructType):
+        return ""
+    own = [f"int({value}.`{field.name}` IS NOT NULL)" for field in kind]
+    deeper = [_value_count(f"{value}.`{field.name}`", field.dataType) for field in kind]
+    return f"({' + '.join(filter(None, own + deeper))})"
+
+
+def _rescuer() -> Callable[[Column], Column]:
+    """Compares the JSON that was sent with the JSON of what was kept.
+
+    The helpers are nested so that they travel with the function to executors without this package.
+    """
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    def gather(sent: object, kept: object, path: tuple, in_list: bool, misfits: dict) -> None:
+        if isinstance(sent, dict) and isinstance(kept, dict):
+            for name, value in sent.items():
+                if value != kept.get(name):
+                    gather(value, kept.get(name), (*path, name), in_list, misfits)
+        elif isinstance(sent, list) and isinstance(kept, list):
+            for sent_item, kept_item in zip(sent, kept):
+                gather(sent_item, kept_item, path, True, misfits)
+        elif sent is not None and kept is None and in_list:
+            misfits.setdefault(path, []).append(sent)
+        elif sent is not None and kept is None:
+            misfits[path] = sent
+
+    def compare(line: bytes, parsed: bytes | None) -> dict:
+        try:
+            sent = json.loads(line.decode(errors="replace"), parse_constant=refuse)
+        except (ValueError, RecursionError):
+            sent = None
+        if not isinstance(sent, dict):
+            return {"unreadable": True}
+        misfits = {}
+        gather(sent, json.loads(parsed or "{}").get("content", {}), (), False, misfits)
+        by_path = {".".join(path): value for path, value in misfits.items()}
+        as_json = json.dumps(by_path, ensure_ascii=False, separators=(",", ":"))
+        return {"misfits": as_json.encode(errors="backslashreplace") if misfits else None}
+
+    def rescue(pairs: pa.Array) -> pa.Array:
+        verdicts = [pair and compare(*pair) for pair in pairs.to_pylist()]
+        return pa.array(verdicts, pa.struct({"unreadable": pa.bool_(), "misfits": pa.string()}))
+
+    return F.arrow_udf(rescue, "unreadable boolean, misfits string")

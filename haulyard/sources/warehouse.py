@@ -72,8 +72,7 @@ def _column_list(schema: StructType) -> str:
 class Warehouse:
     """The schema of one domain in a catalog, stored under a root folder.
 
-    Opening it creates the schema and its folders if they are missing. A table must have one
-    writer at a time.
+    Opening it creates the schema if it is missing. A table must have one writer at a time.
     """
 
     def __init__(
@@ -86,8 +85,6 @@ class Warehouse:
         self.namespace = f"{_quoted(catalog)}.{_quoted(schema or domain)}"
         self.folder = Folder(spark, root) / (schema or domain)
         self._create_schema()
-        Folder(spark, self.raw_folder()).make()
-        (self.folder / "_checkpoints").make()
 
     @classmethod
     def scratch(cls, spark: SparkSession, domain: str) -> Warehouse:
@@ -103,6 +100,11 @@ class Warehouse:
             return cls.scratch(spark, domain)
         return cls(spark, spark.conf.get(CATALOG_SETTING, SESSION_CATALOG), domain, root)
 
+    def make_folders(self) -> None:
+        """Create the raw and checkpoint folders if they are missing."""
+        Folder(self.spark, self.raw_folder()).make()
+        (self.folder / "_checkpoints").make()
+
     def raw_folder(self, subfolder: str = "events") -> str:
         return f"{self.folder.path}/{RAW_FOLDERS[self.domain]}/{subfolder}"
 

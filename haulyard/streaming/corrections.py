@@ -90,15 +90,16 @@ def keep_events_current(
 
 def failure_links(bronze: DataFrame) -> DataFrame:
     """Each delivery with the `failure_id` that it validly reports or repairs, if any."""
+    columns = (*OPEN_FAILURE_COLUMNS, "is_repair")
     valid = EVENT_RULES.accepts()
     link = F.when(valid & silver.is_valid_failure(), F.col("failure_id")).when(
         valid & silver.is_valid_repair(), F.col("addresses_failure_id")
     )
     return (
-        silver.with_details(ranked_deliveries(bronze))
+        silver.with_details(silver.flatten_events(bronze))
         .where(F.col("event_id").isNotNull())
         .withColumns({"failure_id": link, "is_repair": F.expr(silver.IS_REPAIR)})
-        .select(*OPEN_FAILURE_COLUMNS, "is_repair", RANK)
+        .select(*columns, silver.delivery_rank(columns).alias(RANK))
     )
 
 

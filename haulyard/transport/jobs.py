@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from haulyard.fleet.dimensions import dim_site_conformed
 from haulyard.functions.times import periods
 from haulyard.maintenance import downtime
-from haulyard.maintenance.readers import EventExtract
+from haulyard.maintenance.readers import extract_events
 from haulyard.rules import TRIP_RULES, replace_checked
 from haulyard.session import run_together
 from haulyard.sources.inputs import read_source
@@ -155,7 +155,7 @@ def truck_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def truck_net_margin_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hauling margin, repair cost and unplanned downtime per truck and month."""
-    extract = EventExtract(spark, data_dir, *downtime.DOWNTIME_INPUTS, "parts_cost")
+    extract = extract_events(spark, data_dir, *downtime.DOWNTIME_INPUTS, "parts_cost")
     spells = downtime.downtime_spells(
         downtime.failure_downtime(extract.failures, extract.repairs),
         read_source(spark, data_dir, "downtime_logs"),

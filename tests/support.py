@@ -46,12 +46,17 @@ def write_sources(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
-def by_sql(data_dir: str, query: str) -> pa.Table:
-    """The result of a DuckDB query over the source tables and the SQL definitions."""
+def run_sql(data_dir: str, query: str) -> pa.Table:
+    """The result of a DuckDB query over the source tables."""
     with duckdb.connect() as connection:
         for name in SOURCE_SCHEMAS:
             connection.read_parquet(source_path(data_dir, name)).create_view(name)
-        return connection.sql(self_contained(query)).to_arrow_table()
+        return connection.sql(query).to_arrow_table()
+
+
+def by_sql(data_dir: str, query: str) -> pa.Table:
+    """Like `run_sql`, for a query that may also read the SQL definitions."""
+    return run_sql(data_dir, self_contained(query))
 
 
 def _plain(value: object) -> object:

@@ -27,6 +27,7 @@ SCHEMA = "id string, n int, box struct<w: double>, parts array<struct<name: stri
 
 
 def land(warehouse, name, text):
+    warehouse.make_folders()
     file = Path(urlparse(warehouse.raw_folder()).path, name)
     file.write_bytes(text.encode())
     return file
@@ -52,7 +53,7 @@ def test_whatever_does_not_fit_the_schema_is_rescued(spark):
         '{"n":"many","ID":true,"id":"a"}': ({"id": "a"}, '{"n":"many","ID":true}'),
         '{"n":1.5,"box":"lost","id":"a"}': ({"id": "a"}, '{"n":1.5,"box":"lost"}'),
         '{"box":[{"w":1}],"id":"a"}': ({"id": "a"}, '{"box":[{"w":1}]}'),
-        '{"box":{"w":"n/a","h":3},"n":1}': ({"n": 1, "box": {"w": None}}, '{"box.h":3,"box.w":"n/a"}'),
+        '{"box":{"w":"n/a","h":3},"n":1}': ({"n": 1, "box": {"w": None}}, '{"box.w":"n/a","box.h":3}'),
         '{"parts":[{"count":"few","name":"a","x":1},{"count":2,"x":"b"}],"n":1}': (
             {"n": 1, "parts": [{"name": "a", "count": None}, {"name": None, "count": 2}]},
             '{"parts.count":["few"],"parts.x":[1,"b"]}',
