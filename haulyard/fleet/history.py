@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from haulyard.functions.numbers import or_zero
 from haulyard.functions.times import utc_date
 from haulyard.operators.expectations import one_row_per_problem
-from haulyard.operators.joins import join_summary
 from haulyard.operators.lineage import materialize
 from haulyard.operators.ordered import sorted_slices, with_max_before, with_row_number
 from haulyard.operators.ranking import first_per_key
@@ -36,6 +35,11 @@ LATE_CHANGES = Table(
 _OPEN_END = 2**31 - 1
 
 
+def _newest_version(versions: DataFrame, *keys: str) -> DataFrame:
+    """Of the versions that share the keys, the latest start wins, then the greatest key."""
+    return first_per_key(versions, keys, [F.desc(START), F.desc("truck_sk")])
+
+
 def _daily_states(changes: DataFrame) -> DataFrame:
     """What each truck looks like after the last edit of each day."""
     dated = changes.withColumn(START, utc_date("changed_at"))
@@ -67,7 +71,7 @@ def merge_history(history: DataFrame, changes: DataFrame) -> tuple[DataFrame, Da
     The past is never rewritten: an edit counts only if it is dated after the start of the truck's
     newest version, its head. Existing versions keep their keys and new ones get greater keys.
     """
-    heads = materialize(first_per_key(history, ["truck_id"], [F.desc(START), F.desc("truck_sk")]))
+    heads = materialize(_newest_version(history, "truck_id"))
     head_starts = heads.select("truck_id", F.col(START).alias("head_start_date"))
     compared = changes.join(head_starts, "truck_id", "left")
     too_old = F.coalesce(utc_date("changed_at") <= F.col("head_start_date"), F.lit(False))
@@ -123,14 +127,15 @@ def audit_history(history: DataFrame) -> DataFrame:
 
 
 def monthly_snapshots(history: DataFrame, first: date, last: date) -> DataFrame:
-    """The version of each truck on `first` and on the same day of each month up to that of `last`.
-
-    Where versions overlap, the latest start wins, then the greatest key.
-    """
+    """Each truck's version on `first` and on the same day of each month up to that of `last`."""
     months = range((last.year - first.year) * 12 + last.month - first.month + 1)
     dates = ", ".join(f"add_months(DATE '{first}', {month})" for month in months)
     in_force = history.selectExpr("*", f"explode(array({dates})) AS snapshot_date").where(
         f"{START} <= snapshot_date AND ({END} IS NULL OR snapshot_date < {END})"
     )
-    newest = [F.desc(START), F.desc("truck_sk")]
-    return first_per_key(in_force, ["snapshot_date", "truck_id"], newest)
+    return _newest_version(in_force, "snapshot_date", "truck_id")
+
+
+def current_versions(history: DataFrame) -> DataFrame:
+    """The version of each truck that is flagged as current; the newest, if several are."""
+    return _newest_version(history.where("is_current"), "truck_id")

@@ -63,3 +63,8 @@ def fleet_as_of_snapshots(
         "capacity_tons",
         "is_current",
     )
+
+
+def fleet_current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show today's fleet: one row for each truck that the register flags as current."""
+    return history.current_versions(read_source(spark, data_dir, "truck_master"))

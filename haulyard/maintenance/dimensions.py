@@ -100,7 +100,9 @@ def upsert_vendors(warehouse: Warehouse, repairs: DataFrame, batch: int) -> Data
     seen = latest_vendors(repairs.where(F.col("vendor_id").isNotNull())).withColumnsRenamed(
         {"event_timestamp": "last_event_timestamp", "event_id": "last_event_id"}
     )
-    vendors = seen.withColumns({"vendor_sk": F.lit(None).cast("bigint"), "first_batch": F.lit(batch)})
+    vendors = seen.withColumns(
+        {"vendor_sk": F.lit(None).cast("bigint"), "first_batch": F.lit(batch)}
+    )
     last_key = 0
     if warehouse.exists(DIM_VENDOR_STABLE):
         known = warehouse.read(DIM_VENDOR_STABLE)
@@ -115,7 +117,8 @@ def upsert_vendors(warehouse: Warehouse, repairs: DataFrame, batch: int) -> Data
             F.max(F.struct("last_event_timestamp", "last_event_id", "vendor_name")).alias("latest"),
         )
     )
-    newcomers = with_row_number(merged.where(~is_known).drop("vendor_sk"), ["vendor_id"], "vendor_sk")
+    unkeyed = merged.where(~is_known).drop("vendor_sk")
+    newcomers = with_row_number(unkeyed, ["vendor_id"], "vendor_sk")
     keyed = merged.where(is_known).unionByName(
         newcomers.withColumn("vendor_sk", F.col("vendor_sk") + last_key)
     )

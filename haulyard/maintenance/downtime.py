@@ -276,25 +276,37 @@ def downtime_anomalies(
         .agg(F.sum("unplanned_downtime_hours").alias("unplanned_hours"))
     )
     by_day = Window.partitionBy("site_id").orderBy(F.unix_date("date_key"))
-    mean, stddev = F.col("baseline_mean"), F.col("baseline_stddev")
-    quiet_squares = (baseline_days - F.size("before")) * mean * mean
-    squares = F.aggregate("before", quiet_squares, lambda total, h: total + (h - mean) * (h - mean))
+    before = by_day.rangeBetween(-baseline_days, -1)
+    days = F.count("unplanned_hours").over(before)
+    level = F.avg("unplanned_hours").over(before)
+    # The spread among the days that have a row, plus that between them and the quiet days.
+    squares = days * (
+        F.var_pop("unplanned_hours").over(before) + level * level * (1 - days / baseline_days)
+    )
+    excess = F.col("unplanned_hours") - F.col("baseline_mean")
     return (
         site_days.withColumns(
             {
-                "before": F.collect_list("unplanned_hours").over(
-                    by_day.rangeBetween(-baseline_days, -1)
-                ),
+                "baseline_mean": level * days / baseline_days,
+                "baseline_stddev": F.sqrt(squares / (baseline_days - 1)),
                 "first_day": F.min("date_key").over(by_day),
             }
         )
         .where(F.datediff("date_key", "first_day") >= baseline_days)
-        .withColumn(
-            "baseline_mean",
-            F.aggregate("before", F.lit(0.0), lambda total, h: total + h) / baseline_days,
+        .withColumn("z_score", ratio(excess, "baseline_stddev"))
+        .where((F.col("baseline_stddev") >= min_stddev) & (F.col("z_score") > min_z_score))
+        .drop("first_day")
+    )
+
+
+def downtime_by_cause(spells: DataFrame) -> DataFrame:
+    """Per month and cause: the trucks it stopped and the hours they lost, overlaps counted once."""
+    grain = ("truck_id", "month_start", "cause")
+    pieces = cut_into_months(spells.drop("site_id", "weather_condition", "hours"), "month_start")
+    return (
+        _with_new_time(pieces, grain)
+        .groupBy("month_start", "cause")
+        .agg(
+            F.count_distinct("truck_id").alias("truck_count"), _hours("total"), _hours("unplanned")
         )
-        .withColumn("baseline_stddev", F.sqrt(squares / (baseline_days - 1)))
-        .withColumn("z_score", ratio(F.col("unplanned_hours") - mean, stddev))
-        .where((stddev >= min_stddev) & (F.col("z_score") > min_z_score))
-        .drop("before", "first_day")
     )

@@ -50,7 +50,7 @@ def parts_cost() -> Column:
     """
     prices = "transform(parts_used, part -> part.quantity * part.unit_cost)"
     return F.expr(
-        f"aggregate({prices}, double(NULL), (total, price) -> coalesce(total + price, total, price))"
+        f"aggregate({prices}, double(NULL), (sum, price) -> coalesce(sum + price, sum, price))"
     )
 
 

@@ -23,6 +23,11 @@ def unplanned_downtime_by_truck(spark: SparkSession, data_dir: str) -> DataFrame
     return downtime.downtime_by_truck(readers.read_spells(spark, data_dir))
 
 
+def downtime_by_cause_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The truck hours that each cause costs per month, to show which is most worth preventing."""
+    return downtime.downtime_by_cause(readers.read_spells(spark, data_dir))
+
+
 def fleet_availability_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, the registered trucks that start it with a failure and the share available."""
     trucks = read_source(spark, data_dir, "truck_master")

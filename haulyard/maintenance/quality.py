@@ -13,7 +13,7 @@ from haulyard.maintenance.silver import (
     flatten_events,
     with_details,
 )
-from haulyard.operators.expectations import one_row_per_problem, rule_report
+from haulyard.operators.expectations import RuleSet, one_row_per_problem, rule_report
 from haulyard.operators.joins import join_summary
 from haulyard.operators.lineage import materialize
 from haulyard.operators.ranking import first_per_key
@@ -45,17 +45,29 @@ KEY_FIELDS = (
 _SKETCH_BITS = 14
 
 
+def _rule_scopes() -> dict[RuleSet, Column]:
+    """The events that each silver table's rules judge; only clean ones get as far as the split."""
+    clean = EVENT_RULES.accepts()
+    return {
+        EVENT_RULES: F.lit(True),
+        FAILURE_RULES: clean & F.expr(IS_FAILURE),
+        REPAIR_RULES: clean & F.expr(IS_REPAIR),
+    }
+
+
 def silver_rule_report(latest: DataFrame) -> DataFrame:
     """The outcomes of all silver rules, in one pass over the latest deliveries with details."""
-    clean = EVENT_RULES.accepts()
-    return rule_report(
-        latest,
-        {
-            EVENT_RULES: F.lit(True),
-            FAILURE_RULES: clean & F.expr(IS_FAILURE),
-            REPAIR_RULES: clean & F.expr(IS_REPAIR),
-        },
-    )
+    return rule_report(latest, _rule_scopes())
+
+
+def _rejection() -> Column:
+    """The `dataset` that drops an event and its `failed_rules`; null for a valid event."""
+    verdicts = []
+    for rules, scope in _rule_scopes().items():
+        dataset, broken = F.lit(rules.dataset), rules.broken_rules()
+        verdict = F.struct(dataset.alias("dataset"), broken.alias("failed_rules"))
+        verdicts.append(F.when(scope & ~rules.accepts(), verdict))
+    return F.coalesce(*verdicts)
 
 
 def rejected_events(bronze: DataFrame) -> DataFrame:
@@ -64,21 +76,8 @@ def rejected_events(bronze: DataFrame) -> DataFrame:
     A superseded delivery is not a reject, but every row without an event id is. Only the few
     invalid rows are shuffled whole; the valid ones contribute just their order of precedence.
     """
-    verdicts = [
-        F.when(
-            F.expr(scope) & ~rules.accepts(),
-            F.struct(
-                F.lit(rules.dataset).alias("dataset"), rules.broken_rules().alias("failed_rules")
-            ),
-        )
-        for rules, scope in (
-            (EVENT_RULES, "true"),
-            (FAILURE_RULES, IS_FAILURE),
-            (REPAIR_RULES, IS_REPAIR),
-        )
-    ]
     events = with_details(flatten_events(bronze.selectExpr("*", "struct(*) AS _delivered")))
-    events = events.withColumns({"_verdict": F.coalesce(*verdicts), "_order": F.struct(*PRECEDENCE)})
+    events = events.withColumns({"_verdict": _rejection(), "_order": F.struct(*PRECEDENCE)})
     invalid = materialize(
         events.where("_verdict IS NOT NULL").select("event_id", "_order", "_verdict", "_delivered")
     )

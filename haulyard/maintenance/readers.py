@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from haulyard.maintenance import downtime, silver
 from haulyard.maintenance.repairs import with_addressed_failure, with_cost_and_duration

@@ -111,21 +111,27 @@ def flatten_events(bronze: DataFrame) -> DataFrame:
     ).withColumn("event_timestamp", parse_iso_timestamp("event_timestamp"))
 
 
+def _by_content(columns: Sequence[str]) -> list[Column]:
+    """How many of the columns are filled, and a fingerprint of them."""
+    filled = " + ".join(f"int({column} IS NOT NULL)" for column in columns)
+    return [F.expr(filled), F.expr(f"xxhash64({', '.join(columns)})")]
+
+
 def latest_deliveries(events: DataFrame, last_resort: Sequence[str] = ()) -> DataFrame:
     """The winning delivery of each flattened event, valid or not; null ids count as one event.
 
     Ingestion time decides, then event time, then the name of the source file. Of two lines that
-    agree in all three the more complete one wins, and failing that `last_resort`, by default a
-    fingerprint of the content, so that retries and reruns make the same choice.
+    agree in all three the more complete one wins, and failing that the columns `last_resort` or
+    else the content decides, so that retries and reruns make the same choice.
     """
-    order = [*PRECEDENCE, *(last_resort or [delivery_rank()["fingerprint"]])]
+    order = [*PRECEDENCE, *(last_resort or _by_content(CLEAN_COLUMNS))]
     return first_per_key(events, ["event_id"], [F.desc(value) for value in order])
 
 
 def delivery_rank(content: Sequence[str] = CLEAN_COLUMNS) -> Column:
     """The order of `latest_deliveries` as one value that can be stored; the greatest wins."""
-    fingerprint = f"xxhash64({', '.join(content)})"
-    return F.expr(f"struct({', '.join(PRECEDENCE)}, {fingerprint} AS fingerprint)")
+    filled, fingerprint = _by_content(content)
+    return F.struct(*PRECEDENCE, filled.alias("filled"), fingerprint.alias("fingerprint"))
 
 
 def clean_candidates(bronze: DataFrame) -> DataFrame:

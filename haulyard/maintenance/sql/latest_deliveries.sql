@@ -9,4 +9,5 @@ QUALIFY row_number() OVER (
              event_type IS NULL, truck.truck_id IS NULL,
              event_type = 'FAILURE' AND failure.failure_id IS NULL
                  OR event_type = 'REPAIR' AND repair.repair_id IS NULL,
-             location.site_id IS NULL, weather.condition IS NULL, service.vendor_id IS NULL) = 1
+             location.site_id IS NULL, weather.condition IS NULL, service.vendor_id IS NULL,
+             producer IS NULL, event_version IS NULL, notes IS NULL, tags IS NULL) = 1

@@ -8,7 +8,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulyard.ml.risk import SEED, assembler
+from haulyard.ml.fitting import SEED, assembler
 from haulyard.operators.lineage import materialize
 
 CLUSTERS = 3
@@ -23,11 +23,12 @@ def with_cluster(points: DataFrame, coordinates: Sequence[str]) -> DataFrame:
 
     The points are read several times, so they should come from storage.
     """
-    quartiles = points.agg(*(F.percentile_approx(c, [0.25, 0.75], 100) for c in coordinates)).first()
+    spreads = (F.percentile_approx(coordinate, [0.25, 0.75], 100) for coordinate in coordinates)
+    quartiles = points.agg(*spreads).first()
     if quartiles[0] is None:
         return points.withColumns({"cluster": F.lit(0), "centre": F.array(*coordinates)})
     tolerance = _RELATIVE_TOLERANCE * max(upper - lower for lower, upper in quartiles)
-    vectors = assembler(*coordinates).transform(points)
+    vectors = assembler(coordinates).transform(points)
     model = KMeans(
         k=CLUSTERS, seed=SEED, tol=tolerance, maxIter=_MAX_ITERATIONS, predictionCol="cluster"
     ).fit(vectors)

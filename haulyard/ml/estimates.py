@@ -8,9 +8,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Estimator
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from haulyard.functions.numbers import or_zero
 from haulyard.functions.times import utc_midnight
 from haulyard.ml.features import FEATURE_KEY
-from haulyard.ml.risk import SEED, assembler, class_label, fit
+from haulyard.ml.fitting import SEED, class_label, fit
 from haulyard.operators.joins import join_summary
 from haulyard.operators.lineage import materialize
 from haulyard.sources.schemas import SENSORS
@@ -26,47 +25,47 @@ from haulyard.sources.schemas import SENSORS
 # The priority of each severity.
 PRIORITY_OF = {"LOW": "LOW", "MEDIUM": "MEDIUM", "HIGH": "HIGH", "CRITICAL": "HIGH"}
 
-# A vendor's own record counts for half once it has this many repairs.
-_VENDOR_CREDIBILITY = 20
-_HASH_BUCKETS = 512
+# A code's own record counts for half once it has this many repairs.
+_CREDIBLE_REPAIRS = 20
 _MISSING_READING = -1e9
 
 
-def _linear_regression() -> Estimator:
-    """Least squares in one pass. The slight penalty settles features that never vary."""
+def _least_squares() -> Estimator:
+    """Linear regression in one pass. The slight penalty settles features that never vary."""
     return GeneralizedLinearRegression(family="gaussian", regParam=1e-3)
 
 
 def _predict(
-    stages: Sequence[Estimator | Transformer], training: DataFrame, later: DataFrame
+    estimator: Estimator, signs: Sequence[str], training: DataFrame, later: DataFrame
 ) -> DataFrame:
-    """Add a `prediction` of `label` to the later rows; it is 0 if there is nothing to learn from."""
-    if training.isEmpty():
-        return later.withColumn("prediction", F.lit(0.0))
-    return fit(stages, training).transform(later)
+    """Add a `prediction` of `label` to the later rows; 0 if there is nothing to learn from."""
+    model = fit(estimator, signs, training)
+    return model.transform(later) if model.stages else later.withColumn("prediction", F.lit(0.0))
 
 
 def _estimate_repairs(costs: DataFrame, target: Column, cutoff: date) -> DataFrame:
-    """Predict from the failure's type and severity and from the vendor's earlier record.
+    """Predict from the earlier record of the failure type, of the severity and of the vendor.
 
-    Codes are hashed, so a new one needs no vocabulary. Vendors are too many for that; each is
-    described by how far its earlier repairs lay above or below the mean.
+    A record is how far a code's earlier repairs lay above or below the mean. That takes one feature
+    however many vendors there are, and a new or missing code simply has a record of 0.
     """
     earlier = F.col("repair_end_timestamp") < utc_midnight(cutoff)
-    kind = F.concat_ws("/", "failure_type", "severity")
-    repairs = materialize(costs.withColumns({"label": target, "kind": kind}))
-
-    known = repairs.where(earlier)
+    described = materialize(
+        costs.withColumn("label", target).drop("addresses_failure_id", "failure_timestamp")
+    )
+    known = described.where(earlier)
     mean = known.agg(F.avg("label")).first()[0] or 0.0
-    excess = F.sum(F.col("label") - mean) / (F.count("*") + _VENDOR_CREDIBILITY)
-    vendors = known.groupBy("vendor_id").agg(excess.alias("vendor_record"))
-    described = join_summary(repairs, vendors, ["vendor_id"]).fillna({"vendor_record": 0.0})
-
-    codes = FeatureHasher(
-        inputCols=["failure_type", "severity", "kind"], outputCol="codes", numFeatures=_HASH_BUCKETS
+    excess = F.sum(F.col("label") - mean) / (F.count("*") + _CREDIBLE_REPAIRS)
+
+    records = {code: f"{code}_record" for code in ("failure_type", "severity", "vendor_id")}
+    for code, record in records.items():
+        described = join_summary(described, known.groupBy(code).agg(excess.alias(record)), [code])
+    # A severe failure costs the more, the dearer the system that failed.
+    described = described.fillna(0.0, list(records.values())).withColumn(
+        "interaction", F.col("failure_type_record") * F.col("severity_record")
     )
-    stages = [codes, assembler("codes", "vendor_record"), _linear_regression()]
-    return _predict(stages, described.where(earlier), described.where(~earlier))
+    signs = [*records.values(), "interaction"]
+    return _predict(_least_squares(), signs, described.where(earlier), described.where(~earlier))
 
 
 def estimate_repair_cost(costs: DataFrame, cutoff: date) -> DataFrame:
@@ -113,7 +112,8 @@ def estimate_remaining_life(history: DataFrame, cutoff: date) -> DataFrame:
         )
     )
     predicted = _predict(
-        [assembler(*signs), _linear_regression()],
+        _least_squares(),
+        list(signs),
         days.where(F.col("next_failure_date") < cutoff),
         days.where(F.col("feature_date") >= cutoff),
     )
@@ -144,7 +144,8 @@ def classify_priority(failures: DataFrame, cutoff: date) -> DataFrame:
     label = class_label(F.array_position(priorities, F.col("actual_priority")) - 1, 3)
     forest = RandomForestClassifier(numTrees=20, maxDepth=6, featureSubsetStrategy="0.6", seed=SEED)
     predicted = _predict(
-        [assembler(*signs), forest],
+        forest,
+        signs,
         rows.where(earlier & F.col("actual_priority").isNotNull()).select(*signs, label),
         rows.where(~earlier),
     )

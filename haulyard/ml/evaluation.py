@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from haulyard.functions.numbers import ratio
 from haulyard.ml import risk
+from haulyard.ml.fitting import SEED
+from haulyard.ml.serving import train_and_save
 from haulyard.ml.tables import HOLDOUT_SCORES
 from haulyard.session import run_together
 from haulyard.sources.inputs import summary_frame
@@ -60,7 +62,7 @@ def compare_models(warehouse: Warehouse, readings: DataFrame, cutoff: date) -> D
     spark = warehouse.spark
     classifiers = {
         "logistic_regression": risk.logistic_regression(),
-        "decision_tree": DecisionTreeClassifier(maxDepth=5, seed=risk.SEED),
+        "decision_tree": DecisionTreeClassifier(maxDepth=5, seed=SEED),
         "random_forest": risk.forest(),
     }
     training, test = split_at(readings, cutoff)
@@ -99,12 +101,11 @@ def accuracy_by_month(scored: DataFrame) -> DataFrame:
 
 
 def retrain_monthly(warehouse: Warehouse, readings: DataFrame, months: Sequence[date]) -> DataFrame:
-    """For each first of a month, save a forest of all earlier outcomes and judge it on the month."""
+    """On each first of a month, save a forest of all earlier outcomes; judge it on the month."""
 
     def retrain(month: date) -> tuple:
         training, later = split_at(readings, month)
-        model = risk.train(training)
-        model.write().overwrite().save(warehouse.model_folder(f"failure_risk_monthly/{month:%Y-%m}"))
+        model = train_and_save(warehouse, training, f"failure_risk_monthly/{month:%Y-%m}")
         test = later.where(F.col("reading_date") < F.add_months(F.lit(month), 1))
         return month, training.count(), *evaluate(risk.score(model, test)).values()
 

@@ -147,7 +147,7 @@ def truck_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each labelled reading the truck features known before its day, for leak-free training."""
+    """Give each labelled reading the truck features known before its day, and none from later."""
     own = ("reading_id", "equipment_id", "reading_date", "will_fail")
     attached = ("failures_7d", "failures_30d", "repairs_30d", "avg_cost_30d")
     readings = _read_readings(spark, data_dir).dropna(subset="will_fail").select(*own)

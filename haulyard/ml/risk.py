@@ -2,28 +2,21 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
-
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulyard.operators.lineage import checkpoint
+from haulyard.ml.fitting import SEED, class_label, fit
 from haulyard.sources.inputs import summary_frame
 
 FEATURES = ("equipment_age_days", "avg_temperature", "vibration_level", "maintenance_count")
-SEED = 42
 
 HIGH_RISK = "HIGH RISK"
 LOW_RISK = "LOW RISK"
 
-_log = logging.getLogger(__name__)
-
 
 def complete(readings: DataFrame) -> DataFrame:
     """The readings that have all four features."""
@@ -35,17 +28,6 @@ def labelled(readings: DataFrame) -> DataFrame:
     return complete(readings).where(F.col("will_fail").isin(0, 1))
 
 
-def class_label(index: Column, classes: int) -> Column:
-    """A `label` column that declares its classes, so a model knows even those it never saw."""
-    attribute = {"ml_attr": {"type": "nominal", "num_vals": classes}}
-    return index.cast("double").alias("label", metadata=attribute)
-
-
-def assembler(*columns: str) -> VectorAssembler:
-    """Gathers columns into the vector `features`."""
-    return VectorAssembler(inputCols=list(columns), outputCol="features")
-
-
 def forest() -> RandomForestClassifier:
     """The standard failure classifier."""
     return RandomForestClassifier(numTrees=20, maxDepth=5, seed=SEED, rawPredictionCol="")
@@ -60,33 +42,13 @@ def logistic_regression() -> GeneralizedLinearRegression:
     return GeneralizedLinearRegression(family="binomial", tol=1e-8)
 
 
-def fit(stages: Sequence[Estimator | Transformer], examples: DataFrame) -> PipelineModel:
-    """Fit a pipeline that can be applied anywhere.
-
-    Fitting passes over the examples many times, so a few files are first spread over all cores.
-    A fresh forest holds the session in its training summary, and a session that has observed
-    metrics cannot be sent to executors. The copy leaves the summary behind.
-    """
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    if examples.rdd.getNumPartitions() < cores:
-        examples = checkpoint(examples.repartition(cores))
-    return Pipeline(stages=list(stages)).fit(examples).copy()
-
-
-def _examples(readings: DataFrame) -> DataFrame:
-    return labelled(readings).select(*FEATURES, class_label(F.col("will_fail"), 2))
-
-
 def train(readings: DataFrame, classifier: Estimator | None = None) -> PipelineModel:
     """Fit a classifier, by default the forest, on the labelled readings.
 
     Until there are any, the model has no stages and sees no risk anywhere.
     """
-    examples = _examples(readings)
-    if examples.isEmpty():
-        _log.warning("No labelled readings to learn from; every failure probability will be 0")
-        return PipelineModel([])
-    return fit([assembler(*FEATURES), classifier or forest()], examples)
+    examples = labelled(readings).select(*FEATURES, class_label(F.col("will_fail"), 2))
+    return fit(classifier or forest(), FEATURES, examples)
 
 
 def score(model: PipelineModel, readings: DataFrame) -> DataFrame:
@@ -124,11 +86,10 @@ def feature_importance(readings: DataFrame) -> DataFrame:
 
 def failure_odds(readings: DataFrame) -> DataFrame:
     """The change in the log odds of failure per unit of each feature."""
-    examples = _examples(readings)
-    row_count = examples.count()
+    row_count = labelled(readings).count()
     coefficients = [0.0] * (1 + len(FEATURES))
     if row_count:
-        model = fit([assembler(*FEATURES), logistic_regression()], examples).stages[-1]
+        model = train(readings, logistic_regression()).stages[-1]
         coefficients = [model.intercept, *model.coefficients.toArray().tolist()]
     return summary_frame(
         readings.sparkSession,

@@ -20,14 +20,22 @@ MODEL_NAME = "failure_risk"
 _SCORE = ("failure_probability", "failure_risk")
 
 
-def train_and_save(warehouse: Warehouse, readings: DataFrame) -> None:
-    """Train the forest and make it the model that all later scoring runs load."""
-    risk.train(readings).write().overwrite().save(warehouse.model_folder(MODEL_NAME))
-
-
-def load_model(warehouse: Warehouse) -> PipelineModel:
-    """The model that `train_and_save` saved last."""
-    return PipelineModel.load(warehouse.model_folder(MODEL_NAME))
+def train_and_save(
+    warehouse: Warehouse, readings: DataFrame, name: str = MODEL_NAME
+) -> PipelineModel:
+    """Train the forest and save it as the newest edition of a model; earlier editions stay."""
+    model = risk.train(readings)
+    with warehouse.model_folder(name).new_edition() as edition:
+        model.save(edition.path)
+    return model
+
+
+def load_model(warehouse: Warehouse, name: str = MODEL_NAME) -> PipelineModel:
+    """The edition that `train_and_save` completed last."""
+    edition = warehouse.model_folder(name).latest_edition()
+    if not edition:
+        raise LookupError(f"No model {name!r} has been saved in {warehouse.namespace}")
+    return PipelineModel.load(edition.path)
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ def _cut(intervals: DataFrame, name: str, periods: Column, next_period: Column)
 
 def cut_into_days(intervals: DataFrame, name: str) -> DataFrame:
     """One piece of each interval per UTC day that it covers; `name` receives the day."""
-    days = F.sequence(F.unix_date(utc_date("started_at")), F.unix_date(last_date_before("ended_at")))
+    first, last = utc_date("started_at"), last_date_before("ended_at")
+    days = F.sequence(F.unix_date(first), F.unix_date(last))
     return _cut(intervals, name, F.transform(days, F.date_from_unix_date), F.date_add(name, 1))
 
 

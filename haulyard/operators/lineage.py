@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulyard.sources.files import Folder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
@@ -14,13 +16,11 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="haulyard-")
-    if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -32,7 +32,10 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, for a result that is read several times."""
-    shared_folder(df.sparkSession)
+    spark = df.sparkSession
+    folder = Folder(spark, shared_folder(spark)).path
+    if not f"{spark.sparkContext.getCheckpointDir()}/".startswith(f"{folder}/"):
+        spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint()
 
 

@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from haulyard.maintenance.facts import OPEN_FAILURE_SUMMARY, open_failure_changes
 from haulyard.maintenance.tables import BRONZE, CURRENT_OPEN_FAILURES
 from haulyard.operators.lineage import materialize
-from haulyard.plans.refresh import inventory, refresh
-from haulyard.session import run_together
+from haulyard.plans.refresh import refresh, refresh_domain
 from haulyard.sources.inputs import read_source
 from haulyard.sources.json_lines import adopt_bronze_rows, replay_archived_lines
 from haulyard.sources.warehouse import Warehouse
 
 
+def _refresh(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    return refresh_domain(
+        warehouse.spark,
+        warehouse.catalog,
+        warehouse.domain,
+        warehouse.root,
+        data_dir,
+        warehouse.schema,
+    )
+
+
 def maintenance_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from landed JSON files to all 13 maintenance tables, and list them with their sizes."""
     warehouse = Warehouse.scratch(spark, "maintenance")
     replay_archived_lines(warehouse, read_source(spark, data_dir, "event_lines"))
-    refresh(warehouse, data_dir)
-    return inventory(warehouse)
+    return _refresh(warehouse, data_dir)
 
 
 def maintenance_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,18 +36,14 @@ def maintenance_incremental_refresh(spark: SparkSession, data_dir: str) -> DataF
     warehouse = Warehouse.scratch(spark, "maintenance")
     adopt_bronze_rows(warehouse, BRONZE, read_source(spark, data_dir, "bronze_events"))
     refresh(warehouse, data_dir)
+    open_before = warehouse.read(CURRENT_OPEN_FAILURES).select("event_id", *OPEN_FAILURE_SUMMARY)
+    before = materialize(open_before)
 
-    open_now = warehouse.read(CURRENT_OPEN_FAILURES).select("event_id", *OPEN_FAILURE_SUMMARY)
-    lines = read_source(spark, data_dir, "event_lines")
-    before, _ = run_together(
-        spark, [partial(materialize, open_now), partial(replay_archived_lines, warehouse, lines)]
-    )
+    replay_archived_lines(warehouse, read_source(spark, data_dir, "event_lines"))
     refresh(warehouse)
     return open_failure_changes(before, warehouse.read(CURRENT_OPEN_FAILURES))
 
 
 def transport_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the revenue star schema, and list its 10 tables with their sizes and revenue."""
-    warehouse = Warehouse.scratch(spark, "transport")
-    refresh(warehouse, data_dir)
-    return inventory(warehouse)
+    return _refresh(Warehouse.scratch(spark, "transport"), data_dir)

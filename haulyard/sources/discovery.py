@@ -9,6 +9,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from haulyard.functions.json_text import STRICT_JSON
 
@@ -21,20 +22,24 @@ def read_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
 
 
+def infer_schema(spark: SparkSession, folder: str) -> StructType:
+    """One schema that covers all JSON lines; a field that comes in several kinds becomes text."""
+    reader = spark.read.options(**STRICT_JSON)
+    return reader.json(folder, mode="DROPMALFORMED", lineSep="\n", recursiveFileLookup=True).schema
+
+
 def export_with_inferred_schema(spark: SparkSession, folder: str, target: str) -> None:
-    """Infer one schema over all lines, and write them as Parquet with a column per top field.
+    """Write the lines as Parquet with one column per top-level field, for exploring them.
 
-    Lines that are not JSON are left out, and a field that comes in several kinds becomes text.
-    Nothing is written if no line has a field.
+    A line that is not JSON gives a row of nulls. Nothing is written if no line has a field.
     """
     # JSON keys may differ only in case, which a session refuses by default.
     session = spark.newSession()
     session.conf.set("spark.sql.caseSensitive", "true")
-    parsed = session.read.options(**STRICT_JSON).json(
-        folder, mode="DROPMALFORMED", lineSep="\n", recursiveFileLookup=True
-    )
-    if parsed.columns:
-        parsed.write.parquet(target)
+    schema = infer_schema(session, folder)
+    if schema.fields:
+        parsed = F.from_json("value", schema, STRICT_JSON).alias("parsed")
+        read_raw_lines(session, folder).select(parsed).select("parsed.*").write.parquet(target)
 
 
 def field_census(lines: DataFrame) -> DataFrame:

@@ -46,6 +46,20 @@ class Folder:
         """The subfolders that are marked as completely written, in the order of their names."""
         return [self / name for name in self.names() if self.has(f"{name}/{COMPLETE}")]
 
+    def latest_edition(self) -> Folder | None:
+        """The last subfolder that `new_edition` completed."""
+        editions = self.complete_children()
+        return editions[-1] if editions else None
+
+    @contextmanager
+    def new_edition(self) -> Iterator[Folder]:
+        """An unused path that becomes the latest edition, in one step, if the block succeeds."""
+        latest = self.latest_edition()
+        number = int(latest.path.rsplit("-", 2)[1]) + 1 if latest else 1
+        edition = self / f"edition-{number:08d}-{uuid.uuid4().hex[:8]}"
+        yield edition
+        edition.mark(COMPLETE)
+
     def hold(self, rows: DataFrame) -> DataFrame:
         """Write rows into this folder, which holds no others, and read them back."""
         rows.write.mode("append").parquet(self.path)

@@ -62,7 +62,8 @@ def _unescaped(name: str) -> str:
 def _origin_columns() -> list[str]:
     """When and in which file a line arrived; replayed files keep what they first had."""
     replayed = f"_metadata.file_path RLIKE r'{_REPLAYED_PATH}'"
-    landed, name = (f"regexp_extract(_metadata.file_path, r'{_REPLAYED_PATH}', {n})" for n in (1, 2))
+    landed = f"regexp_extract(_metadata.file_path, r'{_REPLAYED_PATH}', 1)"
+    name = f"regexp_extract(_metadata.file_path, r'{_REPLAYED_PATH}', 2)"
     time = f"IF({replayed}, timestamp_micros(bigint({landed})), current_timestamp())"
     # The name is escaped twice: as a partition folder, and again as part of a URI.
     file = f"IF({replayed}, {_unescaped(_unescaped(name))}, {_unescaped('_metadata.file_name')})"

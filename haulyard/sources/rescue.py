@@ -15,7 +15,7 @@ from haulyard.functions.json_text import parse_marked
 RESCUED = "_rescued_data"
 
 # Text inside a string can match as well, which only makes a line get a closer look.
-_MEMBER_WITH_VALUE = r':(?<=["\s]:)(?! ?null)'
+_MEMBER_WITH_VALUE = r'"\s*+:(?! ?null)'
 
 
 def parse_with_rescue(lines: DataFrame, schema: str, text: str = "value") -> DataFrame:
@@ -30,15 +30,15 @@ def parse_with_rescue(lines: DataFrame, schema: str, text: str = "value") -> Dat
     sent to Python, to see what went missing.
     """
     value_count = _value_count("_parsed.content", StructType.fromDDL(schema))
-    fits = F.expr(
-        f"""_parsed.closed AND _parsed.content IS NOT NULL
-            AND regexp_count({text}, r'{_MEMBER_WITH_VALUE}') = {value_count}"""
-    )
+    fits = f"""
+        _parsed.closed AND _parsed.content IS NOT NULL
+        AND regexp_count({text}, r'{_MEMBER_WITH_VALUE}') = {value_count}"""
     kept = F.to_json("_parsed", {"ignoreNullFields": "true"})
-    doubtful = F.when(fits, None).otherwise(F.array(text, kept).cast("array<binary>"))
+    doubtful = (F.when(F.col("_doubtful"), side.cast("binary")) for side in (F.col(text), kept))
     return (
         lines.withColumn("_parsed", parse_marked(F.col(text), f"struct<{schema}>"))
-        .withColumn("_rescue", _rescuer()(doubtful))
+        .withColumn("_doubtful", F.expr(f"({fits}) IS NOT TRUE"))
+        .withColumn("_rescue", _rescuer()(*doubtful))
         .withColumn("_fields", F.expr("IF(_rescue.unreadable, NULL, _parsed.content)"))
         .selectExpr(
             "_fields.*",
@@ -95,8 +95,9 @@ def _rescuer() -> Callable[[Column], Column]:
         as_json = json.dumps(by_path, ensure_ascii=False, separators=(",", ":"))
         return {"misfits": as_json.encode(errors="backslashreplace") if misfits else None}
 
-    def rescue(pairs: pa.Array) -> pa.Array:
-        verdicts = [pair and compare(*pair) for pair in pairs.to_pylist()]
+    def rescue(lines: pa.Array, parsed: pa.Array) -> pa.Array:
+        pairs = zip(lines.to_numpy(zero_copy_only=False), parsed.to_numpy(zero_copy_only=False))
+        verdicts = [None if line is None else compare(line, kept) for line, kept in pairs]
         return pa.array(verdicts, pa.struct({"unreadable": pa.bool_(), "misfits": pa.string()}))
 
     return F.arrow_udf(rescue, "unreadable boolean, misfits string")

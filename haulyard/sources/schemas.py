@@ -9,7 +9,12 @@ def _struct(fields: dict[str, str]) -> str:
 
 # Who sent an event, about which truck, from where and in what weather.
 EVENT_CONTEXT = {
-    "producer": {"system": "string", "region": "string", "site_id": "string", "device_id": "string"},
+    "producer": {
+        "system": "string",
+        "region": "string",
+        "site_id": "string",
+        "device_id": "string",
+    },
     "truck": {
         "truck_id": "string",
         "vin": "string",

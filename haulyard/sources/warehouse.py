@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulyard.operators.lineage import scratch_folder
-from haulyard.sources.files import COMPLETE, Folder
+from haulyard.sources.files import Folder
 from haulyard.sources.inputs import source_path
 from haulyard.sources.schemas import SOURCE_SCHEMAS
 
@@ -81,9 +81,12 @@ class Warehouse:
         if domain not in RAW_FOLDERS:
             raise ValueError(f"Unknown domain {domain!r}; choose from {sorted(RAW_FOLDERS)}")
         self.spark = spark
+        self.catalog = catalog
         self.domain = domain
-        self.namespace = f"{_quoted(catalog)}.{_quoted(schema or domain)}"
-        self.folder = Folder(spark, root) / (schema or domain)
+        self.root = root
+        self.schema = schema or domain
+        self.namespace = f"{_quoted(catalog)}.{_quoted(self.schema)}"
+        self.folder = Folder(spark, root) / self.schema
         self._create_schema()
 
     @classmethod
@@ -115,8 +118,8 @@ class Warehouse:
         """A new folder for the length of a `with` block, so that long runs leave no litter."""
         return (self.folder / "_working").working_child()
 
-    def model_folder(self, name: str) -> str:
-        return f"{self.folder.path}/models/{name}"
+    def model_folder(self, name: str) -> Folder:
+        return self.folder / f"models/{name}"
 
     def table_folder(self, table: Table) -> str:
         return f"{self.folder.path}/{table.name}"
@@ -192,12 +195,8 @@ class Warehouse:
         The rows go into a new edition folder, so they may be computed from the table itself.
         Earlier editions stay in place.
         """
-        editions = self.folder / table.name
-        earlier = editions.complete_children()
-        number = int(earlier[-1].path.rsplit("-", 2)[1]) + 1 if earlier else 1
-        edition = editions / f"edition-{number:08d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(edition.path)
-        edition.mark(COMPLETE)
+        with (self.folder / table.name).new_edition() as edition:
+            rows.write.parquet(edition.path)
         self.register(table, rows.schema, edition.path)
         return self.read(table)
 
@@ -211,6 +210,9 @@ class Warehouse:
             if not table.partition_by and _column_list(self.spark.table(name).schema) == columns:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {place}")
                 return
+            # Dropping an external table leaves its files alone.
+            if catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is managed by the catalog and cannot be redefined here")
             self.spark.sql(f"DROP TABLE {name}")
         partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
         self.spark.sql(
@@ -250,8 +252,7 @@ class Warehouse:
         folder = self.folder / table.name
         if not folder.exists():
             return False
-        editions = [] if table.partition_by else folder.complete_children()
-        location = (editions[-1] if editions else folder).path
+        location = (folder.latest_edition() or folder).path
         try:
             schema = self.spark.read.parquet(location).schema
         except AnalysisException as error:

@@ -142,6 +142,12 @@ def job_revenue_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.revenue_variance(_read_trips(spark, data_dir), orders)
 
 
+def trip_billing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the trips that are unbilled, credited, or booked on a job that cannot be invoiced."""
+    orders = read_source(spark, data_dir, "haul_jobs")
+    return trips.billing_problems(read_source(spark, data_dir, "haul_trips"), orders)
+
+
 def revenue_per_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per ton of load capacity, by truck type and month."""
     trucks = read_source(spark, data_dir, "truck_master")

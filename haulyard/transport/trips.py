@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from haulyard.functions.numbers import MONEY, money, or_zero
 from haulyard.functions.times import utc_date
+from haulyard.operators.expectations import one_row_per_problem
 from haulyard.operators.ranking import first_per_key
 from haulyard.rules import TRIP_RULES
 from haulyard.sources.journal import apply_versions
@@ -17,6 +18,7 @@ from haulyard.sources.warehouse import Warehouse
 from haulyard.transport.tables import BRONZE, TRIP_JOURNAL, TRUCK_DAY_TOTALS
 
 TRUCK_DAY = ("truck_id", "date_key")
+_TRIP_MEASURES = ("trip_revenue", "trip_cost", "trip_miles")
 
 
 def ingest_tickets(
@@ -59,6 +61,22 @@ def clean_trips(tickets: DataFrame) -> DataFrame:
     return TRIP_RULES.enforce(trip_candidates(tickets))
 
 
+def billing_problems(tickets: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per valid trip and reason to doubt that it is billed correctly."""
+    jobs = orders.select("job_id", "pricing_model_id", "created_at", "completed_at")
+    trips = TRIP_RULES.enforce(first_per_key(tickets, ["trip_id"], [F.desc("revision")]))
+    problem = one_row_per_problem(
+        not_billed=or_zero("revenue") == 0,
+        negative_revenue=F.col("revenue") < 0,
+        unknown_job=F.col("created_at").isNull(),
+        no_tariff=F.col("created_at").isNotNull() & F.col("pricing_model_id").isNull(),
+        after_job_completed=F.col("started_at") > F.col("completed_at"),
+    )
+    return trips.join(jobs, "job_id", "left").select(
+        "trip_id", problem, "job_id", "truck_id", "started_at", "revenue"
+    )
+
+
 def money_totals(revenue: str = "trip_revenue", cost: str = "trip_cost") -> list[Column]:
     """The exact aggregates `revenue`, `cost` and `margin`."""
     return [
@@ -77,7 +95,7 @@ def load_tickets(warehouse: Warehouse, tickets: DataFrame, batch_id: int) -> Dat
     offered = latest_revisions(tickets).withColumnRenamed("trip_date", "date_key")
     days, trips = apply_versions(
         BatchWriter(warehouse, TRIP_JOURNAL, batch_id),
-        offered.select("trip_id", "revision", *TRUCK_DAY, "trip_revenue", "trip_cost", "trip_miles"),
+        offered.select("trip_id", "revision", *TRUCK_DAY, *_TRIP_MEASURES),
         key="trip_id",
         version="revision",
         group=TRUCK_DAY,

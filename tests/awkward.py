@@ -147,7 +147,7 @@ def _event_lines(dice: _Dice) -> list[dict]:
         events = {event["event_id"]: event for event in (_event(dice) for _ in range(60))}
         lines = [*DAMAGED_LINES]
         for event in events.values():
-            stray = dice.choice([{}, {}, {"relay": {"hops": [{"n": 1}, 2]}}, {"weather": "offline"}])
+            stray = dice.choice([{}, {}, {"relay": {"hops": [{"n": 1}, 2]}}, {"weather": "n/a"}])
             fields = list((event | stray).items())
             lines.append(json.dumps(dict(dice.sample(fields, len(fields)))))
         landed = datetime.fromisoformat(f"2026-{day}T00:00Z")
@@ -178,7 +178,7 @@ def _truck_master(dice: _Dice) -> list[dict]:
 
 
 def _truck_changes(dice: _Dice) -> list[dict]:
-    rows = [{**_truck_image(dice), "change_id": n, "changed_at": dice.instant()} for n in range(300)]
+    rows = [_truck_image(dice) | {"change_id": n, "changed_at": dice.instant()} for n in range(300)]
     newcomer = [{**row, "change_id": -1 - row["change_id"], "truck_id": "new"} for row in rows[:9]]
     return dice.with_copies(rows + newcomer)
 

@@ -104,7 +104,8 @@ def stop_after(owner: object, method: str, calls: int = 1) -> Iterator[None]:
             raise RuntimeError("simulated stop")
         return result
 
-    with patch.object(owner, method, run_then_stop), pytest.raises(Exception, match="simulated stop"):
+    stopped = pytest.raises(Exception, match="simulated stop")
+    with patch.object(owner, method, run_then_stop), stopped:
         yield
 
 
@@ -130,7 +131,7 @@ def failure(
     return delivery(event_id, **{**own, "failure": {**details, "severity": severity}, **fields})
 
 
-def repair(event_id: str, failure_id: str | None, end: str = "2025-03-02", **fields: object) -> dict:
+def repair(event_id: str, failure_id: str, end: str = "2025-03-02", **fields: object) -> dict:
     details = {
         "repair_id": f"r-{event_id}",
         "addresses_failure_id": failure_id,

@@ -22,7 +22,8 @@ def runs(request):
     data_dir = request.getfixturevalue(request.param)
     spark = request.getfixturevalue(SESSIONS[request.param])
     tests = [item for item in request.session.items if item.module is request.module]
-    selected = [t.callspec.params["name"] for t in tests if t.callspec.params["runs"] == request.param]
+    cases = [test.callspec.params for test in tests]
+    selected = [case["name"] for case in cases if case["runs"] == request.param]
 
     def run(name):
         return JOBS[name](spark, data_dir).toArrow()

@@ -46,14 +46,15 @@ def parse(spark, lines):
 
 def test_whatever_does_not_fit_the_schema_is_rescued(spark):
     cases = {
-        '{"n":1, "id":"a \\":b", "box":{"w":2}}\r': ({"id": 'a ":b', "n": 1, "box": {"w": 2}}, None),
+        '{"n" :1, "id":"a \\":b"}\r': ({"id": 'a ":b', "n": 1}, None),
+        '{"box":{"w":2},"late" : 1}': ({"box": {"w": 2}}, '{"late":1}'),
         '{"id":["x"],"n":null,"new":null}': ({"id": '["x"]'}, None),
         "{}": ({}, None),
         '{"new":{"a":[1]},"id":"a"}': ({"id": "a"}, '{"new":{"a":[1]}}'),
         '{"n":"many","ID":true,"id":"a"}': ({"id": "a"}, '{"n":"many","ID":true}'),
         '{"n":1.5,"box":"lost","id":"a"}': ({"id": "a"}, '{"n":1.5,"box":"lost"}'),
         '{"box":[{"w":1}],"id":"a"}': ({"id": "a"}, '{"box":[{"w":1}]}'),
-        '{"box":{"w":"n/a","h":3},"n":1}': ({"n": 1, "box": {"w": None}}, '{"box.w":"n/a","box.h":3}'),
+        '{"box":{"w":"?","h":3},"n":1}': ({"n": 1, "box": {"w": None}}, '{"box.w":"?","box.h":3}'),
         '{"parts":[{"count":"few","name":"a","x":1},{"count":2,"x":"b"}],"n":1}': (
             {"n": 1, "parts": [{"name": "a", "count": None}, {"name": None, "count": 2}]},
             '{"parts.count":["few"],"parts.x":[1,"b"]}',
@@ -145,11 +146,13 @@ def test_ingested_lines_agree_with_another_json_parser(request, spark, folder):
 def test_the_census_sees_through_mixed_kinds_and_nested_lists(spark):
     lines = ['{"a":[[{"b":1},{"b":"x"}]],"A":true}', '{"a":"text","c":null}', '{"a":NaN}', '{"a":1']
     census = field_census(frame(spark, [(line,) for line in lines], "value string"))
-    assert_rows(census, [("a", "array,string", 2), ("a.b", "number,string", 1), ("A", "boolean", 1)])
+    expected = [("a", "array,string", 2), ("a.b", "number,string", 1), ("A", "boolean", 1)]
+    assert_rows(census, expected)
 
 
 def test_the_inferred_schema_covers_rare_fields_in_any_case(spark, warehouse, tmp_path):
     land(warehouse, "a.json", '{"id":1}\n' * 50 + 'broken\n{"ID":"x","rare":{"n":2}}')
     export_with_inferred_schema(spark, warehouse.raw_folder(), str(tmp_path / "out"))
     exported = pq.read_table(tmp_path / "out")
-    assert (exported.schema.names, exported.num_rows) == (["ID", "id", "rare"], 51)
+    filled = {name: len(exported[name].drop_null()) for name in exported.schema.names}
+    assert filled == {"ID": 1, "id": 50, "rare": 1}

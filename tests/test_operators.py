@@ -54,7 +54,8 @@ def test_a_hot_key_is_cut_into_even_slices(spread_spark):
 
 def test_running_maximum_crosses_slices_but_not_keys(session):
     rows = skewed_rows(400, seed=1)
-    slices = sorted_slices(frame(session, rows, "id int, key string, t int, v int"), ["key"], ["id"])
+    table = frame(session, rows, "id int, key string, t int, v int")
+    slices = sorted_slices(table, ["key"], ["id"])
     expected = [
         (n, max((v for m, k, _, v in rows if k == key and m < n and v is not None), default=None))
         for n, key, _, _ in rows
@@ -94,7 +95,8 @@ def test_version_joins_handle_long_overlapping_histories(session):
         start, length = dice.randrange(400), dice.choice([-1, 0, 1, 8, 9, 20])
         end = None if number % 59 == 58 else start + length
         versions.append((number, "hot" if number % 10 else "cold", day(start), day(end)))
-    facts = [(key, day(n)) for key in ("hot", "cold", "new", None) for n in [None, *range(-20, 450)]]
+    days = [None, *map(day, range(-20, 450))]
+    facts = [(key, on) for key in ("hot", "cold", "new", None) for on in days]
 
     def in_force(key, on):
         held = [(s, n) for n, k, s, e in versions if on and k == key and s <= on < (e or date.max)]
@@ -120,7 +122,7 @@ def test_spark_splits_a_hot_key_in_a_join_with_a_summary(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = session.range(0, 50_000, numPartitions=8).selectExpr("id", "if(id % 20 = 0, id, 0) AS key")
+    rows = session.range(0, 50_000, 1, 8).selectExpr("id", "if(id % 20 = 0, id, 0) AS key")
     joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
     assert joined.toArrow().num_rows == 50_000
     assert "skew=true" in physical_plan(joined)

@@ -52,7 +52,8 @@ def test_a_full_refresh_lists_thirteen_tables_even_without_input(spark, empty_di
 
 
 def test_an_incremental_refresh_equals_a_rebuild(spark, awkward_dir, landed_rows, tmp_path):
-    together = write_sources(tmp_path, bronze_events=awkward_tables()["bronze_events"] + landed_rows)
+    all_rows = awkward_tables()["bronze_events"] + landed_rows
+    together = write_sources(tmp_path, bronze_events=all_rows)
     query = """
         SELECT event_id, failure_id, truck_id, failure_timestamp, severity
         FROM current_open_failures"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from datetime import date, timedelta
+from functools import partial
 
 import numpy as np
 import pytest
@@ -59,7 +60,10 @@ def test_the_cluster_summary_adds_up_to_all_repairs(spark, awkward_dir):
 
 def test_the_farthest_hundredth_are_outliers(spark, sample_dir):
     repairs = jobs.repair_outliers(spark, sample_dir).toPandas()
-    offsets = repairs.duration_hours - repairs.centre_hours, repairs.parts_cost - repairs.centre_cost
+    offsets = (
+        repairs.duration_hours - repairs.centre_hours,
+        repairs.parts_cost - repairs.centre_cost,
+    )
     np.testing.assert_allclose(repairs.distance, np.hypot(*offsets))
     assert repairs.is_outlier.sum() == pytest.approx(len(repairs) / 100, abs=1)
     assert repairs.distance[repairs.is_outlier].min() > repairs.distance[~repairs.is_outlier].max()
@@ -145,7 +149,7 @@ def test_the_forecast_follows_the_season_and_ignores_the_future(spark):
     forecast = forecast_failures(failures, start).toPandas().sort_values("forecast_date")
     assert list(forecast.forecast_date) == [start + timedelta(day) for day in range(30)]
     assert list(forecast.actual_failures) == [900 * (day == 3) for day in range(30)]
-    np.testing.assert_allclose(forecast.predicted_failures, [usual(day) for day in range(30)], atol=1)
+    np.testing.assert_allclose(forecast.predicted_failures, list(map(usual, range(30))), atol=1)
 
 
 def test_health_falls_with_severe_recent_and_open_failures(spark, tmp_path):
@@ -164,7 +168,8 @@ def test_health_falls_with_severe_recent_and_open_failures(spark, tmp_path):
     scores = jobs.equipment_health_scores(spark, folder).toPandas().sort_values("health_score")
     assert list(scores.truck_id) == ["still_down", "severe", "mild", "long_ago", "spotless"]
     assert scores.health_score.is_unique
-    assert list(scores.iloc[-1][["health_score", "health_band", "main_concern"]]) == [100, "GOOD", None]
+    best = scores.iloc[-1]
+    assert (best.health_score, best.health_band, best.main_concern) == (100, "GOOD", None)
 
 
 def test_every_known_truck_has_one_health_score(spark, data_dir):
@@ -184,5 +189,9 @@ def test_all_models_cope_with_empty_tables(spark, empty_dir):
         "monthly_model_retraining": 5,
     }
     names = [name for name, job in JOBS.items() if job.__module__ == jobs.__name__]
-    sizes = run_together(spark, [lambda n=n: len(JOBS[n](spark, empty_dir).collect()) for n in names])
+
+    def size(name):
+        return len(JOBS[name](spark, empty_dir).collect())
+
+    sizes = run_together(spark, [partial(size, name) for name in names])
     assert dict(zip(names, sizes)) == dict.fromkeys(names, 0) | fixed_sizes

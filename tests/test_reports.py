@@ -77,7 +77,8 @@ def test_note_insights_count_each_event_once_and_show_what_is_rising(spark, tmp_
     events = [noted(n, "2025-01-01", "Flat tire, flat tire") for n in range(3)]
     events += [noted(n, "2025-12-01", "the hose burst") for n in (3, 4, 5, 5)]
     events += [noted(6, "2025-12-01", "odd noise"), noted(7, "2025-01-01", "x"), delivery("silent")]
-    insights = reports.maintenance_note_insights(spark, write_sources(tmp_path, bronze_events=events))
+    folder = write_sources(tmp_path, bronze_events=events)
+    insights = reports.maintenance_note_insights(spark, folder)
     january, december = utc("2025-01-01"), utc("2025-12-01")
     assert_rows(
         insights,

@@ -6,7 +6,6 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -61,7 +60,8 @@ def test_vibration_matters_most(spark, data_dir):
     ranking = jobs.failure_risk_feature_importance(spark, data_dir).toPandas()
     assert list(ranking.importance_rank) == [1, 2, 3, 4]
     assert ranking.feature[0] == "vibration_level"
-    assert ranking.importance.is_monotonic_decreasing and ranking.importance.sum() == pytest.approx(1)
+    assert ranking.importance.is_monotonic_decreasing
+    assert ranking.importance.sum() == pytest.approx(1)
 
 
 def test_the_odds_equal_those_of_newtons_method(spark, data_dir):
@@ -80,7 +80,8 @@ def test_principal_components_equal_those_of_an_svd(spark, data_dir):
     readings = complete_readings(data_dir).sort_values("reading_id")
     x = readings[FEATURES]
     x = ((x - x.mean()) / x.std()).values
-    directions = [v * np.sign(max(v, key=abs)) for v in np.linalg.svd(x, full_matrices=False).Vh[:2]]
+    axes = np.linalg.svd(x, full_matrices=False).Vh[:2]
+    directions = [axis * np.sign(max(axis, key=abs)) for axis in axes]
     found = jobs.reading_principal_components(spark, data_dir).toPandas().sort_values("reading_id")
     np.testing.assert_allclose(found[["pc1", "pc2"]], x @ np.transpose(directions), atol=1e-9)
 
@@ -106,7 +107,7 @@ def test_a_frozen_model_is_accurate_until_the_sensors_drift(spark, sample_dir):
     later = labelled_readings(sample_dir)
     later = later[later.reading_date >= date(2025, 1, 1)]
     truth = later.groupby(later.reading_date.map(lambda day: day.replace(day=1)))
-    months = jobs.prediction_accuracy_monthly(spark, sample_dir).toPandas().sort_values("month_start")
+    months = jobs.prediction_accuracy_monthly(spark, sample_dir).orderBy("month_start").toPandas()
     assert list(months.reading_count) == list(truth.size())
     assert list(months.failure_count) == list(truth.will_fail.sum())
     np.testing.assert_allclose(months.avg_vibration, truth.vibration_level.mean())
@@ -122,7 +123,7 @@ def test_each_monthly_model_is_saved_and_judged_on_its_own_month(spark, warehous
     known = labelled_readings(sample_dir)
     assert (future.train_rows, future.test_rows, future.auc) == (len(known), 0, None)
 
-    saved = PipelineModel.load(warehouse.model_folder("failure_risk_monthly/2025-07"))
+    saved = serving.load_model(warehouse, "failure_risk_monthly/2025-07")
     in_july = risk.labelled(readings).where("reading_date BETWEEN '2025-07-01' AND '2025-07-31'")
     scored = risk.score(saved, in_july).toPandas()
     assert (july.train_rows, july.test_rows) == (sum(known.reading_date < months[0]), len(scored))
@@ -145,7 +146,7 @@ def test_a_nightly_rerun_replaces_only_its_own_date(spark, warehouse, awkward_di
     assert_rows(warehouse.read(tables.ALERTS).select(*stored.columns), at_risk)
 
 
-def test_the_stream_gives_the_batch_scores_once_across_a_stop(spark, warehouse, awkward_dir, tmp_path):
+def test_a_stopped_stream_gives_the_batch_scores_once(spark, warehouse, awkward_dir, tmp_path):
     readings = read_source(spark, awkward_dir, "equipment_readings")
     serving.train_and_save(warehouse, readings)
 

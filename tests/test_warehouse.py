@@ -63,7 +63,8 @@ def test_an_upsert_rewrites_only_the_partitions_it_must(warehouse):
     upsert(warehouse, 2, rim=1)
     for _ in range(2):
         upsert(warehouse, 3, bolt=2, seal=1, deleted=["rim", "absent"])
-        assert_rows(read_batched(warehouse, STOCK), [("hose", 1), ("bolt", 2), ("nut", 1), ("seal", 1)])
+        expected = [("hose", 1), ("bolt", 2), ("nut", 1), ("seal", 1)]
+        assert_rows(read_batched(warehouse, STOCK), expected)
     assert untouched <= set(warehouse.read(STOCK).inputFiles())
 
 
