@@ -2,15 +2,15 @@
 
 A version is in force from `effective_start_date` up to, but not on, `effective_end_date`; a null
 end is open. Joining on the entity alone would compare each of its facts with each of its
-versions. Long histories are therefore cut into slots of a few days and joined on entity and slot,
-which also spreads the facts of a busy entity over many tasks. Short ones keep a single slot.
+versions. Long histories are therefore cut into slots of about a month and joined on entity and
+slot, which also spreads the facts of a busy entity over many tasks. Short ones keep a single slot.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulyard.operators.joins import join_summary
@@ -20,7 +20,7 @@ START = "effective_start_date"
 END = "effective_end_date"
 
 SHORT_HISTORY = 32
-SLOT_DAYS = 8
+SLOT_DAYS = 32
 
 
 def _long_histories(history: DataFrame, key: str) -> DataFrame:
@@ -32,31 +32,34 @@ def _long_histories(history: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _slot(day: Column | str) -> Column:
+def _slot(day: str) -> str:
     """Days from the last start onward share the last slot, so open versions have an end."""
-    days_in = F.datediff(F.least(day, "_last"), "_first")
-    return F.coalesce(F.floor(days_in / SLOT_DAYS), F.lit(0))
+    return f"coalesce(int(floor(datediff(least({day}, _last), _first) / {SLOT_DAYS})), 0)"
+
+
+def _cut_into_slots(history: DataFrame, long: DataFrame, key: str) -> DataFrame:
+    """One piece of each version per `_slot` that it touches, lasting `_from` a day `_until` one."""
+    slots = f"sequence({_slot(START)}, {_slot(f'date_sub({END}, 1)')})"
+    slot_start = f"date_add(_first, _slot * {SLOT_DAYS})"
+    slot_end = f"IF(_slot < {_slot('_last')}, date_add({slot_start}, {SLOT_DAYS}), NULL)"
+    return (
+        join_summary(history.where(f"{END} IS NULL OR {END} > {START}"), long, [key])
+        .selectExpr("*", f"explode({slots}) AS _slot")
+        .selectExpr(
+            "*", f"greatest({START}, {slot_start}) AS _from", f"least({END}, {slot_end}) AS _until"
+        )
+    )
 
 
 def _join_by_slot(
-    facts: DataFrame, history: DataFrame, long: DataFrame, key: str, day: str, how: str
+    facts: DataFrame, pieces: DataFrame, long: DataFrame, key: str, day: str
 ) -> DataFrame:
-    slots = F.sequence(_slot(START), _slot(F.date_sub(END, 1)))
-    versions = (
-        join_summary(history.where(F.col(END).isNull() | (F.col(END) > F.col(START))), long, [key])
-        .withColumn("_slot", F.explode(slots))
-        .drop("_first", "_last")
-        .withColumnsRenamed({key: "_entity", START: "_from", END: "_until"})
-    )
-    in_force = [
-        F.col(key) == F.col("_entity"),
-        _slot(day) == F.col("_slot"),
-        F.col(day) >= F.col("_from"),
-        F.col("_until").isNull() | (F.col(day) < F.col("_until")),
-    ]
+    in_force = f"""
+        {key} = _entity AND {_slot(day)} = _slot
+        AND {day} >= _from AND (_until IS NULL OR {day} < _until)"""
     return (
         join_summary(facts, long, [key])
-        .join(versions, in_force, how)
+        .join(pieces.withColumnRenamed(key, "_entity"), F.expr(in_force), "left")
         .drop("_first", "_last", "_entity", "_slot", "_from", "_until")
     )
 
@@ -68,8 +71,9 @@ def join_all_versions(
 
     Overlapping versions give a row each; a fact without a version stays, with nulls.
     """
-    versions = history.select(key, START, END, *columns)
-    return _join_by_slot(facts, versions, _long_histories(history, key), key, day, "left")
+    long = _long_histories(history, key)
+    pieces = _cut_into_slots(history, long, key).select(key, "_slot", "_from", "_until", *columns)
+    return _join_by_slot(facts, pieces, long, key, day)
 
 
 def join_one_version(
@@ -86,17 +90,24 @@ def join_one_version(
     in the history, between each of its boundaries and the next, so the far larger facts need no
     regrouping after the join.
     """
-    versions = history.select(key, START, END, surrogate, *columns)
     long = _long_histories(history, key)
-    # An entity has at most one boundary per calendar day, which bounds the window.
-    stretches = (
-        versions.select(key, F.explode(F.array(START, END)).alias(START))
-        .where(F.col(START).isNotNull())
-        .distinct()
-        .withColumn(END, F.lead(START).over(Window.partitionBy(key).orderBy(START)))
+    # Of pieces that cover the same days only one can win. What is left of a slot is then bounded
+    # by its days, however many versions the entity has.
+    contenders = first_per_key(
+        _cut_into_slots(history, long, key),
+        [key, "_slot", "_from", "_until"],
+        [F.desc(START), F.desc(surrogate)],
     )
-    contenders = _join_by_slot(
-        stretches, versions.withColumn("_opened", F.col(START)), long, key, START, "inner"
+    slots = contenders.groupBy(key, "_slot").agg(
+        F.collect_list(F.struct(START, surrogate, *columns, "_from", "_until")).alias("_pieces")
+    )
+    boundaries = "sort_array(array_compact(array_union(_pieces._from, _pieces._until)))"
+    winner = """array_max(filter(_pieces, piece ->
+        piece._from <= _from AND (piece._until IS NULL OR _from < piece._until)))"""
+    stretches = (
+        slots.selectExpr("*", f"{boundaries} AS _boundaries")
+        .selectExpr("*", "posexplode_outer(_boundaries) AS (_index, _from)")
+        .selectExpr("*", "get(_boundaries, _index + 1) AS _until", f"{winner} AS _winner")
+        .select(key, "_slot", "_from", "_until", *(f"_winner.{c}" for c in (surrogate, *columns)))
     )
-    timeline = first_per_key(contenders, [key, START], [F.desc("_opened"), F.desc(surrogate)])
-    return _join_by_slot(facts, timeline.drop("_opened"), long, key, day, "left")
+    return _join_by_slot(facts, stretches, long, key, day)
