@@ -10,6 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 
 from haulyard.operators.lineage import checkpoint
+from haulyard.session import fixed_partitions
 
 SEED = 42
 
@@ -32,7 +33,7 @@ def fit(estimator: Estimator, features: Sequence[str], examples: DataFrame) -> P
 
     Fitting passes over the examples many times, so they are computed once, in even partitions.
     """
-    partitions = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = fixed_partitions(examples.sparkSession)
     examples = checkpoint(examples.select(*features, "label").repartition(partitions))
     if examples.isEmpty():
         _log.warning("%s has no examples to learn from", type(estimator).__name__)

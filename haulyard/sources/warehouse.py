@@ -148,10 +148,12 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.full_name(table.name)) or self._reattach(table)
 
     def ensure(self, table: Table, schema: StructType) -> None:
-        """Create the table, empty, unless it exists."""
+        """Create the table, empty, or else catch up with the partitions of other processes."""
         if not self.exists(table):
             (self.folder / table.name).make()
             self.register(table, schema)
+        elif table.partition_by:
+            self.spark.catalog.recoverPartitions(self.full_name(table.name))
 
     def read(self, table: Table) -> DataFrame:
         if not self.exists(table):

@@ -17,6 +17,7 @@ from haulyard.functions.times import (
     SECONDS_PER_HOUR,
     hours_between,
     micros_between,
+    utc_date,
 )
 from haulyard.maintenance import silver
 from haulyard.operators.joins import join_summary
@@ -88,7 +89,9 @@ def keep_site_counts_current(
 
     def store(changed: DataFrame, batch_id: int) -> None:
         writer = BatchWriter(warehouse, SITE_FAILURE_HOURS, batch_id)
-        writer.remove_earlier(writer.append(changed).select("site_id", "window_start"))
+        # One file per changed day at most, rather than one per partition of the state.
+        stored = writer.append(changed.repartition(utc_date("window_start")))
+        writer.remove_earlier(stored.select("site_id", "window_start"))
 
     counts = hourly_site_counts(bronze)
     ensure_batched(warehouse, SITE_FAILURE_HOURS, counts)

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from haulyard.session import SHUFFLE_PARTITIONS, fixed_partitions
 from haulyard.sources.inputs import source_path
 from haulyard.sources.schemas import SOURCE_SCHEMAS
 from haulyard.sources.upsert import read_batched
@@ -81,9 +82,10 @@ def run_batches(
 def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """A query copies the session's settings as it starts, so ours are needed only until then."""
     with _starting:
-        unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+        defaults = {**_STATE_ON_DISK, SHUFFLE_PARTITIONS: fixed_partitions(spark)}
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.set(key, _STATE_ON_DISK[key])
+            spark.conf.set(key, defaults[key])
         try:
             return writer.start()
         finally:
