@@ -2,7 +2,7 @@
 
 A theme is a run of content words between filler words or punctuation, such as "slack adjuster" or
 "no leak" (the candidate phrases of Rose et al., "Automatic Keyword Extraction from Individual
-Documents", 2010), together with the word pairs inside longer runs.
+Documents", 2010). A word pair inside longer runs is a theme too if it turns up in different ones.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ AUTHORS = {"driver_note": "cab", "dispatcher_note": "dispatch", "maintenance_not
 FILLER_WORDS = """
     a about after again also an and are as at be been before but by for from had has have he her
     his i if in into is it its may of on or our she so than that the their then there they this
-    to too until very was we were when while will with
+    to too under until very was we were when while will with
 """.split()
 
 RECENT_DAYS = 90
@@ -33,22 +33,25 @@ _BREAK = (
 )
 
 
-def themes_of(text: Column) -> Column:
-    """The distinct themes of a whole note, in lower case."""
+def _phrases(text: Column) -> Column:
+    """Each candidate `theme` of a whole note, sorted, with a hash of the `run` it is part of."""
 
-    def with_pairs(words: Column) -> Column:
+    def candidates(words: Column) -> Column:
+        run = F.array_join(words, " ")
         following = F.slice(words, 2, F.size(words))
         pairs = F.transform(following, lambda word, i: F.concat_ws(" ", words[i], word))
-        return F.array_append(pairs, F.array_join(words, " "))
+        themes = F.array_append(pairs, run)
+        return F.arrays_zip(themes, F.array_repeat(F.xxhash64(run), F.size(words)))
 
     runs = F.transform(F.split(F.lower(text), _BREAK), lambda run: F.trim(run))
-    runs = F.array_distinct(F.array_remove(runs, ""))
-    words = F.transform(runs, lambda run: F.split(run, " +"))
-    return F.array_distinct(F.flatten(F.transform(words, with_pairs)))
+    words = F.transform(F.array_distinct(F.array_remove(runs, "")), lambda run: F.split(run, " +"))
+    found = F.flatten(F.transform(words, candidates))
+    return F.sort_array(found.cast("array<struct<theme: string, run: bigint>>"))
 
 
 def _mentions(notes: DataFrame) -> DataFrame:
-    """How often and when each kind of author mentions each theme, per system."""
+    """How often, when and in which runs each kind of author uses each phrase, per system."""
+    first_in_note = F.expr("NOT phrase.theme <=> get(phrases, index - 1).theme")
     return (
         notes.groupBy("author", "text", "system")
         .agg(
@@ -57,14 +60,38 @@ def _mentions(notes: DataFrame) -> DataFrame:
             F.min("event_timestamp").alias("first_seen"),
             F.max("event_timestamp").alias("last_seen"),
         )
-        .withColumn("theme", F.explode(themes_of(F.col("text"))))
-        .groupBy("author", "theme", "system")
+        .withColumn("phrases", _phrases(F.col("text")))
+        .selectExpr("*", "posexplode_outer(phrases) AS (index, phrase)")
+        .groupBy("author", "phrase.theme", "system")
         .agg(
-            F.sum("notes").alias("notes"),
+            F.sum(F.when(first_in_note, F.col("notes"))).alias("notes"),
+            F.sum(F.when(first_in_note, F.col("recent"))).alias("recent"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.min("phrase.run").alias("least_run"),
+            F.max("phrase.run").alias("greatest_run"),
+        )
+    )
+
+
+def _themes(mentions: DataFrame) -> DataFrame:
+    """Total the mentions over all systems, leaving out mere fragments of one longer run."""
+    has_system = F.col("system").isNotNull()
+    commonest = F.min(F.when(has_system, F.struct(-F.col("notes"), "system")))
+    in_several_runs = F.min("least_run") != F.max("greatest_run")
+    is_own_run = F.min("least_run") == F.xxhash64("theme")
+    return (
+        mentions.groupBy("author", "theme")
+        .agg(
+            F.sum("notes").alias("note_count"),
             F.sum("recent").alias("recent"),
+            commonest["system"].alias("top_system"),
+            F.max(F.when(has_system, F.col("notes"))).alias("top_notes"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
+            (in_several_runs | is_own_run).alias("stands_alone"),
         )
+        .where("stands_alone")
     )
 
 
@@ -89,20 +116,7 @@ def note_themes(events: DataFrame, min_notes: int = 3) -> DataFrame:
     written = notes.groupBy("author").agg(
         F.count("*").alias("all_notes"), F.count_if("recent").alias("all_recent")
     )
-    commonest = F.min(F.when(F.col("system").isNotNull(), F.struct(-F.col("notes"), "system")))
-    themes = (
-        _mentions(notes)
-        .groupBy("author", "theme")
-        .agg(
-            F.sum("notes").alias("note_count"),
-            F.sum("recent").alias("recent"),
-            commonest["system"].alias("top_system"),
-            F.max(F.when(F.col("system").isNotNull(), F.col("notes"))).alias("top_notes"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
-        .where(F.col("note_count") >= min_notes)
-    )
+    themes = _themes(_mentions(notes)).where(F.col("note_count") >= min_notes)
     share = ratio("note_count", "all_notes")
     # `written` has one row per kind of author, so three at most.
     return themes.join(F.broadcast(written), "author").select(

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from haulyard.ml.fitting import SEED, class_label, fit
 from haulyard.sources.inputs import summary_frame
 
+# The columns of a condition reading that the classifiers see.
 FEATURES = ("equipment_age_days", "avg_temperature", "vibration_level", "maintenance_count")
 
+# The labels for a failure probability above one half, and for the rest.
 HIGH_RISK = "HIGH RISK"
 LOW_RISK = "LOW RISK"
 

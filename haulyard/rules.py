@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from haulyard.operators.expectations import Inspection, RuleSet
 from haulyard.sources.warehouse import Table, Warehouse, new_run_id
 
+# What every event needs, and the section that goes with each event type.
 EVENT_RULES = RuleSet(
     "maintenance_events_clean",
     drop={
@@ -24,12 +25,14 @@ EVENT_RULES = RuleSet(
     },
 )
 
+# A failure needs an id, and should have a type and a severity.
 FAILURE_RULES = RuleSet(
     "failure_events",
     drop={"has_failure_details": "failure_id IS NOT NULL"},
     warn={"has_failure_type": "failure_type IS NOT NULL", "has_severity": "severity IS NOT NULL"},
 )
 
+# A repair needs an id, and should have a link to its failure and sound times.
 REPAIR_RULES = RuleSet(
     "repair_events",
     drop={"has_repair_details": "repair_id IS NOT NULL"},
@@ -53,6 +56,7 @@ DOWNTIME_RULES = RuleSet(
     warn={rule: f"{hours} >= 0 OR {hours} IS NULL" for rule, hours in DOWNTIME_MEASURES.items()},
 )
 
+# A trip needs a truck and a start to belong to a truck day.
 TRIP_RULES = RuleSet(
     "trips_clean",
     drop={"valid_truck_id": "truck_id IS NOT NULL", "valid_started_at": "started_at IS NOT NULL"},

@@ -60,7 +60,7 @@ def _value_count(value: str, kind: DataType) -> str:
     return f"({' + '.join(filter(None, own + deeper))})"
 
 
-def _rescuer() -> Callable[[Column], Column]:
+def _rescuer() -> Callable[[Column, Column], Column]:
     """Compares the JSON that was sent with the JSON of what was kept.
 
     The helpers are nested so that they travel with the function to executors without this package.
@@ -77,10 +77,8 @@ def _rescuer() -> Callable[[Column], Column]:
         elif isinstance(sent, list) and isinstance(kept, list):
             for sent_item, kept_item in zip(sent, kept):
                 gather(sent_item, kept_item, path, True, misfits)
-        elif sent is not None and kept is None and in_list:
-            misfits.setdefault(path, []).append(sent)
         elif sent is not None and kept is None:
-            misfits[path] = sent
+            misfits[path] = [*misfits.get(path, []), sent] if in_list else sent
 
     def compare(line: bytes, parsed: bytes | None) -> dict:
         try:

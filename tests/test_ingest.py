@@ -71,6 +71,28 @@ def test_a_list_with_a_mistyped_entry_does_not_cost_the_fields_after_it(spark):
     assert "loose" in json.loads(rescued)["parts"]
 
 
+def test_one_mistyped_field_never_costs_another(spark):
+    sound = {"box": {"w": 1.5}, "parts": [{"count": 2, "name": "a"}], "n": 1, "id": "e"}
+    cases = {}
+    for wrong in ("", "text", True, [[1], {"n": 5}], {"w": {"id": "inner"}}):
+        variants = [
+            ("n", {"n": wrong}, {"n": None}),
+            ("box.w", {"box": {"w": wrong}}, {"box": {"w": None}}),
+            ("parts", {"parts": wrong}, {"parts": None}),
+            (
+                "parts.count",
+                {"parts": [{"count": wrong, "name": "a"}]},
+                {"parts": [{"count": None, "name": "a"}]},
+            ),
+        ]
+        for path, sent, kept in variants:
+            fields = {name: value for name, value in (sound | kept).items() if value is not None}
+            misfit = [wrong] if path == "parts.count" else wrong
+            cases[json.dumps(sound | sent)] = (fields, {path: misfit})
+    parsed = parse(spark, cases)
+    assert {line: (fields, json.loads(text)) for line, (fields, text) in parsed.items()} == cases
+
+
 def test_unreadable_lines_are_rescued_whole(spark):
     lines = ['{"id":"a","box":{"w":1}', '{"id":"a"} x', '{"id":"a"}}', '[{"id":"a"}]', "null", "x"]
     assert parse(spark, lines) == {line: ({}, line) for line in lines}

@@ -5,11 +5,11 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from haulyard.maintenance import silver
 from haulyard.maintenance.jobs import audits, reports
-from haulyard.maintenance.notes import themes_of
+from haulyard.maintenance.notes import note_themes
+from haulyard.maintenance.readers import read_events
 from tests.support import (
     assert_rows,
     by_sql,
@@ -52,22 +52,17 @@ def test_budget_quantiles_lie_at_their_ranks(spark, data_dir):
                 assert sum(row[column] <= estimate + 1e-9 for row in group) >= rank - 1
 
 
-def test_themes_are_the_runs_between_filler_words_of_the_whole_note(spark):
-    cases = {
-        "At the gate the Slack  adjuster jammed; no leak after 2 hours ✓": [
-            "gate",
-            "hours",
-            "no leak",
-            "slack adjuster",
-            "adjuster jammed",
-            "slack adjuster jammed",
-        ],
-        "road run\n" * 5000 + "très fort": ["road run", "très fort"],
-        "the - 45": [],
-    }
-    notes = frame(spark, [(text,) for text in cases], "text string")
-    found = notes.select("text", F.sort_array(themes_of(F.col("text"))))
-    assert_rows(found, [(text, sorted(themes)) for text, themes in cases.items()])
+def test_themes_are_whole_runs_and_the_pairs_that_runs_share(spark, tmp_path):
+    texts = [
+        "At the gate the Slack  adjuster jammed; slack adjuster rattled, no leak after 2 hours ✓",
+        "road run\n" * 5000 + "très fort",
+        "the - 45",
+    ]
+    events = [delivery(str(n), notes={"driver_note": text}) for n, text in enumerate(texts)]
+    clean = read_events(spark, write_sources(tmp_path, bronze_events=events))
+    runs = ["gate", "slack adjuster jammed", "slack adjuster rattled", "no leak", "hours"]
+    expected = [(theme, 1) for theme in (*runs, "slack adjuster", "road run", "très fort")]
+    assert_rows(note_themes(clean, min_notes=1).select("theme", "note_count"), expected)
 
 
 def test_note_insights_count_each_event_once_and_show_what_is_rising(spark, tmp_path):
