@@ -73,6 +73,7 @@ def patterns_by_model(failures: DataFrame) -> DataFrame:
         F.count_distinct("truck_id").alias("truck_count"),
         F.count_if(F.col("severity").isin("HIGH", "CRITICAL")).alias("severe_count"),
     )
+    # The failures are already counted, so a window holds one row per failure type.
     model = Window.partitionBy("truck_make", "truck_model")
     return counts.withColumns(
         {
@@ -109,6 +110,7 @@ def _with_lift(counts: DataFrame, context: list[str], share: str, overall: DataF
     """Add each type's `share` within a context, and its `lift` over the type's overall share."""
     total = overall.agg(F.sum("failure_count")).scalar()
     usual = overall.groupBy("failure_type").agg(F.sum("failure_count").alias("type_count"))
+    # The failures are already counted, so a window holds one row per failure type.
     in_context = F.sum("failure_count").over(Window.partitionBy(*context))
     shared = counts.withColumn(share, ratio("failure_count", in_context))
     return (

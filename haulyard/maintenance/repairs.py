@@ -135,6 +135,7 @@ def cost_trend(costs: DataFrame) -> DataFrame:
             or_zero(F.sum("labor_hours")).alias("labor_hours"),
         )
     )
+    # A window holds one row per calendar month.
     in_order = Window.partitionBy("truck_id").orderBy("month_start")
     return months.withColumns(
         {

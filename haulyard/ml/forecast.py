@@ -62,6 +62,7 @@ def forecast_failures(dated_failures: DataFrame, start: date, horizon_days: int
         .agg(F.count("*").alias("failures"))
     )
     history = counts.where(day < 0)
+    # The percentile keeps one counter per calendar day.
     first_day = history.agg(F.percentile("day", _STRAY_SHARE, F.col("failures"))).first()[0]
     first_day = math.floor(first_day or -1)
 

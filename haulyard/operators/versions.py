@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulyard.operators.joins import join_summary
+from haulyard.operators.lineage import materialize
 from haulyard.operators.ranking import first_per_key
 
 START = "effective_start_date"
@@ -24,7 +25,8 @@ SLOT_DAYS = 32
 
 
 def _long_histories(history: DataFrame, key: str) -> DataFrame:
-    return (
+    """Stored, so that Spark knows its size and shuffles no facts for it while it is small."""
+    return materialize(
         history.groupBy(key)
         .agg(F.count("*").alias("_size"), F.min(START).alias("_first"), F.max(START).alias("_last"))
         .where(F.col("_size") > SHORT_HISTORY)

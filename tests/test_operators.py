@@ -110,6 +110,20 @@ def test_version_joins_handle_long_overlapping_histories(session):
     assert_rows(join_one_version(*arguments, "sk"), [(*f, in_force(*f)[-1]) for f in facts])
 
 
+def test_facts_are_shuffled_at_most_once_for_their_versions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    history = session.range(50_000).selectExpr(
+        "id AS sk",
+        "id AS key",
+        "DATE '2025-01-01' AS effective_start_date",
+        "date(NULL) AS effective_end_date",
+    )
+    facts = session.range(50_000).selectExpr("id AS key", "date_from_unix_date(int(id)) AS day")
+    plan = physical_plan(join_one_version(facts, history, "key", "day", "sk"))
+    assert plan.count("SortMergeJoin") == 1 and "NestedLoop" not in plan
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     rows = spark.range(100).withColumn("key", F.col("id") % 2)
     top = top_per_key(rows, ["key"], [F.desc("id")], 2, "place")
