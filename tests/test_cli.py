@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from haulyard.cli import main
@@ -17,6 +19,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert list(listed) == list(JOBS) and all(listed.values())
 
 
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"- `{name}`:" not in guide] == []
+
+
 def test_an_unknown_domain_is_refused(tmp_path):
     with pytest.raises(SystemExit):
         main(["refresh", "payroll", "--root", str(tmp_path)])

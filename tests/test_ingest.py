@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -13,13 +14,15 @@ from pyspark.sql import functions as F
 
 from haulyard.maintenance.bronze import ingest_events, ingest_ledger, land_events
 from haulyard.maintenance.jobs.ingest import bronze_ingest
+from haulyard.maintenance.tables import BRONZE
 from haulyard.sources.discovery import export_with_inferred_schema, field_census
 from haulyard.sources.inputs import read_source
 from haulyard.sources.json_lines import land_json_lines
 from haulyard.sources.rescue import parse_with_rescue
 from haulyard.sources.schemas import EVENT_FIELDS
-from haulyard.sources.upsert import BatchWriter
+from haulyard.sources.upsert import BATCH_ID, BatchWriter
 from haulyard.sources.warehouse import Warehouse
+from haulyard.streaming.runner import BATCH_BYTES_SETTING
 from haulyard.transport.trips import ingest_tickets
 from tests.support import assert_rows, by_sql, delivery, frame, stop_after
 
@@ -118,6 +121,29 @@ def test_a_run_that_stops_before_its_commit_doubles_nothing(warehouse):
     assert bronze.where(F.col("_ingestion_timestamp").isNull()).isEmpty()
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, "20")
+    warehouse = Warehouse.scratch(session, "maintenance")
+    for name in "ab":
+        land(warehouse, f"{name}.json", json.dumps({"event_id": name}))
+    assert_rows(ingest_events(warehouse).groupBy(BATCH_ID).count(), [(0, 1), (1, 1)])
+
+
+def test_a_running_ingest_takes_files_as_they_land(warehouse):
+    land(warehouse, "a.json", '{"event_id":"1"}')
+    append = BatchWriter.append
+
+    def append_then_land(writer, rows):
+        append(writer, rows)
+        land(warehouse, "b.json", '{"event_id":"2"}')
+
+    with patch.object(BatchWriter, "append", append_then_land):
+        with stop_after(BatchWriter, "append", calls=2):
+            ingest_events(warehouse, every="100 milliseconds")
+    assert_rows(warehouse.read(BRONZE).select("event_id"), [("1",), ("2",)])
+
+
 def test_events_survive_landing_and_ingest_unchanged(spark, warehouse, awkward_dir):
     events = read_source(spark, awkward_dir, "bronze_events")
     land_events(warehouse, frame(spark, [delivery("overwritten")], "bronze_events"))

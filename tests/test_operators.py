@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 from datetime import date, timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from haulyard.operators.expectations import Inspection, RuleSet, rule_report
 from haulyard.operators.joins import join_summary
-from haulyard.operators.lineage import materialize
+from haulyard.operators.lineage import materialize, shared_folder
 from haulyard.operators.ordered import (
     SLICE,
     asof_join,
@@ -160,3 +161,10 @@ def test_rules_keep_only_true_rows_and_count_the_undecided(spark):
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(10)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)

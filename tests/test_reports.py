@@ -100,3 +100,10 @@ def test_a_report_reads_only_the_nested_fields_it_needs(spark, sample_dir):
     [scanned] = re.findall("ReadSchema: (.*)", plan)
     assert "truck:struct<truck_id:string>" in scanned
     assert not re.search("notes|diagnostics|parts_used|producer|_rescued_data", scanned)
+
+
+def test_failures_and_repairs_share_one_scan_of_bronze(spark, sample_dir):
+    costs = reports.repair_costs(spark, sample_dir)
+    costs.collect()
+    final_plan = physical_plan(costs).partition("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 1 and "ReusedExchange" in final_plan

@@ -6,6 +6,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -130,6 +131,16 @@ def test_each_monthly_model_is_saved_and_judged_on_its_own_month(spark, warehous
     assert july.auc == pytest.approx(area_under_curve(scored)) and july.auc > 0.75
 
 
+def test_a_half_saved_model_is_never_loaded(spark, warehouse, awkward_dir):
+    readings = read_source(spark, awkward_dir, "equipment_readings")
+    with pytest.raises(LookupError):
+        serving.load_model(warehouse)
+    saved = serving.train_and_save(warehouse, readings.limit(0))
+    with stop_after(PipelineModel, "save"):
+        serving.train_and_save(warehouse, readings)
+    assert serving.load_model(warehouse).uid == saved.uid
+
+
 def test_a_nightly_rerun_replaces_only_its_own_date(spark, warehouse, awkward_dir):
     readings = read_source(spark, awkward_dir, "equipment_readings")
     serving.train_and_save(warehouse, readings)

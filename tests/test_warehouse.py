@@ -42,6 +42,12 @@ def test_a_table_is_replaced_and_carries_its_layer_and_comment(spark, warehouse)
     assert spark.catalog.getTable(warehouse.full_name("things")).description == THINGS.comment
 
 
+def test_a_managed_table_is_never_dropped(spark, warehouse):
+    spark.sql(f"CREATE TABLE {warehouse.full_name('things')} (other string) USING parquet")
+    with pytest.raises(ValueError, match="managed by the catalog"):
+        warehouse.register(THINGS, spark.range(1).schema)
+
+
 def test_tables_are_found_again_after_the_catalog_forgot_them(spark, tmp_path):
     first = Warehouse(spark, SESSION_CATALOG, "transport", str(tmp_path / "a b"), "forgetful")
     first.swap(THINGS, spark.range(1))
