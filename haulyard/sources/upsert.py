@@ -41,10 +41,7 @@ class BatchWriter:
         self._table = table
         self._batch_id = batch_id
         self._staging = warehouse.folder / f"_staging/{table.name}"
-        for leftover in self._staging.complete_children():
-            if not leftover.has(_PUBLISHED):
-                self._overwrite_partitions(warehouse.spark.read.parquet(leftover.path))
-                leftover.mark(_PUBLISHED)
+        self._finish_interrupted_rewrites()
 
         stored = [int(value) for value in warehouse.partition_values(table)]
         if any(number > batch_id for number in stored):
@@ -112,6 +109,15 @@ class BatchWriter:
             staging.mark(COMPLETE)
             self._overwrite_partitions(staged)
 
+    def _finish_interrupted_rewrites(self) -> None:
+        for leftover in self._staging.complete_children():
+            if not leftover.has(_PUBLISHED):
+                staged = self._warehouse.spark.read.parquet(leftover.path)
+                self._overwrite_partitions(staged)
+                # The catalog may have met the table while one of these partitions was missing.
+                self._warehouse.ensure(self._table, staged.schema)
+                leftover.mark(_PUBLISHED)
+
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._warehouse.table_folder(self._table), partitionBy=BATCH_ID)

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import shutil
+from urllib.parse import urlparse
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from haulyard.fleet import history
 from haulyard.sources.files import Folder
@@ -62,6 +66,12 @@ def test_tables_are_found_again_after_the_catalog_forgot_them(spark, tmp_path):
     assert_rows(read_batched(second, STOCK), [("bolt", 2), ("nut", 1)])
 
 
+def test_a_first_edition_that_was_never_completed_is_no_table(spark, warehouse):
+    with stop_after(DataFrameWriter, "parquet"):
+        warehouse.swap(THINGS, spark.range(3))
+    assert not warehouse.exists(THINGS)
+
+
 def test_an_upsert_rewrites_only_the_partitions_it_must(warehouse):
     upsert(warehouse, 0, hose=1)
     untouched = set(warehouse.read(STOCK).inputFiles())
@@ -78,7 +88,11 @@ def test_a_partition_lost_in_the_middle_of_a_rewrite_is_restored(warehouse):
     upsert(warehouse, 0, bolt=1, nut=1)
     with stop_after(Folder, "mark"):
         upsert(warehouse, 1, bolt=2)
-    warehouse.replace_partition(STOCK, 0, frame(warehouse.spark, [], "item string, n int"))
+    # Spark had removed the old partition, and a new session has found the table without it.
+    shutil.rmtree(urlparse(f"{warehouse.table_folder(STOCK)}/{BATCH_ID}=0").path)
+    warehouse.spark.sql(f"DROP TABLE {warehouse.full_name(STOCK.name)}")
+    assert warehouse.read(STOCK).count() == 1
+
     upsert(warehouse, 1, bolt=2)
     assert_rows(read_batched(warehouse, STOCK), [("bolt", 2), ("nut", 1)])
     upsert(warehouse, 2, deleted=["nut"])
