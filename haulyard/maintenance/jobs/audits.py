@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from haulyard.maintenance import quality, readers, tables
-from haulyard.maintenance.readers import extract_events
 from haulyard.sources.inputs import read_source
 from haulyard.sources.warehouse import Warehouse
 
@@ -46,7 +45,7 @@ def rescued_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the repairs whose link to a failure is missing, dangling or inconsistent."""
     columns = (*readers.LINK_COLUMNS, "repair_id", "truck_id", "repair_start_timestamp")
-    extract = extract_events(spark, data_dir, *columns).stored()
+    extract = readers.extract_events(spark, data_dir, *columns).stored()
     return quality.repair_link_problems(extract.failures, extract.repairs)
 
 

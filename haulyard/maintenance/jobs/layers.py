@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from haulyard.fleet.dimensions import dim_site_conformed
 from haulyard.functions.times import periods
 from haulyard.maintenance import dimensions, downtime, facts, readers, silver, tables
-from haulyard.maintenance.readers import extract_events
 from haulyard.rules import DOWNTIME_RULES, EVENT_RULES, FAILURE_RULES, REPAIR_RULES, replace_checked
 from haulyard.session import run_together
 from haulyard.sources.inputs import read_source
@@ -44,7 +43,7 @@ def repair_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the calendar of the days on which failures occurred or repairs began."""
-    extract = extract_events(spark, data_dir, "failure_timestamp", "repair_start_timestamp")
+    extract = readers.extract_events(spark, data_dir, "failure_timestamp", "repair_start_timestamp")
     days = dimensions.dim_date(extract.failures, extract.repairs)
     return _warehouse(spark).replace(tables.DIM_DATE, days)
 
@@ -90,7 +89,7 @@ def dim_vendor_upsert(
     """
     warehouse = Warehouse.scratch(spark, "maintenance")
     columns = (*dimensions.VENDOR_INPUTS, "_ingestion_timestamp")
-    repairs = extract_events(spark, data_dir, *columns).stored().repairs
+    repairs = readers.extract_events(spark, data_dir, *columns).stored().repairs
     batches = [repairs.where(period) for period in periods("_ingestion_timestamp", cutoffs)]
     for number, batch in enumerate(batches, start=1):
         dimensions.upsert_vendors(warehouse, batch, number)
@@ -102,7 +101,7 @@ def dim_vendor_upsert(
 def fact_failure_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the failures with their dimension keys and the truck version of their day."""
     inputs = (*facts.FAILURE_FACT_INPUTS, *dimensions.SITE_INPUTS)
-    failures = extract_events(spark, data_dir, *inputs).stored().failures
+    failures = readers.extract_events(spark, data_dir, *inputs).stored().failures
     builders = (dimensions.dim_site, dimensions.dim_failure_type, dimensions.dim_weather_condition)
     members = run_together(spark, [partial(build, failures) for build in builders])
     trucks = read_source(spark, data_dir, "truck_master")
@@ -113,7 +112,7 @@ def fact_failure_event(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_repair_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the repairs that used parts with their cost, duration and dimension keys."""
     inputs = (*facts.REPAIR_FACT_INPUTS, *dimensions.SITE_INPUTS, *dimensions.VENDOR_INPUTS)
-    extract = extract_events(spark, data_dir, *inputs).stored()
+    extract = readers.extract_events(spark, data_dir, *inputs).stored()
     sites = partial(dimensions.dim_site, extract.failures)
     vendors = partial(dimensions.dim_vendor, extract.repairs)
     trucks = read_source(spark, data_dir, "truck_master")
@@ -137,7 +136,7 @@ def failure_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_truck_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the total and unplanned hours per truck, day, site and cause."""
-    extract = extract_events(spark, data_dir, *downtime.DOWNTIME_INPUTS).stored()
+    extract = readers.extract_events(spark, data_dir, *downtime.DOWNTIME_INPUTS).stored()
     logs = read_source(spark, data_dir, "downtime_logs")
     breakdowns = downtime.failure_downtime(extract.failures, extract.repairs)
     daily, *members = run_together(

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulyard.maintenance import downtime, facts, notes, readers, reliability, repairs
-from haulyard.maintenance.readers import extract_events
+from haulyard.maintenance import availability, downtime, facts, notes, readers, reliability, repairs
 from haulyard.sources.inputs import read_source
 
 
@@ -31,15 +30,16 @@ def downtime_by_cause_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_availability_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, the registered trucks that start it with a failure and the share available."""
     trucks = read_source(spark, data_dir, "truck_master")
-    return downtime.fleet_availability(readers.read_failure_downtime(spark, data_dir), trucks)
+    return availability.fleet_availability(readers.read_failure_downtime(spark, data_dir), trucks)
 
 
 def open_failure_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trucks that are down now, ranked by the severity and age of their open failures."""
     links = ("failure_id", "addresses_failure_id")
     details = ("truck_id", "severity", "failure_timestamp", "event_timestamp")
-    extract = extract_events(spark, data_dir, *links, *details).stored()
-    return downtime.triage(facts.open_failures(extract.failures, extract.repairs), extract.events)
+    extract = readers.extract_events(spark, data_dir, *links, *details).stored()
+    still_open = facts.open_failures(extract.failures, extract.repairs)
+    return availability.triage(still_open, extract.events)
 
 
 def downtime_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each repair, whether and when the truck had the same type of failure again."""
     columns = (*readers.LINK_COLUMNS, "truck_id", "vendor_id", "repair_end_timestamp")
-    extract = extract_events(spark, data_dir, *columns)
+    extract = readers.extract_events(spark, data_dir, *columns)
     return repairs.repair_effectiveness(
         repairs.with_addressed_failure(extract.repairs, extract.failures),
         reliability.dated_failures(extract.failures),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from haulyard.functions.numbers import or_zero, ratio
 from haulyard.functions.times import utc_date
-from haulyard.maintenance.downtime import SEVERITIES
+from haulyard.maintenance.availability import SEVERITIES
 from haulyard.maintenance.facts import open_failures
 from haulyard.maintenance.reliability import first_reports
 from haulyard.ml.features import service_starts

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulyard.maintenance import readers
-from haulyard.maintenance.readers import extract_events
 from haulyard.maintenance.reliability import dated_failures
 from haulyard.maintenance.repairs import timed
 from haulyard.ml import clusters, estimates, evaluation, features, health, risk, serving, tables
@@ -33,7 +32,7 @@ def _read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    extract = extract_events(spark, data_dir, *features.ACTIVITY_INPUTS)
+    extract = readers.extract_events(spark, data_dir, *features.ACTIVITY_INPUTS)
     return features.daily_activity(dated_failures(extract.failures), extract.repairs)
 
 
@@ -205,7 +204,7 @@ def failure_volume_forecast(
 
 def equipment_health_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one health score per truck from its failures, repairs, age and condition readings."""
-    extract = extract_events(spark, data_dir, *health.HEALTH_INPUTS).stored()
+    extract = readers.extract_events(spark, data_dir, *health.HEALTH_INPUTS).stored()
     scores = health.health_scores(
         extract.failures,
         extract.repairs,

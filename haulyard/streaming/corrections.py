@@ -1,8 +1,8 @@
 """Streams in which a later delivery of an event replaces the earlier one.
 
 The winner is chosen by `delivery_rank`, not by arrival, so the tables end up the same for any
-order and split of the batches. Each function takes a stream of bronze rows and returns the stored
-table once the stream has caught up; with `every` it keeps running.
+order and split of the batches. Each `keep_` function takes a stream of bronze rows and returns the
+stored table once the stream has caught up; with `every` it keeps running.
 """
 
 from __future__ import annotations
@@ -47,6 +47,14 @@ def _best_of_batch(deliveries: DataFrame) -> DataFrame:
     return first_per_key(deliveries, ["event_id"], [F.desc(RANK)])
 
 
+def _outranking(offered: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The offered deliveries that are new or beat all known `ranks` of their event."""
+    contested = ranks.join(offered, "event_id", "left_semi")
+    rivals = contested.groupBy("event_id").agg(F.max(RANK).alias("_rival"))
+    wins = F.col("_rival").isNull() | (F.col(RANK) > F.col("_rival"))
+    return offered.join(rivals, "event_id", "left").where(wins).drop("_rival")
+
+
 def upsert_events(warehouse: Warehouse, deliveries: DataFrame, batch_id: int) -> None:
     """Apply a batch of `ranked_deliveries` to the live event table and record its rule counts.
 
@@ -59,19 +67,15 @@ def upsert_events(warehouse: Warehouse, deliveries: DataFrame, batch_id: int) ->
         winners = offered = folder.hold(_best_of_batch(deliveries))
         if not live.is_first:
             ranks = live.earlier().select("event_id", RANK).unionByName(voided.earlier())
-            contested = ranks.join(offered, "event_id", "left_semi")
-            rivals = contested.groupBy("event_id").agg(F.max(RANK).alias("_rival"))
-            wins = F.col("_rival").isNull() | (F.col(RANK) > F.col("_rival"))
-            winners = offered.join(rivals, "event_id", "left").where(wins).drop("_rival")
+            winners = _outranking(offered, ranks)
 
+        invalid = winners.where(~EVENT_RULES.accepts()).select("event_id", RANK)
         counts = rule_report(offered, {EVENT_RULES: F.lit(True)})
         stored, blocked, _ = run_together(
             warehouse.spark,
             [
                 partial(live.append, EVENT_RULES.enforce(winners)),
-                partial(
-                    voided.append, winners.where(~EVENT_RULES.accepts()).select("event_id", RANK)
-                ),
+                partial(voided.append, invalid),
                 partial(record_rule_counts, warehouse, [counts], f"{LIVE_EVENTS.name}-{batch_id}"),
             ],
         )
