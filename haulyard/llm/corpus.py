@@ -66,6 +66,5 @@ class Corpus:
 
     def result(self, rows: DataFrame, **added: Column | str) -> DataFrame:
         """The input's columns of `rows` under their own names, then the `added` ones."""
-        own = [F.col(alias).alias(n) for n, alias in self._aliases if n.lower() not in added]
-        new = [(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in added.items()]
-        return rows.select(*own, *new)
+        own = {alias: name for name, alias in self._aliases if name.lower() not in added}
+        return rows.select(*own, *added.values()).toDF(*own.values(), *added)
