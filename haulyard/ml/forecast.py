@@ -28,8 +28,6 @@ HALF_LIFE_DAYS = 270
 
 # Flattens the waves, as many days without any would; it matters while the history is short.
 _WAVE_PENALTY = 5.0
-# The history begins where this share of it lies before, so misdated failures add no quiet years.
-_STRAY_SHARE = 0.001
 
 
 def _terms(day: Days, sin: Callable[[Days], Days], cos: Callable[[Days], Days]) -> list[Days]:
@@ -52,7 +50,7 @@ def _solver(first_day: int) -> list[list[float]]:
 def forecast_failures(dated_failures: DataFrame, start: date, horizon_days: int = 30) -> DataFrame:
     """The predicted and the actual failures per type on each of the days from `start`.
 
-    Only failures before `start` enter the prediction.
+    Every failure before `start` enters the prediction, and so does every quiet day since the first.
     """
     day = F.col("day")
     counts = materialize(
@@ -62,12 +60,10 @@ def forecast_failures(dated_failures: DataFrame, start: date, horizon_days: int
         .agg(F.count("*").alias("failures"))
     )
     history = counts.where(day < 0)
-    # The percentile keeps one counter per calendar day.
-    first_day = history.agg(F.percentile("day", _STRAY_SHARE, F.col("failures"))).first()[0]
-    first_day = math.floor(first_day or -1)
+    first_day = history.agg(F.min("day")).first()[0] or -1
 
     terms = _terms(day, F.sin, F.cos)
-    weighted = F.when(day >= first_day, F.col("failures") * _weight(day)).otherwise(0.0)
+    weighted = F.col("failures") * _weight(day)
     fits = history.groupBy("failure_type").agg(
         F.array(*(F.sum(weighted * term) for term in terms)).alias("sums")
     )
