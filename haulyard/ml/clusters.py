@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -17,6 +18,8 @@ CLUSTERS = 3
 _RELATIVE_TOLERANCE = 1e-3
 _MAX_ITERATIONS = 200
 
+_log = logging.getLogger(__name__)
+
 
 def with_cluster(points: DataFrame, coordinates: Sequence[str]) -> DataFrame:
     """Fit k-means on all points, and add each one's `cluster` and its `centre` as an array.
@@ -32,6 +35,8 @@ def with_cluster(points: DataFrame, coordinates: Sequence[str]) -> DataFrame:
     model = KMeans(
         k=CLUSTERS, seed=SEED, tol=tolerance, maxIter=_MAX_ITERATIONS, predictionCol="cluster"
     ).fit(vectors)
+    if model.summary.numIter >= _MAX_ITERATIONS:
+        _log.warning("The cluster centres were still moving after %d iterations", _MAX_ITERATIONS)
     centres = F.lit([centre.tolist() for centre in model.clusterCenters()])
     return model.transform(vectors).drop("features").withColumn("centre", centres[F.col("cluster")])
 

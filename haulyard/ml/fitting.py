@@ -10,9 +10,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 
 from haulyard.operators.lineage import checkpoint
-from haulyard.session import fixed_partitions
 
 SEED = 42
+EXAMPLES_PER_PARTITION = 100_000
 
 _log = logging.getLogger(__name__)
 
@@ -28,16 +28,24 @@ def assembler(columns: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(columns), outputCol="features")
 
 
-def fit(estimator: Estimator, features: Sequence[str], examples: DataFrame) -> PipelineModel:
+def fit(
+    estimator: Estimator,
+    features: Sequence[str],
+    examples: DataFrame,
+    examples_per_partition: int = EXAMPLES_PER_PARTITION,
+) -> PipelineModel:
     """Learn the column `label` from `features`. Without examples the model has no stages.
 
-    Fitting passes over the examples many times, so they are computed once, in even partitions.
+    A forest draws its samples by partition and position. The examples are therefore dealt and
+    sorted by their content, which makes the model the same on any cluster and in any row order.
     """
-    partitions = fixed_partitions(examples.sparkSession)
-    examples = checkpoint(examples.select(*features, "label").repartition(partitions))
-    if examples.isEmpty():
+    n_examples = examples.count()
+    if not n_examples:
         _log.warning("%s has no examples to learn from", type(estimator).__name__)
         return PipelineModel([])
+    columns, n_partitions = [*features, "label"], n_examples // examples_per_partition + 1
+    dealt = examples.select(*columns).repartition(n_partitions, *columns)
+    examples = checkpoint(dealt.sortWithinPartitions(*columns))
     # A fresh forest holds the session in its training summary, and a session that has observed
     # metrics cannot be sent to executors. The copy leaves the summary behind.
     return Pipeline(stages=[assembler(features), estimator]).fit(examples).copy()
