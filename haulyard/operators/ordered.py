@@ -1,4 +1,4 @@
-"""Row numbers, running maxima and as-of matches without gathering a key in one task.
+"""Row numbers, running totals and maxima, and as-of matches without gathering a key in one task.
 
 A window sends all rows of a key to one task, and a global one sends it the whole table. These
 operators sort the rows across the cluster instead, which cuts even a single key into slices of
@@ -10,15 +10,20 @@ data, so it is safe to broadcast.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from haulyard.functions.numbers import or_zero
 from haulyard.operators.lineage import checkpoint
 
 SLICE = "_slice"
 POSITION = "_position"
 
+# A position holds its slice in the upper bits and counts the slice's rows in the lower 33.
+_POSITIONS_PER_SLICE = 2**33
+
 
 def sorted_slices(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Sort by `keys`, then `order`, and mark each row with its slice and an ascending position.
@@ -30,10 +35,6 @@ def sorted_slices(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return checkpoint(df.orderBy(*keys, *order).withColumns(marks))
 
 
-def _is_one_slice(slices: DataFrame) -> bool:
-    return slices.rdd.getNumPartitions() <= 1
-
-
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -41,16 +42,26 @@ def _earlier(window: WindowSpec) -> WindowSpec:
 def with_row_number(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Put a first column `name` that numbers all rows in `order`, from 1 and without gaps."""
     slices = sorted_slices(df, [], order)
-    if _is_one_slice(slices):
-        return slices.select((F.col(POSITION) + 1).alias(name), *df.columns)
-    rows_before = F.coalesce(F.sum("size").over(_earlier(Window.orderBy(SLICE))), F.lit(0))
-    shifts = (
+    # One row per slice.
+    sizes = dict(slices.groupBy(SLICE).count().collect())
+    before = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+    rows_before = F.expr(f"array({', '.join(f'{rows}L' for rows in before)})")[F.col(SLICE)]
+    number = rows_before + F.col(POSITION) % _POSITIONS_PER_SLICE + 1
+    return slices.select(number.alias(name), *df.columns)
+
+
+def with_running_totals(slices: DataFrame, **values: Column) -> DataFrame:
+    """Add, under each name, the sum of a non-null value over all `sorted_slices` up to each row."""
+    here = Window.partitionBy(SLICE).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, 0)
+    earlier_slices = _earlier(Window.orderBy(SLICE))
+    carried = F.struct(*(or_zero(F.sum(n).over(earlier_slices)).alias(n) for n in values))
+    carries = (
         slices.groupBy(SLICE)
-        .agg(F.count("*").alias("size"), F.min(POSITION).alias("first"))
-        .select(SLICE, (rows_before - F.col("first") + 1).alias("_shift"))
+        .agg(*(F.sum(value).alias(name) for name, value in values.items()))
+        .select(SLICE, carried.alias("_carry"))
     )
-    number = (F.col(POSITION) + F.col("_shift")).alias(name)
-    return slices.join(F.broadcast(shifts), SLICE).select(number, *df.columns)
+    totals = {name: F.col("_carry")[name] + F.sum(v).over(here) for name, v in values.items()}
+    return slices.join(F.broadcast(carries), SLICE).withColumns(totals).drop("_carry")
 
 
 def with_max_before(slices: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
@@ -61,8 +72,6 @@ def with_max_before(slices: DataFrame, keys: Sequence[str], **values: Column) ->
     """
     earlier_here = _earlier(Window.partitionBy(SLICE, *keys).orderBy(POSITION))
     result = slices.withColumns({n: F.max(value).over(earlier_here) for n, value in values.items()})
-    if _is_one_slice(slices):
-        return result
 
     # Keys ascend with the slices, so the greatest (key, value) pair of all earlier slices
     # belongs to the only key that can run on into this one.
