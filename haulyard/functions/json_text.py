@@ -11,24 +11,39 @@ from pyspark.sql import functions as F
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_STRING_LIST = rf"^\s*\[\s*(?:{_STRING}(?:\s*,\s*{_STRING})*+)?\s*\]\s*\z"
+STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING_LIST = rf"^\s*\[\s*(?:{STRING}(?:\s*,\s*{STRING})*+)?\s*\]\s*\z"
+
+
+def is_one_value(text: Column) -> Column:
+    """Whether the text can be the only entry of a list; null if it cannot be in a list at all."""
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
 
 
 def parse_marked(text: Column, data_type: str) -> Column:
-    """A struct of the parsed `content` and a mark `closed`.
+    """A struct of the parsed `content` and a mark `closed`, a member put after the text.
 
-    The mark is a member put after the text. The parser reaches it, and it is true, only if the text
-    is one complete value with nothing trailing it.
+    No text that trails a value fits both an object and a list. So the text is exactly one value if
+    the parser reaches the mark and `is_one_value` holds too.
     """
-    marked = F.concat(F.lit('{"content":'), text, F.lit(',"closed":true}'))
-    return F.from_json(marked, f"content {data_type}, closed boolean", STRICT_JSON)
+    return F.from_json(_marked(text), f"content {data_type}, closed boolean", STRICT_JSON)
+
+
+def _marked(text: Column) -> Column:
+    return F.concat(F.lit('{"content":'), text, F.lit(',"closed":true}'))
+
+
+def is_object(text: Column) -> Column:
+    """Whether the text is exactly one JSON object; never null."""
+    options = STRICT_JSON | {"columnNameOfCorruptRecord": "broken"}
+    skimmed = F.from_json(_marked(text), "closed boolean, broken string", options)
+    is_sound = skimmed == F.struct(F.lit(True), F.lit(None).cast("string"))
+    return F.coalesce(text.rlike(r"^\s*\{") & is_sound & is_one_value(text), F.lit(False))
 
 
 def object_keys(text: Column) -> Column:
     """The distinct top-level keys of a complete JSON object; null for any other text."""
-    complete = F.filter(F.array(parse_marked(text, "map<string,string>")), lambda p: p["closed"])
-    return F.array_distinct(F.map_keys(F.get(complete, 0)["content"]))
+    return F.when(is_object(text), F.array_distinct(F.json_object_keys(text)))
 
 
 def string_list(text: Column) -> Column:

@@ -2,19 +2,35 @@
 
 from __future__ import annotations
 
-import json
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from haulyard.functions.json_text import STRICT_JSON
-
-# The kind of JSON value that each Python type stands for; every number is read as a float.
-_KINDS = {list: "array", bool: "boolean", float: "number", dict: "object", str: "string"}
+from haulyard.functions.json_text import STRICT_JSON, STRING, is_object
+
+# Each pattern takes whatever comes before the next such value, and then that value.
+_NEXT_STRING_VALUE = rf'\G((?:{STRING}\s*+:|[^"]++)*+){STRING}'
+_NEXT_NUMBER = rf'\G((?:{STRING}|[^"\d-]++)*+)[\d-][\d.eE+-]*+'
+
+# In the outline of a line, a value's first character tells its kind.
+_KIND = """CASE left(field.json, 1) WHEN '{' THEN 'object' WHEN '[' THEN 'array'
+    WHEN '' THEN 'string' WHEN '0' THEN 'number' ELSE 'boolean' END"""
+_NODES = "array<struct<path: string, is_field: boolean, json: string>>"
+_CHILDREN = """filter(flatten(transform(walk.level, node -> CASE left(node.json, 1)
+    WHEN '{' THEN transform(map_entries(from_json(node.json, 'map<string, string>')), member ->
+        struct(concat_ws('.', node.path, member.key) AS path, true AS is_field,
+               member.value AS json))
+    WHEN '[' THEN transform(from_json(node.json, 'array<string>'), entry ->
+        struct(node.path AS path, false AS is_field, entry AS json))
+    ELSE array() END)), node -> node.json IS NOT NULL)"""
+# An outline cannot be deeper than it has brackets, so that many steps reach every level.
+_ALL_NODES = f"""aggregate(
+    sequence(0, regexp_count(outline, r'[\\[{{]')),
+    struct(cast(array(struct(NULL, false, outline)) AS {_NODES}) AS level,
+           cast(array() AS {_NODES}) AS seen),
+    (walk, step) -> IF(size(walk.level) = 0, walk,
+                       struct({_CHILDREN} AS level, concat(walk.seen, walk.level) AS seen)),
+    walk -> walk.seen)"""
 
 
 def read_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,49 +62,23 @@ def field_census(lines: DataFrame) -> DataFrame:
     """Each dotted field path of the JSON objects in `value`, its kinds and the lines that have it.
 
     An inferred schema cannot tell this: it hides whatever lies under a field that comes in several
-    kinds. Nesting has no fixed depth either, so each task walks its own lines and hands on counts.
+    kinds. Lines are first reduced to outlines, with every string empty and every number 0. Few of
+    those differ, and each is then walked once, level by level, however deep it is.
     """
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def kinds_by_path(document: dict) -> dict[str, set[str]]:
-        found = defaultdict(set)
-        pending = [("", document)]
-        while pending:
-            prefix, container = pending.pop()
-            if isinstance(container, list):
-                pending += [(prefix, item) for item in container if isinstance(item, (dict, list))]
-                continue
-            for name, value in container.items():
-                if value is not None:
-                    found[prefix + name].add(_KINDS[type(value)])
-                if isinstance(value, (dict, list)):
-                    pending.append((f"{prefix}{name}.", value))
-        return found
-
-    def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = json.JSONDecoder(parse_int=float, parse_constant=refuse)
-        for batch in batches:
-            counts = Counter()
-            for line in batch.column(0).to_pylist():
-                try:
-                    document = decoder.decode(line.decode(errors="replace"))
-                except (ValueError, RecursionError):
-                    continue
-                if isinstance(document, dict):
-                    counts.update((p, *kinds) for p, kinds in kinds_by_path(document).items())
-            rows = [
-                {"field_path": path.encode(errors="replace").decode(), "kinds": kinds, "lines": n}
-                for (path, *kinds), n in counts.items()
-            ]
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows)
-
+    blanked = F.regexp_replace("value", _NEXT_STRING_VALUE, '$1""')
+    outlines = (
+        lines.where(is_object(F.col("value")))
+        .groupBy(F.regexp_replace(blanked, _NEXT_NUMBER, r"$1\0").alias("outline"))
+        .agg(F.count("*").alias("lines"))
+    )
+    fields = (
+        outlines.selectExpr("unhex(md5(outline)) AS outline", "lines", f"{_ALL_NODES} AS nodes")
+        .selectExpr("outline", "lines", "explode_outer(nodes) AS field")
+        .where("field.is_field")
+        .groupBy("outline", "lines", F.col("field.path").alias("field_path"))
+        .agg(F.collect_set(F.expr(_KIND)).alias("kinds"))
+    )
     kinds = F.array_sort(F.array_distinct(F.flatten(F.collect_set("kinds"))))
-    return (
-        lines.select(F.col("value").cast("binary"))
-        .mapInArrow(count_paths, "field_path string, kinds array<string>, lines bigint")
-        .groupBy("field_path")
-        .agg(F.array_join(kinds, ",").alias("json_kinds"), F.sum("lines").alias("line_count"))
+    return fields.groupBy("field_path").agg(
+        F.array_join(kinds, ",").alias("json_kinds"), F.sum("lines").alias("line_count")
     )

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from haulyard.functions.json_text import parse_marked
+from haulyard.functions.json_text import STRICT_JSON, is_one_value, parse_marked
 
 RESCUED = "_rescued_data"
 
+# With this setting, the last value of a repeated key counts. Without it the line is rescued whole.
+REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 # Text inside a string can match as well, which only makes a line get a closer look.
 _MEMBER_WITH_VALUE = r'"\s*+:(?! ?null)'
 
@@ -26,76 +25,69 @@ def parse_with_rescue(lines: DataFrame, schema: str, text: str = "value") -> Dat
     a list. A line that is not one complete JSON object gives null fields and is rescued whole.
     No line is lost and none raises an error.
 
-    Spark parses every line once. Only a line that yields fewer values than it has members is also
-    sent to Python, to see what went missing.
+    A line that yields fewer values than it has members is parsed once more, as a variant, to see
+    what went missing. All of this is done by built-in expressions.
     """
-    value_count = _value_count("_parsed.content", StructType.fromDDL(schema))
-    fits = f"""
-        _parsed.closed AND _parsed.content IS NOT NULL
-        AND regexp_count({text}, r'{_MEMBER_WITH_VALUE}') = {value_count}"""
-    kept = F.to_json("_parsed", {"ignoreNullFields": "true"})
-    doubtful = (F.when(F.col("_doubtful"), side.cast("binary")) for side in (F.col(text), kept))
+    declared = StructType.fromDDL(schema)
+    n_values = _value_count("_parsed.content", declared)
+    n_members = f"regexp_count({text}, r'{_MEMBER_WITH_VALUE}')"
+    is_object = rf"_sent IS NOT NULL AND {text} RLIKE r'^\s*[{{]'"
+    misfits = _misfits("_sent", "_parsed.content", declared, "")
+    member = "concat(to_json(cast(misfit.path AS variant)), ':', misfit.json)"
+    members = f"array_join(transform({misfits}, misfit -> {member}), ',')"
     return (
         lines.withColumn("_parsed", parse_marked(F.col(text), f"struct<{schema}>"))
-        .withColumn("_doubtful", F.expr(f"({fits}) IS NOT TRUE"))
-        .withColumn("_rescue", _rescuer()(*doubtful))
-        .withColumn("_fields", F.expr("IF(_rescue.unreadable, NULL, _parsed.content)"))
+        .withColumn("_whole", F.col("_parsed.closed") & is_one_value(F.col(text)))
+        .withColumn("_fits", F.expr(f"_parsed.content IS NOT NULL AND {n_members} = {n_values}"))
+        .withColumn("_sent", F.when(~F.col("_fits"), F.from_json(text, "variant", STRICT_JSON)))
+        .withColumns(
+            {
+                "_readable": F.expr(f"_whole AND (_fits OR {is_object})"),
+                "_members": F.expr(f"IF(_sent IS NULL, '', {members})"),
+            }
+        )
+        .withColumn("_fields", F.expr("IF(_readable, _parsed.content, NULL)"))
         .selectExpr(
             "_fields.*",
             *(column for column in lines.columns if column != text),
-            f"IF(_rescue.unreadable, {text}, _rescue.misfits) AS {RESCUED}",
+            f"""CASE WHEN _readable IS NOT TRUE THEN {text}
+                     WHEN _members != '' THEN concat('{{', _members, '}}') END AS {RESCUED}""",
         )
     )
 
 
+def _holds_structs(kind: DataType) -> bool:
+    return isinstance(kind.elementType if isinstance(kind, ArrayType) else kind, StructType)
+
+
 def _value_count(value: str, kind: DataType) -> str:
-    """SQL for the number of non-null fields inside a value, at any depth."""
-    if isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType):
+    """SQL for the number of non-null fields inside a struct or a list of them, at any depth."""
+    if isinstance(kind, ArrayType):
         add = f"(total, item) -> total + {_value_count('item', kind.elementType)}"
         return f"coalesce(aggregate({value}, 0, {add}), 0)"
-    if not isinstance(kind, StructType):
-        return ""
     own = [f"int({value}.`{field.name}` IS NOT NULL)" for field in kind]
-    deeper = [_value_count(f"{value}.`{field.name}`", field.dataType) for field in kind]
-    return f"({' + '.join(filter(None, own + deeper))})"
-
-
-def _rescuer() -> Callable[[Column, Column], Column]:
-    """Compares the JSON that was sent with the JSON of what was kept.
-
-    The helpers are nested so that they travel with the function to executors without this package.
-    """
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def gather(sent: object, kept: object, path: tuple, in_list: bool, misfits: dict) -> None:
-        if isinstance(sent, dict) and isinstance(kept, dict):
-            for name, value in sent.items():
-                if value != kept.get(name):
-                    gather(value, kept.get(name), (*path, name), in_list, misfits)
-        elif isinstance(sent, list) and isinstance(kept, list):
-            for sent_item, kept_item in zip(sent, kept):
-                gather(sent_item, kept_item, path, True, misfits)
-        elif sent is not None and kept is None:
-            misfits[path] = [*misfits.get(path, []), sent] if in_list else sent
-
-    def compare(line: bytes, parsed: bytes | None) -> dict:
-        try:
-            sent = json.loads(line.decode(errors="replace"), parse_constant=refuse)
-        except (ValueError, RecursionError):
-            sent = None
-        if not isinstance(sent, dict):
-            return {"unreadable": True}
-        misfits = {}
-        gather(sent, json.loads(parsed or "{}").get("content", {}), (), False, misfits)
-        by_path = {".".join(path): value for path, value in misfits.items()}
-        as_json = json.dumps(by_path, ensure_ascii=False, separators=(",", ":"))
-        return {"misfits": as_json.encode(errors="backslashreplace") if misfits else None}
-
-    def rescue(lines: pa.Array, parsed: pa.Array) -> pa.Array:
-        pairs = zip(lines.to_numpy(zero_copy_only=False), parsed.to_numpy(zero_copy_only=False))
-        verdicts = [None if line is None else compare(line, kept) for line, kept in pairs]
-        return pa.array(verdicts, pa.struct({"unreadable": pa.bool_(), "misfits": pa.string()}))
-
-    return F.arrow_udf(rescue, "unreadable boolean, misfits string")
+    nested = (field for field in kind if _holds_structs(field.dataType))
+    deeper = [_value_count(f"{value}.`{field.name}`", field.dataType) for field in nested]
+    return f"({' + '.join(own + deeper)})"
+
+
+def _misfits(sent: str, kept: str, kind: DataType, prefix: str) -> str:
+    """SQL for the `path` and `json` of each member of a variant that its typed twin lacks."""
+    if isinstance(kind, ArrayType):
+        of_item = _misfits("sent_item", "kept_item", kind.elementType, prefix)
+        found = f"""flatten(zip_with(try_cast({sent} AS array<variant>), {kept},
+            (sent_item, kept_item) -> IF(kept_item IS NULL, array(), {of_item})))"""
+        values = "concat('[', array_join(filter(found, one -> one.path = name).json, ','), ']')"
+        return f"""transform(array({found}), found -> transform(array_distinct(found.path),
+            name -> named_struct('path', name, 'json', {values})))[0]"""
+    lost = " ".join(f"WHEN '{field.name}' THEN {kept}.`{field.name}` IS NULL" for field in kind)
+    own = f"""transform(
+        filter(map_entries(try_cast({sent} AS map<string, variant>)), member ->
+            CASE member.key {lost} ELSE true END AND NOT is_variant_null(member.value)),
+        member -> named_struct('path', '{prefix}' || member.key, 'json', to_json(member.value)))"""
+    parts = [own]
+    for field in (field for field in kind if _holds_structs(field.dataType)):
+        inner, value = f"variant_get({sent}, '$.{field.name}')", f"{kept}.`{field.name}`"
+        deeper = _misfits(inner, value, field.dataType, f"{prefix}{field.name}.")
+        parts.append(f"IF({value} IS NULL, array(), coalesce({deeper}, array()))")
+    return f"concat({', '.join(parts)})"
