@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from haulyard.functions.numbers import or_zero
 from haulyard.functions.times import utc_date
 from haulyard.operators.expectations import one_row_per_problem
+from haulyard.operators.joins import join_summary
 from haulyard.operators.lineage import materialize
 from haulyard.operators.ordered import sorted_slices, with_max_before, with_row_number
 from haulyard.operators.ranking import first_per_key
 from haulyard.operators.versions import END, START
 from haulyard.sources.schemas import TRUCK_ATTRIBUTES
-from haulyard.sources.warehouse import Table, Warehouse, new_run_id
+from haulyard.sources.warehouse import Table, Warehouse
 
 VERSION_COLUMNS = ("truck_sk", "truck_id", *TRUCK_ATTRIBUTES, START, END, "is_current")
 
@@ -29,8 +30,8 @@ LATE_CHANGES = Table(
     "truck_changes_too_old",
     "silver",
     "Edits that a merge ignored because the truck already had a version as recent",
-    partition_by="run_id",
 )
+MERGED_CHANGES = Table("truck_changes_merged", "silver", "The ids of the edits that came in time")
 
 _OPEN_END = 2**31 - 1
 
@@ -73,7 +74,7 @@ def merge_history(history: DataFrame, changes: DataFrame) -> tuple[DataFrame, Da
     """
     heads = materialize(_newest_version(history, "truck_id"))
     head_starts = heads.select("truck_id", F.col(START).alias("head_start_date"))
-    compared = changes.join(head_starts, "truck_id", "left")
+    compared = join_summary(changes, head_starts, ["truck_id"])
     too_old = F.coalesce(utc_date("changed_at") <= F.col("head_start_date"), F.lit(False))
 
     states = heads.drop(END, "is_current").unionByName(
@@ -101,13 +102,20 @@ def merge_history(history: DataFrame, changes: DataFrame) -> tuple[DataFrame, Da
 def merge_into_register(warehouse: Warehouse, register: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge edits into the stored copy of the register, which starts out as `register`.
 
-    Edits that are too old are set aside. The new history replaces the old one in a single step.
+    Edits that are too old are set aside once, unless an earlier merge took them in. The new history
+    replaces the old one in a single step, and merging the same edits again changes no table.
     """
     if not warehouse.exists(TRUCK_REGISTER):
-        warehouse.swap(TRUCK_REGISTER, register)
+        warehouse.replace(TRUCK_REGISTER, register)
     merged, late = merge_history(warehouse.read(TRUCK_REGISTER), changes)
-    warehouse.replace_partition(LATE_CHANGES, new_run_id(), late)
-    return warehouse.swap(TRUCK_REGISTER, merged)
+    in_time = changes.select("change_id").subtract(late.select("change_id"))
+    verdicts = {LATE_CHANGES: late.distinct(), MERGED_CHANGES: in_time}
+    judged = [warehouse.read(table) for table in verdicts if warehouse.exists(table)]
+    for table, rows in verdicts.items():
+        for earlier in judged:
+            rows = rows.join(earlier, "change_id", "left_anti")
+        warehouse.append(table, rows.select(*verdicts[table].columns))
+    return warehouse.replace(TRUCK_REGISTER, merged)
 
 
 def audit_history(history: DataFrame) -> DataFrame:
@@ -128,10 +136,21 @@ def audit_history(history: DataFrame) -> DataFrame:
 
 def monthly_snapshots(history: DataFrame, first: date, last: date) -> DataFrame:
     """Each truck's version on `first` and on the same day of each month up to that of `last`."""
-    months = range((last.year - first.year) * 12 + last.month - first.month + 1)
-    dates = ", ".join(f"add_months(DATE '{first}', {month})" for month in months)
-    in_force = history.selectExpr("*", f"explode(array({dates})) AS snapshot_date").where(
-        f"{START} <= snapshot_date AND ({END} IS NULL OR snapshot_date < {END})"
+
+    def months_after_first(day: str) -> str:
+        return f"(year({day}) - {first.year}) * 12 + month({day}) - {first.month}"
+
+    n_months = (last.year - first.year) * 12 + last.month - first.month
+    in_force = (
+        history.selectExpr(
+            "*",
+            f"greatest({months_after_first(START)}, 0) AS _from",
+            f"least({months_after_first(END)}, {n_months}) AS _to",
+        )
+        .where("_from <= _to")
+        .withColumn("_month", F.explode(F.sequence("_from", "_to")))
+        .select(*history.columns, F.add_months(F.lit(first), "_month").alias("snapshot_date"))
+        .where(f"{START} <= snapshot_date AND ({END} IS NULL OR snapshot_date < {END})")
     )
     return _newest_version(in_force, "snapshot_date", "truck_id")
 

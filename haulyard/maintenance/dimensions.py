@@ -122,6 +122,6 @@ def upsert_vendors(warehouse: Warehouse, repairs: DataFrame, batch: int) -> Data
     keyed = merged.where(is_known).unionByName(
         newcomers.withColumn("vendor_sk", F.col("vendor_sk") + last_key)
     )
-    return warehouse.swap(
+    return warehouse.replace(
         DIM_VENDOR_STABLE, keyed.select("vendor_id", "vendor_sk", "latest.*", "first_batch")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haulyard.functions.times import SECONDS_PER_HOUR, utc_date
 from haulyard.operators.joins import join_summary, with_dimension_key
-from haulyard.operators.versions import join_all_versions
+from haulyard.operators.versions import join_all_versions, join_one_version
 from haulyard.sources.schemas import SENSORS
 
 # The silver columns that pass into each fact unchanged.
@@ -62,6 +62,16 @@ def _with_truck_and_site(
     return with_dimension_key(versioned, sites, "site_sk", "site_id", source="location_site_id")
 
 
+def with_single_keys(
+    events: DataFrame, timestamp: str, trucks: DataFrame, sites: DataFrame, failure_types: DataFrame
+) -> DataFrame:
+    """Add the keys of the day, site and failure type, and of one truck version at most."""
+    keyed = events.withColumn("date_key", utc_date(timestamp))
+    keyed = join_one_version(keyed, trucks, "truck_id", "date_key", "truck_sk")
+    keyed = with_dimension_key(keyed, sites, "site_sk", "site_id", source="location_site_id")
+    return with_dimension_key(keyed, failure_types, "failure_type_sk", "failure_type")
+
+
 def fact_failure_event(
     failures: DataFrame,
     trucks: DataFrame,

@@ -13,9 +13,8 @@ from haulyard.maintenance.bronze import ingest_events, ingest_ledger, land_event
 from haulyard.operators.joins import join_summary
 from haulyard.sources.discovery import export_with_inferred_schema, field_census, read_raw_lines
 from haulyard.sources.inputs import read_source
-from haulyard.sources.json_lines import RUN_NUMBER, replay_archived_lines
+from haulyard.sources.json_lines import BATCH_ID, RUN_NUMBER, replay_archived_lines
 from haulyard.sources.schemas import EVENT_SCHEMA
-from haulyard.sources.upsert import BATCH_ID
 from haulyard.sources.warehouse import Warehouse
 
 

@@ -10,7 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulyard.fleet.dimensions import dim_site_conformed
 from haulyard.functions.times import periods
-from haulyard.maintenance import dimensions, downtime, facts, readers, silver, tables
+from haulyard.maintenance import (
+    dimensions,
+    downtime,
+    facts,
+    readers,
+    reliability,
+    silver,
+    tables,
+)
+from haulyard.maintenance import repairs as repair_figures
+from haulyard.maintenance.backfill import adopt_rescued_fields
 from haulyard.rules import DOWNTIME_RULES, EVENT_RULES, FAILURE_RULES, REPAIR_RULES, replace_checked
 from haulyard.session import run_together
 from haulyard.sources.inputs import read_source
@@ -27,17 +37,25 @@ def maintenance_events_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_checked(_warehouse(spark), tables.CLEAN_EVENTS, candidates, EVENT_RULES)
 
 
+def rescued_field_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean events widened by the fuel level and technician roles that were rescued."""
+    clean = readers.read_events(spark, data_dir, *silver.CLEAN_COLUMNS)
+    stored = _warehouse(spark).replace(tables.WIDENED_EVENTS, adopt_rescued_fields(clean))
+    adopted = ("truck_fuel_level_pct", "service.technicians")
+    return stored.select("event_id", *adopted, "remaining_paths")
+
+
 def failure_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the failures with their diagnostics, sensor readings and context."""
-    failures = readers.read_events(spark, data_dir).where(silver.IS_FAILURE)
-    candidates = failures.selectExpr(*silver.FAILURE_COLUMNS)
+    events = readers.read_events(spark, data_dir, *silver.FAILURE_COLUMNS, "event_type")
+    candidates = events.where(silver.IS_FAILURE).drop("event_type")
     return replace_checked(_warehouse(spark), tables.FAILURE_EVENTS, candidates, FAILURE_RULES)
 
 
 def repair_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the repairs with their link to a failure, times, vendor, technicians and parts."""
-    repairs = readers.read_events(spark, data_dir).where(silver.IS_REPAIR)
-    candidates = repairs.selectExpr(*silver.REPAIR_COLUMNS)
+    events = readers.read_events(spark, data_dir, *silver.REPAIR_COLUMNS, "event_type")
+    candidates = events.where(silver.IS_REPAIR).drop("event_type")
     return replace_checked(_warehouse(spark), tables.REPAIR_EVENTS, candidates, REPAIR_RULES)
 
 
@@ -50,33 +68,33 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sites under the latest name and position that failures report."""
-    sites = dimensions.dim_site(readers.read_failures(spark, data_dir))
+    sites = dimensions.dim_site(readers.read_failures(spark, data_dir, *dimensions.SITE_INPUTS))
     return _warehouse(spark).replace(tables.DIM_SITE, sites)
 
 
 def dim_failure_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the failure types with their surrogate keys."""
-    types = dimensions.dim_failure_type(readers.read_failures(spark, data_dir))
+    types = dimensions.dim_failure_type(readers.read_failures(spark, data_dir, "failure_type"))
     return _warehouse(spark).replace(tables.DIM_FAILURE_TYPE, types)
 
 
 def dim_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the repair vendors, each once and under its latest name."""
-    vendors = dimensions.dim_vendor(readers.read_repairs(spark, data_dir))
-    return _warehouse(spark).replace(tables.DIM_VENDOR, vendors)
+    repairs = readers.read_repairs(spark, data_dir, *dimensions.VENDOR_INPUTS)
+    return _warehouse(spark).replace(tables.DIM_VENDOR, dimensions.dim_vendor(repairs))
 
 
 def dim_weather_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the weather conditions seen at failures with their surrogate keys."""
-    conditions = dimensions.dim_weather_condition(readers.read_failures(spark, data_dir))
+    failures = readers.read_failures(spark, data_dir, "weather_condition")
+    conditions = dimensions.dim_weather_condition(failures)
     return _warehouse(spark).replace(tables.DIM_WEATHER_CONDITION, conditions)
 
 
 def dim_downtime_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the causes of breakdowns and of logged stops as one dimension."""
-    causes = dimensions.dim_downtime_cause(
-        readers.read_failures(spark, data_dir), read_source(spark, data_dir, "downtime_logs")
-    )
+    failures = readers.read_failures(spark, data_dir, "failure_type")
+    causes = dimensions.dim_downtime_cause(failures, read_source(spark, data_dir, "downtime_logs"))
     return _warehouse(spark).replace(tables.DIM_DOWNTIME_CAUSE, causes)
 
 
@@ -120,11 +138,41 @@ def fact_repair_event(spark: SparkSession, data_dir: str) -> DataFrame:
     return _warehouse(spark).replace(tables.FACT_REPAIR_EVENT, fact)
 
 
+def fact_failure_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each failure once, with its keys, the hours since the last one and the repeat flag."""
+    inputs = (*readers.LINK_COLUMNS, "truck_id", *dimensions.SITE_INPUTS)
+    failures = readers.extract_events(spark, data_dir, *inputs).stored().failures
+    builders = (dimensions.dim_site, dimensions.dim_failure_type)
+    members = run_together(spark, [partial(build, failures) for build in builders])
+    trucks = read_source(spark, data_dir, "truck_master")
+    fact = reliability.fact_failure_reliability(failures, trucks, *members)
+    return _warehouse(spark).replace(tables.FACT_FAILURE_RELIABILITY, fact)
+
+
+def fact_repair_total_cost(
+    spark: SparkSession, data_dir: str, hourly_rate: float = repair_figures.HOURLY_LABOR_RATE
+) -> DataFrame:
+    """Store each repair once, with the failure type it addresses and its parts and labor cost."""
+    own = ("repair_id", "truck_id", "repair_start_timestamp", "duration_hours", "labor_hours")
+    inputs = (*readers.LINK_COLUMNS, *dimensions.SITE_INPUTS, *dimensions.VENDOR_INPUTS)
+    extract = readers.extract_events(spark, data_dir, *inputs, *own, "parts_cost").stored()
+    builds = [
+        partial(dimensions.dim_site, extract.failures),
+        partial(dimensions.dim_failure_type, extract.failures),
+        partial(dimensions.dim_vendor, extract.repairs),
+    ]
+    trucks = read_source(spark, data_dir, "truck_master")
+    fact = repair_figures.fact_repair_total_cost(
+        extract.repairs, extract.failures, trucks, *run_together(spark, builds), hourly_rate
+    )
+    return _warehouse(spark).replace(tables.FACT_REPAIR_TOTAL_COST, fact)
+
+
 def current_open_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the failures that no repair addresses yet: the trucks that need attention."""
-    still_open = facts.open_failures(
-        readers.read_failures(spark, data_dir), readers.read_repairs(spark, data_dir)
-    )
+    columns = (*silver.FAILURE_COLUMNS, "addresses_failure_id")
+    extract = readers.extract_events(spark, data_dir, *columns)
+    still_open = facts.open_failures(extract.failures, extract.repairs)
     return _warehouse(spark).replace(tables.CURRENT_OPEN_FAILURES, still_open)
 
 

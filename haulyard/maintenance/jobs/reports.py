@@ -8,10 +8,6 @@ from haulyard.maintenance import availability, downtime, facts, notes, readers,
 from haulyard.sources.inputs import read_source
 
 
-def _read_dated_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reliability.dated_failures(readers.read_failures(spark, data_dir))
-
-
 def downtime_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breakdowns and logged stops as one list of finished spells, planned or not."""
     return readers.read_spells(spark, data_dir)
@@ -50,12 +46,12 @@ def downtime_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failure_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each failure, the hours since the truck's previous one and whether the type repeats."""
-    return reliability.failure_recurrence(_read_dated_failures(spark, data_dir))
+    return reliability.failure_recurrence(readers.read_dated_failures(spark, data_dir))
 
 
 def mtbf_by_truck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean time between failures of each truck."""
-    return reliability.mtbf_by_truck(_read_dated_failures(spark, data_dir))
+    return reliability.mtbf_by_truck(readers.read_dated_failures(spark, data_dir))
 
 
 def repeat_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,22 +61,26 @@ def repeat_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failure_patterns_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most common failure types of each truck make and model."""
-    return reliability.patterns_by_model(readers.read_failures(spark, data_dir))
+    columns = ("truck_id", "truck_make", "truck_model", "failure_type", "severity")
+    return reliability.patterns_by_model(readers.read_failures(spark, data_dir, *columns))
 
 
 def failures_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which failure types become more likely in which weather and at which temperatures."""
-    return reliability.failures_by_weather(readers.read_failures(spark, data_dir))
+    columns = ("failure_type", "weather_condition", "weather_temperature_f")
+    return reliability.failures_by_weather(readers.read_failures(spark, data_dir, *columns))
 
 
 def least_reliable_trucks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten trucks that fail most often at each home site."""
-    return reliability.least_reliable_trucks(readers.read_failures(spark, data_dir))
+    columns = ("truck_id", "truck_home_site_id", "failure_id", "failure_timestamp", "severity")
+    return reliability.least_reliable_trucks(readers.read_failures(spark, data_dir, *columns))
 
 
 def failure_signal_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Root-cause hints: how strongly each fault code and symptom points to each failure type."""
-    return reliability.signal_lift(readers.read_failures(spark, data_dir))
+    columns = ("failure_type", "fault_codes", "symptoms")
+    return reliability.signal_lift(readers.read_failures(spark, data_dir, *columns))
 
 
 def repair_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,19 +124,25 @@ def repair_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def maintenance_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintenance cost per truck, month by month and cumulated."""
-    return repairs.cost_trend(readers.read_repairs(spark, data_dir))
+    columns = ("truck_id", "repair_end_timestamp", "labor_hours", "parts_cost")
+    return repairs.cost_trend(readers.read_repairs(spark, data_dir, *columns))
 
 
 def parts_usage_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly demand and spend for each spare part, for planning stock."""
-    return repairs.parts_usage(readers.read_repairs(spark, data_dir))
+    columns = ("repair_end_timestamp", "vendor_id", "parts_used")
+    return repairs.parts_usage(readers.read_repairs(spark, data_dir, *columns))
 
 
 def repair_budget_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time and cost budgets per repair category, as approximate medians and 90th percentiles."""
-    return repairs.budget_quantiles(readers.read_repairs(spark, data_dir))
+    columns = ("repair_category", "duration_hours", "parts_cost")
+    return repairs.budget_quantiles(readers.read_repairs(spark, data_dir, *columns))
+
 
+def maintenance_note_insights(spark: SparkSession, data_dir: str, min_notes: int = 3) -> DataFrame:
+    """Recurring themes of the free-text notes, ranked by how clearly they point to a problem.
 
-def maintenance_note_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recurring themes of the free-text notes, what they go with and whether they are rising."""
-    return notes.note_themes(readers.read_events(spark, data_dir))
+    A theme recurs if it is in `min_notes` notes; with 1, every theme is listed.
+    """
+    return notes.note_themes(readers.read_events(spark, data_dir, *notes.NOTE_INPUTS), min_notes)

@@ -3,6 +3,9 @@
 A theme is a run of content words between filler words or punctuation, such as "slack adjuster" or
 "no leak" (the candidate phrases of Rose et al., "Automatic Keyword Extraction from Individual
 Documents", 2010). A word pair inside longer runs is a theme too if it turns up in different ones.
+
+Set phrases such as "next service" are frequent but come with every kind of event. A problem shows
+in a theme that gathers on one system or on severe failures, and themes are ranked by that.
 """
 
 from __future__ import annotations
@@ -10,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulyard.functions.numbers import ratio
+from haulyard.functions.numbers import or_zero, ratio
 from haulyard.functions.times import SECONDS_PER_DAY
+from haulyard.operators.joins import join_summary
 from haulyard.operators.lineage import materialize
+from haulyard.operators.ordered import with_row_number
 
 # The fields of `notes` and who writes them.
 AUTHORS = {"driver_note": "cab", "dispatcher_note": "dispatch", "maintenance_note": "workshop"}
@@ -26,6 +31,14 @@ FILLER_WORDS = """
 
 RECENT_DAYS = 90
 
+# The silver columns that `note_themes` reads.
+NOTE_INPUTS = (
+    *("event_timestamp", "_ingestion_timestamp"),
+    *("failure_type", "severity", "repair_category", "notes"),
+)
+
+_COUNTS = ("notes", "recent", "graded", "severe")
+
 _WORD_CHARACTER = r"[\p{L}\p{M}\p{N}'-]"
 _BREAK = (
     rf"[^\p{{L}}\p{{M}}\p{{N}}' -]"
@@ -49,23 +62,39 @@ def _phrases(text: Column) -> Column:
     return F.sort_array(found.cast("array<struct<theme: string, run: bigint>>"))
 
 
-def _mentions(notes: DataFrame) -> DataFrame:
+def _wordings(events: DataFrame) -> DataFrame:
+    """How often and when each kind of author writes each text, per system."""
+    texts = F.create_map(*(c for f, a in AUTHORS.items() for c in (F.lit(a), F.col("notes")[f])))
+    notes = materialize(
+        events.select(
+            "event_timestamp",
+            F.least("event_timestamp", "_ingestion_timestamp").alias("written_by"),
+            F.coalesce("failure_type", "repair_category").alias("system"),
+            F.col("severity").isin("HIGH", "CRITICAL").alias("is_severe"),
+            F.explode(texts).alias("author", "text"),
+        ).where(F.col("text").rlike(r"\S"))
+    )
+    latest = F.lit(notes.agg(F.unix_seconds(F.max("written_by"))).first()[0])
+    is_recent = latest - F.unix_seconds("written_by") < RECENT_DAYS * SECONDS_PER_DAY
+    return notes.groupBy("author", "text", "system").agg(
+        F.count("*").alias("notes"),
+        F.count_if(is_recent).alias("recent"),
+        F.count("is_severe").alias("graded"),
+        F.count_if("is_severe").alias("severe"),
+        F.min("event_timestamp").alias("first_seen"),
+        F.max("event_timestamp").alias("last_seen"),
+    )
+
+
+def _mentions(wordings: DataFrame) -> DataFrame:
     """How often, when and in which runs each kind of author uses each phrase, per system."""
     first_in_note = F.expr("NOT phrase.theme <=> get(phrases, index - 1).theme")
     return (
-        notes.groupBy("author", "text", "system")
-        .agg(
-            F.count("*").alias("notes"),
-            F.count_if("recent").alias("recent"),
-            F.min("event_timestamp").alias("first_seen"),
-            F.max("event_timestamp").alias("last_seen"),
-        )
-        .withColumn("phrases", _phrases(F.col("text")))
+        wordings.withColumn("phrases", _phrases(F.col("text")))
         .selectExpr("*", "posexplode_outer(phrases) AS (index, phrase)")
         .groupBy("author", "phrase.theme", "system")
         .agg(
-            F.sum(F.when(first_in_note, F.col("notes"))).alias("notes"),
-            F.sum(F.when(first_in_note, F.col("recent"))).alias("recent"),
+            *(F.sum(F.when(first_in_note, F.col(name))).alias(name) for name in _COUNTS),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
             F.min("phrase.run").alias("least_run"),
@@ -76,17 +105,14 @@ def _mentions(notes: DataFrame) -> DataFrame:
 
 def _themes(mentions: DataFrame) -> DataFrame:
     """Total the mentions over all systems, leaving out mere fragments of one longer run."""
-    has_system = F.col("system").isNotNull()
-    commonest = F.min(F.when(has_system, F.struct(-F.col("notes"), "system")))
+    on_system = F.struct((-F.col("notes")).alias("order"), "system", "notes", "system_notes")
     in_several_runs = F.min("least_run") != F.max("greatest_run")
     is_own_run = F.min("least_run") == F.xxhash64("theme")
     return (
         mentions.groupBy("author", "theme")
         .agg(
-            F.sum("notes").alias("note_count"),
-            F.sum("recent").alias("recent"),
-            commonest["system"].alias("top_system"),
-            F.max(F.when(has_system, F.col("notes"))).alias("top_notes"),
+            *(F.sum(name).alias(name) for name in _COUNTS),
+            F.min(F.when(F.col("system").isNotNull(), on_system)).alias("top"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
             (in_several_runs | is_own_run).alias("stands_alone"),
@@ -95,38 +121,45 @@ def _themes(mentions: DataFrame) -> DataFrame:
     )
 
 
+def _evidence(hits: str, trials: str, usual_share: Column) -> Column:
+    """The log-likelihood ratio that a share lies above the usual one, or 0 if it does not.
+
+    It stays small for a theme that merely follows the usual share, however frequent it is.
+    """
+    share = ratio(hits, trials)
+    misses = (F.col(trials) - F.col(hits)) * F.log(ratio(1 - share, 1 - usual_share))
+    gain = F.col(hits) * F.log(ratio(share, usual_share)) + or_zero(misses)
+    return F.when(share > usual_share, gain).otherwise(0.0)
+
+
 def note_themes(events: DataFrame, min_notes: int = 3) -> DataFrame:
     """The themes that each kind of author mentions in at least `min_notes` clean events.
 
     `top_system` is the failure type, or for repairs the category, that a theme most often comes
-    with. `recent_lift` compares the theme's share of the notes of the last 90 days with its share
-    overall; above 1 it is on the rise. Notes that repeat word for word are taken apart only once.
+    with. The lifts say how many times likelier than any note of its author it is to be on that
+    system, on a severe failure, and from the last 90 days. `problem_score` is the evidence for the
+    first two, and orders `problem_rank`. Notes that repeat word for word are taken apart only once.
     """
-    texts = F.create_map(*(c for f, a in AUTHORS.items() for c in (F.lit(a), F.col("notes")[f])))
-    notes = materialize(
-        events.select(
-            "event_timestamp",
-            F.coalesce("failure_type", "repair_category").alias("system"),
-            F.explode(texts).alias("author", "text"),
-        ).where(F.col("text").rlike(r"\S"))
-    )
-    latest = F.lit(notes.agg(F.unix_seconds(F.max("event_timestamp"))).first()[0])
-    age_seconds = latest - F.unix_seconds("event_timestamp")
-    notes = notes.withColumn("recent", age_seconds < RECENT_DAYS * SECONDS_PER_DAY)
-    written = notes.groupBy("author").agg(
-        F.count("*").alias("all_notes"), F.count_if("recent").alias("all_recent")
-    )
-    themes = _themes(_mentions(notes)).where(F.col("note_count") >= min_notes)
-    share = ratio("note_count", "all_notes")
+    wordings = _wordings(events)
+    systems = wordings.groupBy("author", "system").agg(F.sum("notes").alias("system_notes"))
+    written = wordings.groupBy("author").agg(*(F.sum(n).alias(f"all_{n}") for n in _COUNTS))
+    mentions = join_summary(_mentions(wordings), systems, ["author", "system"])
+    themes = _themes(mentions).where(F.col("notes") >= min_notes)
+    on_system, on_severe = ratio("top.system_notes", "all_notes"), ratio("all_severe", "all_graded")
+    score = _evidence("top.notes", "notes", on_system) + _evidence("severe", "graded", on_severe)
     # `written` has one row per kind of author, so three at most.
-    return themes.join(F.broadcast(written), "author").select(
+    described = themes.join(F.broadcast(written), "author").select(
         "author",
         "theme",
-        "note_count",
-        share.alias("share_of_notes"),
-        "top_system",
-        ratio("top_notes", "note_count").alias("top_system_share"),
-        ratio(ratio("recent", "all_recent"), share).alias("recent_lift"),
+        score.alias("problem_score"),
+        F.col("notes").alias("note_count"),
+        ratio("notes", "all_notes").alias("share_of_notes"),
+        F.col("top.system").alias("top_system"),
+        ratio("top.notes", "notes").alias("top_system_share"),
+        ratio(ratio("top.notes", "notes"), on_system).alias("system_lift"),
+        ratio(ratio("severe", "graded"), on_severe).alias("severity_lift"),
+        ratio(ratio("recent", "notes"), ratio("all_recent", "all_notes")).alias("recent_lift"),
         "first_seen",
         "last_seen",
     )
+    return with_row_number(described, [F.desc("problem_score"), "author", "theme"], "problem_rank")

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulyard.functions.json_text import object_keys
+from haulyard.functions.json_text import is_object, object_keys
 from haulyard.maintenance.silver import (
     IS_FAILURE,
     IS_REPAIR,
     PRECEDENCE,
-    flatten_events,
-    with_details,
+    comparable_events,
+    delivery_rank,
+    latest_deliveries,
 )
 from haulyard.operators.expectations import RuleSet, one_row_per_problem, rule_report
 from haulyard.operators.joins import join_summary
@@ -74,14 +75,17 @@ def rejected_events(bronze: DataFrame) -> DataFrame:
     """The bronze rows that a silver table drops, whole, with `dataset` and `failed_rules`.
 
     A superseded delivery is not a reject, but every row without an event id is. Only the few
-    invalid rows are shuffled whole; the valid ones contribute just their order of precedence.
+    invalid rows are shuffled whole; the valid ones contribute just their order of precedence,
+    in which no valid row ever ties with an invalid one.
     """
-    events = with_details(flatten_events(bronze.selectExpr("*", "struct(*) AS _delivered")))
+    events = comparable_events(bronze.selectExpr("*", "struct(*) AS _delivered"))
     events = events.withColumns({"_verdict": _rejection(), "_order": F.struct(*PRECEDENCE)})
     invalid = materialize(
-        events.where("_verdict IS NOT NULL").select("event_id", "_order", "_verdict", "_delivered")
+        events.where("_verdict IS NOT NULL").select(
+            "event_id", "_order", delivery_rank(events).alias("_rank"), "_verdict", "_delivered"
+        )
     )
-    latest_first = [F.desc("_order"), F.desc("_delivered")]
+    latest_first = [F.desc("_rank"), F.desc("_delivered")]
     suspects = first_per_key(invalid.where("event_id IS NOT NULL"), ["event_id"], latest_first)
     contested = invalid.select("event_id").distinct()
     rivals = (
@@ -97,6 +101,31 @@ def rejected_events(bronze: DataFrame) -> DataFrame:
     return standing.union(invalid.where("event_id IS NULL")).select("_verdict.*", "_delivered.*")
 
 
+def file_lineage(bronze: DataFrame, clean: DataFrame) -> DataFrame:
+    """Per source file, the lines that were unreadable, superseded, rejected or kept in `clean`."""
+    rescued, path = F.col("_rescued_data"), F.col("_source_file").alias("source_path")
+    no_id = F.col("event_id").isNull()
+    unreadable = no_id & rescued.isNotNull() & ~is_object(rescued)
+    winners = latest_deliveries(comparable_events(bronze.where(~no_id), columns=()))
+    fates = (
+        bronze.select(path, F.when(unreadable, "unreadable").when(no_id, "no_id").alias("fate"))
+        .union(winners.where(~EVENT_RULES.accepts()).select(path, F.lit("invalid")))
+        .union(clean.select(path, F.lit("kept")))
+    )
+
+    def count(*kinds: str) -> Column:
+        return F.count_if(F.col("fate").isin(*kinds))
+
+    with_id = F.count_if(F.col("fate").isNull())
+    return fates.groupBy("source_path").agg(
+        (with_id + count("unreadable", "no_id")).alias("line_count"),
+        count("unreadable").alias("unreadable_count"),
+        (with_id - count("invalid", "kept")).alias("superseded_count"),
+        count("no_id", "invalid").alias("rejected_count"),
+        count("kept").alias("kept_count"),
+    )
+
+
 def downtime_rule_report(downtime: DataFrame) -> DataFrame:
     """Per downtime rule: its counts, how many measures are missing, and the worst violation."""
     lines = []

@@ -1,22 +1,28 @@
-"""Clean events, failures and repairs computed straight from a folder of source tables.
+"""Clean events, failures and repairs for a single job.
 
-Analyses use these instead of storing the wide silver tables first. Everything that can be derived
-row by row is derived before the deduplication, so Spark reads only the nested fields that an
-analysis needs and shuffles verdicts, parsed times and summed costs rather than texts and lists.
+They come from the stored clean table if the session names a warehouse that has one. Otherwise they
+are computed from the bronze events in the folder of source tables. Everything that can be derived
+row by row is then derived before the deduplication, so Spark reads few of the nested fields and
+shuffles verdicts, parsed times and summed costs rather than texts and lists.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulyard.maintenance import downtime, silver
+from haulyard.maintenance.reliability import dated_failures
 from haulyard.maintenance.repairs import with_addressed_failure, with_cost_and_duration
+from haulyard.maintenance.tables import CLEAN_EVENTS
 from haulyard.operators.lineage import materialize
 from haulyard.rules import EVENT_RULES
 from haulyard.sources.inputs import read_source
+from haulyard.sources.warehouse import ROOT_SETTING, Warehouse
 
+_ROLES = ("_is_failure", "_is_repair")
 _COSTED_REPAIR_COLUMNS = (*silver.REPAIR_COLUMNS, "duration_hours", "parts_cost")
 
 # What it takes to tell each repair which failure it addresses.
@@ -30,38 +36,52 @@ LINK_COLUMNS = (
 )
 
 
-def read_latest_deliveries(spark: SparkSession, data_dir: str, *pinned: str) -> DataFrame:
-    """The winning delivery of each event, valid or not, with all details as columns.
-
-    A fingerprint would make Spark read every column, long notes included. The place of a row in
-    the files settles the last ties just as repeatably and leaves column pruning intact. `pinned`
-    columns come after it in the order, where they decide nothing but are safe from pruning.
-    """
-    bronze = read_source(spark, data_dir, "bronze_events").selectExpr(
-        "*", "xxhash64(_metadata.file_name, _metadata.row_index) AS _place_in_files"
-    )
+def _with_verdicts(events: DataFrame) -> DataFrame:
     verdicts = {
         "_is_clean": EVENT_RULES.accepts(),
         "_is_failure": silver.is_valid_failure(),
         "_is_repair": silver.is_valid_repair(),
     }
-    events = with_cost_and_duration(silver.with_details(silver.flatten_events(bronze)))
-    return silver.latest_deliveries(events.withColumns(verdicts), ["_place_in_files", *pinned])
+    return with_cost_and_duration(events).withColumns(verdicts)
+
+
+def _read_deliveries(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    bronze = read_source(spark, data_dir, "bronze_events")
+    return _with_verdicts(silver.comparable_events(bronze, columns))
+
 
+def read_latest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winning delivery of each event, valid or not, as far as the silver rules look at it."""
+    return silver.latest_deliveries(_read_deliveries(spark, data_dir, columns=()))
 
-def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean events, with all details as columns."""
-    return read_latest_deliveries(spark, data_dir).where("_is_clean")
 
+def _read(
+    spark: SparkSession, data_dir: str, columns: Sequence[str], is_shared: bool = False
+) -> EventExtract:
+    wanted = (*_ROLES, *dict.fromkeys(columns))
+    if spark.conf.get(ROOT_SETTING, None):
+        warehouse = Warehouse.of_session(spark, "maintenance")
+        if warehouse.exists(CLEAN_EVENTS):
+            events = silver.with_details(warehouse.read(CLEAN_EVENTS))
+            return EventExtract(_with_verdicts(events).selectExpr(*wanted))
+    deliveries = _read_deliveries(spark, data_dir, columns)
+    latest = silver.latest_deliveries(deliveries, pinned=wanted if is_shared else ())
+    return EventExtract(latest.where("_is_clean").selectExpr(*wanted), is_stored=False)
 
-def read_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the silver failure table."""
-    return EventExtract(read_events(spark, data_dir)).failures
 
+def read_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Some columns of the clean events or of their details."""
+    return _read(spark, data_dir, columns).events.drop(*_ROLES)
 
-def read_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the silver repair table, with `duration_hours` and `parts_cost`."""
-    return EventExtract(read_events(spark, data_dir)).repairs
+
+def read_failures(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Some columns of the silver failure table, or all."""
+    return _read(spark, data_dir, columns or silver.FAILURE_COLUMNS).failures
+
+
+def read_repairs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Some columns of the silver repair table, which has `duration_hours` and `parts_cost` here."""
+    return _read(spark, data_dir, columns).repairs
 
 
 @dataclass(frozen=True)
@@ -69,6 +89,7 @@ class EventExtract:
     """Some columns of the clean `events`, and the valid `failures` and `repairs` among them."""
 
     events: DataFrame
+    is_stored: bool = True
 
     @property
     def failures(self) -> DataFrame:
@@ -79,8 +100,8 @@ class EventExtract:
         return self._part("_is_repair", _COSTED_REPAIR_COLUMNS)
 
     def stored(self) -> EventExtract:
-        """The same extract read from a copy, for a job that runs several queries on it."""
-        return EventExtract(materialize(self.events))
+        """The same extract read from storage, for a job that runs several queries on it."""
+        return self if self.is_stored else EventExtract(materialize(self.events))
 
     def _part(self, role: str, own_columns: tuple[str, ...]) -> DataFrame:
         columns = [column for column in self.events.columns if column in own_columns]
@@ -92,9 +113,13 @@ def extract_events(spark: SparkSession, data_dir: str, *columns: str) -> EventEx
 
     Both sides shuffle the same columns, so Spark scans and shuffles bronze once for the two.
     """
-    pinned = ("_is_failure", "_is_repair", *dict.fromkeys(columns))
-    latest = read_latest_deliveries(spark, data_dir, *pinned)
-    return EventExtract(latest.where("_is_clean").selectExpr(*pinned))
+    return _read(spark, data_dir, columns, is_shared=True)
+
+
+def read_dated_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Truck, type and time of each failure that has a time, once."""
+    columns = ("event_id", "failure_id", "truck_id", "failure_type", "failure_timestamp")
+    return dated_failures(read_failures(spark, data_dir, *columns))
 
 
 def read_repair_costs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

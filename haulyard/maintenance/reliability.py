@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from haulyard.functions.json_text import string_list
 from haulyard.functions.numbers import ratio
 from haulyard.functions.times import hours_between, utc_month
+from haulyard.maintenance.facts import with_single_keys
 from haulyard.operators.joins import join_summary
 from haulyard.operators.lineage import checkpoint
 from haulyard.operators.ordered import sorted_slices, with_last_before
@@ -28,9 +29,12 @@ def dated_failures(failures: DataFrame) -> DataFrame:
 
 
 def failure_recurrence(dated: DataFrame) -> DataFrame:
-    """Add the hours since the truck's previous failure, and whether the type is the same."""
+    """Add the hours since the truck's previous failure, and whether the type is the same.
+
+    A failure without a time neither has a previous one nor is one.
+    """
     in_order = sorted_slices(dated, ["truck_id"], ["failure_timestamp", "failure_id"])
-    this = F.struct("failure_timestamp", "failure_type")
+    this = F.expr("IF(failure_timestamp IS NULL, NULL, struct(failure_timestamp, failure_type))")
     since = hours_between("previous.failure_timestamp", "failure_timestamp")
     repeats = F.col("previous.failure_type") == F.col("failure_type")
     return with_last_before(in_order, ["truck_id"], "previous", this).select(
@@ -40,6 +44,19 @@ def failure_recurrence(dated: DataFrame) -> DataFrame:
     )
 
 
+def fact_failure_reliability(
+    failures: DataFrame, trucks: DataFrame, sites: DataFrame, failure_types: DataFrame
+) -> DataFrame:
+    """Exactly one row per failure id, with its keys and recurrence; undated failures stay."""
+    own = ("failure_id", "truck_id", "location_site_id", "failure_type", "failure_timestamp")
+    recurrence = failure_recurrence(first_reports(failures).select(*own))
+    return with_single_keys(recurrence, "failure_timestamp", trucks, sites, failure_types).select(
+        F.col("failure_id").alias("failure_event_id"),
+        *("date_key", "truck_sk", "site_sk", "failure_type_sk"),
+        *("time_since_last_failure_hours", "is_repeat_failure_flag"),
+    )
+
+
 def mtbf_by_truck(dated: DataFrame) -> DataFrame:
     """Mean time between failures. The gaps add up to last minus first, so nothing is sorted."""
     span = hours_between("first_failure", "last_failure")

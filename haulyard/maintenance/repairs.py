@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from haulyard.functions.numbers import or_zero, ratio
 from haulyard.functions.times import hours_between, previous_month_value, utc_month
-from haulyard.maintenance.facts import parts_cost
+from haulyard.maintenance.facts import parts_cost, with_single_keys
 from haulyard.maintenance.reliability import first_reports
-from haulyard.operators.joins import join_summary
+from haulyard.operators.joins import join_summary, with_dimension_key
 from haulyard.operators.lineage import checkpoint
 from haulyard.operators.ordered import asof_join
+from haulyard.operators.ranking import first_per_key
 
 RECURRENCE_HOURS = 30 * 24
+HOURLY_LABOR_RATE = 100.0
 
 
 def with_cost_and_duration(repairs: DataFrame) -> DataFrame:
@@ -35,6 +37,31 @@ def with_addressed_failure(repairs: DataFrame, failures: DataFrame) -> DataFrame
     return join_summary(repairs, addressed, ["addresses_failure_id"])
 
 
+def fact_repair_total_cost(
+    costed_repairs: DataFrame,
+    failures: DataFrame,
+    trucks: DataFrame,
+    sites: DataFrame,
+    failure_types: DataFrame,
+    vendors: DataFrame,
+    hourly_rate: float = HOURLY_LABOR_RATE,
+) -> DataFrame:
+    """Exactly one row per repair id, as its latest event has it, with parts and labor priced."""
+    newest = [F.desc("event_timestamp"), F.desc("event_id")]
+    latest = with_addressed_failure(first_per_key(costed_repairs, ["repair_id"], newest), failures)
+    keyed = with_single_keys(latest, "repair_start_timestamp", trucks, sites, failure_types)
+    labor_cost = or_zero("labor_hours") * hourly_rate
+    return with_dimension_key(keyed, vendors, "vendor_sk", "vendor_id").select(
+        F.col("repair_id").alias("repair_event_id"),
+        *("date_key", "truck_sk", "site_sk", "vendor_sk", "failure_type_sk"),
+        F.col("duration_hours").alias("repair_duration_hours"),
+        "labor_hours",
+        "parts_cost",
+        labor_cost.alias("labor_cost"),
+        (F.col("parts_cost") + labor_cost).alias("total_cost"),
+    )
+
+
 def timed(costs: DataFrame) -> DataFrame:
     """The costed repairs whose duration is known."""
     return costs.where(F.col("duration_hours").isNotNull())

@@ -100,50 +100,99 @@ REPAIR_COLUMNS = (
     *_ORIGIN,
 )
 
+# The content of a delivery in groups, from what nearly every job reads to what hardly any does.
+# Ties are settled group by group, so a job can stop after the last group that it reads: whatever
+# is still tied then looks the same to it.
+_LINKS = (
+    *("event_type", "truck_id", "location_site_id", "weather_condition", "failure", "repair"),
+    *("failure.failure_id", "failure.failure_timestamp", "failure.failure_type"),
+    *("failure.severity", "repair.repair_id", "repair.addresses_failure_id"),
+    *("repair.repair_start_timestamp", "repair.repair_end_timestamp", "service.vendor_id"),
+)
+_CONTENT = (
+    _LINKS,
+    [path for path in _REPAIR_PATHS if path not in _LINKS],
+    [name for name in _context_of("truck", "location", "weather") if name not in _LINKS],
+    [path for path in _FAILURE_PATHS if path not in _LINKS],
+    (
+        *_context_of("producer"),
+        *("event_version", "notes", "tags", "service", "_rescued_data"),
+        *("notes.driver_note", "notes.dispatcher_note", "notes.maintenance_note"),
+        *("failure.diagnostics", "failure.diagnostics.sensor_readings"),
+    ),
+)
+# A struct counts only by being there, as its fields are listed. A list is compared as text, since
+# a hash skips nulls and would not tell where they stand.
+_STRUCTS = ("failure", "repair", "service", "notes", "diagnostics", "sensor_readings")
+_COMPARED_AS = {
+    **dict.fromkeys(_STRUCTS, "IF({} IS NULL, NULL, true)"),
+    **dict.fromkeys(("fault_codes", "technicians", "parts_used", "tags"), "string({})"),
+}
+_GROUP_OF = {
+    **{_leaf(p): n for n, group in enumerate(_CONTENT) for p in group if _leaf(p) not in _STRUCTS},
+    **dict.fromkeys(("event_id", *PRECEDENCE, "duration_hours"), 0),
+    "parts_cost": 1,
+}
+
+
+def _fingerprint(group: Sequence[str]) -> str:
+    """SQL for a hash of some fields below one bit for each that is filled, so fuller is greater."""
+    paths = [_CONTEXT.get(name, name) for name in group]
+    flags = (f"IF({path} IS NULL, 0L, {1 << (62 - bit)})" for bit, path in enumerate(paths))
+    values = ", ".join(_COMPARED_AS.get(_leaf(path), "{}").format(path) for path in paths)
+    return f"{' + '.join(flags)} + shiftrightunsigned(xxhash64({values}), {len(paths) + 1})"
 
-def flatten_events(bronze: DataFrame) -> DataFrame:
-    """Parse the event time and add the sender, truck, location and weather fields as columns."""
+
+def flatten_events(bronze: DataFrame, *further: str) -> DataFrame:
+    """Add the context, the details and `further` expressions as columns, and parse the times."""
+    context = (f"{path} AS {name}" for name, path in _CONTEXT.items())
+    flat = with_details(bronze.selectExpr("*", *context), *further)
+    return flat.withColumn("event_timestamp", parse_iso_timestamp("event_timestamp"))
+
+
+def comparable_events(bronze: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+    """`flatten_events` with what it takes to order all deliveries that differ in the `columns`.
+
+    Naming few columns saves reading the others.
+    """
     presence = (f"IF({f} IS NULL, 0, {1 << bit})" for bit, f in enumerate(reversed(_ESSENTIALS)))
-    return bronze.selectExpr(
-        "*",
-        *(f"{path} AS {name}" for name, path in _CONTEXT.items()),
-        f"{' + '.join(presence)} AS _completeness",
-    ).withColumn("event_timestamp", parse_iso_timestamp("event_timestamp"))
+    last = max((_GROUP_OF.get(column, len(_CONTENT) - 1) for column in columns), default=0)
+    contents = (f"{_fingerprint(_CONTENT[n])} AS _content_{n}" for n in range(last + 1))
+    # Fingerprints must come after the fields they hash: for each field that is named later, the
+    # optimiser doubles the constraints that it derives.
+    return flatten_events(bronze, f"{' + '.join(presence)} AS _completeness", *contents)
 
 
-def _by_content(columns: Sequence[str]) -> list[Column]:
-    """How many of the columns are filled, and a fingerprint of them."""
-    filled = " + ".join(f"int({column} IS NOT NULL)" for column in columns)
-    return [F.expr(filled), F.expr(f"xxhash64({', '.join(columns)})")]
+def _order(events: DataFrame) -> list[str]:
+    return [*PRECEDENCE, *(name for name in events.columns if name.startswith("_content_"))]
 
 
-def latest_deliveries(events: DataFrame, last_resort: Sequence[str] = ()) -> DataFrame:
-    """The winning delivery of each flattened event, valid or not; null ids count as one event.
+def latest_deliveries(events: DataFrame, pinned: Sequence[str] = ()) -> DataFrame:
+    """The winner among each event's `comparable_events`, valid or not; null ids are one event.
 
     Ingestion time decides, then event time, then the name of the source file. Of two lines that
-    agree in all three the more complete one wins, and failing that the columns `last_resort` or
-    else the content decides, so that retries and reruns make the same choice.
+    agree in all three the more complete one wins, and failing that their content decides, so every
+    job and every rerun makes the same choice. `pinned` columns end the order, where they decide
+    nothing but are safe from pruning.
     """
-    order = [*PRECEDENCE, *(last_resort or _by_content(CLEAN_COLUMNS))]
-    return first_per_key(events, ["event_id"], [F.desc(value) for value in order])
+    return first_per_key(events, ["event_id"], [F.desc(n) for n in (*_order(events), *pinned)])
 
 
-def delivery_rank(content: Sequence[str] = CLEAN_COLUMNS) -> Column:
+def delivery_rank(events: DataFrame) -> Column:
     """The order of `latest_deliveries` as one value that can be stored; the greatest wins."""
-    filled, fingerprint = _by_content(content)
-    return F.struct(*PRECEDENCE, filled.alias("filled"), fingerprint.alias("fingerprint"))
+    return F.struct(*_order(events))
 
 
 def clean_candidates(bronze: DataFrame) -> DataFrame:
     """The rows of the clean table before its rules are enforced."""
-    return latest_deliveries(flatten_events(bronze)).selectExpr(*CLEAN_COLUMNS)
+    return latest_deliveries(comparable_events(bronze)).selectExpr(*CLEAN_COLUMNS)
 
 
-def with_details(events: DataFrame) -> DataFrame:
-    """Lift the failure and repair details of flattened events into columns, parsing times."""
+def with_details(events: DataFrame, *further: str) -> DataFrame:
+    """Lift the failure and repair details into columns, parsing times; `further` ones follow."""
     paths = _FAILURE_PATHS + _REPAIR_PATHS
     times = {_leaf(p): parse_iso_timestamp(_leaf(p)) for p in paths if p.endswith("_timestamp")}
-    return events.selectExpr("*", *paths).withColumns(times)
+    return events.selectExpr("*", *paths, *further).withColumns(times)
 
 
 def failure_candidates(clean: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from haulyard.sources.upsert import BATCH_ID
+from haulyard.sources.json_lines import BATCH_ID
 from haulyard.sources.warehouse import Table
 
 BRONZE = Table(
@@ -12,11 +12,29 @@ BRONZE = Table(
     partition_by=BATCH_ID,
 )
 
-CLEAN_EVENTS = Table(
-    "maintenance_events_clean", "silver", "The latest valid delivery of each event, flattened"
+
+def _events(name: str, comment: str) -> Table:
+    return Table(name, "silver", comment, key=("event_id",), sort_by="event_timestamp")
+
+
+def _fact(name: str, comment: str, *key: str) -> Table:
+    return Table(name, "gold", comment, key=key, sort_by="date_key")
+
+
+CLEAN_EVENTS = _events(
+    "maintenance_events_clean", "The latest valid delivery of each event, flattened"
+)
+WIDENED_EVENTS = _events(
+    "maintenance_events_widened", "The clean events with the fields adopted from their rescued data"
+)
+FAILURE_EVENTS = _events("failure_events", "Failures with their diagnostics and context")
+REPAIR_EVENTS = _events("repair_events", "Repairs with their failure, vendor and parts")
+DELIVERY_RANKS = Table(
+    "maintenance_delivery_ranks",
+    "silver",
+    "The ranks of the deliveries behind the clean events, valid or not",
+    lookups=(("event_id",),),
 )
-FAILURE_EVENTS = Table("failure_events", "silver", "Failures with their diagnostics and context")
-REPAIR_EVENTS = Table("repair_events", "silver", "Repairs with their failure, vendor and parts")
 QUARANTINE = Table(
     "maintenance_events_quarantine", "silver", "Events rejected by a drop rule, with the reasons"
 )
@@ -32,10 +50,33 @@ DIM_WEATHER_CONDITION = Table("dim_weather_condition", "gold", "The weather seen
 DIM_DOWNTIME_CAUSE = Table("dim_downtime_cause", "gold", "Causes of breakdowns and logged stops")
 DIM_VENDOR_STABLE = Table("dim_vendor_stable", "gold", "Repair vendors whose keys never change")
 
-FACT_FAILURE_EVENT = Table("fact_failure_event", "gold", "Failures with their dimension keys")
-FACT_REPAIR_EVENT = Table("fact_repair_event", "gold", "Repairs that used parts, with their cost")
-FACT_TRUCK_DOWNTIME = Table(
-    "fact_truck_downtime", "gold", "Hours out of service per truck, day, site and cause"
+FACT_FAILURE_EVENT = _fact(
+    "fact_failure_event", "Failures with their dimension keys", "failure_event_id"
+)
+FACT_REPAIR_EVENT = _fact(
+    "fact_repair_event", "Repairs that used parts, with their cost", "repair_event_id"
+)
+FACT_FAILURE_RELIABILITY = _fact(
+    "fact_failure_reliability", "Each failure once, with the time since the truck's last one"
+)
+FACT_REPAIR_TOTAL_COST = _fact(
+    "fact_repair_total_cost", "Each repair once, with the cost of its parts and labor"
+)
+FACT_TRUCK_DOWNTIME = _fact(
+    "fact_truck_downtime", "Hours out of service per truck, day, site and cause"
 )
 FAILURE_DOWNTIME = Table("failure_downtime", "gold", "Waiting, repair and total hours per failure")
-CURRENT_OPEN_FAILURES = Table("current_open_failures", "gold", "Failures that no repair addresses")
+CURRENT_OPEN_FAILURES = Table(
+    "current_open_failures", "gold", "Failures that no repair addresses", key=("failure_id",)
+)
+
+DOWNTIME_BY_TRUCK = Table(
+    "unplanned_downtime_by_truck", "gold", "Outages and unplanned hours of each truck"
+)
+MTBF_BY_TRUCK = Table("mtbf_by_truck", "gold", "Mean time between failures of each truck")
+MTTR_BY_FAILURE_TYPE = Table(
+    "mttr_by_failure_type", "gold", "Mean time to repair per month and failure type"
+)
+REPEAT_FAILURE_RATE = Table(
+    "repeat_failure_rate", "gold", "The share of repeated failures per month and failure type"
+)

@@ -1,12 +1,14 @@
 """One health score per truck, from 0 to 100, that a workshop planner can take apart.
 
 Five concerns are each put on a scale from 0 to 1 on which the fleet's mean is one half. The score
-is 100 times one minus their weighted mean, over the concerns that are known for the truck. Events
-fade with a half-life of 90 days, counted back from the latest event rather than from the clock.
+is 100 times one minus their weighted mean, over the concerns that are known for the truck. Past
+events fade with a half-life of 90 days, but an open failure does not, and a severe one keeps its
+truck out of the better bands until it is repaired.
 """
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -35,10 +37,14 @@ WEIGHTS = {
 # The bands, each with the score that it starts at.
 BANDS = {"GOOD": 70, "FAIR": 50, "POOR": 30, "CRITICAL": 0}
 
+# What is left of the score of a truck with an open failure of such a severity.
+OPEN_FAILURE_FACTORS = {"HIGH": 0.69, "CRITICAL": 0.49}
+
 # The silver columns that `health_scores` reads.
 HEALTH_INPUTS = (
     "event_id",
     "event_timestamp",
+    "_ingestion_timestamp",
     "truck_id",
     "failure_id",
     "failure_timestamp",
@@ -51,12 +57,18 @@ HEALTH_INPUTS = (
 _BURDENS = ("failure_burden", "open_failure_burden", "recent_parts_cost")
 
 
+def _latest_day(failures: DataFrame, repairs: DataFrame) -> date | None:
+    """The day of the latest event. One that is dated after its own ingestion cannot be believed."""
+    times = ("event_timestamp", "_ingestion_timestamp")
+    believable = F.expr("IF(event_timestamp <= _ingestion_timestamp, event_timestamp, NULL)")
+    latest = F.coalesce(F.max(believable), F.max("_ingestion_timestamp"))
+    return failures.select(*times).union(repairs.select(*times)).agg(utc_date(latest)).first()[0]
+
+
 def _measures(
-    failures: DataFrame, repairs: DataFrame, trucks: DataFrame, readings: DataFrame
+    failures: DataFrame, repairs: DataFrame, trucks: DataFrame, readings: DataFrame, today: Column
 ) -> DataFrame:
     """What is known of each truck that any of the sources mentions."""
-    latest_event = failures.select("event_timestamp").union(repairs.select("event_timestamp"))
-    today = F.lit(latest_event.agg(utc_date(F.max("event_timestamp"))).first()[0]).cast("date")
 
     def fading(timestamp: str) -> Column:
         days_ago = F.datediff(today, utc_date(F.coalesce(timestamp, "event_timestamp")))
@@ -64,12 +76,15 @@ def _measures(
 
     # Each step in severity doubles the weight of a failure; an unknown one counts as the mildest.
     level = F.greatest(F.array_position(F.lit(list(SEVERITIES)), F.col("severity")), F.lit(1))
-    burden = F.pow(2.0, level - 1) * fading("failure_timestamp")
+    weight = F.pow(2.0, level - 1)
+    factors = OPEN_FAILURE_FACTORS.items()
+    factor = F.coalesce(*(F.when(F.col("severity") == name, left) for name, left in factors))
     cost = F.greatest("parts_cost", F.lit(0.0)) * fading("repair_end_timestamp")
     reports = first_reports(failures)
     sources = [
-        reports.select("truck_id", burden.alias("failure_burden")),
-        open_failures(reports, repairs).select("truck_id", burden.alias("open_failure_burden")),
+        reports.select("truck_id", (weight * fading("failure_timestamp")).alias("failure_burden")),
+        open_failures(reports, repairs).select("truck_id", weight.alias("open_failure_burden")),
+        open_failures(failures, repairs).select("truck_id", factor.alias("open_failure_factor")),
         repairs.select("truck_id", cost.alias("recent_parts_cost")),
         service_starts(trucks),
         latest_readings(readings).select(
@@ -85,6 +100,7 @@ def _measures(
             F.datediff(today, F.min("in_service_date")).alias("age_days"),
             F.max("vibration_level").alias("vibration_level"),
             F.max("avg_temperature").alias("avg_temperature"),
+            F.least(F.min("open_failure_factor"), F.lit(1.0)).alias("open_failure_factor"),
         )
     )
 
@@ -113,10 +129,18 @@ def _concerns(measures: DataFrame) -> dict[str, Column]:
 
 
 def health_scores(
-    failures: DataFrame, costed_repairs: DataFrame, trucks: DataFrame, readings: DataFrame
+    failures: DataFrame,
+    costed_repairs: DataFrame,
+    trucks: DataFrame,
+    readings: DataFrame,
+    as_of: date | None = None,
 ) -> DataFrame:
-    """Each truck's score and band, the concern that costs it most, and the measures behind them."""
-    measures = materialize(_measures(failures, costed_repairs, trucks, readings))
+    """Each truck's score and band, the concern that costs it most, and the measures behind them.
+
+    Ages are counted back from `as_of`, by default the day of the latest believable event.
+    """
+    today = F.lit(as_of or _latest_day(failures, costed_repairs)).cast("date")
+    measures = materialize(_measures(failures, costed_repairs, trucks, readings, today))
     losses = {name: WEIGHTS[name] * concern for name, concern in _concerns(measures).items()}
     known_weight = sum(F.when(x.isNull(), 0.0).otherwise(WEIGHTS[n]) for n, x in losses.items())
     score = 100 * (1 - ratio(sum(map(or_zero, losses.values())), known_weight))
@@ -124,10 +148,12 @@ def health_scores(
         *(F.struct(x.alias("loss"), F.lit(name).alias("concern")) for name, x in losses.items())
     )
     bands = (F.when(F.col("health_score") >= start, band) for band, start in BANDS.items())
-    return measures.withColumn("health_score", score).select(
+    factor = F.col("open_failure_factor")
+    concern = F.when(factor < 1, "open_failures").when(heaviest["loss"] > 0, heaviest["concern"])
+    return measures.withColumn("health_score", score * factor).select(
         "truck_id",
         "health_score",
         F.coalesce(*bands).alias("health_band"),
-        F.when(heaviest["loss"] > 0, heaviest["concern"]).alias("main_concern"),
+        concern.alias("main_concern"),
         *measures.columns[1:],
     )

@@ -8,10 +8,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulyard.fleet.history import monthly_snapshots
 from haulyard.maintenance import readers
 from haulyard.maintenance.reliability import dated_failures
 from haulyard.maintenance.repairs import timed
-from haulyard.ml import clusters, estimates, evaluation, features, health, risk, serving, tables
+from haulyard.ml import (
+    breakdowns,
+    clusters,
+    estimates,
+    evaluation,
+    features,
+    health,
+    risk,
+    serving,
+    tables,
+)
 from haulyard.ml.components import with_principal_components
 from haulyard.ml.forecast import forecast_failures
 from haulyard.operators.lineage import materialize
@@ -36,8 +47,13 @@ def _read_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.daily_activity(dated_failures(extract.failures), extract.repairs)
 
 
+def _read_timed_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = ("event_id", "truck_id", "duration_hours", "parts_cost")
+    return timed(readers.read_repairs(spark, data_dir, *columns))
+
+
 def _clustered_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clusters.cluster_repairs(timed(readers.read_repairs(spark, data_dir)))
+    return clusters.cluster_repairs(_read_timed_repairs(spark, data_dir))
 
 
 def failure_risk_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +126,28 @@ def stream_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.score_stream(warehouse, follow_source(spark, data_dir, "equipment_readings"))
 
 
+def maintenance_risk_scores(
+    spark: SparkSession,
+    data_dir: str,
+    months: Sequence[date] = tuple(date(2025, month, 1) for month in range(7, 13)),
+    cutoff: date = HOLDOUT_START,
+) -> DataFrame:
+    """Learn from the recorded failures which trucks fail within 30 days, and score each month.
+
+    It learns from every month between the first failure and `cutoff`.
+    """
+    warehouse = _warehouse(spark)
+    activity = materialize(_read_activity(spark, data_dir))
+    first_month = F.add_months(F.trunc(F.min("feature_date"), "month"), 1)
+    first = activity.where("failures > 0").select(first_month).first()[0] or cutoff
+    register = read_source(spark, data_dir, "truck_master")
+    snapshots = monthly_snapshots(register, min(first, *months), max(months))
+    readings = _read_readings(spark, data_dir)
+    examples = materialize(breakdowns.monthly_examples(snapshots, activity, readings))
+    breakdowns.train_and_save(warehouse, examples, cutoff)
+    return breakdowns.score_months(warehouse, examples, months)
+
+
 def reading_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the four features of each complete reading to their two main directions."""
     readings = risk.complete(_read_readings(spark, data_dir))
@@ -135,7 +173,7 @@ def repair_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def truck_behaviour_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group trucks by how often, how long and how dearly they are repaired."""
-    return clusters.profile_trucks(timed(readers.read_repairs(spark, data_dir)))
+    return clusters.profile_trucks(_read_timed_repairs(spark, data_dir))
 
 
 def truck_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,10 +237,12 @@ def failure_volume_forecast(
     spark: SparkSession, data_dir: str, start: date = date(2025, 12, 1)
 ) -> DataFrame:
     """Forecast the daily failures of each type for 30 days, beside what really happened."""
-    return forecast_failures(dated_failures(readers.read_failures(spark, data_dir)), start)
+    return forecast_failures(readers.read_dated_failures(spark, data_dir), start)
 
 
-def equipment_health_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def equipment_health_scores(
+    spark: SparkSession, data_dir: str, as_of: date | None = None
+) -> DataFrame:
     """Store one health score per truck from its failures, repairs, age and condition readings."""
     extract = readers.extract_events(spark, data_dir, *health.HEALTH_INPUTS).stored()
     scores = health.health_scores(
@@ -210,5 +250,6 @@ def equipment_health_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         extract.repairs,
         read_source(spark, data_dir, "truck_master"),
         _read_readings(spark, data_dir),
+        as_of,
     )
     return _warehouse(spark).replace(tables.HEALTH_SCORES, scores)

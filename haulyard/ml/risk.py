@@ -58,14 +58,19 @@ def score(model: PipelineModel, readings: DataFrame) -> DataFrame:
 
     `readings` may be a stream.
     """
-    scored = model.transform(complete(readings))
+    return with_risk(model, complete(readings))
+
+
+def with_risk(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add the three columns of `score` to rows that have all features of a classifier."""
+    scored = model.transform(rows)
     if "probability" in scored.columns:
         probability = vector_to_array("probability")[1]
     else:
         probability = F.col("prediction") if model.stages else F.lit(0.0)
     at_risk = F.col("failure_probability") > 0.5
     return scored.withColumn("failure_probability", probability).select(
-        *readings.columns,
+        *rows.columns,
         at_risk.cast("int").alias("prediction"),
         "failure_probability",
         F.when(at_risk, HIGH_RISK).otherwise(LOW_RISK).alias("failure_risk"),

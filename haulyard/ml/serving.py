@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from haulyard.ml import risk
 from haulyard.ml.tables import ALERTS, PREDICTIONS, READING_SCORES
 from haulyard.operators.ranking import first_per_key
-from haulyard.sources.upsert import BatchWriter, ensure_batched, read_batched
+from haulyard.sources.upsert import BatchWriter
 from haulyard.sources.warehouse import Warehouse
 from haulyard.streaming.runner import run_batches
 
@@ -20,18 +20,23 @@ MODEL_NAME = "failure_risk"
 _SCORE = ("failure_probability", "failure_risk")
 
 
+def save_model(warehouse: Warehouse, model: PipelineModel, name: str) -> None:
+    """Save the newest edition of a model; earlier editions stay."""
+    with warehouse.model_folder(name).new_edition() as edition:
+        model.save(edition.path)
+
+
 def train_and_save(
     warehouse: Warehouse, readings: DataFrame, name: str = MODEL_NAME
 ) -> PipelineModel:
-    """Train the forest and save it as the newest edition of a model; earlier editions stay."""
+    """Train the forest and save it."""
     model = risk.train(readings)
-    with warehouse.model_folder(name).new_edition() as edition:
-        model.save(edition.path)
+    save_model(warehouse, model, name)
     return model
 
 
 def load_model(warehouse: Warehouse, name: str = MODEL_NAME) -> PipelineModel:
-    """The edition that `train_and_save` completed last."""
+    """The edition that `save_model` completed last."""
     edition = warehouse.model_folder(name).latest_edition()
     if not edition:
         raise LookupError(f"No model {name!r} has been saved in {warehouse.namespace}")
@@ -64,8 +69,8 @@ def score_stream(warehouse: Warehouse, readings: DataFrame, every: str | None =
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        BatchWriter(warehouse, READING_SCORES, batch_id).append(batch)
+        BatchWriter(warehouse, READING_SCORES, batch_id).write(batch)
 
-    ensure_batched(warehouse, READING_SCORES, scores)
+    warehouse.ensure(READING_SCORES, scores.schema)
     run_batches(warehouse, READING_SCORES.name, scores, store, every)
-    return read_batched(warehouse, READING_SCORES)
+    return warehouse.read(READING_SCORES)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from haulyard.sources.upsert import BATCH_ID
 from haulyard.sources.warehouse import Table
 
 TRUCK_FEATURES = Table("truck_features", "silver", "Features keyed by truck_id and feature_date")
@@ -23,9 +22,15 @@ ALERTS = Table(
     partition_by="score_date",
 )
 READING_SCORES = Table(
-    "reading_risk_scores",
+    "reading_risk_scores", "gold", "The failure risk of each reading, scored as it arrived"
+)
+BREAKDOWN_EXAMPLES = Table(
+    "breakdown_training_set", "silver", "Monthly signs of each truck and whether it then failed"
+)
+BREAKDOWN_SCORES = Table(
+    "maintenance_risk_scores",
     "gold",
-    "The failure risk of each reading, scored as it arrived",
-    partition_by=BATCH_ID,
+    "Each truck's chance, on the first of a month, of a failure within 30 days",
+    partition_by="score_date",
 )
 HEALTH_SCORES = Table("equipment_health_scores", "gold", "One health score per truck")

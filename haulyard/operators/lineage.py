@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulyard.sources.files import Folder
 
+_intermediates: ContextVar[list[Folder]] = ContextVar("intermediates")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
@@ -25,9 +29,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new path inside the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/haulyard-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A new folder inside the shared folder, which is removed when the application ends."""
+    return Folder(spark, shared_folder(spark)).temporary_child("haulyard-")
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -42,5 +46,18 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def materialize(df: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: readers prune columns and joins know the true size."""
     folder = scratch_folder(df.sparkSession)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    _intermediates.get([]).append(folder)
+    return folder.hold(df)
+
+
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """Remove what the block materializes at its end; it must store or consume its own results."""
+    made = []
+    token = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        for folder in made:
+            folder.discard()

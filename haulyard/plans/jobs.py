@@ -1,12 +1,14 @@
-"""Whole refresh runs over a folder of source tables, each into a new, empty warehouse."""
+"""Whole refresh runs over a folder of source tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulyard.maintenance import readers, silver
 from haulyard.maintenance.facts import OPEN_FAILURE_SUMMARY, open_failure_changes
-from haulyard.maintenance.tables import BRONZE, CURRENT_OPEN_FAILURES
+from haulyard.maintenance.tables import BRONZE, CURRENT_OPEN_FAILURES, FAILURE_EVENTS, REPAIR_EVENTS
 from haulyard.operators.lineage import materialize
+from haulyard.plans.mart import refresh_mart
 from haulyard.plans.refresh import refresh, refresh_domain
 from haulyard.sources.inputs import read_source
 from haulyard.sources.json_lines import adopt_bronze_rows, replay_archived_lines
@@ -44,6 +46,20 @@ def maintenance_incremental_refresh(spark: SparkSession, data_dir: str) -> DataF
     return open_failure_changes(before, warehouse.read(CURRENT_OPEN_FAILURES))
 
 
+def reliability_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the downtime, failure and repair facts and their key figures from stored silver tables.
+
+    Bronze is read only to store the failures or repairs in a warehouse that does not have them yet.
+    """
+    warehouse = Warehouse.of_session(spark, "maintenance")
+    if not warehouse.exists(FAILURE_EVENTS):
+        warehouse.replace(FAILURE_EVENTS, readers.read_failures(spark, data_dir))
+    if not warehouse.exists(REPAIR_EVENTS):
+        repairs = readers.read_repairs(spark, data_dir, *silver.REPAIR_COLUMNS)
+        warehouse.replace(REPAIR_EVENTS, repairs)
+    return refresh_mart(warehouse, data_dir)
+
+
 def transport_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the revenue star schema, and list its 10 tables with their sizes and revenue."""
     return _refresh(Warehouse.scratch(spark, "transport"), data_dir)

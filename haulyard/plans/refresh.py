@@ -10,44 +10,85 @@ from haulyard.functions.numbers import MONEY, money
 from haulyard.maintenance import dimensions, facts, silver
 from haulyard.maintenance import tables as maintenance
 from haulyard.maintenance.bronze import ingest_events
-from haulyard.plans.steps import Step, rebuild
-from haulyard.rules import EVENT_RULES, FAILURE_RULES, REPAIR_RULES, TRIP_RULES
-from haulyard.sources.warehouse import Warehouse
+from haulyard.maintenance.deliveries import ranked_deliveries, upsert_events
+from haulyard.operators.versions import END, START
+from haulyard.plans.steps import Step, run_steps
+from haulyard.rules import FAILURE_RULES, REPAIR_RULES, TRIP_RULES
+from haulyard.sources.json_lines import BATCH_ID
+from haulyard.sources.warehouse import Warehouse, new_run_id
 from haulyard.transport import star, trips
 from haulyard.transport import tables as transport
 
+_CLEAN = maintenance.CLEAN_EVENTS.name
+
+# Facts read only the keys of a dimension, so they are rebuilt only if those change.
+DIMENSION_STEPS = (
+    Step(maintenance.DIM_DATE, dimensions.dim_date, ["failure_events", "repair_events"]),
+    Step(
+        fleet.DIM_TRUCK,
+        fleet.dim_truck,
+        ["truck_master"],
+        referred_by=["truck_sk", "truck_id", START, END],
+    ),
+    Step(
+        maintenance.DIM_SITE,
+        dimensions.dim_site,
+        ["failure_events"],
+        referred_by=["site_sk", "site_id"],
+    ),
+    Step(
+        maintenance.DIM_FAILURE_TYPE,
+        dimensions.dim_failure_type,
+        ["failure_events"],
+        referred_by=["failure_type_sk", "failure_type"],
+    ),
+    Step(
+        maintenance.DIM_VENDOR,
+        dimensions.dim_vendor,
+        ["repair_events"],
+        referred_by=["vendor_sk", "vendor_id"],
+    ),
+    Step(
+        maintenance.DIM_WEATHER_CONDITION,
+        dimensions.dim_weather_condition,
+        ["failure_events"],
+        referred_by=["weather_condition_sk", "weather_condition"],
+    ),
+)
+
 MAINTENANCE_STEPS = (
-    Step(maintenance.CLEAN_EVENTS, silver.clean_candidates, [maintenance.BRONZE.name], EVENT_RULES),
     Step(
         maintenance.FAILURE_EVENTS,
         silver.failure_candidates,
-        ["maintenance_events_clean"],
+        [_CLEAN],
         FAILURE_RULES,
+        keyed_by={_CLEAN: "event_id"},
     ),
     Step(
         maintenance.REPAIR_EVENTS,
         silver.repair_candidates,
-        ["maintenance_events_clean"],
+        [_CLEAN],
         REPAIR_RULES,
+        keyed_by={_CLEAN: "event_id"},
     ),
-    Step(maintenance.DIM_DATE, dimensions.dim_date, ["failure_events", "repair_events"]),
-    Step(fleet.DIM_TRUCK, fleet.dim_truck, ["truck_master"]),
-    Step(maintenance.DIM_SITE, dimensions.dim_site, ["failure_events"]),
-    Step(maintenance.DIM_FAILURE_TYPE, dimensions.dim_failure_type, ["failure_events"]),
-    Step(maintenance.DIM_VENDOR, dimensions.dim_vendor, ["repair_events"]),
-    Step(maintenance.DIM_WEATHER_CONDITION, dimensions.dim_weather_condition, ["failure_events"]),
+    *DIMENSION_STEPS,
     Step(
         maintenance.FACT_FAILURE_EVENT,
         facts.fact_failure_event,
         ["failure_events", "dim_truck", "dim_site", "dim_failure_type", "dim_weather_condition"],
+        keyed_by={"failure_events": "failure_id"},
     ),
     Step(
         maintenance.FACT_REPAIR_EVENT,
         facts.fact_repair_event,
         ["repair_events", "dim_truck", "dim_site", "dim_vendor"],
+        keyed_by={"repair_events": "repair_id"},
     ),
     Step(
-        maintenance.CURRENT_OPEN_FAILURES, facts.open_failures, ["failure_events", "repair_events"]
+        maintenance.CURRENT_OPEN_FAILURES,
+        facts.open_failures,
+        ["failure_events", "repair_events"],
+        keyed_by={"failure_events": "failure_id", "repair_events": "addresses_failure_id"},
     ),
 )
 
@@ -97,25 +138,39 @@ _REVENUE = {
 }
 
 
+def refresh_clean_events(warehouse: Warehouse, run_id: str | None = None) -> None:
+    """Ingest newly landed files, and apply the batches that the clean table has not seen."""
+    bronze = ingest_events(warehouse)
+    # Adopted rows are batch -1, so a table without any batch is at the one before.
+    newest = max(map(int, warehouse.partition_values(maintenance.BRONZE)), default=-2)
+    tables = (maintenance.CLEAN_EVENTS, maintenance.DELIVERY_RANKS)
+    reached = {warehouse.stored(table).batch for table in tables}
+    if reached != {newest}:
+        unseen = bronze if None in reached else bronze.where(F.col(BATCH_ID) > min(reached))
+        upsert_events(warehouse, *tables, ranked_deliveries(unseen), newest, run_id)
+
+
 def refresh(warehouse: Warehouse, data_dir: str | None = None) -> None:
-    """Ingest newly landed files, if the domain has any, and rebuild its silver and gold tables.
+    """Ingest newly landed files, if the domain has any, and update its silver and gold tables.
 
+    New events are upserted by key, and a table whose inputs have not changed is not written.
     `data_dir` holds the source tables; leave it out if the domain's schema already has them.
     """
-    if data_dir:
-        warehouse.register_sources(data_dir, SOURCES[warehouse.domain])
-    sources = {name: warehouse.source(name) for name in SOURCES[warehouse.domain]}
+    sources = warehouse.sources(SOURCES[warehouse.domain], data_dir)
     if warehouse.domain == "maintenance":
-        sources[maintenance.BRONZE.name] = ingest_events(warehouse)
-        rebuild(warehouse, MAINTENANCE_STEPS, sources)
+        run_id = new_run_id()
+        refresh_clean_events(warehouse, run_id)
+        sources[_CLEAN] = warehouse.stored(maintenance.CLEAN_EVENTS)
+        run_steps(warehouse, MAINTENANCE_STEPS, sources, run_id)
     else:
-        rebuild(warehouse, TRANSPORT_STEPS, sources)
+        run_steps(warehouse, TRANSPORT_STEPS, sources)
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
     """The layer and row count of every table of a refresh, and for transport its revenue."""
     if warehouse.domain == "maintenance":
-        tables = [maintenance.BRONZE, *(step.table for step in MAINTENANCE_STEPS)]
+        tables = [maintenance.BRONZE, maintenance.CLEAN_EVENTS]
+        tables += [step.table for step in MAINTENANCE_STEPS]
         return warehouse.inventory({table: [] for table in tables})
     totals = {step.table: F.lit(None).cast(MONEY) for step in TRANSPORT_STEPS}
     totals |= {table: money(F.sum(column)) for table, column in _REVENUE.items()}

@@ -1,51 +1,115 @@
-"""Tables that are built from other tables, and rebuilding them in dependency order."""
+"""Tables that are built from other tables, and bringing them up to date in dependency order."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, field
+from functools import partial, reduce
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
 
-from haulyard.operators.expectations import Inspection, RuleSet
-from haulyard.rules import record_rule_counts
+from haulyard.operators.expectations import RuleSet
+from haulyard.operators.joins import join_summary
+from haulyard.operators.lineage import materialize, temporary_results
+from haulyard.rules import checked
 from haulyard.session import run_together
-from haulyard.sources.warehouse import Table, Warehouse
+from haulyard.sources.editions import StoredTable
+from haulyard.sources.warehouse import Source, Table, Warehouse, new_run_id
+
+# An input is a table of the warehouse, whose changes are known, or one that another system fills.
+Input = StoredTable | Source
 
 
 @dataclass(frozen=True)
 class Step:
-    """A table, the function that computes it, the tables it is given, and the rules it obeys."""
+    """A table, the function that computes it, the tables it is given, and the rules it obeys.
+
+    `keyed_by` names the inputs whose rows bear on only one value of the table's key, each with the
+    column that holds this value. `referred_by` lists the columns that later steps read, if a change
+    in the others does not concern them.
+    """
 
     table: Table
     build: Callable[..., DataFrame]
     inputs: Sequence[str]
     rules: RuleSet | None = None
+    keyed_by: Mapping[str, str] = field(default_factory=dict)
+    referred_by: Sequence[str] = ()
 
 
-def rebuild(warehouse: Warehouse, steps: Sequence[Step], sources: Mapping[str, DataFrame]) -> None:
-    """Replace the tables of all steps, independent ones side by side, and record rule counts.
+def run_steps(
+    warehouse: Warehouse,
+    steps: Sequence[Step],
+    sources: Mapping[str, Input],
+    run_id: str | None = None,
+) -> None:
+    """Bring the tables of all steps up to date, independent ones side by side.
 
-    Each table is a function of `sources` alone, so a run that was stopped is simply run again.
+    Each table remembers the versions of the inputs that it reflects. It is left alone if they are
+    current, upserted if they changed by one upsert of keyed inputs, and otherwise built anew. A run
+    that was stopped is simply run again.
     """
     by_name = {step.table.name: step for step in steps}
-    tables = dict(sources)
-    reports = []
+    tables, run_id = dict(sources), run_id or new_run_id()
 
-    def build(step: Step) -> None:
-        rows = step.build(*(tables[name] for name in step.inputs))
-        inspection = Inspection(rows, step.rules) if step.rules else None
-        stored = warehouse.replace(step.table, inspection.accepted if inspection else rows)
-        tables[step.table.name] = stored
-        if inspection:
-            reports.append(inspection.report())
+    def update(step: Step) -> None:
+        inputs = {name: tables[name] for name in step.inputs}
+        with temporary_results():
+            tables[step.table.name] = _update(warehouse, step, inputs, run_id)
 
     order = TopologicalSorter({n: set(step.inputs) - set(sources) for n, step in by_name.items()})
     order.prepare()
     while ready := order.get_ready():
-        run_together(warehouse.spark, [partial(build, by_name[name]) for name in ready])
+        run_together(warehouse.spark, [partial(update, by_name[name]) for name in ready])
         order.done(*ready)
-    if reports:
-        record_rule_counts(warehouse, reports)
+
+
+def _update(
+    warehouse: Warehouse, step: Step, inputs: Mapping[str, Input], run_id: str
+) -> StoredTable:
+    target = warehouse.stored(step.table)
+    stamp = {name: source.version or run_id for name, source in inputs.items()}
+    seen = target.latest.stamp if target.latest else {}
+    changed = [name for name in inputs if seen.get(name) != stamp[name]]
+    if not changed:
+        target.publish()
+        return target
+
+    frames = {name: source.read() for name, source in inputs.items()}
+    touched = None
+    if all(
+        name in step.keyed_by and seen.get(name, "") == inputs[name].latest.previous_version
+        for name in changed
+    ):
+        keys = [_touched_values(inputs[name], step.keyed_by[name]) for name in changed]
+        touched = materialize(reduce(DataFrame.union, keys).dropna().distinct())
+        for name, column in step.keyed_by.items():
+            if changed == [name] and inputs[name].table.key == (column,):
+                frames[name] = inputs[name].changed_rows()
+            else:
+                frames[name] = join_summary(frames[name], touched.toDF(column), [column], "semi")
+
+    rows, record = step.build(*frames.values()), None
+    if step.rules:
+        rows, record = checked(warehouse, rows, step.rules, run_id)
+    if touched is not None:
+        target.add(rows, touched.toDF(*step.table.key), record, stamp=stamp)
+    elif step.referred_by and target.latest and _agree(rows, target.read(), step.referred_by):
+        target.replace(rows, record, stamp=stamp, version=target.latest.version)
+    else:
+        target.replace(rows, record, stamp=stamp)
+    return target
+
+
+def _touched_values(source: StoredTable, column: str) -> DataFrame:
+    """What a column held or now holds in the rows that the last upsert changed."""
+    if source.table.key == (column,):
+        return source.changed_keys()
+    before = source.read(source.latest.previous_layers, matching=source.changed_keys())
+    return before.select(column).union(source.changed_rows().select(column))
+
+
+def _agree(new: DataFrame, old: DataFrame, columns: Sequence[str]) -> bool:
+    new, old = new.select(*columns), old.select(*columns)
+    return new.exceptAll(old).union(old.exceptAll(new)).isEmpty()

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -71,18 +70,28 @@ RULE_COUNTS = Table(
 
 
 def record_rule_counts(
-    warehouse: Warehouse, reports: Iterable[DataFrame], run_id: str | None = None
+    warehouse: Warehouse, report: DataFrame, rules: RuleSet, run_id: str
 ) -> None:
-    """Keep rule reports under a run's id; recording an id again replaces its earlier counts."""
-    counts = reduce(DataFrame.unionByName, reports)
-    warehouse.replace_partition(RULE_COUNTS, run_id or new_run_id(), counts)
+    """Keep the report of a rule set under a run's id, in place of any earlier one of that run."""
+    warehouse.replace_partition(RULE_COUNTS, f"{run_id}-{rules.dataset}", report)
+
+
+def checked(
+    warehouse: Warehouse, candidates: DataFrame, rules: RuleSet, run_id: str
+) -> tuple[DataFrame, Callable[[], None]]:
+    """The candidates that pass `rules`, and what records the counts once they are written."""
+    inspection = Inspection(candidates, rules)
+
+    def record() -> None:
+        record_rule_counts(warehouse, inspection.report(), rules, run_id)
+
+    return inspection.accepted, record
 
 
 def replace_checked(
     warehouse: Warehouse, table: Table, candidates: DataFrame, rules: RuleSet
 ) -> DataFrame:
     """Store the candidates that pass `rules`, record the counts, and read the table back."""
-    inspection = Inspection(candidates, rules)
-    stored = warehouse.replace(table, inspection.accepted)
-    record_rule_counts(warehouse, [inspection.report()])
-    return stored
+    stored = warehouse.stored(table)
+    stored.replace(*checked(warehouse, candidates, rules, new_run_id()))
+    return stored.read()

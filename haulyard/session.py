@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,9 +12,6 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_FEWEST_PARTITIONS = 8
-
 # These settings make runs faster or tidier. No result depends on them.
 DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -36,15 +34,9 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def fixed_partitions(spark: SparkSession) -> int:
-    """How many partitions to use where Spark cannot adapt them: as configured, or one per core."""
-    cores = max(spark.sparkContext.defaultParallelism, _FEWEST_PARTITIONS)
-    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or cores)
-
-
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent jobs at once, so that the tail of one does not idle the cluster."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inherit(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inherit(job)) for job in jobs]
         return [job.result() for job in running]

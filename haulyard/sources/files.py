@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 COMPLETE = "_COMPLETE"
 
+_EDITION = "edition-"
+
+# The folders that this run has named itself. No other folder is ever removed.
+_own_paths: set[str] = set()
+
 
 class Folder:
     """A folder on any file system that Spark can write to."""
@@ -20,6 +25,7 @@ class Folder:
         self._system = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = self._system.makeQualified(location)
         self.path = self._location.toString()
+        self.name = self.path.rpartition("/")[2]
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.path}/{name}")
@@ -32,45 +38,107 @@ class Folder:
 
     def mark(self, marker: str) -> None:
         """Leave an empty file, which appears either wholly or not at all."""
-        self._system.create(self._location.suffix(f"/{marker}")).close()
+        self.write_text(marker, "")
 
     def has(self, marker: str) -> bool:
         return self._system.exists(self._location.suffix(f"/{marker}"))
 
+    def write_text(self, name: str, text: str) -> None:
+        stream = self._system.create(self._location.suffix(f"/{name}"))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self, name: str) -> str:
+        stream = self._system.open(self._location.suffix(f"/{name}"))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def names(self) -> list[str]:
         """The names of the files and subfolders, in order; none if the folder is missing."""
         entries = self._system.listStatus(self._location) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def complete_children(self) -> list[Folder]:
-        """The subfolders that are marked as completely written, in the order of their names."""
-        return [self / name for name in self.names() if self.has(f"{name}/{COMPLETE}")]
+    def data_files(self) -> list[tuple[str, int, int]]:
+        """The path, bytes and modification time of each file that is not hidden, at any depth."""
+        files, pending = [], [self._location]
+        while pending:
+            for entry in self._system.listStatus(pending.pop()):
+                path = entry.getPath()
+                if entry.isDirectory():
+                    pending.append(path)
+                elif not path.getName().startswith(("_", ".")):
+                    files.append((path.toString(), entry.getLen(), entry.getModificationTime()))
+        return sorted(files)
+
+    def data_file_sizes(self) -> list[int]:
+        return [n_bytes for _, n_bytes, _ in self.data_files()]
+
+    def hand_over(self, name: str, target: Folder) -> None:
+        """Move one file into another folder."""
+        source, goal = (folder._location.suffix(f"/{name}") for folder in (self, target))
+        if not self._system.rename(source, goal):
+            raise OSError(f"Cannot move {name} from {self.path} to {target.path}")
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Write rows into a new subfolder and read them back."""
+        path = f"{self.path}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def new_child(self, prefix: str = "") -> Folder:
+        """An unused path inside this folder, which belongs to this run."""
+        child = self / f"{prefix}{uuid.uuid4().hex[:12]}"
+        _own_paths.add(child.path)
+        return child
+
+    def discard(self) -> None:
+        """Remove the folder if it is, or lies directly in, a `new_child` of this run."""
+        if self.path in _own_paths or self.path.rpartition("/")[0] in _own_paths:
+            # The marker goes first, so that a half-removed folder never passes for a complete one.
+            self._system.delete(self._location.suffix(f"/{COMPLETE}"), False)
+            self._system.delete(self._location, True)
+            _own_paths.discard(self.path)
+
+    def temporary_child(self, prefix: str) -> Folder:
+        """Make a new subfolder that is removed when the application ends."""
+        child = self.new_child(prefix)
+        child.make()
+        self._system.deleteOnExit(child._location)
+        return child
+
+    @contextmanager
+    def working_child(self) -> Iterator[Folder]:
+        """A new subfolder for the length of a `with` block."""
+        child = self.new_child()
+        try:
+            yield child
+        finally:
+            child.discard()
+
+    def edition_names(self) -> list[str]:
+        """The subfolders that `new_edition` began, oldest first."""
+        return [name for name in self.names() if name.startswith(_EDITION)]
 
     def latest_edition(self) -> Folder | None:
         """The last subfolder that `new_edition` completed."""
-        editions = self.complete_children()
-        return editions[-1] if editions else None
+        newest_first = reversed(self.edition_names())
+        return next((self / name for name in newest_first if self.has(f"{name}/{COMPLETE}")), None)
+
+    def edition_number(self) -> int:
+        return int(self.name.split("-")[1])
 
     @contextmanager
     def new_edition(self) -> Iterator[Folder]:
         """An unused path that becomes the latest edition, in one step, if the block succeeds."""
         latest = self.latest_edition()
-        number = int(latest.path.rsplit("-", 2)[1]) + 1 if latest else 1
-        edition = self / f"edition-{number:08d}-{uuid.uuid4().hex[:8]}"
-        yield edition
+        edition = self.new_child(f"{_EDITION}{latest.edition_number() + 1 if latest else 1:08d}-")
+        try:
+            yield edition
+        except Exception:
+            edition.discard()
+            raise
         edition.mark(COMPLETE)
-
-    def hold(self, rows: DataFrame) -> DataFrame:
-        """Write rows into this folder, which holds no others, and read them back."""
-        rows.write.mode("append").parquet(self.path)
-        return self._spark.read.schema(rows.schema).parquet(self.path)
-
-    @contextmanager
-    def working_child(self) -> Iterator[Folder]:
-        """Make a new subfolder, and remove it again unless the block fails."""
-        child = self / uuid.uuid4().hex
-        child.make()
-        yield child
-        # The marker goes first, so that a half-removed folder never passes for a complete one.
-        self._system.delete(child._location.suffix(f"/{COMPLETE}"), False)
-        self._system.delete(child._location, True)

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulyard.operators.joins import join_summary
 from haulyard.operators.ranking import first_per_key
 from haulyard.sources.upsert import BatchWriter
 
@@ -22,21 +21,22 @@ def apply_versions(
     `offered` has one row per `key`. A record counts only if its `version` exceeds the known one,
     which is then journalled again as withdrawn. A correction that moves a record thus changes
     both the `group` it leaves and the one it enters, while stale and repeated records change
-    none. Records with a null in `group` belong nowhere but still hold their version.
+    none. Records with a null in `group` belong nowhere but still hold their version. The journal
+    should have `key` and `group` as its lookups.
     """
     newest = [F.desc(version), F.desc(_WITHDRAWN)]
     entries = offered.withColumn(_WITHDRAWN, F.lit(False))
     if journal.is_first:
-        members = journal.append(entries).dropna(subset=group).drop(_WITHDRAWN)
+        members = journal.write(entries).dropna(subset=group).drop(_WITHDRAWN)
         return members.select(*group).distinct(), members
 
-    known = join_summary(journal.earlier(), offered.select(key), [key], "left_semi")
+    known = journal.earlier(offered.select(key))
     rivals = first_per_key(known, [key], newest).withColumn(_WITHDRAWN, F.lit(True))
     # A window holds two rows at most: the offered record and its rival.
     rival_stands = F.first(_WITHDRAWN).over(Window.partitionBy(key).orderBy(*newest))
     contests = rivals.unionByName(entries).withColumn("_stale", rival_stands)
-    changes = journal.append(contests.where(~F.col("_stale")).drop("_stale"))
+    changes = journal.write(contests.where(~F.col("_stale")).drop("_stale"))
 
     groups = changes.select(*group).dropna().distinct()
-    history = join_summary(journal.everything(), groups, group, "left_semi")
+    history = journal.current(groups)
     return groups, first_per_key(history, [key], newest).where(~F.col(_WITHDRAWN)).drop(_WITHDRAWN)

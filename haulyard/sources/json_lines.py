@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulyard.sources.rescue import parse_with_rescue
-from haulyard.sources.upsert import BatchWriter, ensure_batched
+from haulyard.sources.rescue import REPEATED_KEYS, parse_with_rescue
 from haulyard.sources.warehouse import Table, Warehouse
-from haulyard.streaming.runner import new_files, run_batches
+from haulyard.streaming.runner import has_started, new_files, run_batches
 
+BATCH_ID = "_batch_id"
 RUN_NUMBER = "_run_number"
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -59,14 +61,16 @@ def _unescaped(name: str) -> str:
     return f"url_decode(replace({name}, '+', '%2B'))"
 
 
-def _origin_columns() -> list[str]:
-    """When and in which file a line arrived; replayed files keep what they first had."""
+def _origin_columns(folder: str) -> list[str]:
+    """When a line arrived, and its file's path from `folder`; replayed files keep their own."""
+    depth = len(re.findall("[^/]+", folder))
+    path = f"regexp_replace(_metadata.file_path, '^(?:[^/]+/+){{{depth}}}', '')"
     replayed = f"_metadata.file_path RLIKE r'{_REPLAYED_PATH}'"
     landed = f"regexp_extract(_metadata.file_path, r'{_REPLAYED_PATH}', 1)"
     name = f"regexp_extract(_metadata.file_path, r'{_REPLAYED_PATH}', 2)"
     time = f"IF({replayed}, timestamp_micros(bigint({landed})), current_timestamp())"
     # The name is escaped twice: as a partition folder, and again as part of a URI.
-    file = f"IF({replayed}, {_unescaped(_unescaped(name))}, {_unescaped('_metadata.file_name')})"
+    file = f"IF({replayed}, {_unescaped(_unescaped(name))}, {_unescaped(path)})"
     return [f"{time} AS _ingestion_timestamp", f"{file} AS _source_file"]
 
 
@@ -80,26 +84,29 @@ def ingest_json_lines(
     """Append the non-blank lines of all new raw files to a bronze table, and return the table.
 
     The stream's checkpoint remembers which files make up each batch, and every batch owns one
-    partition of the table. A batch that is repeated after a stop replaces its own partition, so
-    no line is lost or doubled. `run_number` is the caller's label for the rows of this run.
+    partition of the table. A batch that is repeated after a stop only completes that partition, so
+    no line is lost or doubled. `_source_file` is the path of a line's file below the raw folder,
+    and `run_number` the caller's label for the rows of this run.
     """
     warehouse.make_folders()
     lines = (
         new_files(warehouse.spark)
         .text(warehouse.raw_folder(), lineSep="\n")
         .where(F.col("value").rlike(r"\S"))
-        .selectExpr("value", *_origin_columns())
+        .selectExpr("value", *_origin_columns(warehouse.raw_folder()))
     )
     rows = parse_with_rescue(lines, schema).withColumn(RUN_NUMBER, F.lit(run_number).cast("int"))
-    ensure_batched(warehouse, table, rows)
+    warehouse.ensure(table, rows.withColumn(BATCH_ID, F.lit(0)).schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        BatchWriter(warehouse, table, batch_id).append(batch)
+        warehouse.add_partition(table, batch_id, batch)
 
-    run_batches(warehouse, table.name, rows, store, every)
+    if warehouse.has_partition(table, 0) and not has_started(warehouse, table.name):
+        raise ValueError(f"{table.name} holds batches, but the checkpoint of its ingest is missing")
+    run_batches(warehouse, table.name, rows, store, every, REPEATED_KEYS)
     return warehouse.read(table)
 
 
 def adopt_bronze_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     """Start a bronze table from rows ingested elsewhere, stored as the batch before the first."""
-    BatchWriter(warehouse, table, -1).append(rows.withColumn(RUN_NUMBER, F.lit(None).cast("int")))
+    warehouse.add_partition(table, -1, rows.withColumn(RUN_NUMBER, F.lit(None).cast("int")))

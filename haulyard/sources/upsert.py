@@ -1,124 +1,72 @@
-"""Appends, upserts and deletes on Parquet tables that are loaded in numbered batches.
+"""Appends, upserts and deletes on tables that are loaded in numbered batches.
 
-Every batch owns one partition, so repeating a batch that was cut short doubles nothing. An upsert
-also takes the rows that it supersedes out of earlier partitions. Finding them reads only the key
-columns, and only the partitions that hold any are rewritten.
+A batch writes only its own rows and the keys that it removes, and writes them once: if it is
+repeated after a stop, it sees the table as it was before and is handed back what it wrote then.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from haulyard.operators.joins import join_summary
-from haulyard.sources.files import COMPLETE
 from haulyard.sources.warehouse import Table, Warehouse
 
-BATCH_ID = "_batch_id"
-
-_PUBLISHED = "_PUBLISHED"
-
-
-def ensure_batched(warehouse: Warehouse, table: Table, like: DataFrame) -> None:
-    """Create the table with the columns of `like`, so that it can be read before any batch."""
-    warehouse.ensure(table, like.withColumn(BATCH_ID, F.lit(0)).schema)
-
-
-def read_batched(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The rows of all batches, without their batch numbers."""
-    return warehouse.read(table).drop(BATCH_ID)
-
 
 class BatchWriter:
-    """What one batch sees of a table that is partitioned by `BATCH_ID`, and what it writes there.
+    """What one batch sees of a table, and the one change that it makes there.
 
     Only the newest batch may be repeated under its own number, because later batches build on the
-    earlier ones. Opening the writer finishes a rewrite that a stop interrupted.
+    earlier ones. The first batch replaces whatever the table holds.
     """
 
     def __init__(self, warehouse: Warehouse, table: Table, batch_id: int):
-        self._warehouse = warehouse
-        self._table = table
-        self._batch_id = batch_id
-        self._staging = warehouse.folder / f"_staging/{table.name}"
-        self._finish_interrupted_rewrites()
-
-        stored = [int(value) for value in warehouse.partition_values(table)]
-        if any(number > batch_id for number in stored):
-            raise ValueError(f"{table.name} is at batch {max(stored)}, past batch {batch_id}")
-        self.is_first = all(number == batch_id for number in stored)
-
-    def earlier(self) -> DataFrame:
-        """The rows that earlier batches left; there is no such table yet if `is_first`."""
-        return self._earlier_partitions().drop(BATCH_ID)
-
-    def everything(self) -> DataFrame:
-        """All stored rows, including any that this batch has written."""
-        return read_batched(self._warehouse, self._table)
-
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Store the batch's rows and read them back."""
-        return self._warehouse.replace_partition(self._table, self._batch_id, rows)
+        self._warehouse, self._batch_id = warehouse, batch_id
+        self._stored = stored = warehouse.stored(table)
+        self.is_repeat = stored.batch == batch_id
+        if stored.batch is None:
+            self._earlier = ()
+        elif stored.batch > batch_id:
+            raise ValueError(f"{table.name} is at batch {stored.batch}, past batch {batch_id}")
+        elif self.is_repeat:
+            stored.publish()
+            self._earlier = stored.latest.previous_layers if stored.latest.change else ()
+        else:
+            stored.tidy()
+            self._earlier = stored.latest.layers
+        self.is_first = not self._earlier
+
+    def earlier(self, matching: DataFrame) -> DataFrame:
+        """The rows of earlier batches that agree with one of `matching`; not if `is_first`."""
+        return self._stored.read(self._earlier, matching)
+
+    def current(self, matching: DataFrame | None = None) -> DataFrame:
+        """The rows of the table once this batch has written, or those that match."""
+        return self._stored.read(matching=matching)
+
+    def write(
+        self,
+        rows: DataFrame,
+        removed_keys: DataFrame | None = None,
+        when_written: Callable[[], object] | None = None,
+    ) -> DataFrame:
+        """Store the batch's rows and read them back.
+
+        In a table with a key they replace all stored rows of their keys and of `removed_keys`.
+        """
+        if self.is_repeat:
+            return self._stored.changed_rows()
+        if self.is_first:
+            self._stored.replace(rows, when_written, batch=self._batch_id)
+        else:
+            self._stored.add(rows, removed_keys, when_written, batch=self._batch_id)
+        return self._stored.changed_rows()
 
-    def append_unseen(self, rows: DataFrame) -> DataFrame:
-        """Store, once each, the rows that no earlier batch has stored, and read them back."""
+    def write_unseen(self, rows: DataFrame) -> DataFrame:
+        """Store, once each, the rows that the table's first lookup does not find already."""
         if self.is_first:
-            return self.append(rows.distinct())
+            return self.write(rows.distinct())
         with self._warehouse.working_folder() as folder:
             offered = folder.hold(rows.distinct())
-            # If the batch is small, narrowing the table down to it first needs no shuffle.
-            seen = join_summary(self.earlier(), offered, rows.columns, "left_semi", null_safe=True)
-            return self.append(offered.subtract(seen))
-
-    def upsert(self, rows: DataFrame, keys: DataFrame) -> None:
-        """Let `rows` take the place of all stored rows that match one of the distinct `keys`.
-
-        A key that has no row among `rows` is thereby deleted.
-        """
-        self.append(rows)
-        self.remove_earlier(keys)
-
-    def remove_earlier(self, keys: DataFrame) -> None:
-        """Delete the rows of earlier batches that match one of the distinct, non-null `keys`."""
-        if self.is_first:
-            return
-        earlier = self._earlier_partitions()
-        marked = join_summary(earlier, keys.withColumn("_gone", F.lit(True)), keys.columns)
-        # One row per affected partition.
-        losses = (
-            marked.groupBy(BATCH_ID)
-            .agg(F.count("_gone").alias("gone"), F.count("*").alias("stored"))
-            .where("gone > 0")
-            .collect()
-        )
-        thinned = [number for number, gone, stored in losses if gone < stored]
-        if thinned:
-            kept = marked.where(F.col(BATCH_ID).isin(thinned) & F.col("_gone").isNull())
-            self._rewrite(kept.drop("_gone"))
-        for number, gone, stored in losses:
-            if gone == stored:
-                self._warehouse.replace_partition(self._table, number, earlier.limit(0))
-
-    def _earlier_partitions(self) -> DataFrame:
-        return self._warehouse.read(self._table).where(F.col(BATCH_ID) < self._batch_id)
-
-    def _rewrite(self, kept: DataFrame) -> None:
-        """Spark swaps partitions one by one, so their new content is first staged as a whole."""
-        with self._staging.working_child() as staging:
-            staged = staging.hold(kept)
-            staging.mark(COMPLETE)
-            self._overwrite_partitions(staged)
-
-    def _finish_interrupted_rewrites(self) -> None:
-        for leftover in self._staging.complete_children():
-            if not leftover.has(_PUBLISHED):
-                staged = self._warehouse.spark.read.parquet(leftover.path)
-                self._overwrite_partitions(staged)
-                # The catalog may have met the table while one of these partitions was missing.
-                self._warehouse.ensure(self._table, staged.schema)
-                leftover.mark(_PUBLISHED)
-
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._warehouse.table_folder(self._table), partitionBy=BATCH_ID)
-        self._warehouse.refresh(self._table)
+            seen = self.earlier(offered.select(*self._stored.table.lookups[0]))
+            return self.write(offered.subtract(seen))

@@ -6,13 +6,14 @@ plain Parquet folders registered in the catalog::
     <root>/<schema>/<raw folder>/events/    landed JSON Lines files
     <root>/<schema>/_checkpoints/<job>/     progress of streams
     <root>/<schema>/models/<name>/          saved MLlib models
-    <root>/<schema>/<table>/                table data
+    <root>/<schema>/<table>/                table data, in editions or in partitions
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulyard.operators.lineage import scratch_folder
-from haulyard.sources.files import Folder
+from haulyard.sources.editions import StoredTable
+from haulyard.sources.files import COMPLETE, Folder
 from haulyard.sources.inputs import source_path
 from haulyard.sources.schemas import SOURCE_SCHEMAS
 
@@ -44,12 +46,31 @@ PartitionValue = int | str | date
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table: its name, its layer (bronze, silver or gold) and what it holds."""
+    """A stored table: its name, its layer (bronze, silver or gold) and what it holds.
+
+    A table with `partition_by` is written one partition at a time. Any other has editions: rows are
+    upserted by its `key`, found quickly by the columns of any of its `lookups`, and ordered within
+    each file by `sort_by`, so that a filter on that column skips most of a file.
+    """
 
     name: str
     layer: str
     comment: str
     partition_by: str | None = None
+    key: tuple[str, ...] = ()
+    lookups: tuple[tuple[str, ...], ...] = ()
+    sort_by: str | None = None
+
+
+@dataclass(frozen=True)
+class Source:
+    """A table that another system fills. Its `version` changes with it, or is None if unknown."""
+
+    rows: DataFrame
+    version: str | None
+
+    def read(self) -> DataFrame:
+        return self.rows
 
 
 def new_run_id() -> str:
@@ -69,6 +90,10 @@ def _column_list(schema: StructType) -> str:
     return ", ".join(f"{_quoted(f.name)} {f.dataType.simpleString()}" for f in schema)
 
 
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:16]
+
+
 class Warehouse:
     """The schema of one domain in a catalog, stored under a root folder.
 
@@ -91,9 +116,9 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession, domain: str) -> Warehouse:
-        """An empty warehouse of its own in the shared folder, for a one-off run."""
+        """An empty warehouse in the shared folder, which lasts as long as the application."""
         schema = f"{domain}_{uuid.uuid4().hex[:12]}"
-        return cls(spark, SESSION_CATALOG, domain, scratch_folder(spark), schema)
+        return cls(spark, SESSION_CATALOG, domain, scratch_folder(spark).path, schema)
 
     @classmethod
     def of_session(cls, spark: SparkSession, domain: str) -> Warehouse:
@@ -141,44 +166,82 @@ class Warehouse:
 
     def source(self, name: str) -> DataFrame:
         """Read a table of this schema that another system fills."""
+        self.spark.catalog.refreshTable(self.full_name(name))
         return self.spark.table(self.full_name(name))
 
+    def sources(self, names: Sequence[str], data_dir: str | None = None) -> dict[str, Source]:
+        """Several source tables by name, which are first registered if `data_dir` holds them."""
+        if data_dir:
+            self.register_sources(data_dir, names)
+        return {name: Source(self.source(name), self._version_of_files(name)) for name in names}
+
+    def stored(self, table: Table) -> StoredTable:
+        """The editions of a table that is not written by partition."""
+        return StoredTable(self, table)
+
     def exists(self, table: Table) -> bool:
         """Whether the table was ever written, in this session or an earlier one."""
         return self.spark.catalog.tableExists(self.full_name(table.name)) or self._reattach(table)
 
     def ensure(self, table: Table, schema: StructType) -> None:
         """Create the table, empty, or else catch up with the partitions of other processes."""
-        if not self.exists(table):
+        if not table.partition_by:
+            if not self.exists(table):
+                self.stored(table).create(schema)
+        elif self.exists(table):
+            self.spark.catalog.recoverPartitions(self.full_name(table.name))
+        else:
             (self.folder / table.name).make()
             self.register(table, schema)
-        elif table.partition_by:
-            self.spark.catalog.recoverPartitions(self.full_name(table.name))
 
     def read(self, table: Table) -> DataFrame:
         if not self.exists(table):
             raise LookupError(f"{self.full_name(table.name)} has not been written yet")
-        return self.spark.table(self.full_name(table.name))
+        if table.partition_by:
+            return self.spark.table(self.full_name(table.name))
+        return self.stored(table).read()
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Overwrite a table that can be rebuilt from its inputs, and read it back."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self.table_folder(table), partitionBy=table.partition_by)
-        self.register(table, rows.schema)
-        return self.read(table)
+        """Replace a table in one step and read it back. If that fails, the old rows stay."""
+        stored = self.stored(table)
+        stored.replace(rows)
+        return stored.read()
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to a table in one step, leaving its files as they are."""
+        self.stored(table).add(rows)
 
     def replace_partition(self, table: Table, value: PartitionValue, rows: DataFrame) -> DataFrame:
-        """Write one partition and read it back; the others stay, and a repeat doubles nothing."""
-        name = self.full_name(table.name)
-        folder = f"{self.table_folder(table)}/{table.partition_by}={value}"
-        rows = rows.drop(table.partition_by)
-        rows.write.mode("overwrite").parquet(folder)
-        if self.spark.catalog.tableExists(name):
-            partition = f"PARTITION ({table.partition_by} = {_literal(value)})"
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition}")
+        """Write one partition and read it back; the others stay, and a repeat doubles nothing.
+
+        The partition's old rows go only when the new ones have been computed.
+        """
+        rows, folder = rows.drop(table.partition_by), self._partition_folder(table, value)
+        if folder.exists():
+            with self.working_folder() as working:
+                working.hold(rows).write.mode("overwrite").parquet(folder.path)
         else:
-            self.register(table, rows.withColumn(table.partition_by, F.lit(value)).schema)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+            rows.write.parquet(folder.path)
+        self._register_partition(table, value, rows)
+        return self.spark.read.schema(rows.schema).parquet(folder.path)
+
+    def add_partition(self, table: Table, value: PartitionValue, rows: DataFrame) -> None:
+        """Write a partition once; a repeat only finishes what a stop interrupted.
+
+        Its files appear when all are written and never go again, so streams can follow the table.
+        """
+        folder = self._partition_folder(table, value)
+        staging = folder / "_staged"
+        if not staging.has(COMPLETE):
+            rows.write.mode("overwrite").parquet(staging.path)
+            staging.mark(COMPLETE)
+        for name in staging.names():
+            if name.endswith(".parquet"):
+                staging.hand_over(name, folder)
+        self._register_partition(table, value, rows)
+
+    def has_partition(self, table: Table, value: PartitionValue) -> bool:
+        return self._partition_folder(table, value).exists()
 
     def partition_values(self, table: Table) -> list[str]:
         """The values, as text, for which a partitioned table has a folder."""
@@ -186,48 +249,43 @@ class Warehouse:
         names = (self.folder / table.name).names()
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
-    def refresh(self, table: Table) -> None:
-        """Forget the cached file list of a table whose files were just rewritten."""
-        if self.exists(table):
-            self.spark.catalog.refreshTable(self.full_name(table.name))
-
-    def swap(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace a table in one step: readers see the old rows or the new ones, never a mix.
-
-        The rows go into a new edition folder, so they may be computed from the table itself.
-        Earlier editions stay in place.
-        """
-        with (self.folder / table.name).new_edition() as edition:
-            rows.write.parquet(edition.path)
-        self.register(table, rows.schema, edition.path)
-        return self.read(table)
-
     def register(self, table: Table, schema: StructType, location: str | None = None) -> None:
         """Point the catalog at a table's files, with its comment and `quality` property."""
         name = self.full_name(table.name)
         place = _literal(location or self.table_folder(table))
         columns = _column_list(schema)
-        catalog = self.spark.catalog
-        if catalog.tableExists(name):
-            if not table.partition_by and _column_list(self.spark.table(name).schema) == columns:
+        kind = self._kind_of(name)
+        if kind == "VIEW":
+            self.spark.sql(f"DROP VIEW {name}")
+        elif kind:
+            if not table.partition_by and self._property(name, "columns") == _digest(columns):
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {place}")
                 return
             # Dropping an external table leaves its files alone.
-            if catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} is managed by the catalog and cannot be redefined here")
             self.spark.sql(f"DROP TABLE {name}")
         partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} LOCATION {place} "
-            f"COMMENT {_literal(table.comment)} TBLPROPERTIES ('quality' = {_literal(table.layer)})"
+            f"CREATE TABLE {name} ({columns}) USING parquet "
+            f"{partitioning or 'OPTIONS (recursiveFileLookup true)'} LOCATION {place} "
+            f"COMMENT {_literal(table.comment)} "
+            f"TBLPROPERTIES (quality {_literal(table.layer)}, columns '{_digest(columns)}')"
         )
         if table.partition_by:
-            catalog.recoverPartitions(name)
+            self.spark.catalog.recoverPartitions(name)
+
+    def register_view(self, table: Table, query: str) -> None:
+        """Let a query stand for a table in the catalog, with its comment and `quality` property."""
+        name = self.full_name(table.name)
+        if self._kind_of(name) == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {name} COMMENT {_literal(table.comment)} "
+            f"TBLPROPERTIES (quality {_literal(table.layer)}) AS {query}"
+        )
 
     def layer_of(self, table: Table) -> str:
         """The table's `quality` property as the catalog holds it."""
-        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name(table.name)}")
-        return dict(properties.collect())["quality"]
+        return self._property(self.full_name(table.name), "quality")
 
     def inventory(self, totals: Mapping[Table, Iterable[Column]]) -> DataFrame:
         """Name, layer, row count and any further totals of tables, read back from storage."""
@@ -242,6 +300,36 @@ class Warehouse:
         ]
         return reduce(DataFrame.unionByName, lines)
 
+    def _property(self, name: str, key: str) -> str | None:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(key)
+
+    def _version_of_files(self, name: str) -> str | None:
+        """For a plain Parquet table, a digest of the path, size and time of its files."""
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name(name)}").collect()
+        details = {row.col_name: row.data_type for row in described}
+        if details.get("Provider") != "parquet" or "Partition Provider" in details:
+            return None
+        return _digest(repr(Folder(self.spark, unquote(details["Location"])).data_files()))
+
+    def _kind_of(self, name: str) -> str | None:
+        """Whether the catalog knows a name as an EXTERNAL table, as a VIEW or not at all."""
+        catalog = self.spark.catalog
+        kind = catalog.getTable(name).tableType if catalog.tableExists(name) else None
+        if kind not in (None, "EXTERNAL", "VIEW"):
+            raise ValueError(f"{name} is managed by the catalog and cannot be redefined here")
+        return kind
+
+    def _partition_folder(self, table: Table, value: PartitionValue) -> Folder:
+        return self.folder / f"{table.name}/{table.partition_by}={value}"
+
+    def _register_partition(self, table: Table, value: PartitionValue, rows: DataFrame) -> None:
+        name = self.full_name(table.name)
+        if self.spark.catalog.tableExists(name):
+            partition = f"PARTITION ({table.partition_by} = {_literal(value)})"
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition}")
+        else:
+            self.register(table, rows.withColumn(table.partition_by, F.lit(value)).schema)
+
     def _create_schema(self) -> None:
         path = self.folder.path
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace} LOCATION {_literal(path)}")
@@ -254,12 +342,16 @@ class Warehouse:
         folder = self.folder / table.name
         if not folder.exists():
             return False
-        location = (folder.latest_edition() or folder).path
+        if not table.partition_by:
+            stored = self.stored(table)
+            if stored.latest:
+                stored.publish()
+            return bool(stored.latest)
         try:
-            schema = self.spark.read.parquet(location).schema
+            schema = self.spark.read.parquet(folder.path).schema
         except AnalysisException as error:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 return False
             raise
-        self.register(table, schema, location)
+        self.register(table, schema)
         return True

@@ -13,18 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulyard.maintenance import silver
+from haulyard.maintenance.deliveries import RANK, best_of_batch, ranked_deliveries, upsert_events
 from haulyard.maintenance.facts import open_failures
-from haulyard.operators.expectations import rule_report
-from haulyard.operators.ranking import first_per_key
-from haulyard.rules import EVENT_RULES, record_rule_counts
-from haulyard.session import run_together
+from haulyard.rules import EVENT_RULES
 from haulyard.sources.journal import apply_versions
-from haulyard.sources.upsert import BatchWriter, ensure_batched, read_batched
+from haulyard.sources.upsert import BatchWriter
 from haulyard.sources.warehouse import Warehouse
 from haulyard.streaming.runner import run_batches
-from haulyard.streaming.tables import LINK_JOURNAL, LIVE_EVENTS, LIVE_OPEN_FAILURES, VOIDED_EVENTS
-
-RANK = "_rank"
+from haulyard.streaming.tables import LINK_JOURNAL, LIVE_EVENTS, LIVE_OPEN_FAILURES, LIVE_RANKS
 
 OPEN_FAILURE_COLUMNS = (
     "event_id",
@@ -37,73 +33,28 @@ OPEN_FAILURE_COLUMNS = (
 )
 
 
-def ranked_deliveries(bronze: DataFrame) -> DataFrame:
-    """Bronze rows in the shape of the clean table, each with its rank among its event's rows."""
-    events = silver.flatten_events(bronze).withColumn(RANK, silver.delivery_rank())
-    return events.selectExpr(*silver.CLEAN_COLUMNS, RANK)
-
-
-def _best_of_batch(deliveries: DataFrame) -> DataFrame:
-    return first_per_key(deliveries, ["event_id"], [F.desc(RANK)])
-
-
-def _outranking(offered: DataFrame, ranks: DataFrame) -> DataFrame:
-    """The offered deliveries that are new or beat all known `ranks` of their event."""
-    contested = ranks.join(offered, "event_id", "left_semi")
-    rivals = contested.groupBy("event_id").agg(F.max(RANK).alias("_rival"))
-    wins = F.col("_rival").isNull() | (F.col(RANK) > F.col("_rival"))
-    return offered.join(rivals, "event_id", "left").where(wins).drop("_rival")
-
-
-def upsert_events(warehouse: Warehouse, deliveries: DataFrame, batch_id: int) -> None:
-    """Apply a batch of `ranked_deliveries` to the live event table and record its rule counts.
-
-    An invalid winner deletes the stored event. Its rank is kept, so that an older valid delivery
-    which arrives later does not bring the event back.
-    """
-    live = BatchWriter(warehouse, LIVE_EVENTS, batch_id)
-    voided = BatchWriter(warehouse, VOIDED_EVENTS, batch_id)
-    with warehouse.working_folder() as folder:
-        winners = offered = folder.hold(_best_of_batch(deliveries))
-        if not live.is_first:
-            ranks = live.earlier().select("event_id", RANK).unionByName(voided.earlier())
-            winners = _outranking(offered, ranks)
-
-        invalid = winners.where(~EVENT_RULES.accepts()).select("event_id", RANK)
-        counts = rule_report(offered, {EVENT_RULES: F.lit(True)})
-        stored, blocked, _ = run_together(
-            warehouse.spark,
-            [
-                partial(live.append, EVENT_RULES.enforce(winners)),
-                partial(voided.append, invalid),
-                partial(record_rule_counts, warehouse, [counts], f"{LIVE_EVENTS.name}-{batch_id}"),
-            ],
-        )
-        live.remove_earlier(stored.select("event_id").union(blocked.select("event_id")))
-
-
 def keep_events_current(
     warehouse: Warehouse, bronze: DataFrame, every: str | None = None
 ) -> DataFrame:
     """Keep a table with the rows and columns of the clean events."""
     deliveries = ranked_deliveries(bronze)
-    ensure_batched(warehouse, LIVE_EVENTS, deliveries)
-    run_batches(warehouse, LIVE_EVENTS.name, deliveries, partial(upsert_events, warehouse), every)
-    return read_batched(warehouse, LIVE_EVENTS).drop(RANK)
+    warehouse.ensure(LIVE_EVENTS, deliveries.drop(RANK).schema)
+    upsert = partial(upsert_events, warehouse, LIVE_EVENTS, LIVE_RANKS)
+    run_batches(warehouse, LIVE_EVENTS.name, deliveries, upsert, every)
+    return warehouse.read(LIVE_EVENTS)
 
 
 def failure_links(bronze: DataFrame) -> DataFrame:
     """Each delivery with the `failure_id` that it validly reports or repairs, if any."""
-    columns = (*OPEN_FAILURE_COLUMNS, "is_repair")
+    events = silver.comparable_events(bronze, OPEN_FAILURE_COLUMNS)
     valid = EVENT_RULES.accepts()
     link = F.when(valid & silver.is_valid_failure(), F.col("failure_id")).when(
         valid & silver.is_valid_repair(), F.col("addresses_failure_id")
     )
     return (
-        silver.with_details(silver.flatten_events(bronze))
-        .where(F.col("event_id").isNotNull())
+        events.where(F.col("event_id").isNotNull())
         .withColumns({"failure_id": link, "is_repair": F.expr(silver.IS_REPAIR)})
-        .select(*columns, silver.delivery_rank(columns).alias(RANK))
+        .select(*OPEN_FAILURE_COLUMNS, "is_repair", silver.delivery_rank(events).alias(RANK))
     )
 
 
@@ -112,7 +63,7 @@ def update_open_failures(warehouse: Warehouse, links: DataFrame, batch_id: int)
     with warehouse.working_folder() as folder:
         touched, events = apply_versions(
             BatchWriter(warehouse, LINK_JOURNAL, batch_id),
-            folder.hold(_best_of_batch(links)),
+            folder.hold(best_of_batch(links)),
             key="event_id",
             version=RANK,
             group=["failure_id"],
@@ -120,7 +71,7 @@ def update_open_failures(warehouse: Warehouse, links: DataFrame, batch_id: int)
     failures = events.where(~F.col("is_repair")).select(*OPEN_FAILURE_COLUMNS)
     repairs = events.where("is_repair").select(F.col("failure_id").alias("addresses_failure_id"))
     stored = BatchWriter(warehouse, LIVE_OPEN_FAILURES, batch_id)
-    stored.upsert(open_failures(failures, repairs), touched)
+    stored.write(open_failures(failures, repairs), touched)
 
 
 def keep_open_failures_current(
@@ -128,7 +79,7 @@ def keep_open_failures_current(
 ) -> DataFrame:
     """Keep the list of open failures; a correction that voids a repair reopens its failure."""
     links = failure_links(bronze)
-    ensure_batched(warehouse, LIVE_OPEN_FAILURES, links.select(*OPEN_FAILURE_COLUMNS))
+    warehouse.ensure(LIVE_OPEN_FAILURES, links.select(*OPEN_FAILURE_COLUMNS).schema)
     update = partial(update_open_failures, warehouse)
     run_batches(warehouse, LIVE_OPEN_FAILURES.name, links, update, every)
-    return read_batched(warehouse, LIVE_OPEN_FAILURES)
+    return warehouse.read(LIVE_OPEN_FAILURES)

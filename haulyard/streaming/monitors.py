@@ -1,8 +1,9 @@
 """Streams for the operations dashboard: hourly counts, downtime pairs and failure bursts.
 
 Resends add nothing here and corrections retract nothing. A row counts however late it comes, so
-there is no watermark. Each `keep_` function takes a stream of bronze rows and returns the stored
-table once the stream has caught up; with `every` it keeps running.
+no watermark could expire any state. What a stream has seen is therefore kept in tables, of which a
+batch reads only the buckets it needs. Each `keep_` function takes a stream of bronze rows and
+returns the stored table once the stream has caught up; with `every` it keeps running.
 """
 
 from __future__ import annotations
@@ -17,44 +18,41 @@ from haulyard.functions.times import (
     SECONDS_PER_HOUR,
     hours_between,
     micros_between,
-    utc_date,
 )
 from haulyard.maintenance import silver
 from haulyard.operators.joins import join_summary
-from haulyard.sources.upsert import BatchWriter, ensure_batched, read_batched
+from haulyard.sources.upsert import BatchWriter
 from haulyard.sources.warehouse import Warehouse
 from haulyard.streaming.runner import run_batches
 from haulyard.streaming.tables import (
+    BURST_KEY,
+    COUNTED_EVENTS,
     DOWNTIME_PAIRS,
     FAILURE_AND_REPAIR_TIMES,
     FAILURE_BURSTS,
+    FAILURE_RUNS,
     FAILURE_SIGHTINGS,
     SITE_FAILURE_HOURS,
+    SITE_HOUR,
 )
 
 MAX_DOWNTIME_HOURS = 720
 BURST_GAP_HOURS = 168
 
-_RESEND_SALTS = 256
-_BURST_KEY = ("truck_id", "failure_type")
+_RUN = (*BURST_KEY, "first_failure", "last_failure")
 
 
 def _identified(bronze: DataFrame) -> DataFrame:
     """The deliveries that name their event and their truck, with all details as columns."""
-    events = silver.with_details(silver.flatten_events(bronze))
-    return events.dropna(subset=["event_id", "truck_id"])
+    return silver.flatten_events(bronze).dropna(subset=["event_id", "truck_id"])
 
 
 def _slot(timestamp: str, hours: int) -> Column:
     return F.floor(F.unix_seconds(timestamp) / (hours * SECONDS_PER_HOUR))
 
 
-def hourly_site_counts(bronze: DataFrame) -> DataFrame:
-    """Distinct failure events, and the critical ones among them, per site and hour.
-
-    A stream cannot count distinct values, so each event is let through once as itself and at most
-    once more as critical. A salted first pass spreads a flood of resends over many tasks.
-    """
+def countable_events(bronze: DataFrame) -> DataFrame:
+    """Each failure event with its site and hour: once as itself, and again if it is critical."""
     marks = F.when(F.col("severity") == "CRITICAL", F.lit([False, True])).otherwise(F.lit([False]))
     return (
         _identified(bronze)
@@ -62,41 +60,42 @@ def hourly_site_counts(bronze: DataFrame) -> DataFrame:
         .dropna(subset=["location_site_id", "event_timestamp"])
         .select(
             F.col("location_site_id").alias("site_id"),
-            F.window("event_timestamp", "1 hour").alias("hour"),
+            F.window("event_timestamp", "1 hour")["start"].alias("window_start"),
             "event_id",
-            (F.spark_partition_id() % _RESEND_SALTS).alias("salt"),
             F.explode(marks).alias("as_critical"),
         )
-        .dropDuplicates()
-        .drop("salt")
-        .dropDuplicates()
-        .groupBy(
-            "site_id",
-            F.col("hour.start").alias("window_start"),
-            F.col("hour.end").alias("window_end"),
-        )
-        .agg(
-            F.count_if(~F.col("as_critical")).alias("event_count"),
-            F.count_if("as_critical").alias("critical_count"),
-        )
     )
 
 
+def hourly_site_counts(events: DataFrame, earlier_counts: DataFrame | None = None) -> DataFrame:
+    """Count distinct `countable_events` per site and hour, on top of the counts so far."""
+    critical = F.col("as_critical").cast("bigint")
+    counts = events.select(*SITE_HOUR, (1 - critical).alias("events"), critical.alias("critical"))
+    if earlier_counts is not None:
+        counts = counts.union(earlier_counts.drop("window_end"))
+    end = F.timestamp_seconds(F.unix_seconds("window_start") + SECONDS_PER_HOUR)
+    return counts.groupBy(*SITE_HOUR, end.alias("window_end")).agg(
+        F.sum("events").alias("event_count"), F.sum("critical").alias("critical_count")
+    )
+
+
+def update_site_counts(warehouse: Warehouse, events: DataFrame, batch_id: int) -> None:
+    """Add the events that no earlier batch has counted, writing only the hours that they change."""
+    new = BatchWriter(warehouse, COUNTED_EVENTS, batch_id).write_unseen(events)
+    hours = BatchWriter(warehouse, SITE_FAILURE_HOURS, batch_id)
+    so_far = None if hours.is_first else hours.earlier(new.select(*SITE_HOUR))
+    hours.write(hourly_site_counts(new, so_far))
+
+
 def keep_site_counts_current(
     warehouse: Warehouse, bronze: DataFrame, every: str | None = None
 ) -> DataFrame:
-    """Keep `hourly_site_counts` in a table; a batch writes only the hours that it changes."""
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        writer = BatchWriter(warehouse, SITE_FAILURE_HOURS, batch_id)
-        # One file per changed day at most, rather than one per partition of the state.
-        stored = writer.append(changed.repartition(utc_date("window_start")))
-        writer.remove_earlier(stored.select("site_id", "window_start"))
-
-    counts = hourly_site_counts(bronze)
-    ensure_batched(warehouse, SITE_FAILURE_HOURS, counts)
-    run_batches(warehouse, SITE_FAILURE_HOURS.name, counts, store, every, output_mode="update")
-    return read_batched(warehouse, SITE_FAILURE_HOURS)
+    """Keep the distinct failure events, and the critical ones among them, per site and hour."""
+    events = countable_events(bronze)
+    warehouse.ensure(SITE_FAILURE_HOURS, hourly_site_counts(events).schema)
+    update = partial(update_site_counts, warehouse)
+    run_batches(warehouse, SITE_FAILURE_HOURS.name, events, update, every)
+    return warehouse.read(SITE_FAILURE_HOURS)
 
 
 def failure_and_repair_times(bronze: DataFrame) -> DataFrame:
@@ -147,17 +146,18 @@ def downtime_pairs(failure_side: DataFrame, repair_side: DataFrame) -> DataFrame
 
 
 def append_downtime_pairs(warehouse: Warehouse, times: DataFrame, batch_id: int) -> None:
-    """Store the pairs in which the failure, the repair or both are new with this batch.
-
-    The waiting sides live in a table rather than in the state of a stream join. That state could
-    never expire, and Spark splits the hot keys only of joins between tables.
-    """
+    """Store the pairs in which the failure, the repair or both are new with this batch."""
     memory = BatchWriter(warehouse, FAILURE_AND_REPAIR_TIMES, batch_id)
-    new = memory.append_unseen(times)
-    pairs = downtime_pairs(new, memory.everything())
-    if not memory.is_first:
-        pairs = pairs.union(downtime_pairs(memory.earlier(), new))
-    BatchWriter(warehouse, DOWNTIME_PAIRS, batch_id).append(pairs)
+    stored = BatchWriter(warehouse, DOWNTIME_PAIRS, batch_id)
+    if memory.is_first:
+        new = memory.write(times.distinct())
+        stored.write(downtime_pairs(new, new))
+        return
+    with warehouse.working_folder() as folder:
+        offered = folder.hold(times.distinct())
+        old = folder.hold(memory.earlier(offered.select("failure_id")))
+        new = memory.write(offered.subtract(old))
+        stored.write(downtime_pairs(new, old.union(new)).union(downtime_pairs(old, new)))
 
 
 def keep_downtime_pairs_current(
@@ -165,64 +165,96 @@ def keep_downtime_pairs_current(
 ) -> DataFrame:
     """Append each failure with each repair that ends within 720 hours, whichever comes first."""
     times = failure_and_repair_times(bronze)
-    ensure_batched(warehouse, DOWNTIME_PAIRS, downtime_pairs(times, times))
+    warehouse.ensure(DOWNTIME_PAIRS, downtime_pairs(times, times).schema)
     append = partial(append_downtime_pairs, warehouse)
     run_batches(warehouse, DOWNTIME_PAIRS.name, times, append, every)
-    return read_batched(warehouse, DOWNTIME_PAIRS)
+    return warehouse.read(DOWNTIME_PAIRS)
 
 
 def failure_sightings(bronze: DataFrame) -> DataFrame:
     """Truck, type, id and time of each delivered failure that has all four."""
     failures = _identified(bronze).where(silver.IS_FAILURE)
-    return failures.select(*_BURST_KEY, "failure_id", "failure_timestamp").dropna()
+    return failures.select(*BURST_KEY, "failure_id", "failure_timestamp").dropna()
 
 
-def failure_bursts(sightings: DataFrame) -> DataFrame:
-    """Runs of two or more failures of one truck and type, each within 168 hours of the last.
+def _joined_runs(new: DataFrame, known_runs: DataFrame | None) -> DataFrame:
+    """The runs that new sightings form with known runs, with how many `old_runs` each contains.
 
-    Sightings in one 168-hour slot always share a burst. Bursts are therefore found among the
-    slots, of which even the busiest truck has only one a week.
+    Sightings in one 168-hour slot always share a run, so a window holds at most a known run and a
+    slot for each week, even for the busiest truck.
     """
-    slotted = sightings.withColumn("slot", _slot("failure_timestamp", BURST_GAP_HOURS))
-    weeks = Window.partitionBy(*_BURST_KEY).orderBy("slot")
-    pause = micros_between(F.lag("last").over(weeks), "first")
-    opening = F.when(pause.isNull() | (pause > BURST_GAP_HOURS * MICROS_PER_HOUR), F.col("first"))
-    starts = (
-        slotted.groupBy(*_BURST_KEY, "slot")
-        .agg(F.min("failure_timestamp").alias("first"), F.max("failure_timestamp").alias("last"))
-        .withColumn("opening", opening)
-        .select(*_BURST_KEY, "slot", F.max("opening").over(weeks).alias("first_failure"))
+    pieces = new.groupBy(*BURST_KEY, _slot("failure_timestamp", BURST_GAP_HOURS).alias("slot")).agg(
+        F.min("failure_timestamp").alias("first_failure"),
+        F.max("failure_timestamp").alias("last_failure"),
+        F.lit(None).cast("bigint").alias("failure_count"),
     )
+    if known_runs is not None:
+        pieces = pieces.drop("slot").unionByName(known_runs)
+    in_order = Window.partitionBy(*BURST_KEY).orderBy("first_failure")
+    reach = F.max("last_failure").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pause = micros_between(reach, "first_failure")
+    opens = pause.isNull() | (pause > BURST_GAP_HOURS * MICROS_PER_HOUR)
     return (
-        join_summary(slotted, starts, [*_BURST_KEY, "slot"], "inner")
-        .groupBy(*_BURST_KEY, "first_failure")
+        pieces.withColumn("opening", F.when(opens, F.col("first_failure")))
+        .withColumn("first_failure", F.max("opening").over(in_order))
+        .groupBy(*BURST_KEY, "first_failure")
         .agg(
-            F.max("failure_timestamp").alias("last_failure"),
-            F.count_distinct("failure_id").alias("failure_count"),
+            F.max("last_failure").alias("last_failure"),
+            F.count("failure_count").alias("old_runs"),
+            F.max("failure_count").alias("old_count"),
         )
-        .where(F.col("failure_count") >= 2)
     )
 
 
+def _counted_runs(runs: DataFrame, new: DataFrame, old: DataFrame | None) -> DataFrame:
+    """Give each run its old count plus its new ids, or count it anew if it fuses old runs."""
+    sightings = new.withColumn("is_new", F.lit(True))
+    if old is not None:
+        sightings = sightings.union(old.withColumn("is_new", F.lit(False)))
+    first, last, own = (_slot(t, BURST_GAP_HOURS) for t in (*_RUN[-2:], "failure_timestamp"))
+    weeks = runs.withColumn("slot", F.explode(F.sequence(first, last)))
+    further = (
+        join_summary(sightings.withColumn("slot", own), weeks, [*BURST_KEY, "slot"], "inner")
+        .groupBy(*_RUN, "failure_id")
+        .agg(F.bool_and(F.expr("is_new OR old_runs > 1")).cast("bigint").alias("failures"))
+        .drop("failure_id")
+    )
+    if old is not None:
+        further = further.union(runs.where("old_runs = 1").select(*_RUN, "old_count"))
+    return further.groupBy(*_RUN).agg(F.sum("failures").alias("failure_count"))
+
+
+def failure_runs(sightings: DataFrame) -> DataFrame:
+    """Runs of failures of one truck and type, each within 168 hours of the last."""
+    return _counted_runs(_joined_runs(sightings, None), sightings, None)
+
+
 def update_failure_bursts(warehouse: Warehouse, sightings: DataFrame, batch_id: int) -> None:
-    """Find the bursts anew for the trucks and types that this batch has news of.
+    """Extend the runs of the trucks and types that this batch has news of.
 
-    A late sighting can fuse two old bursts, so all sightings are remembered in a table.
+    Of the earlier sightings it needs those of the same failure ids. A truck's whole history is
+    read only when a late sighting fuses two of its runs, which may have ids in common.
     """
     memory = BatchWriter(warehouse, FAILURE_SIGHTINGS, batch_id)
-    relevant = memory.append_unseen(sightings)
-    touched = relevant.select(*_BURST_KEY).distinct()
-    if not memory.is_first:
-        relevant = join_summary(memory.everything(), touched, _BURST_KEY, "left_semi")
-    BatchWriter(warehouse, FAILURE_BURSTS, batch_id).upsert(failure_bursts(relevant), touched)
+    stored = BatchWriter(warehouse, FAILURE_RUNS, batch_id)
+    new = memory.write_unseen(sightings)
+    if stored.is_first:
+        changed = stored.write(failure_runs(new))
+    else:
+        with warehouse.working_folder() as folder:
+            runs = folder.hold(_joined_runs(new, stored.earlier(new.select(*BURST_KEY))))
+            fused = runs.where("old_runs > 1").select(*BURST_KEY)
+            old = memory.earlier(new.select("failure_id")).union(memory.earlier(fused))
+            changed = stored.write(_counted_runs(runs, new, old))
+    BatchWriter(warehouse, FAILURE_BURSTS, batch_id).write(changed.where("failure_count >= 2"))
 
 
 def keep_failure_bursts_current(
     warehouse: Warehouse, bronze: DataFrame, every: str | None = None
 ) -> DataFrame:
-    """Keep `failure_bursts` in a table, including the bursts that are still running."""
+    """Keep the `failure_runs` of two or more failures in a table, also those still running."""
     sightings = failure_sightings(bronze)
-    ensure_batched(warehouse, FAILURE_BURSTS, failure_bursts(sightings))
+    warehouse.ensure(FAILURE_BURSTS, failure_runs(sightings).schema)
     update = partial(update_failure_bursts, warehouse)
     run_batches(warehouse, FAILURE_BURSTS.name, sightings, update, every)
-    return read_batched(warehouse, FAILURE_BURSTS)
+    return warehouse.read(FAILURE_BURSTS)

@@ -4,29 +4,20 @@ from __future__ import annotations
 
 import re
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from haulyard.session import SHUFFLE_PARTITIONS, fixed_partitions
+from haulyard.sources.files import Folder
 from haulyard.sources.inputs import source_path
 from haulyard.sources.schemas import SOURCE_SCHEMAS
-from haulyard.sources.upsert import read_batched
 from haulyard.sources.warehouse import Table, Warehouse
 
 # A backlog is worked off in batches of about this many bytes, each with its own commit.
 BATCH_BYTES_SETTING = "spark.haulyard.maxBytesPerBatch"
 DEFAULT_BATCH_BYTES = 64 * 1024**3
 
-# Rows count however late they come, so state outgrows the heap and belongs on disk.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 _starting = threading.Lock()
 
 
@@ -46,13 +37,14 @@ def follow_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def follow_table(warehouse: Warehouse, table: Table) -> DataFrame:
-    """Read an append-only table as a stream of its files.
+    """Read a bronze table as a stream of its files. None is ever replaced, so a lost one fails."""
+    schema = warehouse.read(table).drop(table.partition_by).schema
+    return new_files(warehouse.spark).schema(schema).parquet(warehouse.table_folder(table))
 
-    A repeated batch replaces its files. The stream skips those that are gone and delivers their
-    rows from the new files, so a row may come twice but is never lost.
-    """
-    reader = new_files(warehouse.spark).schema(read_batched(warehouse, table).schema)
-    return reader.option("ignoreMissingFiles", True).parquet(warehouse.table_folder(table))
+
+def has_started(warehouse: Warehouse, job: str) -> bool:
+    """Whether a job has a checkpoint to resume from."""
+    return Folder(warehouse.spark, warehouse.checkpoint_folder(job)).exists()
 
 
 def run_batches(
@@ -61,28 +53,29 @@ def run_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], object],
     every: str | None = None,
-    output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Hand each micro-batch to `handle`, resuming from the job's checkpoint.
 
     A batch that was cut short is handed over again under the same number, so `handle` must be
     repeatable. The run ends when it has caught up, or goes on if `every` names an interval
-    such as "1 minute".
+    such as "1 minute". `settings` hold for this stream, where the session does not set them.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    writer = stream.writeStream.foreachBatch(handle)
     writer = writer.option("checkpointLocation", warehouse.checkpoint_folder(job))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = _start(stream.sparkSession, writer)
+    query = _start(stream.sparkSession, writer, settings or {})
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, defaults: Mapping[str, str]
+) -> StreamingQuery:
     """A query copies the session's settings as it starts, so ours are needed only until then."""
     with _starting:
-        defaults = {**_STATE_ON_DISK, SHUFFLE_PARTITIONS: fixed_partitions(spark)}
         unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
             spark.conf.set(key, defaults[key])

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from haulyard.fleet.dimensions import dim_site_conformed
 from haulyard.functions.times import periods
 from haulyard.maintenance import downtime
-from haulyard.maintenance.readers import extract_events
+from haulyard.maintenance.readers import extract_events, read_spells
 from haulyard.rules import TRIP_RULES, replace_checked
 from haulyard.session import run_together
 from haulyard.sources.inputs import read_source
 from haulyard.sources.warehouse import Warehouse
-from haulyard.transport import kpis, star, tables, trips
+from haulyard.transport import dispatch, kpis, star, tables, trips
 
 _JOB_DIMENSIONS = {
     "haul_jobs": star.dim_job,
@@ -169,6 +169,16 @@ def truck_net_margin_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.net_margin(_read_trips(spark, data_dir), extract.repairs, spells)
 
 
+def dispatch_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the trips whose driver or truck was booked twice, or whose truck was out of service."""
+    return dispatch.dispatch_conflicts(_read_trips(spark, data_dir), read_spells(spark, data_dir))
+
+
+def downtime_lost_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue and margin that each truck lost per day of unplanned downtime."""
+    return dispatch.lost_margin(_read_trips(spark, data_dir), read_spells(spark, data_dir))
+
+
 def executive_kpi_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fleet-wide revenue, margin, productivity and growth per month."""
     return kpis.monthly_summary(_read_trips(spark, data_dir))

@@ -8,6 +8,6 @@ WITH jobs AS (
     WHERE completed_at IS NOT NULL AND estimated_revenue IS NOT NULL
     GROUP BY ALL
 )
-SELECT *, actual_revenue - estimated_revenue AS revenue_variance,
+SELECT *, (actual_revenue - estimated_revenue)::DECIMAL(18, 2) AS revenue_variance,
        100 * revenue_variance::DOUBLE / nullif(estimated_revenue, 0) AS variance_pct
 FROM jobs

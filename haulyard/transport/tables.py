@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from haulyard.sources.upsert import BATCH_ID
+from haulyard.sources.json_lines import BATCH_ID
 from haulyard.sources.warehouse import Table
 
+TRUCK_DAY = ("truck_id", "date_key")
+
 BRONZE = Table(
     "transport_events_bronze",
     "bronze",
@@ -17,7 +19,7 @@ TRIP_JOURNAL = Table(
     "trip_journal",
     "silver",
     "The ticket revisions that each load put in force or withdrew",
-    partition_by=BATCH_ID,
+    lookups=(("trip_id",), TRUCK_DAY),
 )
 
 DIM_DRIVER = Table("dim_driver", "gold", "Truck drivers as their latest staff record has them")
@@ -25,12 +27,16 @@ DIM_CUSTOMER = Table("dim_customer", "gold", "Customers with their type and term
 DIM_PRICING_MODEL = Table("dim_pricing_model", "gold", "Tariffs and their rate units")
 DIM_JOB = Table("dim_job", "gold", "Hauling orders and their types")
 
-FACT_TRIP = Table("fact_trip", "gold", "Revenue, cost and miles per trip, with dimension keys")
-FACT_TRUCK_DAY = Table("fact_truck_day", "gold", "Revenue, cost, trips and miles per truck and day")
+FACT_TRIP = Table(
+    "fact_trip", "gold", "Revenue, cost and miles per trip, with dimension keys", sort_by="date_key"
+)
+FACT_TRUCK_DAY = Table(
+    "fact_truck_day", "gold", "Revenue, cost, trips and miles per truck and day", sort_by="date_key"
+)
 FACT_JOB = Table("fact_job", "gold", "Revenue, cost and margin per job")
 TRUCK_DAY_TOTALS = Table(
     "truck_day_totals",
     "gold",
     "The daily truck figures, kept current load by load",
-    partition_by=BATCH_ID,
+    key=TRUCK_DAY,
 )

@@ -15,9 +15,8 @@ from haulyard.sources.json_lines import ingest_json_lines
 from haulyard.sources.schemas import SOURCE_SCHEMAS
 from haulyard.sources.upsert import BatchWriter
 from haulyard.sources.warehouse import Warehouse
-from haulyard.transport.tables import BRONZE, TRIP_JOURNAL, TRUCK_DAY_TOTALS
+from haulyard.transport.tables import BRONZE, TRIP_JOURNAL, TRUCK_DAY, TRUCK_DAY_TOTALS
 
-TRUCK_DAY = ("truck_id", "date_key")
 _TRIP_MEASURES = ("trip_revenue", "trip_cost", "trip_miles")
 
 
@@ -104,5 +103,5 @@ def load_tickets(warehouse: Warehouse, tickets: DataFrame, batch_id: int) -> Dat
         *money_totals(), F.count("*").alias("trip_count"), F.sum("trip_miles").alias("miles_driven")
     )
     stored = BatchWriter(warehouse, TRUCK_DAY_TOTALS, batch_id)
-    stored.upsert(totals, days)
-    return stored.everything()
+    stored.write(totals, days)
+    return stored.current()

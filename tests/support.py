@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
@@ -14,12 +14,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from haulyard.definitions import self_contained
 from haulyard.sources.inputs import source_path
 from haulyard.sources.schemas import SOURCE_SCHEMAS
+from haulyard.sources.warehouse import Warehouse
+from haulyard.streaming.runner import new_files
 
 
 def utc(text: str) -> datetime:
@@ -46,6 +48,14 @@ def write_sources(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def deliver(warehouse: Warehouse, keep_current: Callable, rows: Iterable[dict]) -> DataFrame:
+    """Land bronze rows and let a stream catch up from its checkpoint."""
+    inbox = warehouse.raw_folder("inbox")
+    frame(warehouse.spark, rows, "bronze_events").coalesce(2).write.mode("append").parquet(inbox)
+    stream = new_files(warehouse.spark).schema(SOURCE_SCHEMAS["bronze_events"]).parquet(inbox)
+    return keep_current(warehouse, stream)
+
+
 def run_sql(data_dir: str, query: str) -> pa.Table:
     """The result of a DuckDB query over the source tables."""
     with duckdb.connect() as connection:
@@ -75,10 +85,15 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted((tuple(map(_plain, row.values())) for row in table.to_pylist()), key=_sort_key)
 
 
+def _columns(result: DataFrame | pa.Table) -> str:
+    is_frame = isinstance(result, DataFrame)
+    return (result.schema if is_frame else from_arrow_schema(result.schema)).simpleString()
+
+
 def assert_rows(result: DataFrame | pa.Table, expected: pa.Table | Iterable[tuple]) -> None:
-    """The same rows in any order, and against a table also the same column names."""
+    """The same rows in any order, and against a table also the same column names and types."""
     if isinstance(expected, pa.Table):
-        assert result.schema.names == expected.schema.names
+        assert _columns(result) == _columns(expected), (_columns(result), _columns(expected))
         expected = rows_of(expected)
     actual, expected = rows_of(result), sorted(expected, key=_sort_key)
     for row, wanted in zip(actual, expected):

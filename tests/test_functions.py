@@ -69,6 +69,7 @@ def test_ratios_are_null_without_a_divisor(spark):
 def test_only_complete_objects_have_keys(spark):
     # The damaged texts are made up for the test.
     damaged = ['{"a":1', '{"a":1} x', '{"a":1},{"b":2}', '{"a":1}]}', "{'a':1}", '[{"a":1}]', ""]
+    damaged += ['{"a":1},"b":{"c":2}', '{"a":1},"closed":true}', '{"a":[NaN],"b":1}']
     cases = {' {"a":{"b":1},"a":2,"c.d":null} ': ["a", "c.d"], "{}": [], **dict.fromkeys(damaged)}
     assert_rows(applied(spark, object_keys(F.col("value")), cases), cases.items())
 

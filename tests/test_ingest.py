@@ -10,21 +10,24 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from haulyard.maintenance.bronze import ingest_events, ingest_ledger, land_events
 from haulyard.maintenance.jobs.ingest import bronze_ingest
-from haulyard.maintenance.tables import BRONZE
+from haulyard.maintenance.quality import file_lineage
+from haulyard.maintenance.tables import BRONZE, CLEAN_EVENTS
+from haulyard.plans.refresh import refresh_clean_events
 from haulyard.sources.discovery import export_with_inferred_schema, field_census
+from haulyard.sources.files import Folder
 from haulyard.sources.inputs import read_source
-from haulyard.sources.json_lines import land_json_lines
+from haulyard.sources.json_lines import BATCH_ID, land_json_lines
 from haulyard.sources.rescue import parse_with_rescue
 from haulyard.sources.schemas import EVENT_FIELDS
-from haulyard.sources.upsert import BATCH_ID, BatchWriter
 from haulyard.sources.warehouse import Warehouse
 from haulyard.streaming.runner import BATCH_BYTES_SETTING
 from haulyard.transport.trips import ingest_tickets
-from tests.support import assert_rows, by_sql, delivery, frame, stop_after
+from tests.support import assert_rows, by_sql, delivery, frame, physical_plan, stop_after
 
 SCHEMA = "id string, n int, box struct<w: double>, parts array<struct<name: string, count: int>>"
 
@@ -32,6 +35,7 @@ SCHEMA = "id string, n int, box struct<w: double>, parts array<struct<name: stri
 def land(warehouse, name, text):
     warehouse.make_folders()
     file = Path(urlparse(warehouse.raw_folder()).path, name)
+    file.parent.mkdir(parents=True, exist_ok=True)
     file.write_bytes(text.encode())
     return file
 
@@ -39,7 +43,9 @@ def land(warehouse, name, text):
 def parse(spark, lines):
     """For each line, its non-null fields and its rescued text."""
     rows = frame(spark, [(line, line) for line in lines], "line string, value string")
-    parsed = parse_with_rescue(rows, SCHEMA).toArrow().to_pylist()
+    typed = parse_with_rescue(rows.repartition(2), SCHEMA)
+    assert "Python" not in physical_plan(typed)
+    parsed = typed.toArrow().to_pylist()
     fields = ("id", "n", "box", "parts")
     return {
         row["line"]: ({f: row[f] for f in fields if row[f] is not None}, row["_rescued_data"])
@@ -54,10 +60,10 @@ def test_whatever_does_not_fit_the_schema_is_rescued(spark):
         '{"id":["x"],"n":null,"new":null}': ({"id": '["x"]'}, None),
         "{}": ({}, None),
         '{"new":{"a":[1]},"id":"a"}': ({"id": "a"}, '{"new":{"a":[1]}}'),
-        '{"n":"many","ID":true,"id":"a"}': ({"id": "a"}, '{"n":"many","ID":true}'),
-        '{"n":1.5,"box":"lost","id":"a"}': ({"id": "a"}, '{"n":1.5,"box":"lost"}'),
+        '{"n":"many","ID":true,"id":"a"}': ({"id": "a"}, '{"ID":true,"n":"many"}'),
+        '{"n":1.5,"box":"lost","id":"a"}': ({"id": "a"}, '{"box":"lost","n":1.5}'),
         '{"box":[{"w":1}],"id":"a"}': ({"id": "a"}, '{"box":[{"w":1}]}'),
-        '{"box":{"w":"?","h":3},"n":1}': ({"n": 1, "box": {"w": None}}, '{"box.w":"?","box.h":3}'),
+        '{"box":{"w":"?","h":3},"n":1}': ({"n": 1, "box": {"w": None}}, '{"box.h":3,"box.w":"?"}'),
         '{"parts":[{"count":"few","name":"a","x":1},{"count":2,"x":"b"}],"n":1}': (
             {"n": 1, "parts": [{"name": "a", "count": None}, {"name": None, "count": 2}]},
             '{"parts.count":["few"],"parts.x":[1,"b"]}',
@@ -98,6 +104,8 @@ def test_one_mistyped_field_never_costs_another(spark):
 
 def test_unreadable_lines_are_rescued_whole(spark):
     lines = ['{"id":"a","box":{"w":1}', '{"id":"a"} x', '{"id":"a"}}', '[{"id":"a"}]', "null", "x"]
+    lines += ['{"id":"a"},"box":null', '{"id":"a"},"box":{"w":1}', '{"id":"a"},"closed":true}']
+    lines += ['{"id":"a"},{}', '{"id":"a"}]', '{"id":"a","n":NaN}', '{"id":"a",}', '""', "[]"]
     assert parse(spark, lines) == {line: ({}, line) for line in lines}
 
 
@@ -111,9 +119,29 @@ def test_each_run_takes_only_new_files_however_old(warehouse):
     assert_rows(ledger, [("a.json", 2, 3, 1, 1), ("b c.json", 3, 1, 1, 0)])
 
 
-def test_a_run_that_stops_before_its_commit_doubles_nothing(warehouse):
+def test_the_last_value_of_a_repeated_key_counts(warehouse):
+    land(warehouse, "a.json", '{"event_id":"1","x":1,"event_id":"2","x":2}')
+    assert_rows(ingest_events(warehouse).select("event_id", "_rescued_data"), [("2", '{"x":2}')])
+
+
+def test_files_of_one_name_in_subfolders_are_traced_by_their_paths(warehouse):
+    def line(event_id, **fields):
+        event = delivery(event_id, **fields)
+        return json.dumps({name: event[name] for name in EVENT_FIELDS if name in event})
+
+    land(warehouse, "a 1/part.json", "\n".join([line("e1"), line("e2"), line("e2"), "{", "{}"]))
+    land(warehouse, "b/c=2%/part.json", "\n".join([line("e1", truck=None), line("e3"), '{"x":1}']))
+    refresh_clean_events(warehouse)
+    lineage = file_lineage(warehouse.read(BRONZE), warehouse.read(CLEAN_EVENTS))
+    assert_rows(lineage, [("a 1/part.json", 5, 1, 2, 1, 1), ("b/c=2%/part.json", 3, 0, 0, 2, 1)])
+
+
+@pytest.mark.parametrize(
+    "owner, step", [(DataFrameWriter, "parquet"), (Folder, "mark"), (Warehouse, "add_partition")]
+)
+def test_a_run_that_stops_before_its_commit_doubles_nothing(warehouse, owner, step):
     land(warehouse, "a.json", '{"event_id":"1"}')
-    with stop_after(BatchWriter, "append"):
+    with stop_after(owner, step):
         ingest_events(warehouse)
     land(warehouse, "b.json", '{"event_id":"2"}')
     bronze = ingest_events(warehouse)
@@ -132,14 +160,14 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark):
 
 def test_a_running_ingest_takes_files_as_they_land(warehouse):
     land(warehouse, "a.json", '{"event_id":"1"}')
-    append = BatchWriter.append
+    append = Warehouse.add_partition
 
-    def append_then_land(writer, rows):
-        append(writer, rows)
+    def append_then_land(*arguments):
+        append(*arguments)
         land(warehouse, "b.json", '{"event_id":"2"}')
 
-    with patch.object(BatchWriter, "append", append_then_land):
-        with stop_after(BatchWriter, "append", calls=2):
+    with patch.object(Warehouse, "add_partition", append_then_land):
+        with stop_after(Warehouse, "add_partition", calls=2):
             ingest_events(warehouse, every="100 milliseconds")
     assert_rows(warehouse.read(BRONZE).select("event_id"), [("1",), ("2",)])
 
@@ -156,8 +184,10 @@ def test_events_survive_landing_and_ingest_unchanged(spark, warehouse, awkward_d
 def test_tickets_keep_their_cents_and_microseconds(spark, awkward_dir):
     warehouse = Warehouse.scratch(spark, "transport")
     tickets = read_source(spark, awkward_dir, "haul_trips")
-    land_json_lines(warehouse, tickets)
-    assert_rows(ingest_tickets(warehouse).select(*tickets.columns), tickets.toArrow())
+    land_json_lines(warehouse, tickets.withColumn("lot", F.col("trip_id") % 20), file_set="lot")
+    bronze = ingest_tickets(warehouse)
+    assert_rows(bronze.select(*tickets.columns), tickets.toArrow())
+    assert bronze.select("_source_file").distinct().count() == 20
 
 
 def test_landing_refuses_an_unknown_mode(spark, warehouse):
@@ -196,6 +226,15 @@ def test_the_census_sees_through_mixed_kinds_and_nested_lists(spark):
     census = field_census(frame(spark, [(line,) for line in lines], "value string"))
     expected = [("a", "array,string", 2), ("a.b", "number,string", 1), ("A", "boolean", 1)]
     assert_rows(census, expected)
+    assert "Arrow" not in physical_plan(census)
+
+
+def test_the_census_has_no_depth_limit_and_counts_a_line_once(spark):
+    lines = ['{"d":' * 40 + "-1e5" + "}" * 40, r'{"k1.x" : "\":", "k1":{"x":1.5,"x":false}}']
+    lines += ['{"z":"\\q"}', '{"z":01}', '{"z":1},"y":2']
+    census = field_census(frame(spark, [(line,) for line in lines], "value string"))
+    expected = [(".".join("d" * n), "object" if n < 40 else "number", 1) for n in range(1, 41)]
+    assert_rows(census, [*expected, ("k1", "object", 1), ("k1.x", "boolean,number,string", 1)])
 
 
 def test_the_inferred_schema_covers_rare_fields_in_any_case(spark, warehouse, tmp_path):

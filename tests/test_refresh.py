@@ -6,15 +6,30 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulyard.definitions import sql_definitions
+from haulyard.maintenance import tables
+from haulyard.maintenance.bronze import land_events
 from haulyard.maintenance.jobs.ingest import bronze_ingest
 from haulyard.plans import jobs
-from haulyard.plans.refresh import MAINTENANCE_STEPS, TRANSPORT_STEPS, inventory, refresh
+from haulyard.plans.mart import CONTROL_TOTALS, refresh_mart
+from haulyard.plans.refresh import MAINTENANCE_STEPS, TRANSPORT_STEPS, refresh
 from haulyard.rules import RULE_COUNTS
+from haulyard.sources.editions import StoredTable
 from haulyard.sources.inputs import read_source
-from haulyard.sources.json_lines import replay_archived_lines
+from haulyard.sources.json_lines import adopt_bronze_rows, replay_archived_lines
 from haulyard.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, by_sql, rows_of, stop_after, write_sources
+from tests.support import (
+    assert_rows,
+    by_sql,
+    failure,
+    frame,
+    repair,
+    rows_of,
+    stop_after,
+    write_sources,
+)
+
+DERIVED = [tables.CLEAN_EVENTS, *(step.table for step in MAINTENANCE_STEPS)]
 
 
 def defined(data_dir, name):
@@ -29,28 +44,93 @@ def landed_rows(spark, awkward_dir):
 @pytest.fixture(scope="module")
 def landed_dir(tmp_path_factory, landed_rows):
     """Source tables in which the landed lines are the bronze events."""
-    tables = awkward_tables() | {"bronze_events": landed_rows}
-    return write_sources(tmp_path_factory.mktemp("landed"), **tables)
+    sources = awkward_tables() | {"bronze_events": landed_rows}
+    return write_sources(tmp_path_factory.mktemp("landed"), **sources)
 
 
 def test_a_stopped_maintenance_refresh_is_completed(spark, warehouse, awkward_dir, landed_dir):
     replay_archived_lines(warehouse, read_source(spark, awkward_dir, "event_lines"))
-    with stop_after(Warehouse, "replace", calls=3):
+    with stop_after(StoredTable, "replace", calls=3):
         refresh(warehouse, awkward_dir)
     refresh(warehouse, awkward_dir)
 
-    for step in MAINTENANCE_STEPS:
-        assert_rows(warehouse.read(step.table), defined(landed_dir, step.table.name))
+    for table in DERIVED:
+        assert_rows(warehouse.read(table), defined(landed_dir, table.name))
     counts = warehouse.read(RULE_COUNTS).drop("run_id")
     assert_rows(counts, defined(landed_dir, "expectation_report"))
 
 
 def test_a_full_refresh_lists_thirteen_tables_even_without_input(spark, empty_dir):
-    tables = jobs.maintenance_full_refresh(spark, empty_dir)
-    by_layer = tables.groupBy("layer").agg(F.count("*"), F.sum("row_count"))
+    listed = jobs.maintenance_full_refresh(spark, empty_dir)
+    by_layer = listed.groupBy("layer").agg(F.count("*"), F.sum("row_count"))
     assert_rows(by_layer, [("bronze", 1, 0), ("silver", 3, 0), ("gold", 9, 0)])
 
 
+def test_a_full_refresh_lists_the_rows_of_every_table(spark, awkward_dir, landed_dir, landed_rows):
+    expected = [(t.name, t.layer, defined(landed_dir, t.name).num_rows) for t in DERIVED]
+    expected.append((tables.BRONZE.name, "bronze", len(landed_rows)))
+    assert_rows(jobs.maintenance_full_refresh(spark, awkward_dir), expected)
+
+
+def test_a_small_run_writes_only_its_changes_and_an_idle_one_nothing(
+    spark, warehouse, awkward_dir, tmp_path
+):
+    adopt_bronze_rows(warehouse, tables.BRONZE, read_source(spark, awkward_dir, "bronze_events"))
+    refresh(warehouse, awkward_dir)
+    built = {table: warehouse.stored(table).latest for table in DERIVED}
+    refresh(warehouse, awkward_dir)
+    assert {table: warehouse.stored(table).latest for table in DERIVED} == built
+
+    voided, renamed, fixed = warehouse.read(tables.CURRENT_OPEN_FAILURES).sort("event_id").take(3)
+    repairs = warehouse.read(tables.REPAIR_EVENTS).sort("event_id")
+    relinked = repairs.where("vendor_id = 'V1'").first()
+    parts = {"vendor_id": "V1", "parts_used": [{"quantity": 1, "unit_cost": 5.0}]}
+    news = [
+        failure("new", "new"),
+        failure(voided.event_id, voided.failure_id, truck=None),
+        failure(renamed.event_id, "renamed"),
+        repair(relinked.event_id, fixed.failure_id, service=parts),
+    ]
+    land_events(warehouse, frame(spark, news, "bronze_events"))
+    with stop_after(StoredTable, "add", calls=3):
+        refresh(warehouse)
+    refresh(warehouse)
+
+    bronze = warehouse.read(tables.BRONZE).toArrow().to_pylist()
+    together = write_sources(tmp_path, **awkward_tables() | {"bronze_events": bronze})
+    for table in DERIVED:
+        assert_rows(spark.table(warehouse.full_name(table.name)), defined(together, table.name))
+        if table.key:
+            stored = warehouse.stored(table)
+            assert stored.latest.layers[:-1] == built[table].layers
+            assert stored.changed_keys().distinct().count() <= 6
+
+
+def test_the_mart_is_built_from_silver_alone(spark, warehouse, awkward_dir, tmp_path):
+    with pytest.raises(LookupError, match="failure_events and repair_events"):
+        refresh_mart(warehouse)
+    for table in (tables.FAILURE_EVENTS, tables.REPAIR_EVENTS):
+        warehouse.replace(table, spark.createDataFrame(defined(awkward_dir, table.name)))
+    refresh_mart(warehouse, write_sources(tmp_path, **awkward_tables() | {"bronze_events": []}))
+    for table in CONTROL_TOTALS:
+        assert_rows(warehouse.read(table), defined(awkward_dir, table.name))
+
+    unaffected = warehouse.stored(tables.FACT_FAILURE_RELIABILITY).latest
+    emptied = write_sources(tmp_path, **awkward_tables() | {"downtime_logs": []})
+    refresh_mart(warehouse)
+    assert warehouse.stored(tables.FACT_FAILURE_RELIABILITY).latest == unaffected
+    assert_rows(warehouse.read(tables.FACT_TRUCK_DOWNTIME), defined(emptied, "fact_truck_downtime"))
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "empty_dir"])
+def test_the_mart_lists_its_rows_and_totals(request, spark, folder):
+    data_dir, expected = request.getfixturevalue(folder), []
+    for table, column in CONTROL_TOTALS.items():
+        values = defined(data_dir, table.name)[column]
+        expected.append((table.name, len(values), float(sum(values.drop_null().to_pylist()))))
+    assert_rows(jobs.reliability_mart_refresh(spark, data_dir), expected)
+
+
 def test_an_incremental_refresh_equals_a_rebuild(spark, awkward_dir, landed_rows, tmp_path):
     all_rows = awkward_tables()["bronze_events"] + landed_rows
     together = write_sources(tmp_path, bronze_events=all_rows)
@@ -76,7 +156,8 @@ def test_a_repeated_transport_refresh_stores_the_defined_tables(spark, awkward_d
     refresh(warehouse, awkward_dir)
     refresh(warehouse)
 
-    listed = {row.table_name: row for row in inventory(warehouse).collect()}
+    inventory = jobs.transport_full_refresh(spark, awkward_dir)
+    listed = {row.table_name: row for row in inventory.collect()}
     assert len(listed) == 10
     for step in TRANSPORT_STEPS:
         expected = defined(awkward_dir, step.table.name)

@@ -13,7 +13,7 @@ from haulyard.jobs import JOBS
 from haulyard.ml import clusters, jobs
 from haulyard.ml.forecast import forecast_failures
 from haulyard.session import run_together
-from tests.support import by_sql, failure, frame, repair, rows_of, utc, write_sources
+from tests.support import assert_rows, by_sql, failure, frame, repair, rows_of, utc, write_sources
 
 CUTOFF = "TIMESTAMPTZ '2025-07-01 00:00:00+00'"
 TIMED = "FROM repair_costs WHERE duration_hours IS NOT NULL"
@@ -142,7 +142,7 @@ def test_the_forecast_follows_the_season_and_ignores_the_future(spark):
     def usual(day):
         return round(12 + 8 * math.sin(2 * math.pi * day / 365.25))
 
-    days = [day for day in range(-500, 0) for _ in range(usual(day))] + [-20_000] + [3] * 900
+    days = [day for day in range(-500, 0) for _ in range(usual(day))] + [3] * 900
     rows = [("SEASONAL", utc("2025-10-01") + timedelta(day)) for day in days]
     rows += [("NEW", utc("2025-10-02")), (None, utc("2025-09-01"))]
     failures = frame(spark, rows, "failure_type string, failure_timestamp timestamp")
@@ -152,6 +152,34 @@ def test_the_forecast_follows_the_season_and_ignores_the_future(spark):
     np.testing.assert_allclose(forecast.predicted_failures, list(map(usual, range(30))), atol=1)
 
 
+def test_a_rare_type_from_the_first_days_keeps_its_history(spark):
+    start = utc("2025-10-01")
+    rows = [("RARE", start - timedelta(360))] * 8
+    rows += [("COMMON", start - timedelta(day)) for day in range(1, 300)] * 40
+    failures = frame(spark, rows, "failure_type string, failure_timestamp timestamp")
+    rare = forecast_failures(failures, start.date()).where("failure_type = 'RARE'").toPandas()
+    assert rare.predicted_failures.sum() > 0
+
+
+def test_open_failures_do_not_fade_and_a_misdated_event_resets_no_other_truck(spark, tmp_path):
+    events = [
+        failure("a", "a", "2024-01-01", "CRITICAL", truck={"truck_id": "neglected"}),
+        failure("b", "b", "2025-03-01", "HIGH", truck={"truck_id": "mended"}),
+        repair("r", "b", truck={"truck_id": "mended"}),
+    ]
+
+    def scores(last_event):
+        stray = repair("stray", "other", event_timestamp=last_event)
+        (folder := tmp_path / last_event).mkdir()
+        data_dir = write_sources(folder, bronze_events=[*events, stray])
+        return jobs.equipment_health_scores(spark, data_dir)
+
+    usual = scores("2025-02-01")
+    assert_rows(scores("2035-02-01"), usual.toArrow())
+    neglected = usual.where("truck_id = 'neglected'").first()
+    assert (neglected.health_band, neglected.main_concern) == ("POOR", "open_failures")
+
+
 def test_health_falls_with_severe_recent_and_open_failures(spark, tmp_path):
     def broke(truck, at, severity):
         return failure(truck, truck, at, severity, truck={"truck_id": truck})

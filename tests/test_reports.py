@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from haulyard.maintenance import silver
-from haulyard.maintenance.jobs import audits, reports
-from haulyard.maintenance.notes import note_themes
+from haulyard.maintenance.jobs import audits, layers, reports
+from haulyard.maintenance.notes import NOTE_INPUTS, note_themes
 from haulyard.maintenance.readers import read_events
+from haulyard.sources.warehouse import ROOT_SETTING, Warehouse
 from tests.support import (
     assert_rows,
     by_sql,
@@ -59,7 +61,7 @@ def test_themes_are_whole_runs_and_the_pairs_that_runs_share(spark, tmp_path):
         "the - 45",
     ]
     events = [delivery(str(n), notes={"driver_note": text}) for n, text in enumerate(texts)]
-    clean = read_events(spark, write_sources(tmp_path, bronze_events=events))
+    clean = read_events(spark, write_sources(tmp_path, bronze_events=events), *NOTE_INPUTS)
     runs = ["gate", "slack adjuster jammed", "slack adjuster rattled", "no leak", "hours"]
     expected = [(theme, 1) for theme in (*runs, "slack adjuster", "road run", "très fort")]
     assert_rows(note_themes(clean, min_notes=1).select("theme", "note_count"), expected)
@@ -67,7 +69,7 @@ def test_themes_are_whole_runs_and_the_pairs_that_runs_share(spark, tmp_path):
 
 def test_note_insights_count_each_event_once_and_show_what_is_rising(spark, tmp_path):
     def noted(number, at, text):
-        return failure(f"e{number}", f"f{number}", at, notes={"driver_note": text})
+        return failure(f"e{number}", f"f{number}", at, ingested=at, notes={"driver_note": text})
 
     events = [noted(n, "2025-01-01", "Flat tire, flat tire") for n in range(3)]
     events += [noted(n, "2025-12-01", "the hose burst") for n in (3, 4, 5, 5)]
@@ -76,7 +78,7 @@ def test_note_insights_count_each_event_once_and_show_what_is_rising(spark, tmp_
     insights = reports.maintenance_note_insights(spark, folder)
     january, december = utc("2025-01-01"), utc("2025-12-01")
     assert_rows(
-        insights,
+        insights.drop("problem_rank", "problem_score", "system_lift", "severity_lift"),
         [
             ("cab", "flat tire", 3, 3 / 8, "TIRE", 1.0, 0.0, january, january),
             ("cab", "hose burst", 3, 3 / 8, "TIRE", 1.0, 2.0, december, december),
@@ -84,6 +86,30 @@ def test_note_insights_count_each_event_once_and_show_what_is_rising(spark, tmp_
     )
 
 
+def test_a_problem_outranks_commoner_set_phrases(spark, tmp_path):
+    events = []
+    for number in range(200):
+        is_problem = number % 25 == 0
+        text = "watch; next service" + "; smoke from hub" * is_problem
+        severity = "CRITICAL" if is_problem or number % 7 == 0 else "LOW"
+        events.append(failure(str(number), "f", severity=severity, notes={"driver_note": text}))
+    folder = write_sources(tmp_path, bronze_events=events)
+    insights = reports.maintenance_note_insights(spark, folder)
+    expected = [(1, "hub", 8), (2, "smoke", 8), (3, "next service", 200), (4, "watch", 200)]
+    assert_rows(insights.select("problem_rank", "theme", "note_count"), expected)
+
+
+def test_a_report_reads_the_stored_clean_events_of_a_filled_warehouse(spark, awkward_dir):
+    session = spark.newSession()
+    warehouse = Warehouse.scratch(session, "maintenance")
+    session.conf.set(ROOT_SETTING, warehouse.root)
+    with patch.object(Warehouse, "of_session", return_value=warehouse):
+        clean = layers.maintenance_events_clean(session, awkward_dir)
+        costs = reports.repair_costs(session, awkward_dir)
+    assert set(costs.inputFiles()) == set(clean.inputFiles())
+    assert_rows(costs, by_sql(awkward_dir, "SELECT * FROM repair_costs"))
+
+
 def test_tied_deliveries_are_settled_by_content_not_by_order(spark):
     rows = [delivery("e", truck=None), delivery("e", tags=["a"]), delivery("e", tags=["b"])]
     forwards, backwards = (

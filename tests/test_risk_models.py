@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from haulyard.ml import evaluation, jobs, risk, serving, tables
+from haulyard.ml import breakdowns, evaluation, jobs, risk, serving, tables
 from haulyard.sources.inputs import read_source, source_path
 from haulyard.sources.upsert import BatchWriter
 from haulyard.streaming.runner import follow_source
@@ -50,6 +50,13 @@ def test_the_forest_scores_every_complete_reading_even_after_an_observation(spar
     assert scored.groupby(FEATURES).failure_probability.nunique().max() == 1
 
 
+def test_the_forest_depends_neither_on_partitions_nor_on_row_order(spark, spread_spark, sample_dir):
+    readings = read_source(spread_spark, sample_dir, "equipment_readings").repartition(5)
+    scores = jobs.failure_risk_forest(spark, sample_dir)
+    elsewhere = risk.score(risk.train(readings), readings).select(*scores.columns)
+    assert_rows(scores, elsewhere.toArrow())
+
+
 def test_a_forest_that_saw_no_failure_still_gives_probabilities(spark):
     rows = [(n, "T1", date(2025, 1, 1), n, 70.0, 1.0, 0, 0) for n in range(5)]
     readings = frame(spark, rows, "equipment_readings")
@@ -131,6 +138,62 @@ def test_each_monthly_model_is_saved_and_judged_on_its_own_month(spark, warehous
     assert july.auc == pytest.approx(area_under_curve(scored)) and july.auc > 0.75
 
 
+def test_the_evaluation_jobs_split_at_their_default_dates(spark, sample_dir):
+    days = labelled_readings(sample_dir).reading_date
+    firsts = [date(2025, month, 1) for month in range(7, 13)]
+    sizes = [(a, sum(days < a), sum(days < b) - sum(days < a)) for a, b in zip(firsts, firsts[1:])]
+    monthly = jobs.monthly_model_retraining(spark, sample_dir)
+    assert_rows(monthly.select("month_start", "train_rows", "test_rows"), sizes)
+    assert [kind for _, kind in monthly.dtypes] == ["date", *["bigint"] * 3, "double", "double"]
+    holdout = jobs.failure_model_holdout(spark, sample_dir).select("train_rows", "test_rows")
+    assert_rows(holdout, [(sizes[0][1], len(days) - sizes[0][1])] * 3)
+
+
+def test_the_scoring_jobs_give_the_scores_of_the_forest(spark, awkward_dir):
+    columns = ("reading_id", "failure_probability", "failure_risk")
+    in_batch = jobs.failure_risk_forest(spark, awkward_dir).select(*columns)
+    assert_rows(jobs.stream_risk_scoring(spark, awkward_dir).select(*columns), in_batch.toArrow())
+
+    readings = read_source(spark, awkward_dir, "equipment_readings")
+    model = risk.train(readings.where("reading_date < '2025-12-01'"))
+    nightly = jobs.nightly_risk_scores(spark, awkward_dir)
+    for night in ("2025-12-30", "2025-12-31"):
+        latest = serving.latest_readings(readings.where(F.col("reading_date") <= night))
+        expected = risk.score(model, latest).select(*columns).toArrow()
+        assert_rows(nightly.where(F.col("score_date") == night).select(*columns), expected)
+
+
+def test_monthly_breakdown_risks_rank_and_match_later_failures(spark, sample_dir):
+    outcomes = """
+        SELECT snapshot_date AS score_date, truck_id, EXISTS (
+            SELECT 1 FROM failure_recurrence f WHERE f.truck_id = s.truck_id AND
+                (failure_timestamp AT TIME ZONE 'UTC')::DATE - snapshot_date BETWEEN 0 AND 29
+        )::INT AS actual_failure
+        FROM fleet_as_of_snapshots s WHERE snapshot_date BETWEEN '2025-07-01' AND '2025-12-01'"""
+    scores = jobs.maintenance_risk_scores(spark, sample_dir)
+    assert_rows(scores.select(*scores.columns[:3]), by_sql(sample_dir, outcomes))
+    scored = scores.withColumnRenamed("actual_failure", "will_fail").toPandas()
+    assert area_under_curve(scored) >= 0.65
+    assert scored.failure_probability.mean() == pytest.approx(scored.will_fail.mean(), abs=0.08)
+
+
+def test_a_breakdown_risk_knows_nothing_from_its_own_day_on(spark):
+    day = date(2025, 7, 1)
+    register = "truck_id string, snapshot_date date, status string, in_service_date date"
+
+    def example(*dates):
+        totals = "truck_id string, feature_date date, failures long, repairs long"
+        checks = [(1, "T1", at, 1, 70.0, level, 0, 1) for at in dates for level in (1.0, 3.0)]
+        return breakdowns.monthly_examples(
+            frame(spark, [("T1", day)], register),
+            frame(spark, [("T1", at, 1, 1) for at in dates], totals),
+            frame(spark, checks, "equipment_readings"),
+        ).first()
+
+    quiet, eventful = example(date(2025, 6, 30)), example(date(2025, 6, 30), day, date(2025, 8, 1))
+    assert (quiet.actual_failure, eventful.actual_failure) == (0, 1) and quiet[3:] == eventful[3:]
+
+
 def test_a_half_saved_model_is_never_loaded(spark, warehouse, awkward_dir):
     readings = read_source(spark, awkward_dir, "equipment_readings")
     with pytest.raises(LookupError):
@@ -166,7 +229,7 @@ def test_a_stopped_stream_gives_the_batch_scores_once(spark, warehouse, awkward_
         stream = follow_source(spark, str(tmp_path), "equipment_readings")
         return serving.score_stream(warehouse, stream)
 
-    with stop_after(BatchWriter, "append"):
+    with stop_after(BatchWriter, "write"):
         deliver(readings.where("reading_id < 200"))
     stored = deliver(readings.where("reading_id >= 200"))
     in_batch = risk.score(serving.load_model(warehouse), readings)

@@ -2,44 +2,40 @@
 
 from __future__ import annotations
 
+import os
+from urllib.parse import urlparse
+
 import pytest
 
 from haulyard.definitions import sql_definitions
+from haulyard.maintenance.tables import BRONZE
 from haulyard.rules import RULE_COUNTS
-from haulyard.sources.schemas import SOURCE_SCHEMAS
+from haulyard.sources.json_lines import adopt_bronze_rows
 from haulyard.sources.upsert import BatchWriter
 from haulyard.streaming import corrections, monitors
-from haulyard.streaming.runner import new_files
+from haulyard.streaming.runner import follow_table, run_batches
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, by_sql, failure, frame, repair, stop_after, utc
+from tests.support import assert_rows, by_sql, deliver, failure, frame, repair, stop_after, utc
 
 OPEN_FAILURES = f"SELECT {', '.join(corrections.OPEN_FAILURE_COLUMNS)} FROM current_open_failures"
 
 
-def deliver(warehouse, keep_current, rows):
-    """Land bronze rows and let the stream catch up from its checkpoint."""
-    inbox = warehouse.raw_folder("inbox")
-    frame(warehouse.spark, rows, "bronze_events").coalesce(2).write.mode("append").parquet(inbox)
-    stream = new_files(warehouse.spark).schema(SOURCE_SCHEMAS["bronze_events"]).parquet(inbox)
-    return keep_current(warehouse, stream)
-
-
 @pytest.mark.parametrize(
-    "keep_current, definition, last_step",
+    "keep_current, definition, writes",
     [
-        (corrections.keep_events_current, "maintenance_events_clean", "remove_earlier"),
-        (corrections.keep_open_failures_current, None, "remove_earlier"),
-        (monitors.keep_site_counts_current, "stream_site_failure_windows", "remove_earlier"),
-        (monitors.keep_downtime_pairs_current, "stream_failure_downtime", "append_unseen"),
-        (monitors.keep_failure_bursts_current, "stream_repeat_failure_bursts", "remove_earlier"),
+        (corrections.keep_events_current, "maintenance_events_clean", 1),
+        (corrections.keep_open_failures_current, None, 1),
+        (monitors.keep_site_counts_current, "stream_site_failure_windows", 2),
+        (monitors.keep_downtime_pairs_current, "stream_failure_downtime", 1),
+        (monitors.keep_failure_bursts_current, "stream_repeat_failure_bursts", 2),
     ],
 )
 def test_shuffled_batches_and_a_stop_give_the_batch_result(
-    warehouse, awkward_dir, keep_current, definition, last_step
+    warehouse, awkward_dir, keep_current, definition, writes
 ):
     rows = awkward_tables()["bronze_events"]
     deliver(warehouse, keep_current, rows[:400])
-    with stop_after(BatchWriter, last_step):
+    with stop_after(BatchWriter, "write", writes):
         deliver(warehouse, keep_current, rows[400:700])
     stored = deliver(warehouse, keep_current, rows[700:] + rows[:50])
     assert_rows(stored, by_sql(awkward_dir, sql_definitions().get(definition, OPEN_FAILURES)))
@@ -72,3 +68,15 @@ def test_a_late_failure_fuses_two_bursts(warehouse):
 
     assert bursts_after("01", "02", "16", "17", "24T00:00:01").count() == 2
     assert_rows(bursts_after("09"), [("T1", "TIRE", utc("2025-01-01"), utc("2025-01-17"), 5)])
+
+
+def test_a_lost_bronze_file_fails_the_stream(spark, warehouse):
+    adopt_bronze_rows(warehouse, BRONZE, frame(spark, [failure("e", "f")], "bronze_events"))
+
+    def lose_then_read(batch, _):
+        for file in warehouse.read(BRONZE).inputFiles():
+            os.remove(urlparse(file).path)
+        batch.count()
+
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        run_batches(warehouse, "reader", follow_table(warehouse, BRONZE), lose_then_read)

@@ -1,28 +1,43 @@
-"""Stored tables: naming, replacing, swapping and upserting, also across stops."""
+"""Stored tables: naming, replacing and upserting, also across stops."""
 
 from __future__ import annotations
 
-import shutil
+import os
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from haulyard.fleet import history
+from haulyard.operators.lineage import materialize, temporary_results
+from haulyard.session import run_together
+from haulyard.sources.editions import BUCKET_BYTES_SETTING
 from haulyard.sources.files import Folder
 from haulyard.sources.inputs import read_source
-from haulyard.sources.upsert import BATCH_ID, BatchWriter, read_batched
+from haulyard.sources.upsert import BatchWriter
 from haulyard.sources.warehouse import SESSION_CATALOG, Table, Warehouse
-from tests.support import assert_rows, frame, stop_after
+from tests.support import assert_rows, frame, physical_plan, stop_after
 
 THINGS = Table("things", "gold", "The yard's things")
-STOCK = Table("stock", "silver", "Counts by item", partition_by=BATCH_ID)
+STOCK = Table("stock", "silver", "Counts by item", key=("item",), lookups=(("item",),))
 
 
 def upsert(warehouse, batch_id, deleted=(), **counts):
-    rows = frame(warehouse.spark, counts.items(), "item string, n int")
-    keys = frame(warehouse.spark, [(item,) for item in (*counts, *deleted)], "item string")
-    BatchWriter(warehouse, STOCK, batch_id).upsert(rows, keys)
+    rows = frame(warehouse.spark, counts.items(), "item string, n int").coalesce(1)
+    keys = frame(warehouse.spark, [(item,) for item in deleted], "item string").coalesce(1)
+    return BatchWriter(warehouse, STOCK, batch_id).write(rows, keys)
+
+
+def assert_stock(warehouse, **counts):
+    """The table holds the counts, both for the library and for SQL through the catalog."""
+    assert_rows(warehouse.read(STOCK), counts.items())
+    assert_rows(warehouse.spark.table(warehouse.full_name("stock")), counts.items())
+
+
+def all_exist(files):
+    return all(os.path.exists(urlparse(file).path) for file in files)
 
 
 def test_an_unknown_domain_is_refused(spark, tmp_path):
@@ -54,8 +69,8 @@ def test_a_managed_table_is_never_dropped(spark, warehouse):
 
 def test_tables_are_found_again_after_the_catalog_forgot_them(spark, tmp_path):
     first = Warehouse(spark, SESSION_CATALOG, "transport", str(tmp_path / "a b"), "forgetful")
-    first.swap(THINGS, spark.range(1))
-    first.swap(THINGS, spark.range(3))
+    first.replace(THINGS, spark.range(1))
+    first.replace(THINGS, spark.range(3))
     upsert(first, 0, bolt=1, nut=1)
     for table in (THINGS, STOCK):
         spark.sql(f"DROP TABLE {first.full_name(table.name)}")
@@ -63,41 +78,94 @@ def test_tables_are_found_again_after_the_catalog_forgot_them(spark, tmp_path):
     second = Warehouse(spark, SESSION_CATALOG, "transport", str(tmp_path / "a b"), "forgetful")
     upsert(second, 1, bolt=2)
     assert second.read(THINGS).count() == 3
-    assert_rows(read_batched(second, STOCK), [("bolt", 2), ("nut", 1)])
+    assert_stock(second, bolt=2, nut=1)
 
 
 def test_a_first_edition_that_was_never_completed_is_no_table(spark, warehouse):
     with stop_after(DataFrameWriter, "parquet"):
-        warehouse.swap(THINGS, spark.range(3))
+        warehouse.replace(THINGS, spark.range(3))
     assert not warehouse.exists(THINGS)
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_must(warehouse):
-    upsert(warehouse, 0, hose=1)
+def test_a_failed_write_leaves_the_old_rows(spark, warehouse):
+    days = Table("days", "gold", "Things by day", partition_by="day")
+    broken = spark.range(10).select(F.when(F.col("id") < 9, 0).otherwise(F.raise_error("broken")))
+    warehouse.replace(THINGS, spark.range(10))
+    warehouse.replace_partition(days, 1, spark.range(10))
+    with pytest.raises(Exception, match="broken"):
+        warehouse.replace(THINGS, broken.toDF("id"))
+    with pytest.raises(Exception, match="broken"):
+        warehouse.replace_partition(days, 1, broken.toDF("id"))
+    assert [spark.table(warehouse.full_name(n)).count() for n in ("things", "days")] == [10, 10]
+
+
+def test_a_run_removes_its_own_old_editions_and_no_others(spark, warehouse):
+    with patch("haulyard.sources.files._own_paths", set()):
+        foreign = warehouse.replace(THINGS, spark.range(1)).inputFiles()
+    first, previous, _ = (warehouse.replace(THINGS, spark.range(1)).inputFiles() for _ in range(3))
+    assert all_exist(foreign) and all_exist(previous) and not all_exist(first)
+    [unused] = warehouse.stored(THINGS).unused_editions()
+    assert unused.name in foreign[0]
+
+
+def test_temporary_results_are_removed_after_their_block(spark):
+    lasting = materialize(spark.range(1)).inputFiles()
+    with temporary_results():
+        [files] = run_together(spark, [lambda: materialize(spark.range(1)).inputFiles()])
+        assert all_exist(files)
+    assert all_exist(lasting) and not all_exist(files)
+
+
+def test_a_filter_on_the_sort_column_skips_most_of_a_file(spark, warehouse):
+    days = "date_add(DATE '2025-01-01', int(id % 365)) AS date_key"
+    facts = Table("facts", "gold", "Facts by day", sort_by="date_key")
+    stored = warehouse.replace(facts, spark.range(0, 365_000, 1, 1).selectExpr("id", days))
+    one_day = stored.where("date_key = DATE '2025-06-01'")
+    assert len(one_day.collect()) == 1000
+    scan = one_day._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 40_000
+
+
+def test_an_upsert_leaves_the_old_files_untouched(warehouse):
+    upsert(warehouse, 0, hose=1, bolt=1, nut=1)
+    upsert(warehouse, 1, rim=1, nut=5)
     untouched = set(warehouse.read(STOCK).inputFiles())
-    upsert(warehouse, 1, bolt=1, nut=1)
-    upsert(warehouse, 2, rim=1)
     for _ in range(2):
-        upsert(warehouse, 3, bolt=2, seal=1, deleted=["rim", "absent"])
-        expected = [("hose", 1), ("bolt", 2), ("nut", 1), ("seal", 1)]
-        assert_rows(read_batched(warehouse, STOCK), expected)
-    assert untouched <= set(warehouse.read(STOCK).inputFiles())
+        written = upsert(warehouse, 2, bolt=2, seal=1, deleted=["rim", "absent", "bolt"])
+        assert_rows(written, [("bolt", 2), ("seal", 1)])
+        assert_stock(warehouse, hose=1, bolt=2, nut=5, seal=1)
+    assert untouched < set(warehouse.read(STOCK).inputFiles())
+    assert warehouse.layer_of(STOCK) == "silver"
 
 
-def test_a_partition_lost_in_the_middle_of_a_rewrite_is_restored(warehouse):
+@pytest.mark.parametrize("owner, step", [(DataFrameWriter, "parquet"), (Folder, "mark")])
+def test_a_stopped_upsert_is_completed_by_its_repeat(warehouse, owner, step):
     upsert(warehouse, 0, bolt=1, nut=1)
-    with stop_after(Folder, "mark"):
+    with stop_after(owner, step):
         upsert(warehouse, 1, bolt=2)
-    # Spark had removed the old partition, and a new session has found the table without it.
-    shutil.rmtree(urlparse(f"{warehouse.table_folder(STOCK)}/{BATCH_ID}=0").path)
-    warehouse.spark.sql(f"DROP TABLE {warehouse.full_name(STOCK.name)}")
-    assert warehouse.read(STOCK).count() == 1
-
+    bolts = frame(warehouse.spark, [("bolt",)], "item string")
+    assert_rows(BatchWriter(warehouse, STOCK, 1).earlier(bolts), [("bolt", 1)])
     upsert(warehouse, 1, bolt=2)
-    assert_rows(read_batched(warehouse, STOCK), [("bolt", 2), ("nut", 1)])
-    upsert(warehouse, 2, deleted=["nut"])
-    upsert(warehouse, 3)
-    assert_rows(read_batched(warehouse, STOCK), [("bolt", 2)])
+    assert_stock(warehouse, bolt=2, nut=1)
+
+
+def test_layers_are_merged_and_a_lookup_reads_only_its_buckets(spark):
+    session = spark.newSession()
+    session.conf.set(BUCKET_BYTES_SETTING, "4000")
+    warehouse = Warehouse.scratch(session, "maintenance")
+    counts = {f"item{n}": n for n in range(2000)}
+    upsert(warehouse, 0, **counts)
+    with patch("haulyard.sources.editions.MAX_LAYERS", 3):
+        for n in range(1, 7):
+            upsert(warehouse, n, [f"item{n}", f"new{n - 2}"], item0=n, **{f"new{n}": n})
+            del counts[f"item{n}"]
+    stored = warehouse.stored(STOCK)
+    assert len(stored.latest.layers) == 3 and len(stored.folder.names()) == 3
+    assert_stock(warehouse, **counts | {"item0": 6, "new5": 5, "new6": 6})
+
+    found = stored.read(matching=frame(session, [("item1",), ("item9",)], "item string"))
+    assert_rows(found, [("item9", 9)])
+    assert len(set(stored.read().inputFiles()) - set(found.inputFiles())) >= 6
 
 
 def test_an_old_batch_number_is_refused(warehouse):
@@ -109,12 +177,37 @@ def test_an_old_batch_number_is_refused(warehouse):
 def test_a_stopped_or_repeated_merge_leaves_a_whole_history(spark, warehouse, awkward_dir):
     register = read_source(spark, awkward_dir, "truck_master")
     changes = read_source(spark, awkward_dir, "truck_changes")
-    warehouse.swap(history.TRUCK_REGISTER, register)
-    with stop_after(Folder, "mark"):
+    with stop_after(Warehouse, "append", calls=2):
         history.merge_into_register(warehouse, register, changes)
     assert_rows(warehouse.read(history.TRUCK_REGISTER), register.toArrow())
-    assert 0 < warehouse.read(history.LATE_CHANGES).count() < changes.count()
+    late = warehouse.read(history.LATE_CHANGES).toArrow()
+    assert 0 < late.num_rows == len(late["change_id"].unique()) < changes.count()
 
     merged = history.merge_into_register(warehouse, register, changes).toArrow()
     assert merged.num_rows > register.count()
     assert_rows(history.merge_into_register(warehouse, register, changes), merged)
+    assert_rows(warehouse.read(history.LATE_CHANGES), late)
+
+
+def test_the_edits_of_a_hot_truck_are_split_without_forcing(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    edits = read_source(session, awkward_dir, "truck_changes")
+    flood = session.range(50_000).selectExpr(
+        "id AS change_id", "'POOL' AS truck_id", "timestamp_seconds(1.8e9 + id) AS changed_at"
+    )
+    plans = []
+
+    def run_and_note(rows):
+        rows.collect()
+        plans.append(physical_plan(rows))
+        return rows
+
+    with patch.object(history, "materialize", run_and_note):
+        history.merge_history(
+            read_source(session, awkward_dir, "truck_master"), edits.unionByName(flood, True)
+        )
+    assert "skew=true" in plans[-1]
