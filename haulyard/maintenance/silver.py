@@ -111,8 +111,9 @@ _LINKS = (
 )
 _CONTENT = (
     _LINKS,
-    [path for path in _REPAIR_PATHS if path not in _LINKS],
-    [name for name in _context_of("truck", "location", "weather") if name not in _LINKS],
+    [name for name in _context_of("location") if name not in _LINKS],
+    [path for path in _REPAIR_PATHS if path not in (*_LINKS, "service.technicians")],
+    [n for n in (*_context_of("truck", "weather"), "service.technicians") if n not in _LINKS],
     [path for path in _FAILURE_PATHS if path not in _LINKS],
     (
         *_context_of("producer"),
@@ -131,7 +132,7 @@ _COMPARED_AS = {
 _GROUP_OF = {
     **{_leaf(p): n for n, group in enumerate(_CONTENT) for p in group if _leaf(p) not in _STRUCTS},
     **dict.fromkeys(("event_id", *PRECEDENCE, "duration_hours"), 0),
-    "parts_cost": 1,
+    "parts_cost": 2,
 }
 
 
@@ -140,7 +141,7 @@ def _fingerprint(group: Sequence[str]) -> str:
     paths = [_CONTEXT.get(name, name) for name in group]
     flags = (f"IF({path} IS NULL, 0L, {1 << (62 - bit)})" for bit, path in enumerate(paths))
     values = ", ".join(_COMPARED_AS.get(_leaf(path), "{}").format(path) for path in paths)
-    return f"{' + '.join(flags)} + shiftrightunsigned(xxhash64({values}), {len(paths) + 1})"
+    return f"{' | '.join(flags)} | shiftrightunsigned(xxhash64({values}), {len(paths) + 1})"
 
 
 def flatten_events(bronze: DataFrame, *further: str) -> DataFrame:
