@@ -44,8 +44,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             return links
 
 
-def components_in_groups(members: DataFrame, linker: Linker, block_weight: int) -> DataFrame:
-    """The `connected_components` of all links between rows that share a `group`.
+def links_in_groups(members: DataFrame, linker: Linker, block_weight: int) -> DataFrame:
+    """Few links that have the same components as all links between rows that share a `group`.
 
     `members` has `group`, `node`, a `weight` of at most half of `block_weight`, and whatever
     `linker` reads. A task sees one tile of at most two blocks, and returns one link per row.
@@ -99,7 +99,7 @@ def components_in_groups(members: DataFrame, linker: Linker, block_weight: int)
             .withColumn("tile", tile)
         )
         roots = materialize(roots.union(link(tiles)).where("node != root").distinct())
-    return connected_components(roots.where("node != root").select("node", "root"))
+    return roots.where("node != root").select("node", "root")
 
 
 def _roots(tile: pa.Table, linker: Linker) -> pa.Table:

@@ -5,6 +5,9 @@
 3. Those that share a band are compared by counting the differing bits of their signatures. The
    ones that may be similar enough, allowing for chance, form a neighbourhood.
 4. Only the texts of neighbourhoods are read again, to confirm links on their full sets.
+
+A passage that very many documents share can fill a band's bucket with texts that are not alike.
+Such a crowd is split by an exact prefix filter (Bayardo et al., 2007) in place of step 3.
 """
 
 from __future__ import annotations
@@ -17,11 +20,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulyard.llm.arrays import Ragged, hash_words, multipliers, portions, scramble, shingles
-from haulyard.llm.components import components_in_groups
+from haulyard.llm.components import connected_components, links_in_groups
 from haulyard.llm.corpus import KEY, KEY_SCHEMA, NULL_ID, Corpus
 from haulyard.operators.joins import join_summary
 from haulyard.operators.lineage import materialize
@@ -31,6 +34,8 @@ _SKETCHES = f"{KEY_SCHEMA}, n_shingles long, set_hash binary, bands array<long>,
 _WORD_BITS = 64
 # When blocks of texts are sized, a text counts as one row per so many shingles.
 _SHINGLES_PER_ROW = 400
+# A bucket with more blocks than this is a crowd.
+_CROWD_BLOCKS = 32
 
 
 class BBitMinHash:
@@ -142,24 +147,31 @@ def _components(corpus: Corpus, scheme: BBitMinHash, block_rows: int) -> DataFra
     sketches = materialize(sketches.withColumn("node", F.monotonically_increasing_id()))
     leaders = materialize(first_per_key(sketches.where("n_shingles > 0"), ["set_hash"], ["node"]))
 
-    buckets = _shared_buckets(leaders).join(leaders.select("node", "signature"), "node")
-    neighbours = components_in_groups(
-        buckets.withColumn("weight", F.lit(1)), partial(_may_link, scheme), block_rows
+    def with_texts(nodes: DataFrame) -> DataFrame:
+        found = nodes.join(leaders, "node").join(texts, KEY)
+        return first_per_key(found, ["node"], KEY)
+
+    entries = leaders.select(F.explode("bands").alias("group"), "node")
+    buckets, is_crowd = _shared_buckets(entries), F.col("size") > _CROWD_BLOCKS * block_rows
+    candidates = entries.join(buckets.where(~is_crowd), "group", "semi").join(leaders, "node")
+    maybe = links_in_groups(
+        candidates.select("group", "node", "signature", F.lit(1).alias("weight")),
+        partial(_may_link, scheme),
+        block_rows,
     )
-    neighbourhoods = neighbours.select(
-        F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("node")
-    ).distinct()
+    if not buckets.where(is_crowd).isEmpty():
+        crowd = entries.join(buckets.where(is_crowd), "group", "semi").select("node").distinct()
+        maybe = maybe.union(_links_by_rare_shingles(with_texts(crowd), scheme))
+
+    members = F.explode(F.array("node", "root")).alias("node")
+    neighbourhoods = connected_components(maybe).select(F.col("root").alias("group"), members)
     weight = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_ROW), F.lit(block_rows // 2))
-    suspects = (
-        neighbourhoods.join(leaders, "node")
-        .join(texts, KEY)
-        .select("group", "node", "signature", "text", weight.alias("weight"))
-    )
-    linked = components_in_groups(
-        first_per_key(suspects, ["node"], ["group"]), partial(_does_link, scheme), block_rows
+    suspects = with_texts(neighbourhoods.distinct()).select(
+        "group", "node", "signature", "text", weight.alias("weight")
     )
+    confirmed = links_in_groups(suspects, partial(_does_link, scheme), block_rows)
 
-    of_set = leaders.join(linked, "node", "left").select(
+    of_set = leaders.join(connected_components(confirmed), "node", "left").select(
         "set_hash", F.coalesce("root", "node").alias("component")
     )
     documents = sketches.groupBy(*KEY, "n_shingles", "set_hash").agg(F.min("node").alias("node"))
@@ -189,17 +201,45 @@ def _sketches(scheme: BBitMinHash, batches: Iterator[pa.RecordBatch]) -> Iterato
             )
 
 
-def _shared_buckets(leaders: DataFrame) -> DataFrame:
-    """The members of each band key that has several; keys with the same members count once."""
-    entries = leaders.select(F.explode("bands").alias("group"), "node")
-    shared = (
+def _shared_buckets(entries: DataFrame) -> DataFrame:
+    """Each band key that has several members, and its `size`; equal buckets count once."""
+    return materialize(
         entries.groupBy("group")
         .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
         .where("size > 1")
         .groupBy("size", "members")
         .agg(F.min("group").alias("group"))
+        .drop("members")
+    )
+
+
+def _links_by_rare_shingles(crowd: DataFrame, scheme: BBitMinHash) -> DataFrame:
+    """Links whose components hold every pair of the crowd that is similar enough.
+
+    Such a pair shares at least k shingles, k being the threshold's share of either set. So the
+    rarest of those is still in both sets when each has lost its k - 1 most frequent ones.
+    """
+
+    def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in (batch[portion] for portion in portions(batch["text"])):
+                sets = scheme.sets(rows["text"])
+                owners = rows.drop_columns("text").take(sets.owners())
+                yield owners.append_column("shingle", pa.array(sets.values.view(np.int64)))
+
+    texts = crowd.select("node", "n_shingles", "text")
+    sets = materialize(texts.mapInArrow(to_sets, "node long, n_shingles long, shingle long"))
+    shared = sets.groupBy("shingle").count().where("count > 1")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    rare = materialize(
+        join_summary(sets, shared, ["shingle"], "inner")
+        .withColumn("rank", F.row_number().over(commonest_first).cast("long"))
+        .where(100 * F.col("rank") >= scheme.percent * F.col("n_shingles"))
+        .select("shingle", "node")
     )
-    return entries.join(shared, "group", "left_semi")
+    roots = rare.groupBy("shingle").agg(F.min("node").alias("root"))
+    links = join_summary(rare, roots, ["shingle"]).where("node != root").select("node", "root")
+    return materialize(links.distinct())
 
 
 def _may_link(scheme: BBitMinHash, tile: pa.Table) -> Callable[[int, np.ndarray], np.ndarray]:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from haulyard.llm import jobs
-from haulyard.llm.components import components_in_groups, connected_components
+from haulyard.llm import jobs, near_dedup
+from haulyard.llm.components import connected_components, links_in_groups
 from haulyard.llm.near_dedup import BBitMinHash, drop_near_duplicates, find_near_duplicates
 from tests.llm.samples import DOCUMENTS, by_id, documents, prose, stored_texts
 from tests.support import assert_rows, frame
@@ -65,6 +66,21 @@ def test_groups_larger_than_a_block_lose_no_link(spread_spark):
     assert by_id(found, "n_shingles", "component_id", "kept") == brute_force(texts, 85)
 
 
+@pytest.mark.parametrize("crowd_blocks", [0, 5])
+def test_a_crowd_around_a_shared_passage_is_split_and_loses_no_link(spark, crowd_blocks):
+    dice, words = random.Random(2), prose("edge", 24).split()
+    texts = [f"{prose('passage', 150)} {prose(n, 60)}" for n in range(150)]
+    texts += [edited(text, dice.randrange(1, 6), dice) for text in texts[:20]]
+    texts += [" ".join(words[:size]) for size in (24, 21, 18)]
+    with (
+        patch.object(near_dedup, "_CROWD_BLOCKS", crowd_blocks),
+        patch.object(near_dedup, "links_in_groups", wraps=links_in_groups) as compare,
+    ):
+        found = find_near_duplicates(documents(spark, texts), BBitMinHash(85), block_rows=4)
+    assert by_id(found, "n_shingles", "component_id", "kept") == brute_force(texts, 85)
+    assert compare.call_args.args[0].count() < 60
+
+
 def test_one_row_of_each_group_stays_even_if_ids_repeat(spark):
     rows = [(5, prose(1))] * 2 + [(5, prose(1) + " more"), (None, prose(1)), (5, prose(2))]
     rows += [(None, prose(3)), (None, prose(3).upper().replace("É", "é")), (8, None), (9, None)]
@@ -98,4 +114,5 @@ def test_no_task_sees_a_whole_large_group(spark):
         return lambda row, others: np.equal(nodes[others] % 2, nodes[row] % 2)
 
     members = spark.range(200).selectExpr("0L AS group", "id AS node", "1 AS weight")
-    assert_rows(components_in_groups(members, linker, 10), [(n, n % 2) for n in range(2, 200)])
+    components = connected_components(links_in_groups(members, linker, 10))
+    assert_rows(components, [(n, n % 2) for n in range(2, 200)])
