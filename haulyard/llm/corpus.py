@@ -8,7 +8,7 @@ result column gives way to it; any other passes through, whatever it is called.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from haulyard.operators.joins import join_summary
@@ -27,6 +27,15 @@ def count_words(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("long")
 
 
+def dealt_evenly(rows: DataFrame, column: str, n_groups: int) -> GroupedData:
+    """Group by an int that numbers groups of like size from 0, dealing them to the tasks in turn.
+
+    Hashing would give some tasks several times the share of others.
+    """
+    n_tasks = min(n_groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(n_tasks, column).groupBy(column)
+
+
 class Corpus:
     """A table whose own columns are set aside under neutral names while an operator works on it."""
 

@@ -25,9 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulyard.llm.arrays import Ragged, bytes_of, changes, distinct_documents, multipliers, ranges
-from haulyard.llm.corpus import KEY, KEY_SCHEMA, Corpus
+from haulyard.llm.corpus import KEY, KEY_SCHEMA, Corpus, dealt_evenly
 from haulyard.llm.spans import gaps, merged_spans, or_none
-from haulyard.operators.joins import join_summary
 from haulyard.operators.lineage import materialize
 
 # Anchors are found for this many windows at a time, so no run has more.
@@ -35,6 +34,9 @@ _WINDOWS_AT_ONCE = 1 << 16
 _COMPARED_AT_ONCE = 1 << 12
 
 _RUNS = f"{KEY_SCHEMA}, start int, n_windows int, anchor long, recurs boolean"
+_CUT_RUNS = (
+    f"{KEY_SCHEMA}, is_repeated_row boolean, start int, bucket int, is_split boolean, bytes binary"
+)
 _FINDINGS = f"{KEY_SCHEMA}, start int, stop int, window_hash binary"
 
 
@@ -56,21 +58,18 @@ def remove_repeated_substrings(
         raise ValueError("A repeated string needs at least one byte")
     corpus = Corpus(docs)
     runs = materialize(corpus.texts().mapInArrow(partial(_runs, min_bytes), _RUNS))
-    wanted = _runs_to_sort(runs, bucket_windows)
+    wanted, n_buckets = _runs_to_sort(runs, min_bytes, bucket_windows)
 
     # Both joins shuffle the same columns by the same keys, so Spark shuffles the texts only once.
     rows = corpus.rows.withColumn("text_digest", corpus.digest)
     same_key = [corpus.id == F.col("id"), F.col("text_digest") == F.col("digest")]
-    findings = (
+    cut = (
         rows.join(wanted, same_key)
         .select(*KEY, corpus.text.cast("binary").alias("bytes"), "runs", "is_repeated_row")
-        .mapInArrow(
-            partial(_cut_out, min_bytes),
-            f"{KEY_SCHEMA}, is_repeated_row boolean, start int, bucket long, is_split boolean,"
-            " bytes binary",
-        )
-        .groupBy("bucket")
-        .applyInArrow(lambda bucket: _find_repeats(bucket, min_bytes, keep_first), _FINDINGS)
+        .mapInArrow(partial(_cut_out, min_bytes), _CUT_RUNS)
+    )
+    findings = dealt_evenly(cut, "bucket", n_buckets).applyInArrow(
+        lambda bucket: _find_repeats(bucket, min_bytes, keep_first), _FINDINGS
     )
     removed = merged_spans(_settle_split_anchors(findings, keep_first))
 
@@ -131,25 +130,28 @@ def _anchors(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes.take(places), places
 
 
-def _runs_to_sort(runs: DataFrame, bucket_windows: int) -> DataFrame:
-    """For each document, the runs whose anchor recurs, each with the bucket that it goes to."""
+def _runs_to_sort(runs: DataFrame, width: int, bucket_windows: int) -> tuple[DataFrame, int]:
+    """Each document's runs whose anchor recurs, each with its bucket; and the number of buckets."""
+    # A short run brings nearly as many bytes as a usual one, so it weighs as much.
+    weight = F.sum(F.greatest("n_windows", F.lit(width // 3))).alias("weight")
     recurring = materialize(
         runs.groupBy("anchor")
-        .agg(F.sum("n_windows").alias("weight"), F.expr("count(*) > 1 OR any(recurs) AS recurs"))
+        .agg(weight, F.expr("count(*) > 1 OR any(recurs) AS recurs"))
         .where("recurs")
         .drop("recurs")
     )
     n_buckets = (recurring.select(F.sum("weight")).first()[0] or 0) // bucket_windows + 1
     n_parts = F.ceil(2 * F.col("weight") / bucket_windows)
     part = F.pmod(F.xxhash64(*KEY, "start"), n_parts)
-    bucket = F.pmod(F.xxhash64("anchor", part), F.lit(n_buckets))
+    bucket = F.pmod(F.xxhash64("anchor", part), F.lit(n_buckets)).cast("int")
     run = F.struct("start", "n_windows", bucket.alias("bucket"), (n_parts > 1).alias("is_split"))
-    return (
+    wanted = (
         runs.join(recurring, "anchor")
         .groupBy(*KEY)
         .agg(F.collect_set(run).alias("runs"), F.count("*").alias("n_runs"))
         .select(*KEY, "runs", F.expr("n_runs > size(runs) AS is_repeated_row"))
     )
+    return wanted, n_buckets
 
 
 def _cut_out(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
