@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulyard.llm.arrays import Ragged, changes, distinct_documents, hash_words, ngrams, portions
-from haulyard.llm.corpus import KEY_SCHEMA, Corpus
+from haulyard.llm.corpus import KEY_SCHEMA, Corpus, dealt_evenly
 from haulyard.llm.varints import pack, unpack
 from haulyard.operators.joins import join_summary
+from haulyard.operators.lineage import materialize
 
 # Among a trillion distinct n-grams, about one in 70,000 shares its counts with another.
 _HASH_BITS = 56
@@ -57,19 +58,20 @@ def score_cross_entropy(
     n_bytes, n_words = _corpus_size(texts)
     n_blocks = n_bytes // block_bytes + 1
     n_shards = n_blocks * order
-    block = F.pmod(F.xxhash64("id", "digest"), F.lit(n_blocks)).alias("block")
+    block = F.pmod(F.xxhash64("id", "digest"), F.lit(n_blocks)).cast("int").alias("block")
 
     wanted = target_ids.select(F.col("doc_id").cast("long").alias("id")).distinct()
-    targets = join_summary(texts, wanted, ["id"], "left_semi").select(block, "id").distinct()
+    targets = join_summary(texts, wanted, ["id"], "left_semi").select(block, "id")
+    targets = materialize(targets.distinct())
     thinned = texts.mapInArrow(lambda batches: map(distinct_documents, batches), texts.schema)
-    blocks = thinned.select("*", block).groupBy("block")
+    blocks = dealt_evenly(thinned.select("*", block), "block", n_blocks)
 
-    requests = blocks.cogroup(targets.groupBy("block")).applyInArrow(
+    requests = blocks.cogroup(dealt_evenly(targets, "block", n_blocks)).applyInArrow(
         lambda rows, marks: _Block(rows, marks["id"], order).requests(n_shards),
-        "block long, shard long, ngrams binary, counts binary",
+        "block int, shard int, ngrams binary, counts binary",
     )
-    answers = requests.groupBy("shard").applyInArrow(
-        lambda asked: _answers(asked), "block long, shard long, totals binary"
+    answers = dealt_evenly(requests, "shard", n_shards).applyInArrow(
+        lambda asked: _answers(asked), "block int, shard int, totals binary"
     )
     known = answers.unionByName(targets, allowMissingColumns=True)
 
@@ -78,7 +80,7 @@ def score_cross_entropy(
         scored = _Block(rows, news["id"].drop_null(), order)
         return scored.losses(unpack(totals).values.reshape(-1, 2), interpolation, n_words + 1)
 
-    scores = blocks.cogroup(known.groupBy("block")).applyInArrow(score, _SCORES)
+    scores = blocks.cogroup(dealt_evenly(known, "block", n_blocks)).applyInArrow(score, _SCORES)
     return corpus.result(
         corpus.attach(scores),
         n_tokens="n_tokens",
@@ -166,7 +168,7 @@ class _Block:
         return pa.table(
             {
                 "block": pa.repeat(self._rows["block"][0], len(firsts)),
-                "shard": shards[firsts].astype(np.int64),
+                "shard": shards[firsts].astype(np.int32),
                 "ngrams": pack(Ragged(steps, lengths)),
                 "counts": pack(Ragged(counts, lengths)),
             }
