@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from haulyard.operators.joins import join_summary
 
 WHITE_SPACE = " \t\n\v\f\r"
-WORD = r"[^\x20\x09-\x0D]+"
+# In the patterns of Spark, white space means just those six characters.
+WORD = r"\S+"
 
 # A document is known by its id and a hash of its text. Documents are ordered in the same way.
 KEY = ["id", "digest"]

@@ -33,15 +33,19 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _characters_in(text: Column, characters: str) -> Column:
-    """How many code points of a text belong to a character class."""
-    return F.length(F.regexp_replace(text, f"[^{characters}]+", "")).cast("long")
-
-
 def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern)).cast("long")
 
 
+def _after_space(text: Column) -> Column:
+    """Lets a pattern begin with the character before a word: far faster than looking back."""
+    return F.concat(F.lit(" "), text)
+
+
+def _word_characters(text: Column) -> Column:
+    return F.length(F.replace(text, F.lit(" "))) - _matches(text, r"[\x09-\x0D]")
+
+
 def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
 
@@ -84,13 +88,13 @@ def _repeated_words(text: Column) -> Column:
 
 MEASURES: dict[str, Callable[[Column], Column]] = {
     "n_words": count_words,
-    "word_chars": lambda text: _characters_in(text, r"\x00-\x08\x0E-\x1F\x21-\x{10FFFF}"),
+    "word_chars": _word_characters,
     "n_symbols": lambda text: _matches(text, "[#*$%&|<>]"),
     "n_lines": lambda text: F.size(_lines(text)).cast("long"),
     "n_dup_lines": _duplicate_lines,
     "n_repeat_words": _repeated_words,
-    "n_letterless_words": lambda text: _matches(text, r"(?<!\S)[^\s\p{L}]++(?!\S)"),
-    "n_capitals": lambda text: _characters_in(text, r"\p{Lu}"),
+    "n_letterless_words": lambda text: _matches(_after_space(text), r"\s[^\s\p{L}]++(?!\S)"),
+    "n_capitals": lambda text: _matches(text, r"\p{Lu}"),
 }
 
 
@@ -104,11 +108,11 @@ class Rule:
 
 def blocklist_rule(name: str, words: Sequence[str], per_characters: int = 2_000) -> Rule:
     """Rejects a text that has several of the words, and more than one per so many characters."""
-    pattern = rf"\b(?iu:{'|'.join(map(re.escape, words))})\b"
+    pattern = rf"[^\p{{L}}\p{{N}}](?iu:{'|'.join(map(re.escape, words))})\b"
 
     def rejects(measures: Mapping[str, Column]) -> Column:
         tolerated = F.greatest(F.length(measures["text"]) / per_characters, F.lit(1))
-        return _matches(measures["text"], pattern) > tolerated
+        return _matches(_after_space(measures["text"]), pattern) > tolerated
 
     return Rule(name, rejects)
 

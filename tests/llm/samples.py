@@ -13,7 +13,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from haulyard.definitions import sql_of
-from haulyard.llm.corpus import WORD
 from haulyard.sources.inputs import source_path
 from tests.support import frame
 
@@ -31,7 +30,7 @@ def prose(seed: object, n_words: int = 80) -> str:
 
 
 def words_of(text: str | None) -> list[str]:
-    return re.findall(WORD, text or "")
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
