@@ -16,19 +16,23 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from haulyard.llm.arrays import changes, portions
+from haulyard.llm.arrays import bytes_of, changes, portions
 from haulyard.llm.corpus import Corpus
 
 # How many characters past a word a split pattern may read, as for the contraction 'll.
 _PATTERN_LOOKAHEAD = 4
 _ENCODED_TOGETHER_BYTES = 1 << 16
+_COUNTED_TOGETHER_BYTES = 16 << 20
 
 
 def count_tokens(
@@ -51,10 +55,10 @@ def count_tokens(
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(definition)
         for batch in batches:
-            counts = []
-            for portion in portions(batch, _ENCODED_TOGETHER_BYTES):
-                counts += _counts(tokenizer, batch[portion].to_pylist(), chunk_chars, overlap_chars)
-            yield pa.array(counts, pa.int64())
+            counts = np.zeros(len(batch), np.int64)
+            for portion in portions(batch, _COUNTED_TOGETHER_BYTES):
+                counts[portion] = _counts(tokenizer, batch[portion], chunk_chars, overlap_chars)
+            yield pa.array(counts)
 
     corpus = Corpus(docs)
     n_tokens = F.arrow_udf(count, "long")(F.make_valid_utf8(corpus.text))
@@ -70,15 +74,46 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-def _counts(tokenizer: Tokenizer, texts: list[str], chunk: int, overlap: int) -> list[int]:
-    short = [text for text in texts if len(text) <= chunk]
-    whole = iter(tokenizer.encode_batch_fast(short, add_special_tokens=False))
-    return [
-        len(next(whole))
-        if len(text) <= chunk
-        else sum(map(len, encode_in_chunks(tokenizer, text, chunk, overlap)))
-        for text in texts
-    ]
+def _counts(tokenizer: Tokenizer, texts: pa.Array, chunk: int, overlap: int) -> np.ndarray:
+    counts = np.zeros(len(texts), np.int64)
+    fits = pc.utf8_length(texts).to_numpy() <= chunk
+    counts[fits] = count_short_texts(tokenizer, texts.filter(fits))
+    for row in np.flatnonzero(~fits):
+        counts[row] = sum(map(len, encode_in_chunks(tokenizer, texts[row].as_py(), chunk, overlap)))
+    return counts
+
+
+def count_short_texts(tokenizer: Tokenizer, texts: pa.Array) -> np.ndarray:
+    """The tokens of texts that each fit in a chunk. If that is safe, a word is encoded once."""
+    if not _breaks_before_spaces(tokenizer):
+        return _encoded_lengths(tokenizer, texts)
+    data = bytes_of(texts)
+    before, here = data.values[:-1], data.values[1:]
+    is_cut = np.ones(len(data.values) + 1, bool)
+    is_cut[1:-1] = (here == ord(" ")) & (before >= ord("!")) & (before <= ord("~"))
+    is_cut[data.starts] = True
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data.values)]
+    words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
+    lengths = _encoded_lengths(tokenizer, words.dictionary)[words.indices.to_numpy()]
+    return np.diff(np.append(0, np.cumsum(lengths))[np.searchsorted(cuts, data.stops)], prepend=0)
+
+
+def _breaks_before_spaces(tokenizer: Tokenizer) -> bool:
+    """Whether a space after a printing character always begins a word that depends on no other."""
+    splitter, specials = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not any(token.rstrip or " " in token.content for token in specials)
+    )
+
+
+def _encoded_lengths(tokenizer: Tokenizer, texts: pa.Array) -> np.ndarray:
+    batches = (texts[portion].to_pylist() for portion in portions(texts, _ENCODED_TOGETHER_BYTES))
+    encodings = (tokenizer.encode_batch_fast(batch, add_special_tokens=False) for batch in batches)
+    return np.fromiter(map(len, chain.from_iterable(encodings)), np.int64, len(texts))
 
 
 def encode_in_chunks(
@@ -107,7 +142,8 @@ class _Chunk:
 
     def __init__(self, tokenizer: Tokenizer, text: str, start: int, stop: int):
         encoding = tokenizer.encode(text[start:stop], add_special_tokens=False)
-        offsets = np.array(encoding.offsets, np.int64).reshape(-1, 2) + start
+        offsets = np.fromiter(chain.from_iterable(encoding.offsets), np.int64).reshape(-1, 2)
+        offsets += start
         self.start, self.stop = start, stop
         self.tokens = np.column_stack([np.array(encoding.ids, np.int64), offsets])
         self.word_starts = offsets[changes(np.array(encoding.word_ids)), 0]

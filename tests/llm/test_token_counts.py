@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from haulyard.llm import jobs
-from haulyard.llm.token_counts import count_tokens, encode_in_chunks, load_tokenizer
+from haulyard.llm.token_counts import (
+    count_short_texts,
+    count_tokens,
+    encode_in_chunks,
+    load_tokenizer,
+)
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, stored_texts, tokenizer_file
 
 # Made-up fragments that a cut can break: specials, contractions, runs and multi-byte characters.
@@ -38,6 +44,13 @@ def test_spliced_chunks_equal_the_whole_encoding(tokenizer, fragments, overlap,
     assert np.concatenate(list(pieces)).tolist() == tokenizer.encode(text).ids
 
 
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join)))
+def test_texts_counted_together_count_as_each_alone(tokenizer, texts):
+    found = count_short_texts(tokenizer, pa.array(texts, pa.string()))
+    assert found.tolist() == [len(tokenizer.encode(text)) for text in texts]
+
+
 def test_the_overlap_widens_past_a_word_longer_than_a_chunk(tokenizer):
     text = f"{prose(1, 100)} {'ab' * 900} {prose(2, 1_000)}"
     pieces = list(encode_in_chunks(tokenizer, text, 200, 40))
