@@ -69,7 +69,7 @@ def remove_repeated_substrings(
         .mapInArrow(partial(_cut_out, min_bytes), _CUT_RUNS)
     )
     findings = dealt_evenly(cut, "bucket", n_buckets).applyInArrow(
-        lambda bucket: _find_repeats(bucket, min_bytes, keep_first), _FINDINGS
+        lambda bucket: _Bucket(bucket, min_bytes).findings(keep_first), _FINDINGS
     )
     removed = merged_spans(_settle_split_anchors(findings, keep_first))
 
@@ -208,57 +208,83 @@ def _match_with_previous_smaller(
     return np.where(match >= least, match, 0)
 
 
-def _find_repeats(bucket: pa.Table, width: int, keep_first: bool) -> pa.Table:
-    """The ranges that a bucket shows to be repeats, and the windows that others may have too."""
-    runs = bucket.sort_by([(name, "ascending") for name in (*KEY, "start")])
-    is_new = [changes(runs[name].to_numpy()) for name in (*KEY, "start")]
-    runs = runs.filter(np.logical_or.reduce(is_new))
-    ids, digests, starts = (runs[name].to_numpy() for name in (*KEY, "start"))
-    run_positions = (np.cumsum(changes(ids) | changes(digests)) << 32) + starts
-
-    # Of runs with the same bytes, only the earliest is sorted; the others repeat it as a whole.
-    coded = runs["bytes"].combine_chunks().dictionary_encode()
-    codes, distinct = coded.indices.to_numpy(), bytes_of(coded.dictionary)
-    _, earliest, n_copies = np.unique(codes, return_index=True, return_counts=True)
-    later = np.delete(np.arange(len(runs)), earliest)
-
-    n_windows = distinct.lengths - (width - 1)
-    windows = Ragged(ranges(distinct.starts, n_windows), n_windows)
-    run_of, offsets = np.repeat(earliest, n_windows), ranges(0 * n_windows, n_windows)
-    order, common = sort_suffixes(distinct.values, windows.values, width)
-    positions = (run_positions[run_of] + offsets)[order]
-    repeats = np.empty(len(order), bool)
-    repeats[order] = longest_previous_factors(positions, common, width) > 0
-    undecided = np.flatnonzero(~repeats & runs["is_split"].to_numpy()[run_of])
-    if not keep_first:
-        repeats[order] |= longest_previous_factors(-positions, common, width) > 0
-        repeats |= np.repeat(n_copies > 1, n_windows) | runs["is_repeated_row"].to_numpy()[run_of]
-
-    def found(rows: np.ndarray, offset: np.ndarray, size: np.ndarray, hashes: list) -> pa.Table:
-        start = (starts[rows] + offset).astype(np.int32)
+class _Bucket:
+    """The runs of one bucket in the order of the corpus, and the suffix array of their windows.
+
+    Of runs with the same bytes, only the earliest is sorted; the others repeat it as a whole.
+    """
+
+    def __init__(self, rows: pa.Table, width: int):
+        ordered = rows.sort_by([(name, "ascending") for name in (*KEY, "start")])
+        is_new_text = changes(ordered["id"].to_numpy()) | changes(ordered["digest"].to_numpy())
+        positions = (np.cumsum(is_new_text) << 32) + ordered["start"].to_numpy()
+        is_new_run = changes(positions)
+        self._runs, self._width = ordered.filter(is_new_run), width
+
+        coded = self._runs["bytes"].combine_chunks().dictionary_encode()
+        self._codes, self._contents = coded.indices.to_numpy(), bytes_of(coded.dictionary)
+        self._earliest = np.unique(self._codes, return_index=True)[1]
+
+        # From here on, arrays have one entry per window of the earliest runs.
+        n_windows = self._contents.lengths - (width - 1)
+        self._run = np.repeat(self._earliest, n_windows)
+        self._offset = ranges(np.zeros_like(n_windows), n_windows)
+        self._place = ranges(self._contents.starts, n_windows)
+        self._order, self._common = sort_suffixes(self._contents.values, self._place, width)
+        self._positions = (positions[is_new_run][self._run] + self._offset)[self._order]
+
+    def findings(self, keep_first: bool) -> pa.Table:
+        """The ranges that are proven repeats, and the windows that other buckets may have too."""
+        repeats = self._matches_smaller(self._positions)
+        undecided = np.flatnonzero(~repeats & self._of_run("is_split"))
+        if not keep_first:
+            has_copies = np.bincount(self._codes)[self._codes[self._run]] > 1
+            repeats |= self._matches_smaller(-self._positions)
+            repeats |= has_copies | self._of_run("is_repeated_row")
+        parts = [self._later_runs(), self._stretches(repeats), self._hashed(undecided)]
+        return pa.concat_tables(parts)
+
+    def _of_run(self, column: str) -> np.ndarray:
+        return self._runs[column].to_numpy()[self._run]
+
+    def _matches_smaller(self, positions: np.ndarray) -> np.ndarray:
+        flags = np.empty(len(positions), bool)
+        flags[self._order] = longest_previous_factors(positions, self._common, self._width) > 0
+        return flags
+
+    def _later_runs(self) -> pa.Table:
+        later = np.delete(np.arange(len(self._runs)), self._earliest)
+        return self._ranges(later, 0, self._contents.lengths[self._codes[later]])
+
+    def _stretches(self, flags: np.ndarray) -> pa.Table:
+        """One range for each unbroken stretch of flagged windows."""
+        firsts = np.flatnonzero(changes(flags) | changes(self._run))
+        sizes = np.diff(firsts, append=len(flags)) + (self._width - 1)
+        firsts, sizes = firsts[flags[firsts]], sizes[flags[firsts]]
+        return self._ranges(self._run[firsts], self._offset[firsts], sizes)
+
+    def _hashed(self, windows: np.ndarray) -> pa.Table:
+        data, places = self._contents.values.data, self._place[windows].tolist()
+        hashes = [xxhash.xxh3_128_digest(data[at : at + self._width]) for at in places]
+        return self._ranges(self._run[windows], self._offset[windows], self._width, hashes)
+
+    def _ranges(
+        self,
+        runs: np.ndarray,
+        offsets: np.ndarray | int,
+        sizes: np.ndarray | int,
+        hashes: list[bytes] | None = None,
+    ) -> pa.Table:
+        starts = self._runs["start"].to_numpy()[runs] + offsets
         return pa.table(
             {
-                "id": ids[rows],
-                "digest": digests[rows],
-                "start": start,
-                "stop": (start + size).astype(np.int32),
-                "window_hash": pa.array(hashes or [None] * len(rows), pa.binary()),
+                **{name: self._runs[name].take(runs) for name in KEY},
+                "start": starts.astype(np.int32),
+                "stop": (starts + sizes).astype(np.int32),
+                "window_hash": pa.array(hashes or [None] * len(runs), pa.binary()),
             }
         )
 
-    firsts = np.flatnonzero(changes(repeats) | changes(run_of))
-    sizes = (np.diff(firsts, append=len(repeats)) + (width - 1))[repeats[firsts]]
-    firsts = firsts[repeats[firsts]]
-    data, open_starts = distinct.values.data, windows.values[undecided].tolist()
-    hashes = [xxhash.xxh3_128_digest(data[start : start + width]) for start in open_starts]
-    return pa.concat_tables(
-        [
-            found(later, 0, distinct.lengths[codes[later]], []),
-            found(run_of[firsts], offsets[firsts], sizes, []),
-            found(run_of[undecided], offsets[undecided], width, hashes),
-        ]
-    )
-
 
 def _settle_split_anchors(findings: DataFrame, keep_first: bool) -> DataFrame:
     """Keep the proven ranges, and the hashed windows that another bucket shows to be repeats.
