@@ -9,21 +9,26 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from haulyard.jobs import JOBS
+from haulyard.maintenance import tables as maintenance_tables
 from haulyard.maintenance.bronze import ingest_events
-from haulyard.maintenance.tables import BRONZE
 from haulyard.ml import serving
+from haulyard.ml import tables as model_tables
 from haulyard.plans.refresh import refresh_domain
 from haulyard.session import build_session
+from haulyard.sources.compaction import DEFAULT_FILE_BYTES, compact
 from haulyard.sources.inputs import read_source
 from haulyard.sources.warehouse import (
     CATALOG_SETTING,
     RAW_FOLDERS,
     ROOT_SETTING,
     SESSION_CATALOG,
+    Table,
     Warehouse,
 )
 from haulyard.streaming import corrections, monitors
+from haulyard.streaming import tables as live_tables
 from haulyard.streaming.runner import follow_table
+from haulyard.transport import tables as transport_tables
 from haulyard.transport.trips import ingest_tickets
 
 INGESTS = {"maintenance": ingest_events, "transport": ingest_tickets}
@@ -36,13 +41,20 @@ STREAMS = {
     "failure-bursts": monitors.keep_failure_bursts_current,
 }
 
+COMPACTABLE = {
+    table.name: table
+    for module in (maintenance_tables, transport_tables, live_tables, model_tables)
+    for table in vars(module).values()
+    if isinstance(table, Table) and not table.partition_by
+}
+
 
 def _maintenance(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.catalog, "maintenance", args.root)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Ingest new files and rebuild the silver and gold tables of a domain."""
+    """Ingest new files and update the silver and gold tables of a domain."""
     return refresh_domain(spark, args.catalog, args.domain, args.root, args.data)
 
 
@@ -54,7 +66,15 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a live table up to date with the maintenance bronze table."""
     warehouse = _maintenance(spark, args)
-    STREAMS[args.name](warehouse, follow_table(warehouse, BRONZE), args.every)
+    STREAMS[args.name](warehouse, follow_table(warehouse, maintenance_tables.BRONZE), args.every)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Lay a table out in large files by month, and print the folders that it no longer uses."""
+    warehouse = Warehouse(spark, args.catalog, args.domain, args.root)
+    compact(warehouse, COMPACTABLE[args.table], args.by, args.file_bytes)
+    for folder in warehouse.stored(COMPACTABLE[args.table]).unused_editions():
+        print(folder.path)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -87,6 +107,9 @@ def _parser() -> argparse.ArgumentParser:
         "domain": {"choices": RAW_FOLDERS},
         "name": {"choices": STREAMS},
         "job": {"choices": JOBS, "metavar": "job", "help": "a name that `list` prints"},
+        "table": {"choices": COMPACTABLE, "metavar": "table"},
+        "--by": {"help": "the column of the time or date"},
+        "--file-bytes": {"type": int, "default": DEFAULT_FILE_BYTES},
         "--root": {"help": "the folder under which the warehouse is stored"},
         "--catalog": {"default": SESSION_CATALOG},
         "--data": {"help": "the folder of the source tables"},
@@ -101,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
         ("refresh", _refresh, ["--root"], ["domain", "--data"]),
         ("ingest", _ingest, ["--root"], ["domain", "--every"]),
         ("stream", _stream, ["--root"], ["name", "--every"]),
+        ("compact", _compact, ["--root", "--by"], ["domain", "table", "--file-bytes"]),
         ("train", _train, ["--root", "--data"], []),
         ("score", _score, ["--root", "--data", "--date"], []),
         ("run", _run, ["--data"], ["job", "--root", "--output"]),

@@ -98,7 +98,7 @@ def _fit(sizes: list[int], file_bytes: int) -> bool:
 
 
 def _layer(stored: StoredTable, folders: list[str], layout: str) -> Layer:
-    n_bytes = sum(sum((stored.folder / folder).data_file_sizes()) for folder in folders)
+    n_bytes = sum((stored.folder / folder).size() for folder in folders)
     return Layer(folders, n_bytes, layout=layout)
 
 

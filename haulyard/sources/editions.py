@@ -29,6 +29,9 @@ DEFAULT_BUCKET_BYTES = 64 * 1024**2
 
 MAX_LAYERS = 16
 
+# While layers hide rows, the catalog shows a view over two tables with these endings.
+VIEW_PARTS = ("base", "changes")
+
 _MAX_BUCKETS = 4096
 _NOTE = "_edition.json"
 
@@ -232,11 +235,8 @@ class StoredTable:
         if not (self.table.key and len(paths) > 1):
             self._warehouse.register(self.table, self.schema, self._location(sum(paths, [])))
             return
-        names = {}
-        for role, schema, folders in (
-            ("base", self.schema, paths[0]),
-            ("changes", self._change_schema(), sum(paths[1:], [])),
-        ):
+        names, schemas = {}, (self.schema, self._change_schema())
+        for role, schema, folders in zip(VIEW_PARTS, schemas, (paths[0], sum(paths[1:], []))):
             part = replace(self.table, name=f"{self.table.name}__{role}")
             self._warehouse.register(part, schema, self._location(folders))
             names[role] = self._warehouse.full_name(part.name)
@@ -266,7 +266,7 @@ class StoredTable:
         else:
             order = self.table.sort_by
             (rows.sortWithinPartitions(order) if order else rows).write.parquet(place.path)
-        n_bytes = sum(place.data_file_sizes())
+        n_bytes = place.size()
         return Layer([place.name], n_bytes, n_buckets if n_bytes else 1)
 
     def _buckets_for(self, layers: Sequence[Layer]) -> int:

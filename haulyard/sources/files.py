@@ -62,20 +62,20 @@ class Folder:
         entries = self._system.listStatus(self._location) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def data_files(self) -> list[tuple[str, int, int]]:
-        """The path, bytes and modification time of each file that is not hidden, at any depth."""
-        files, pending = [], [self._location]
+    def size(self) -> int:
+        """The bytes of all files, at any depth."""
+        return self._system.getContentSummary(self._location).getLength()
+
+    def data_file_sizes(self) -> list[int]:
+        """The bytes of each Parquet file, at any depth."""
+        sizes, pending = [], [self._location]
         while pending:
             for entry in self._system.listStatus(pending.pop()):
-                path = entry.getPath()
                 if entry.isDirectory():
-                    pending.append(path)
-                elif not path.getName().startswith(("_", ".")):
-                    files.append((path.toString(), entry.getLen(), entry.getModificationTime()))
-        return sorted(files)
-
-    def data_file_sizes(self) -> list[int]:
-        return [n_bytes for _, n_bytes, _ in self.data_files()]
+                    pending.append(entry.getPath())
+                elif entry.getPath().getName().endswith(".parquet"):
+                    sizes.append(entry.getLen())
+        return sizes
 
     def hand_over(self, name: str, target: Folder) -> None:
         """Move one file into another folder."""

@@ -17,7 +17,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulyard.operators.lineage import scratch_folder
-from haulyard.sources.editions import StoredTable
+from haulyard.session import run_together
+from haulyard.sources.editions import VIEW_PARTS, StoredTable
 from haulyard.sources.files import COMPLETE, Folder
 from haulyard.sources.inputs import source_path
 from haulyard.sources.schemas import SOURCE_SCHEMAS
@@ -173,7 +174,8 @@ class Warehouse:
         """Several source tables by name, which are first registered if `data_dir` holds them."""
         if data_dir:
             self.register_sources(data_dir, names)
-        return {name: Source(self.source(name), self._version_of_files(name)) for name in names}
+        versions = run_together(self.spark, [partial(self._version_of_files, n) for n in names])
+        return {name: Source(self.source(name), version) for name, version in zip(names, versions)}
 
     def stored(self, table: Table) -> StoredTable:
         """The editions of a table that is not written by partition."""
@@ -257,8 +259,11 @@ class Warehouse:
         kind = self._kind_of(name)
         if kind == "VIEW":
             self.spark.sql(f"DROP VIEW {name}")
+            for part in (self.full_name(f"{table.name}__{role}") for role in VIEW_PARTS):
+                if self._kind_of(part) == "EXTERNAL":
+                    self.spark.sql(f"DROP TABLE {part}")
         elif kind:
-            if not table.partition_by and self._property(name, "columns") == _digest(columns):
+            if not table.partition_by and self._property(name, "shape") == _digest(columns):
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {place}")
                 return
             # Dropping an external table leaves its files alone.
@@ -268,7 +273,7 @@ class Warehouse:
             f"CREATE TABLE {name} ({columns}) USING parquet "
             f"{partitioning or 'OPTIONS (recursiveFileLookup true)'} LOCATION {place} "
             f"COMMENT {_literal(table.comment)} "
-            f"TBLPROPERTIES (quality {_literal(table.layer)}, columns '{_digest(columns)}')"
+            f"TBLPROPERTIES (quality {_literal(table.layer)}, shape '{_digest(columns)}')"
         )
         if table.partition_by:
             self.spark.catalog.recoverPartitions(name)
@@ -309,7 +314,9 @@ class Warehouse:
         details = {row.col_name: row.data_type for row in described}
         if details.get("Provider") != "parquet" or "Partition Provider" in details:
             return None
-        return _digest(repr(Folder(self.spark, unquote(details["Location"])).data_files()))
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load(unquote(details["Location"]))
+        return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
 
     def _kind_of(self, name: str) -> str | None:
         """Whether the catalog knows a name as an EXTERNAL table, as a VIEW or not at all."""

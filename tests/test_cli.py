@@ -38,6 +38,8 @@ def test_commands_share_the_warehouse_under_one_root(spark, awkward_dir, tmp_pat
 
     main(["ingest", "maintenance", *root], session)
     main(["stream", "open-failures", *root], session)
+    by_time = ["--by", "failure_timestamp"]
+    main(["compact", "maintenance", "open_failures_live", *by_time, *root], session)
     main(["train", *root, *data], session)
     main(["score", *root, *data, "--date", "2025-12-01"], session)
     main(["run", "dim_truck", *root, *data, "--output", str(tmp_path / "out")], session)

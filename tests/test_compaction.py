@@ -67,3 +67,5 @@ def test_compacting_folds_upserts_in_and_their_batch_can_still_be_repeated(spark
         compact(warehouse, days, "day")
         assert_rows(warehouse.read(days), rows.where("id = 3 OR id >= 10").toArrow())
     assert len(warehouse.read(days).inputFiles()) == 2
+    listed = spark.catalog.listTables(warehouse.namespace)
+    assert [(table.name, table.tableType) for table in listed] == [("days", "EXTERNAL")]
