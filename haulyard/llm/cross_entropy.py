@@ -50,6 +50,9 @@ def score_cross_entropy(
     Without any target, the target model is uniform. A null id is no target, and rows with the
     same id and text count as one document. `block_bytes` bounds a task's memory and has no effect
     on the scores.
+
+    Texts of any length are taken whole, and an empty table gives no rows. Input columns pass
+    through, whatever their names, unless a result column has the same.
     """
     if order < 1 or not 0 < interpolation < 1:
         raise ValueError("The order must be positive and the interpolation between 0 and 1")

@@ -56,6 +56,9 @@ def find_benchmark_items(
 
     Documents are never shuffled. The benchmark is indexed in blocks that are checked against
     `max_index_bytes`, and each block is sent to the tasks for one pass over the documents.
+
+    Texts of any length are taken whole, and an empty table gives no rows. Input columns pass
+    through, whatever their names, unless a result column has the same.
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1):
         raise ValueError("The threshold and the miss rate must be shares above 0")

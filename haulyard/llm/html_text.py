@@ -40,6 +40,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     applied. Navigation and footers are visible, so they stay. Broken markup is repaired and never
     raises an error. A null page gives null, one without visible text gives an empty text, and
     repeated rows are each rendered. Each page is rendered whole and nothing is shuffled.
+
+    Texts of any length are taken whole, and an empty table gives no rows. Input columns pass
+    through, whatever their names, unless a result column has the same.
     """
 
     def render_all(batch: pa.Array) -> pa.Array:

@@ -25,6 +25,9 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     is left alone. Rows with the same id and text are one document and get the same result.
 
     Windows are shuffled as hashes and counted before the shuffle; texts are shuffled once.
+
+    Texts of any length are taken whole, and an empty table gives no rows. Input columns pass
+    through, whatever their names, unless a result column has the same.
     """
     if window_lines < 1:
         raise ValueError("A window needs at least one line")

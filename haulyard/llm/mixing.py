@@ -42,6 +42,9 @@ def plan_mix(
     together like one larger document. The result depends only on the rows and `seed`.
 
     Only sizes and ranks are sorted, in even slices, so no source is ever gathered in one task.
+
+    Texts of any length are taken whole, and an empty table gives no rows. Input columns pass
+    through, whatever their names, unless a result column has the same.
     """
     corpus = Corpus(docs)
     draw = F.xxhash64(F.lit(seed), corpus.id, corpus.digest)

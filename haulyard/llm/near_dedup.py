@@ -116,6 +116,9 @@ def find_near_duplicates(
 
     No task compares more than two blocks of about `block_rows` documents, and the size of the
     blocks has no effect on the result.
+
+    Texts of any length are taken whole, and an empty table gives no rows. Input columns pass
+    through, whatever their names, unless a result column has the same.
     """
     corpus = Corpus(docs)
     component_id = F.nullif(F.col("first.id"), F.lit(NULL_ID))

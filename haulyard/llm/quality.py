@@ -167,6 +167,9 @@ def apply_rules(
     of the rules, so only `rejected_by` can differ between runs. A null text is judged as an empty
     one, a rule that gives null does not reject, and repeated rows get the same verdict. An empty
     table gives no rows. Only the sample is shuffled.
+
+    Texts of any length are taken whole, and an empty table gives no rows. Input columns pass
+    through, whatever their names, unless a result column has the same.
     """
     if len({rule.name for rule in rules}) < len(rules):
         raise ValueError("Every rule needs a name of its own")

@@ -34,6 +34,9 @@ def assign_shards(docs: DataFrame, max_bytes: int = 64 << 20, seed: int = 0) ->
     onto overflow pages, whose number follows the bits. An empty table has no shards.
 
     The directory is built from byte totals per prefix and has a few rows per shard.
+
+    Texts of any length are taken whole, and an empty table gives no rows. Input columns pass
+    through, whatever their names, unless a result column has the same.
     """
     if max_bytes < 1:
         raise ValueError("A shard must hold at least one byte")

@@ -53,6 +53,9 @@ def remove_repeated_substrings(
     and stays null. Rows with the same id and text are copies of which none is earlier: they get
     the same result, and lose their text to each other only without `keep_first`. A task sorts
     about `bucket_windows` suffixes at a time, which has no effect on the result.
+
+    Texts of any length are taken whole, and an empty table gives no rows. Input columns pass
+    through, whatever their names, unless a result column has the same.
     """
     if min_bytes < 1:
         raise ValueError("A repeated string needs at least one byte")

@@ -45,6 +45,9 @@ def count_tokens(
     token. A null or empty text has 0 tokens, bytes that are not UTF-8 count as U+FFFD, and
     repeated rows are each counted. Working memory is bounded by `chunk_chars`, or by the longest
     single word if that is longer. Nothing is shuffled.
+
+    Texts of any length are taken whole, and an empty table gives no rows. Input columns pass
+    through, whatever their names, unless a result column has the same.
     """
     if not 0 < overlap_chars < chunk_chars:
         raise ValueError("The overlap must be positive and shorter than a chunk")
