@@ -41,7 +41,8 @@ def build_session(
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent jobs at once, so that the tail of one does not idle the cluster."""
-    inherit = inheritable_thread_target(spark)
+    # Each job needs its own copy of the thread's properties, where Spark notes the running query.
+    targets = [inheritable_thread_target(spark)(job) for job in jobs]
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(copy_context().run, inherit(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [job.result() for job in running]
