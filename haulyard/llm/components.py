@@ -19,7 +19,7 @@ Linker = Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]
 def connected_components(links: DataFrame) -> DataFrame:
     """From links between a `node` and a smaller `root`, the smallest `root` that each node reaches.
 
-    The smallest node of a component has no row. In each round, every node skips to its smallest
+    The smallest node of a component has no row. In each pass, every node skips to its smallest
     neighbour's smallest neighbour and hands its other links on, so paths halve. All steps are
     aggregations and many-to-one joins, which spread even a component with most of the nodes.
     """

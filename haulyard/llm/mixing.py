@@ -19,6 +19,8 @@ from haulyard.operators.lineage import materialize
 from haulyard.operators.ordered import POSITION, SLICE, sorted_slices, with_row_number
 
 _RANDOM_BITS = 52
+# Not 0, so that the documents without a priority still have a random order among themselves.
+_LOWEST_PRIORITY = 1e-100
 
 
 def plan_mix(
@@ -52,7 +54,7 @@ def plan_mix(
     preference = corpus[priority].cast("double") if priority else F.log1p("size")
     rows = corpus.rows.withColumns(
         {"source": corpus["source"], "size": count_words(corpus.text), "uniform": uniform}
-    ).withColumn("priority", F.greatest(F.nanvl(preference, F.lit(0.0)), F.lit(0.0)))
+    ).withColumn("priority", F.greatest(F.nanvl(preference, F.lit(0.0)), F.lit(_LOWEST_PRIORITY)))
 
     sizes = materialize(rows.select("source", "size", "uniform", "priority"))
     quotas = _quotas(sizes, weights, share, max_copies)

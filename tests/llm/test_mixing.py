@@ -43,6 +43,12 @@ def test_inclusion_odds_follow_the_priorities_after_the_certain_copies(spread_sp
     assert list(planned.groupby("liking").copies.mean()) == pytest.approx([1.25, 1.75], abs=0.03)
 
 
+def test_documents_without_a_priority_fill_only_what_the_others_leave(spark):
+    docs = corpus(spark, a=1_000).withColumn("liking", F.expr("IF(doc_id < 20, 1, NULL)"))
+    planned = plan_mix(docs, repeating_weights(docs, [1]), share=0.5, priority="liking")
+    assert_rows(planned.groupBy("liking").agg(F.sum("copies")), [(1, 20), (None, 30)])
+
+
 def test_the_job_comes_near_every_target_and_reruns_agree(spark, spread_spark, corpus_dir):
     result = jobs.source_mix(spark, corpus_dir).toArrow()
     assert_rows(jobs.source_mix(spread_spark, corpus_dir), result)
