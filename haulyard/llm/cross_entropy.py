@@ -4,9 +4,8 @@ Two n-gram models are counted, one on the target documents and one on all docume
 everything else: tokens, order, interpolation, and one vocabulary of all words of the corpus.
 
 Neither model fits on one machine, and nothing is pruned to make it fit. The documents are dealt
-into blocks and the n-grams, by their hashes, into shards. Each block sends its distinct n-grams
-with their counts to their shards, so a frequent n-gram costs one entry per block. Each shard adds
-them up and answers with the totals in the order of asking, from which the block scores its texts.
+into blocks. Each block counts its own n-grams, learns their totals in the whole corpus through
+`count_exchange`, and scores its texts from those.
 """
 
 from __future__ import annotations
@@ -21,12 +20,10 @@ from pyspark.sql import functions as F
 
 from haulyard.llm.arrays import Ragged, changes, distinct_documents, hash_words, ngrams, portions
 from haulyard.llm.corpus import KEY_SCHEMA, Corpus, dealt_evenly
-from haulyard.llm.varints import pack, unpack
+from haulyard.llm.count_exchange import HASH_BITS, REQUESTS, Tier, answer, plan_tiers, read_totals
 from haulyard.operators.joins import join_summary
 from haulyard.operators.lineage import materialize
 
-# Among a trillion distinct n-grams, about one in 70,000 shares its counts with another.
-_HASH_BITS = 56
 _END_OF_TEXT = 1 << 63
 _SENTENCE_MARKS = ".,;:!?\"'()"
 
@@ -39,6 +36,7 @@ def score_cross_entropy(
     order: int = 2,
     interpolation: float = 0.7,
     block_bytes: int = 8 << 20,
+    fan_in: int = 4_096,
 ) -> DataFrame:
     """Add `n_tokens`, both models' mean loss per token in bits, and their difference `score`.
 
@@ -48,19 +46,22 @@ def score_cross_entropy(
     the rest, or all if its context is unseen, to the order below, down to a uniform distribution.
     A document's own counts are left out when it is scored, so being a target earns it nothing.
     Without any target, the target model is uniform. A null id is no target, and rows with the
-    same id and text count as one document. `block_bytes` bounds a task's memory and has no effect
-    on the scores.
+    same id and text count as one document. `block_bytes` bounds a task's memory, and `fan_in` the
+    partial counts that one task adds up; neither has any effect on the scores. With the defaults,
+    two tiers of such sums cover 128 TiB.
 
     Texts of any length are taken whole, and an empty table gives no rows. Input columns pass
     through, whatever their names, unless a result column has the same.
     """
     if order < 1 or not 0 < interpolation < 1:
         raise ValueError("The order must be positive and the interpolation between 0 and 1")
+    if fan_in < 2:
+        raise ValueError("A task must add up at least two partial counts")
     corpus = Corpus(docs)
     texts = corpus.texts()
     n_bytes, n_words = _corpus_size(texts)
     n_blocks = n_bytes // block_bytes + 1
-    n_shards = n_blocks * order
+    tiers = plan_tiers(n_blocks, order, fan_in)
     block = F.pmod(F.xxhash64("id", "digest"), F.lit(n_blocks)).cast("int").alias("block")
 
     wanted = target_ids.select(F.col("doc_id").cast("long").alias("id")).distinct()
@@ -70,18 +71,15 @@ def score_cross_entropy(
     blocks = dealt_evenly(thinned.select("*", block), "block", n_blocks)
 
     requests = blocks.cogroup(dealt_evenly(targets, "block", n_blocks)).applyInArrow(
-        lambda rows, marks: _Block(rows, marks["id"], order).requests(n_shards),
-        "block int, shard int, ngrams binary, counts binary",
-    )
-    answers = dealt_evenly(requests, "shard", n_shards).applyInArrow(
-        lambda asked: _answers(asked), "block int, shard int, totals binary"
+        lambda rows, marks: _Block(rows, marks["id"], order).requests(tiers[0]), REQUESTS
     )
+    answers = answer(requests, tiers).withColumnRenamed("sender", "block")
     known = answers.unionByName(targets, allowMissingColumns=True)
 
     def score(rows: pa.Table, news: pa.Table) -> pa.Table:
-        totals = news.filter(pc.is_valid(news["shard"])).sort_by("shard")["totals"]
+        totals = read_totals(news.filter(pc.is_valid(news["shard"])))
         scored = _Block(rows, news["id"].drop_null(), order)
-        return scored.losses(unpack(totals).values.reshape(-1, 2), interpolation, n_words + 1)
+        return scored.losses(totals, interpolation, n_words + 1)
 
     scores = blocks.cogroup(dealt_evenly(known, "block", n_blocks)).applyInArrow(score, _SCORES)
     return corpus.result(
@@ -116,29 +114,6 @@ def _corpus_size(texts: DataFrame) -> tuple[int, int]:
     return n_bytes or 0, n_words
 
 
-def _paired(in_target: np.ndarray, in_all: np.ndarray) -> np.ndarray:
-    """Two counts as one number, their place in a triangle: the first never exceeds the second."""
-    return in_all * (in_all + 1) // 2 + in_target
-
-
-def _unpaired(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    in_all = np.sqrt(2.0 * pairs).astype(np.uint64)
-    in_all -= _paired(0, in_all) > pairs
-    return pairs - _paired(0, in_all), in_all
-
-
-def _answers(asked: pa.Table) -> pa.Table:
-    """For each n-gram of each request to a shard, its total in the target and in all documents."""
-    steps = unpack(asked["ngrams"])
-    running = np.cumsum(steps.values)
-    running -= np.repeat(running[steps.starts] - steps.values[steps.starts], steps.lengths)
-    codes = np.unique(running, return_inverse=True)[1]
-    counts = _unpaired(unpack(asked["counts"]).values)
-    totals = np.stack([np.bincount(codes, part)[codes] for part in counts], axis=1)
-    packed = pack(Ragged(totals.ravel(), 2 * steps.lengths))
-    return pa.table({"block": asked["block"], "shard": asked["shard"], "totals": packed})
-
-
 class _Block:
     """The tokens of a block's documents, and which of its distinct n-grams ends at each token."""
 
@@ -151,7 +126,7 @@ class _Block:
         self._in_target = np.repeat(is_target, self._tokens.lengths)
         # The n-gram of no tokens ends at every token, so its count is the size of a model.
         grams = np.stack([0 * self._tokens.values, *ngrams(self._tokens, order)])
-        grams >>= 64 - _HASH_BITS
+        grams >>= 64 - HASH_BITS
         ranking = np.argsort(grams, axis=None)
         ordered = grams.ravel()[ranking]
         fresh = changes(ordered)
@@ -159,23 +134,11 @@ class _Block:
         self._codes = np.empty(grams.shape, np.int32)
         self._codes.ravel()[ranking] = np.cumsum(fresh, dtype=np.int32) - 1
 
-    def requests(self, n_shards: int) -> pa.Table:
-        """One row per shard, with the steps between its ascending hashes and their counts."""
+    def requests(self, tier: Tier) -> pa.Table:
+        """The counts of its n-grams in its target documents and in all, for a tier's shards."""
         in_target = np.bincount(self._codes[:, self._in_target].ravel(), None, len(self._hashes))
-        counts = _paired(in_target, np.bincount(self._codes.ravel()))
-        shards = self._hashes // ((1 << _HASH_BITS) // n_shards + 1)
-        firsts = np.flatnonzero(changes(shards))
-        lengths = np.diff(firsts, append=len(shards))
-        steps = self._hashes - np.roll(self._hashes, 1)
-        steps[firsts] = self._hashes[firsts]
-        return pa.table(
-            {
-                "block": pa.repeat(self._rows["block"][0], len(firsts)),
-                "shard": shards[firsts].astype(np.int32),
-                "ngrams": pack(Ragged(steps, lengths)),
-                "counts": pack(Ragged(counts, lengths)),
-            }
-        )
+        counts = np.column_stack([in_target, np.bincount(self._codes.ravel())])
+        return tier.requests(self._rows["block"][0].as_py(), self._hashes, counts)
 
     def losses(self, totals: np.ndarray, interpolation: float, vocabulary: int) -> pa.Table:
         """Each document's mean losses, given both models' totals for each distinct n-gram."""

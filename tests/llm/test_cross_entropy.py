@@ -12,6 +12,7 @@ import pytest
 
 from haulyard.llm import jobs
 from haulyard.llm.arrays import Ragged
+from haulyard.llm.count_exchange import HASH_BITS, plan_tiers
 from haulyard.llm.cross_entropy import score_cross_entropy
 from haulyard.llm.varints import pack, unpack
 from tests.llm.samples import by_id, documents, stored_texts, words_of
@@ -55,10 +56,11 @@ def losses(scored):
 
 
 @pytest.mark.parametrize(
-    "order, n_targets, block_bytes", [(1, 10, 1 << 20), (2, 0, 1 << 20), (3, 15, 400)]
+    "order, n_targets, block_bytes, fan_in",
+    [(1, 10, 1 << 20, 100), (2, 0, 1 << 20, 100), (3, 15, 400, 100), (2, 15, 400, 3)],
 )
-def test_scores_do_not_depend_on_blocks_or_repeated_rows(
-    spread_spark, order, n_targets, block_bytes
+def test_scores_do_not_depend_on_blocks_tiers_or_repeated_rows(
+    spread_spark, order, n_targets, block_bytes, fan_in
 ):
     dice = random.Random(order)
     texts = [" ".join(dice.choices(["a", "b,", "B", "(b)", "é", "…", "."], k=n)) for n in range(40)]
@@ -66,9 +68,8 @@ def test_scores_do_not_depend_on_blocks_or_repeated_rows(
     targets = set(dice.sample(range(len(texts)), n_targets))
     docs = documents(spread_spark, texts)
     twice = docs.union(docs)
-    scored = score_cross_entropy(
-        twice, twice.where(twice.doc_id.isin(targets)), order, block_bytes=block_bytes
-    )
+    wanted = twice.where(twice.doc_id.isin(targets))
+    scored = score_cross_entropy(twice, wanted, order, block_bytes=block_bytes, fan_in=fan_in)
     np.testing.assert_allclose(losses(scored)[::2], brute_force(texts, targets, order))
 
 
@@ -88,6 +89,17 @@ def test_held_out_good_documents_score_lower_than_poor_ones(spark, sample_dir):
     assert (good[:, None] < poor).mean() > 0.7
 
 
+@pytest.mark.parametrize("n_blocks, n_tiers", [(1, 1), (10, 1), (11, 2), (100, 2), (777, 3)])
+@pytest.mark.parametrize("ngram", [0, 2**HASH_BITS // 3, 2**HASH_BITS - 1])
+def test_an_ngram_of_all_blocks_reaches_one_shard_and_crowds_none(n_blocks, n_tiers, ngram):
+    tiers, senders = plan_tiers(n_blocks, 2, fan_in=10), range(n_blocks)
+    entry = np.array([ngram], np.uint64), np.ones((1, 2))
+    for tier in tiers:
+        senders = Counter(tier.requests(sender, *entry)["shard"][0].as_py() for sender in senders)
+        assert max(senders.values()) <= 10 and max(senders) < tier.n_shards
+    assert (len(tiers), len(senders)) == (n_tiers, 1)
+
+
 def test_integers_survive_packing():
     values = np.array([0, 127, 128, 2**14, 2**56 - 1, 2**63, 2**64 - 1], np.uint64)
     packed = pack(Ragged(values, np.array([2, 1, 4])))
