@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from haulyard.llm.arrays import (
     ranges,
     shingles,
 )
-from haulyard.llm.corpus import Corpus
+from haulyard.llm.corpus import KEY, Corpus
 from haulyard.operators.lineage import materialize
 
 _LEAKS_TYPE = "array<struct<item_id: long, containment: double>>"
@@ -54,8 +55,9 @@ def find_benchmark_items(
     or have no words match nothing, on either side. Repeated items count once, repeated documents
     are each reported, and an empty benchmark leaves all documents clean.
 
-    Documents are never shuffled. The benchmark is indexed in blocks that are checked against
-    `max_index_bytes`, and each block is sent to the tasks for one pass over the documents.
+    The benchmark is indexed in blocks that are checked against `max_index_bytes`, and each block
+    is sent to the tasks for one pass over the documents. A single block needs no shuffle of them.
+    Further passes store only the leaks that they find, which are joined to the documents once.
 
     Texts of any length are taken whole, and an empty table gives no rows. Input columns pass
     through, whatever their names, unless a result column has the same.
@@ -63,16 +65,26 @@ def find_benchmark_items(
     if not (0 < threshold <= 1 and 0 < miss_rate < 1):
         raise ValueError("The threshold and the miss rate must be shares above 0")
     corpus = Corpus(docs)
-    rows = corpus.rows.withColumn("leaks", F.array().cast(_LEAKS_TYPE))
-    for number, items in enumerate(_blocks(benchmark, max_index_bytes)):
-        index = _ItemIndex(items, threshold, shingle_words, miss_rate)
-        found = _search(index, F.make_valid_utf8(corpus.text))
-        rows = (materialize(rows) if number else rows).withColumn("leaks", F.concat("leaks", found))
-    return corpus.result(rows, contaminated=F.size("leaks") > 0, leaks=F.sort_array("leaks"))
 
+    def search(items: DataFrame) -> Column:
+        index = _ItemIndex(items.toArrow(), threshold, shingle_words, miss_rate)
+        return _search(index, F.make_valid_utf8(corpus.text))
 
-def _blocks(benchmark: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
-    """The items in blocks that each fit the limit or hold a single item."""
+    def stored_leaks(items: DataFrame) -> DataFrame:
+        return materialize(corpus.keyed().select(*KEY, F.explode(search(items)).alias("leak")))
+
+    first, *further = _blocks(benchmark, max_index_bytes)
+    rows, leaks = corpus.rows, search(first)
+    if further:
+        found = reduce(DataFrame.unionByName, map(stored_leaks, further))
+        rows = corpus.attach(found.groupBy(*KEY).agg(F.collect_set("leak").alias("further")))
+        leaks = F.concat(leaks, F.coalesce("further", F.array().cast(_LEAKS_TYPE)))
+    rows = rows.withColumn("leaks", F.sort_array(F.array_distinct(leaks)))
+    return corpus.result(rows, contaminated=F.size("leaks") > 0, leaks="leaks")
+
+
+def _blocks(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
+    """The items in one or more blocks that each fit the limit or hold a single item."""
     items = (
         benchmark.where("text IS NOT NULL")
         .select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
@@ -84,7 +96,7 @@ def _blocks(benchmark: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
         blocks = dict(items.groupBy(block).agg(fits).collect())
         if all(blocks.values()):
             break
-    return (items.where(block == number).toArrow() for number in sorted(blocks))
+    return [items.where(block == number) for number in sorted(blocks)] or [items]
 
 
 def _search(index: _ItemIndex, text: Column) -> Column:

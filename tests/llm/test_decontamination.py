@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+from unittest.mock import patch
 
 import pytest
 
 from haulyard.llm import jobs
 from haulyard.llm.decontamination import find_benchmark_items, signature_length
+from haulyard.operators.lineage import materialize
 from tests.llm.samples import by_id, documents, prose, stored_texts, words_of
 from tests.support import frame, physical_plan
 
@@ -58,6 +60,18 @@ def test_whole_partial_and_scattered_items_of_all_sizes(spark, threshold, index_
     assert by_id(found, "leaks") == brute_force(texts, items, threshold)
 
 
+def test_a_benchmark_in_many_blocks_stores_only_leaks_and_keeps_repeated_rows(spread_spark):
+    items = [prose(f"item{n}", 20) for n in range(4)]
+    texts = [prose(1), " ".join(items), f"{prose(2)} {items[2]}", None]
+    docs = documents(spread_spark, texts)
+    benchmark = frame(spread_spark, [*enumerate(items)], BENCHMARK)
+    with patch("haulyard.llm.decontamination.materialize", wraps=materialize) as store:
+        found = find_benchmark_items(docs.union(docs), benchmark, max_index_bytes=1)
+    assert [call.args[0].columns for call in store.mock_calls] == [["id", "digest", "leak"]] * 3
+    leaks = by_id(found, "leaks")
+    assert leaks[::2] == leaks[1::2] == brute_force(texts, items, 0.5)
+
+
 def test_an_empty_benchmark_leaves_all_documents_clean(spark):
     found = find_benchmark_items(documents(spark, [prose(1), None]), frame(spark, [], BENCHMARK))
     assert by_id(found, "contaminated", "leaks") == [(False, [])] * 2
