@@ -4,11 +4,11 @@ A tokenizer needs about a hundred times a text's size in memory, so a huge text
 overlapping chunks. Both ends of a chunk may be encoded wrongly, as the cut hides their context.
 Two chunks are therefore spliced only at a boundary that is proven stable:
 
-- the pre-tokenizer starts a word there in both chunks, so no merge can cross it;
+- the encoder starts a word there in both chunks, so no merge can cross it;
 - the left chunk, which is right up to near its end, has seen enough text after it to be sure;
 - both chunks give the word after it the same tokens at the same offsets.
 
-A pre-tokenizer scans from left to right without memory, so from such a boundary on, the right
+Words are found from left to right without memory, so from such a boundary on, the right
 chunk is what the whole text would give. If the overlap holds none, it is doubled.
 """
 
@@ -23,14 +23,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-from haulyard.llm.arrays import bytes_of, changes, portions
+from haulyard.llm.arrays import bytes_of, portions
 from haulyard.llm.corpus import Corpus
+from haulyard.llm.encoders import Encoder, read_encoder
 
-# How many characters past a word a split pattern may read, as for the contraction 'll.
-_PATTERN_LOOKAHEAD = 4
 _ENCODED_TOGETHER_BYTES = 1 << 16
 _COUNTED_TOGETHER_BYTES = 16 << 20
 
@@ -40,27 +37,27 @@ def count_tokens(
 ) -> DataFrame:
     """Add `n_tokens`: what the tokenizer file gives for the whole text in one call.
 
-    `tokenizer_path` is a JSON file of the `tokenizers` library; only the application reads it. No
-    tokens are added, nothing is truncated or padded, and a special string in a text counts as its
-    token. A null or empty text has 0 tokens, bytes that are not UTF-8 count as U+FFFD, and
-    repeated rows are each counted. Working memory is bounded by `chunk_chars`, or by the longest
-    single word if that is longer. Nothing is shuffled.
+    `tokenizer_path` is a `.json` file of the `tokenizers` library or a SentencePiece `.model`; only
+    the application reads it. No tokens are added, nothing is truncated or padded, and a special
+    string in a text is treated as its library does by default. A null or empty text has 0 tokens,
+    bytes that are not UTF-8 count as U+FFFD, and repeated rows are each counted. Working memory is
+    bounded by `chunk_chars`, or by the longest single word if that is longer. Nothing is shuffled.
 
     Texts of any length are taken whole, and an empty table gives no rows. Input columns pass
     through, whatever their names, unless a result column has the same.
     """
     if not 0 < overlap_chars < chunk_chars:
         raise ValueError("The overlap must be positive and shorter than a chunk")
-    definition = load_tokenizer(tokenizer_path).to_str()
+    build_encoder = read_encoder(tokenizer_path)
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition)
+        encoder = build_encoder()
         for batch in batches:
             counts = np.zeros(len(batch), np.int64)
             for portion in portions(batch, _COUNTED_TOGETHER_BYTES):
-                counts[portion] = _counts(tokenizer, batch[portion], chunk_chars, overlap_chars)
+                counts[portion] = _counts(encoder, batch[portion], chunk_chars, overlap_chars)
             yield pa.array(counts)
 
     corpus = Corpus(docs)
@@ -68,28 +65,19 @@ def count_tokens(
     return corpus.result(corpus.rows, n_tokens=n_tokens)
 
 
-def load_tokenizer(path: str) -> Tokenizer:
-    """The tokenizer of a file, without the steps that cut, pad or frame a text."""
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.post_processor = None
-    return tokenizer
-
-
-def _counts(tokenizer: Tokenizer, texts: pa.Array, chunk: int, overlap: int) -> np.ndarray:
+def _counts(encoder: Encoder, texts: pa.Array, chunk: int, overlap: int) -> np.ndarray:
     counts = np.zeros(len(texts), np.int64)
     fits = pc.utf8_length(texts).to_numpy() <= chunk
-    counts[fits] = count_short_texts(tokenizer, texts.filter(fits))
+    counts[fits] = count_short_texts(encoder, texts.filter(fits))
     for row in np.flatnonzero(~fits):
-        counts[row] = sum(map(len, encode_in_chunks(tokenizer, texts[row].as_py(), chunk, overlap)))
+        counts[row] = sum(map(len, encode_in_chunks(encoder, texts[row].as_py(), chunk, overlap)))
     return counts
 
 
-def count_short_texts(tokenizer: Tokenizer, texts: pa.Array) -> np.ndarray:
+def count_short_texts(encoder: Encoder, texts: pa.Array) -> np.ndarray:
     """The tokens of texts that each fit in a chunk. If that is safe, a word is encoded once."""
-    if not _breaks_before_spaces(tokenizer):
-        return _encoded_lengths(tokenizer, texts)
+    if not encoder.breaks_before_spaces:
+        return _encoded_lengths(encoder, texts)
     data = bytes_of(texts)
     before, here = data.values[:-1], data.values[1:]
     is_cut = np.ones(len(data.values) + 1, bool)
@@ -98,44 +86,30 @@ def count_short_texts(tokenizer: Tokenizer, texts: pa.Array) -> np.ndarray:
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data.values)]
     words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-    lengths = _encoded_lengths(tokenizer, words.dictionary)[words.indices.to_numpy()]
+    lengths = _encoded_lengths(encoder, words.dictionary)[words.indices.to_numpy()]
     return np.diff(np.append(0, np.cumsum(lengths))[np.searchsorted(cuts, data.stops)], prepend=0)
 
 
-def _breaks_before_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether a space after a printing character always begins a word that depends on no other."""
-    splitter, specials = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, ByteLevel)
-        and splitter.use_regex
-        and not any(token.rstrip or " " in token.content for token in specials)
-    )
-
-
-def _encoded_lengths(tokenizer: Tokenizer, texts: pa.Array) -> np.ndarray:
+def _encoded_lengths(encoder: Encoder, texts: pa.Array) -> np.ndarray:
     batches = (texts[portion].to_pylist() for portion in portions(texts, _ENCODED_TOGETHER_BYTES))
-    encodings = (tokenizer.encode_batch_fast(batch, add_special_tokens=False) for batch in batches)
-    return np.fromiter(map(len, chain.from_iterable(encodings)), np.int64, len(texts))
+    return np.fromiter(chain.from_iterable(map(encoder.lengths, batches)), np.int64, len(texts))
 
 
 def encode_in_chunks(
-    tokenizer: Tokenizer, text: str, chunk_chars: int, overlap_chars: int
+    encoder: Encoder, text: str, chunk_chars: int, overlap_chars: int
 ) -> Iterator[np.ndarray]:
     """The token ids of a text, in pieces that together equal its encoding in one call."""
-    specials = (len(token.content) for token in tokenizer.get_added_tokens_decoder().values())
-    unsure = max(specials, default=0) + _PATTERN_LOOKAHEAD
-    left, done = _Chunk(tokenizer, text, 0, chunk_chars), 0
+    left, done = _Chunk(encoder, text, 0, chunk_chars), 0
     while left.stop < len(text):
         cut, overlap = max(left.stop - overlap_chars, done), overlap_chars
         while left.stop < len(text):
-            right = _Chunk(tokenizer, text, cut, left.stop + chunk_chars - overlap_chars)
-            boundary = _stable_boundary(left, right, left.stop - unsure)
+            right = _Chunk(encoder, text, cut, left.stop + chunk_chars - overlap_chars)
+            boundary = _stable_boundary(left, right, left.stop - encoder.lookahead)
             if boundary is not None:
                 yield left.between(done, boundary)[:, 0]
                 left, done = right, boundary
                 break
-            left = _Chunk(tokenizer, text, left.start, left.stop + overlap)
+            left = _Chunk(encoder, text, left.start, left.stop + overlap)
             overlap *= 2
     yield left.between(done, len(text))[:, 0]
 
@@ -143,13 +117,11 @@ def encode_in_chunks(
 class _Chunk:
     """The encoding of `text[start:stop]`, with offsets into the whole text."""
 
-    def __init__(self, tokenizer: Tokenizer, text: str, start: int, stop: int):
-        encoding = tokenizer.encode(text[start:stop], add_special_tokens=False)
-        offsets = np.fromiter(chain.from_iterable(encoding.offsets), np.int64).reshape(-1, 2)
-        offsets += start
+    def __init__(self, encoder: Encoder, text: str, start: int, stop: int):
         self.start, self.stop = start, stop
-        self.tokens = np.column_stack([np.array(encoding.ids, np.int64), offsets])
-        self.word_starts = offsets[changes(np.array(encoding.word_ids)), 0]
+        self.tokens, begins_word = encoder.encode(text[start:stop])
+        self.tokens[:, 1:] += start
+        self.word_starts = self.tokens[begins_word, 1]
 
     def between(self, start: int, stop: int) -> np.ndarray:
         """The id, start and stop of each token that starts in a range."""

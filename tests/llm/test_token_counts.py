@@ -2,69 +2,91 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from haulyard.llm import jobs
-from haulyard.llm.token_counts import (
-    count_short_texts,
-    count_tokens,
-    encode_in_chunks,
-    load_tokenizer,
-)
+from haulyard.llm.encoders import read_encoder
+from haulyard.llm.token_counts import count_short_texts, count_tokens, encode_in_chunks
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, stored_texts, tokenizer_file
 
 # Made-up fragments that a cut can break: specials, contractions, runs and multi-byte characters.
 FRAGMENTS = [
     *("<|endoftext|>", "<|endof", "'ll", "'", "re", "the", "a" * 40, "1234", "!!", "İ", "é"),
-    *(" ", " ", " " * 30, "\n", "\r\n", " ", "😀", "漢字"),
+    *(" ", " ", " " * 30, "\n", "\r\n", " ", "😀", "漢字", "▁", "<s>"),
 ]
 
 
-@pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
-def tokenizer(request):
-    return load_tokenizer(tokenizer_file(request.param))
+@pytest.fixture(
+    scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
+)
+def path(request):
+    return tokenizer_file(request.param)
+
+
+@pytest.fixture(scope="module")
+def encoder(path):
+    return read_encoder(path)()
 
 
-def counts(texts):
-    tokenizer = load_tokenizer(tokenizer_file())
-    return [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
+@cache
+def library_ids(path):
+    """A function that encodes a whole text in one call to the file's own library."""
+    if path.endswith(".model"):
+        return SentencePieceProcessor(model_file=path).encode
+    tokenizer = Tokenizer.from_file(path)
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def counts(path, texts):
+    return [len(library_ids(path)(text or "")) for text in texts]
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(
     st.lists(st.sampled_from(FRAGMENTS), min_size=20, max_size=90), st.integers(1, 50), st.data()
 )
-def test_spliced_chunks_equal_the_whole_encoding(tokenizer, fragments, overlap, data):
+def test_spliced_chunks_equal_the_whole_encoding(path, encoder, fragments, overlap, data):
     text = "".join(fragments)
-    pieces = encode_in_chunks(tokenizer, text, overlap + data.draw(st.integers(1, 40)), overlap)
-    assert np.concatenate(list(pieces)).tolist() == tokenizer.encode(text).ids
+    pieces = encode_in_chunks(encoder, text, overlap + data.draw(st.integers(1, 40)), overlap)
+    assert np.concatenate(list(pieces)).tolist() == library_ids(path)(text)
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join)))
-def test_texts_counted_together_count_as_each_alone(tokenizer, texts):
-    found = count_short_texts(tokenizer, pa.array(texts, pa.string()))
-    assert found.tolist() == [len(tokenizer.encode(text)) for text in texts]
+def test_texts_counted_together_count_as_each_alone(path, encoder, texts):
+    found = count_short_texts(encoder, pa.array(texts, pa.string()))
+    assert found.tolist() == counts(path, texts)
 
 
-def test_the_overlap_widens_past_a_word_longer_than_a_chunk(tokenizer):
+def test_the_overlap_widens_past_a_word_longer_than_a_chunk(path, encoder):
     text = f"{prose(1, 100)} {'ab' * 900} {prose(2, 1_000)}"
-    pieces = list(encode_in_chunks(tokenizer, text, 200, 40))
-    assert len(pieces) > 6 and np.concatenate(pieces).tolist() == tokenizer.encode(text).ids
+    pieces = list(encode_in_chunks(encoder, text, 200, 40))
+    assert len(pieces) > 6 and np.concatenate(pieces).tolist() == library_ids(path)(text)
 
 
-def test_odd_texts_and_special_strings_are_counted_whole(spark):
+def test_odd_texts_and_special_strings_are_counted_whole(spark, path):
     texts = [*ODD_TEXTS, "<|endoftext|>"]
-    counted = count_tokens(documents(spark, texts), tokenizer_file(), 500, 50)
-    assert by_id(counted, "n_tokens") == counts(texts) and counts(texts)[-1] == 1
+    counted = count_tokens(documents(spark, texts), path, 500, 50)
+    assert by_id(counted, "n_tokens") == counts(path, texts)
+    assert (counts(path, texts)[-1] == 1) == path.endswith(".json")
+
+
+def test_a_file_of_another_kind_is_refused():
+    with pytest.raises(ValueError, match="neither"):
+        read_encoder("ranks.tiktoken")
 
 
 def test_the_job_reports_bytes_tokens_and_overflow(spark, corpus_dir):
     texts = stored_texts(corpus_dir)
-    expected = [(len((text or "").encode()), n, n > 512) for text, n in zip(texts, counts(texts))]
+    n_tokens = counts(tokenizer_file(), texts)
+    expected = [(len((text or "").encode()), n, n > 512) for text, n in zip(texts, n_tokens)]
     counted = jobs.token_counts(spark, corpus_dir)
     assert by_id(counted, "n_bytes", "n_tokens", "over_limit") == expected
