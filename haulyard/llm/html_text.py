@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Iterable
-from itertools import count, zip_longest
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,6 +28,12 @@ _COLUMN_GAP = 2
 # No cell is padded to start further right than this, so one huge cell cannot blow up its table.
 _MAX_COLUMN_START = 240
 _MAX_COLUMN_SPAN = 1_000
+# Values of `display` that begin a line, and elements that stand apart within a line.
+_BLOCK_DISPLAYS = ("block", "flex", "flow-root", "grid", "list-item", "table", "table-row")
+_CONTROLS = ("button", "input")
+
+# A cell's first column, the column after its last, and its lines.
+_PlacedCell = tuple[int, int, list[str]]
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -71,7 +77,7 @@ class _Flow:
 
     def __init__(self, is_visible: bool = True, keeps_space: bool = False, in_list: bool = False):
         self._is_visible, self._keeps_space, self._in_list = is_visible, keeps_space, in_list
-        self._numbers = None
+        self._number, self._step = 0, 0
         self._pieces: list[str] = []
         self._breaks = 0
         self._needs_space = False
@@ -123,6 +129,10 @@ class _Flow:
             self._add_box(self._inner(children, in_list=True), self._marker(element))
         elif tag == "blockquote" or tag in PREFORMATTED:
             self._add_box(self._inner(children), "  " if tag == "blockquote" else "")
+        elif tag in _CONTROLS or style.get("display") == "table-cell":
+            self._needs_space = True
+            self._add_all(children)
+            self._needs_space = True
         else:
             self._add_all(children)
         self._breaks = max(self._breaks, margin)
@@ -131,11 +141,11 @@ class _Flow:
     def _margin(self, element: Element) -> int:
         """How many line breaks stand before and after an element."""
         display = element.style.get("display", "")
-        if display.startswith("inline"):
+        if display.startswith(("inline", "table-cell")):
             return 0
         if element.tag in PARAGRAPHS and not (self._in_list and element.tag in LISTS):
             return 2
-        return int(element.tag in BLOCKS or display in ("block", "flex", "grid"))
+        return int(element.tag in BLOCKS or display in _BLOCK_DISPLAYS)
 
     def _add_box(self, lines: list[str], marker: str) -> None:
         if lines:
@@ -143,20 +153,24 @@ class _Flow:
             self._write("\n".join([marker + lines[0], *indented]))
 
     def _add_list(self, element: Element, items: list[Element | str]) -> None:
-        outer = self._numbers
-        self._numbers = count(element.number("start", 1)) if element.tag == "ol" else None
+        outer = self._number, self._step
+        counts_down = "reversed" in element.attributes
+        n_items = sum(isinstance(item, Element) and item.tag == "li" for item in items)
+        self._number = element.number("start", n_items if counts_down else 1)
+        self._step = (-1 if counts_down else 1) if element.tag == "ol" else 0
         self._add_all(items)
-        self._numbers = outer
+        self._number, self._step = outer
 
     def _marker(self, item: Element) -> str:
-        if self._numbers is None:
+        if not self._step:
             return "* "
-        self._numbers = count(item.number("value", next(self._numbers)))
-        return f"{next(self._numbers)}. "
+        number = item.number("value", self._number)
+        self._number = number + self._step
+        return f"{number}. "
 
     def _add_table(self, table: Element) -> None:
-        """The caption and anything outside the cells come first, then the grid."""
-        rows, strays = [], []
+        """The caption and anything outside the cells come first, then head, bodies and foot."""
+        groups, strays = [("tbody", [])], []
 
         def gather(frame: Element, row: list | None) -> None:
             for child in frame.displayed_children():
@@ -164,21 +178,26 @@ class _Flow:
                 if tag and "visibility" in frame.style:
                     child.style.setdefault("visibility", frame.style["visibility"])
                 if tag == "tr":
+                    _, rows = groups[-1]
                     rows.append([])
                     gather(child, rows[-1])
                 elif tag in ROW_GROUPS:
+                    groups.append((tag, []))
                     gather(child, None)
+                    groups.append(("tbody", []))
                 elif tag in CELLS and row is not None:
                     row.append((child, self._inner([child])))
                 else:
                     strays.append(child)
 
         gather(table, None)
-        self._add_box([*self._inner(strays), *_grid_lines(rows)], "")
+        groups.sort(key=lambda group: ("thead", "tbody", "tfoot").index(group[0]))
+        placed = [row for _, rows in groups for row in _placed_cells(rows)]
+        self._add_box([*self._inner(strays), *_grid_lines(placed)], "")
 
 
-def _grid_lines(rows: list[list[tuple[Element, list[str]]]]) -> list[str]:
-    """Place cells around those that span rows, size the columns, and set the cells side by side."""
+def _placed_cells(rows: list[list[tuple[Element, list[str]]]]) -> list[list[_PlacedCell]]:
+    """Give the cells of one group of rows their columns, around those that span rows."""
     placed, taken_until = [], {}
     for number, row in enumerate(rows):
         placed.append([])
@@ -187,11 +206,15 @@ def _grid_lines(rows: list[list[tuple[Element, list[str]]]]) -> list[str]:
             while taken_until.get(column, (0, 0))[0] > number:
                 column = taken_until[column][1]
             stop = column + min(max(cell.number("colspan", 1), 1), _MAX_COLUMN_SPAN)
-            taken_until[column] = number + cell.number("rowspan", 1), stop
+            taken_until[column] = number + (cell.number("rowspan", 1) or len(rows)), stop
             if lines:
                 placed[-1].append((column, stop, lines))
             column = stop
+    return placed
+
 
+def _grid_lines(placed: list[list[_PlacedCell]]) -> list[str]:
+    """Size the columns, and set the cells of each row side by side."""
     cells = [cell for row in placed for cell in row]
     ending = {edge: [] for edge in sorted({edge for cell in cells for edge in cell[:2]})}
     for column, stop, lines in cells:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Container, Iterator
+from copy import copy
+from itertools import pairwise
 
 
 def _names(text: str) -> frozenset[str]:
@@ -22,6 +24,7 @@ BLOCKS = PARAGRAPHS | _names(
 )
 CELLS = _names("td th")
 ROW_GROUPS = _names("tbody tfoot thead")
+_FORMATTING = _names("a b big code em font i nobr s small strike strong tt u")
 _VOID = _names("area base br col embed frame hr img input link meta param source track wbr")
 _RAW_TEXT = _names("iframe noembed noframes noscript plaintext script style textarea title xmp")
 _NEVER_SHOWN = (_RAW_TEXT - PREFORMATTED) | _names("audio canvas datalist rp svg template video")
@@ -39,7 +42,8 @@ _ITEM_SCOPE = _STRUCTURE - _names("address div p")
 # For a start tag: the open elements that it ends, and those beyond which it does not look.
 _IMPLIED_ENDS = {
     "li": ({"li"}, _ITEM_SCOPE),
-    "a": ({"a"}, _STRUCTURE),
+    "button": ({"button"}, _SCOPE),
+    "table": ({"table"}, _SCOPE),
     "option": ({"option"}, _STRUCTURE),
     "optgroup": ({"optgroup"}, _SCOPE),
     **dict.fromkeys(["dd", "dt"], ({"dd", "dt"}, _ITEM_SCOPE)),
@@ -146,6 +150,8 @@ class _TreeBuilder:
             del self._open[depth + 1 :]
             if tag in CELLS and self._open[-1].tag != "tr":
                 self.start("tr")
+        elif tag == "a":
+            self._end_formatting(tag)
         elif tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
         if tag in BLOCKS:
@@ -161,6 +167,8 @@ class _TreeBuilder:
             self._close({tag}, {"table", "template"})
         elif tag in _NEVER_SHOWN:
             self._close({tag}, ())
+        elif tag in _FORMATTING:
+            self._end_formatting(tag)
         elif tag == "li":
             self._close({tag}, _SCOPE | LISTS)
         elif tag in HEADINGS:
@@ -170,6 +178,20 @@ class _TreeBuilder:
             if not was_open and tag in ("br", "p"):
                 self.append(Element(tag))
 
+    def _end_formatting(self, tag: str) -> None:
+        """Blocks that are still open inside the element move out; it keeps their text so far."""
+        depth = self._find({tag}, _SCOPE)
+        if not depth:
+            return
+        ended = self._open[depth:]
+        del self._open[depth:]
+        blocks = [outer.children.pop() for outer, inner in pairwise(ended) if inner.tag in BLOCKS]
+        for block in blocks:
+            twin = copy(ended[0])
+            twin.children, block.children = block.children, [twin]
+            self.append(block)
+            self._open.append(block)
+
     def _find(self, tags: Container[str], limits: Container[str]) -> int:
         """The depth of the innermost open element of `tags` inside any of `limits`, or 0."""
         for depth in range(len(self._open) - 1, 0, -1):

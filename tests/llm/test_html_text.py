@@ -11,7 +11,9 @@ from hypothesis import strategies as st
 from haulyard.llm import jobs
 from haulyard.llm.html_text import render
 
-TAGS = "a b br caption dd div h1 li ol option p pre select span table tbody td tr ul".split()
+TAGS = (
+    "a b br button caption dd div h1 li ol option p pre select span table tbody td tfoot tr ul"
+).split()
 
 
 @pytest.mark.parametrize(
@@ -38,6 +40,15 @@ TAGS = "a b br caption dd div h1 li ol option p pre select span table tbody td t
         ("<table><tr hidden><td>x<tr style=visibility:collapse><td>y<tr><td>a", "a"),
         ("<details><summary>a</summary>x</details><details open>b</details><dialog>y", "a\nb"),
         ("<template><p>x</template><svg/>a<svg><title>y</title></svg><noscript>z</noscript>", "a"),
+        ("<b hidden><p>x</b>a</p>b", "a\n\nb"),
+        ("<a hidden><div>x<span><p>y<a>a</a></p>b</div>c", "a\n\nb\nc"),
+        ("<table hidden><tr><td>x</td></tr><table><tr><td>a</table>b", "a\n\nb"),
+        ("<table><tfoot><td>foot<tbody><td>body<thead><td>head</table>", "head\nbody\nfoot"),
+        ("<table><tr><td rowspan=0>a<td>b<tr><td>c<tbody><td>d<td>e", "a  b\n   c\nd  e"),
+        ("<ol reversed><li>a<li>b<ul><li>c</ul><li>d</ol>", "3. a\n2. b\n   * c\n1. d"),
+        ("<button hidden>x<button>a</button><button>b</button>c<input>d", "a b c d"),
+        ("<div style=display:table-cell>a</div><div style=display:table-cell>b</div>", "a b"),
+        ("<i style=display:list-item>a</i><i style=display:table-row>b</i>", "a\nb"),
         ("a<script>never closed", "a"),
         ("a<!-- never closed", "a"),
         ("", ""),
@@ -54,7 +65,9 @@ def test_no_order_of_tags_loses_or_repeats_visible_text(tags):
     assert all(text.count(f"[{n}]") == 1 for n in range(len(tags)))
 
 
-@pytest.mark.parametrize("opening", ["<b>", "<div>", "<ul><li>", "<table><td>", "&#" + "9" * 5000])
+@pytest.mark.parametrize(
+    "opening", ["<b>", "<div>", "<b><div></b>", "<ul><li>", "<table><td>", "&#" + "9" * 5000]
+)
 def test_extreme_pages_are_rendered_whole(opening):
     assert render(f"{opening} word " * 2_000).count("word") == 2_000
 
