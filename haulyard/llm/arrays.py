@@ -67,6 +67,27 @@ def changes(values: np.ndarray) -> np.ndarray:
     return flags
 
 
+def sort_with_places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned values in ascending order, and where each came from; equal ones keep their order.
+
+    Sorting the leading bits of each value with its place behind them is several times faster than
+    `argsort`, which is left to settle the few values that differ only in later bits.
+    """
+    place_bits = len(values).bit_length()
+    keys = values - values.min()
+    keys >>= max(int(keys.max()).bit_length() + place_bits - 64, 0)
+    keys <<= place_bits
+    keys |= np.arange(len(values), dtype=np.uint32)
+    keys.sort()
+    keys &= (1 << place_bits) - 1
+    places = keys.view(np.int64)
+    ordered = values.take(places)
+    if (ordered[1:] < ordered[:-1]).any():
+        settled = np.argsort(ordered, kind="stable")
+        return ordered.take(settled), places.take(settled)
+    return ordered, places
+
+
 def is_member(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     """Whether each value occurs in a sorted array that is not empty."""
     return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
@@ -94,6 +115,11 @@ def bytes_of(texts: pa.Array) -> Ragged:
     return Ragged(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], np.diff(bounds))
 
 
+def eight_byte_windows(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on as a little-endian number, without copying them."""
+    return np.ndarray(len(data) - 7, "<u8", data, strides=1)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The finaliser of SplitMix64: a bijection that spreads every bit over all 64."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
@@ -118,6 +144,44 @@ def hash_words(texts: pa.Array, spelling: Callable[[pa.Array], pa.Array] | None
     return Ragged(hashes.take(codes), lengths).where(is_word.take(codes))
 
 
+def hash_trimmed_words(texts: pa.Array, marks: bytes) -> Ragged:
+    """Split at ASCII white space and hash what is left of each word without `marks` around it.
+
+    It works on the bytes and builds no strings, so its hashes are not those of `hash_words`.
+    """
+    padding, nothing = pa.array([b" " * 8, b""], pa.large_binary())
+    padded = bytes_of(pc.binary_join_element_wise(texts.cast(pa.large_binary()), padding, nothing))
+    data = padded.values
+    is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    in_gap = is_space.copy()
+    for mark in marks:
+        in_gap |= data == mark
+    edges = np.flatnonzero(np.diff(in_gap, prepend=True))
+    # A gap without white space lies inside a word.
+    gaps = edges[1:-1].reshape(-1, 2)
+    unsure = np.flatnonzero(~(is_space[gaps[:, 0]] | is_space[gaps[:, 1] - 1]))
+    inner = unsure[~np.logical_or.reduceat(is_space, gaps[unsure].ravel())[::2]]
+    starts, stops = np.delete(edges[::2], inner + 1), np.delete(edges[1::2], inner)
+    n_words = np.diff(np.searchsorted(starts, padded.stops), prepend=0)
+    return Ragged(_hash_spans(eight_byte_windows(data), starts, stops - starts), n_words)
+
+
+def _hash_spans(windows: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Sum the hashes of each span's pieces of eight bytes, salted by their distance to its end."""
+
+    def pieces(places: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        remaining = remaining.view(np.uint64)
+        own_bytes = windows[places] << (64 - 8 * np.minimum(remaining, 8))
+        return scramble(own_bytes + remaining * multipliers(1))
+
+    hashes = pieces(starts, lengths)
+    long = np.flatnonzero(lengths > 8)
+    n_further = (lengths[long] - 1) // 8
+    spans, skipped = np.repeat(long, n_further), 8 * ranges(np.ones_like(long), n_further)
+    np.add.at(hashes, spans, pieces(starts[spans] + skipped, lengths[spans] - skipped))
+    return hashes
+
+
 def ngrams(words: Ragged, longest: int) -> list[np.ndarray]:
     """For n from 1 to `longest`, a hash of the n words that end at each word.
 

@@ -18,9 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from haulyard.llm.arrays import Ragged, changes
+from haulyard.llm.arrays import Ragged, changes, sort_with_places
 from haulyard.llm.corpus import dealt_evenly
-from haulyard.llm.varints import pack, unpack
+from haulyard.llm.varints import pack, pack_fixed, unpack, unpack_fixed
 
 # Among a trillion distinct n-grams, about one in 70,000 shares its counts with another.
 HASH_BITS = 56
@@ -37,24 +37,31 @@ class Tier:
     def __init__(self, n_groups: int, n_ranges: int, senders_per_group: int):
         self.n_shards = n_groups * n_ranges
         self._n_ranges, self._senders_per_group = n_ranges, senders_per_group
+        self._range_size = -(-(1 << HASH_BITS) // n_ranges)
+        self._offset_bytes = -(-(self._range_size - 1).bit_length() // 8)
 
     def requests(self, sender: int, hashes: np.ndarray, counts: np.ndarray) -> pa.Table:
-        """One row per shard, with the steps between its ascending hashes and their counts."""
-        ranges = hashes // ((1 << HASH_BITS) // self._n_ranges + 1)
+        """One row per shard, with its ascending hashes as offsets in its range, and their counts."""
+        ranges = hashes // self._range_size
         firsts = np.flatnonzero(changes(ranges))
         lengths = np.diff(firsts, append=len(ranges))
-        steps = hashes - np.roll(hashes, 1)
-        steps[firsts] = hashes[firsts]
+        offsets = hashes - ranges * self._range_size
         first_shard = sender // self._senders_per_group * self._n_ranges
         return pa.table(
             {
                 "sender": np.full(len(firsts), sender, np.int32),
                 "shard": (first_shard + ranges[firsts]).astype(np.int32),
-                "ngrams": pack(Ragged(steps, lengths)),
+                "ngrams": pack_fixed(Ragged(offsets, lengths), self._offset_bytes),
                 "counts": pack(Ragged(counts.ravel(), _N_COUNTS * lengths)),
             }
         )
 
+    def asked_hashes(self, asked: pa.Table) -> Ragged:
+        """The hashes in each of the requests to one shard."""
+        hashes = unpack_fixed(asked["ngrams"], self._offset_bytes)
+        hashes.values += asked["shard"][0].as_py() % self._n_ranges * self._range_size
+        return hashes
+
 
 def plan_tiers(n_blocks: int, shards_per_block: int, fan_in: int) -> list[Tier]:
     """The fewest tiers in which a shard hears from about `fan_in` senders at most."""
@@ -74,15 +81,15 @@ def answer(requests: DataFrame, tiers: list[Tier]) -> DataFrame:
     shards = dealt_evenly(requests, "shard", tier.n_shards)
 
     def from_own_sums(asked: pa.Table) -> pa.Table:
-        shard = _Shard(asked)
+        shard = _Shard(tier, asked)
         return shard.answers(shard.sums())
 
     def pass_on(asked: pa.Table) -> pa.Table:
-        shard = _Shard(asked)
+        shard = _Shard(tier, asked)
         return above[0].requests(asked["shard"][0].as_py(), shard.hashes, shard.sums())
 
     def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
-        return _Shard(asked).answers(read_totals(answers))
+        return _Shard(tier, asked).answers(read_totals(answers))
 
     if not above:
         return shards.applyInArrow(from_own_sums, _ANSWERS)
@@ -99,16 +106,20 @@ def read_totals(answers: pa.Table) -> np.ndarray:
 class _Shard:
     """The requests to one shard, and the distinct `hashes` that they ask about."""
 
-    def __init__(self, asked: pa.Table):
-        steps = unpack(asked["ngrams"])
-        running = np.cumsum(steps.values)
-        running -= np.repeat(running[steps.starts] - steps.values[steps.starts], steps.lengths)
-        self.hashes, self._codes = np.unique(running, return_inverse=True)
-        self._asked, self._lengths = asked, steps.lengths
+    def __init__(self, tier: Tier, asked: pa.Table):
+        wanted = tier.asked_hashes(asked)
+        ordered, places = sort_with_places(wanted.values)
+        fresh = changes(ordered)
+        self.hashes, self._codes = ordered.compress(fresh), np.empty_like(places)
+        self._codes[places] = np.cumsum(fresh, dtype=np.int32) - 1
+        self._asked, self._lengths = asked, wanted.lengths
 
     def sums(self) -> np.ndarray:
         counts = unpack(self._asked["counts"]).values.reshape(-1, _N_COUNTS)
-        return np.stack([np.bincount(self._codes, part) for part in counts.T], axis=1)
+        sums = np.zeros((len(self.hashes), _N_COUNTS), np.uint64)
+        for total, part in zip(sums.T, counts.T):
+            np.add.at(total, self._codes, part)
+        return sums
 
     def answers(self, totals: np.ndarray) -> pa.Table:
         packed = pack(Ragged(totals.take(self._codes, axis=0).ravel(), _N_COUNTS * self._lengths))

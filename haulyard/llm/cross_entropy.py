@@ -11,6 +11,7 @@ into blocks. Each block counts its own n-grams, learns their totals in the whole
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +19,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulyard.llm.arrays import Ragged, changes, distinct_documents, hash_words, ngrams, portions
-from haulyard.llm.corpus import KEY_SCHEMA, Corpus, dealt_evenly
+from haulyard.llm.arrays import (
+    Ragged,
+    changes,
+    distinct_documents,
+    hash_trimmed_words,
+    ngrams,
+    portions,
+    sort_with_places,
+)
+from haulyard.llm.corpus import KEY, KEY_SCHEMA, Corpus, dealt_evenly
 from haulyard.llm.count_exchange import HASH_BITS, REQUESTS, Tier, answer, plan_tiers, read_totals
 from haulyard.operators.joins import join_summary
 from haulyard.operators.lineage import materialize
 
 _END_OF_TEXT = 1 << 63
-_SENTENCE_MARKS = ".,;:!?\"'()"
+_SENTENCE_MARKS = b".,;:!?\"'()"
+# The arrays for this much text stay in the processor's cache.
+_CACHED_BYTES = 1 << 18
+# The distinct words of this much text are found in the task, before Spark merges them.
+_VOCABULARY_BYTES = 16 << 20
 
 _SCORES = f"{KEY_SCHEMA}, n_tokens long, target_loss double, background_loss double"
 
@@ -59,7 +72,7 @@ def score_cross_entropy(
         raise ValueError("A task must add up at least two partial counts")
     corpus = Corpus(docs)
     texts = corpus.texts()
-    n_bytes, n_words = _corpus_size(texts)
+    n_bytes, n_repeated_rows, n_words = _corpus_size(texts)
     n_blocks = n_bytes // block_bytes + 1
     tiers = plan_tiers(n_blocks, order, fan_in)
     block = F.pmod(F.xxhash64("id", "digest"), F.lit(n_blocks)).cast("int").alias("block")
@@ -67,8 +80,9 @@ def score_cross_entropy(
     wanted = target_ids.select(F.col("doc_id").cast("long").alias("id")).distinct()
     targets = join_summary(texts, wanted, ["id"], "left_semi").select(block, "id")
     targets = materialize(targets.distinct())
-    thinned = texts.mapInArrow(lambda batches: map(distinct_documents, batches), texts.schema)
-    blocks = dealt_evenly(thinned.select("*", block), "block", n_blocks)
+    if n_repeated_rows:
+        texts = texts.mapInArrow(lambda batches: map(distinct_documents, batches), texts.schema)
+    blocks = dealt_evenly(texts.select("*", block), "block", n_blocks)
 
     requests = blocks.cogroup(dealt_evenly(targets, "block", n_blocks)).applyInArrow(
         lambda rows, marks: _Block(rows, marks["id"], order).requests(tiers[0]), REQUESTS
@@ -91,86 +105,122 @@ def score_cross_entropy(
     )
 
 
-def _words(texts: pa.Array) -> Ragged:
-    return hash_words(texts, lambda words: pc.ascii_trim(words, _SENTENCE_MARKS))
+def _words(texts: pa.Array) -> Iterator[Ragged]:
+    """The words of all texts, a few texts at a time."""
+    for portion in portions(texts, _CACHED_BYTES):
+        yield hash_trimmed_words(texts[portion], _SENTENCE_MARKS)
 
 
-def _corpus_size(texts: DataFrame) -> tuple[int, int]:
-    """The bytes of all rows, and the number of distinct words."""
+def _corpus_size(texts: DataFrame) -> tuple[int, int, int]:
+    """The bytes of all rows, the rows that repeat one of their batch, and the distinct words."""
+
+    def summary(rows: pa.RecordBatch, n_repeated: int) -> pa.RecordBatch:
+        words = np.concatenate([some.values for some in _words(rows["text"])]).view(np.int64)
+        words.sort()
+        distinct = pa.array([words.compress(changes(words))], pa.list_(pa.int64()))
+        return pa.record_batch({"bytes": [rows.nbytes], "repeats": [n_repeated], "words": distinct})
 
     def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for portion in portions(batch["text"]):
-                words = np.sort(_words(batch["text"][portion]).values).view(np.int64)
-                distinct = pa.array([words[changes(words)]], pa.list_(pa.int64()))
-                yield pa.record_batch({"n_bytes": [batch[portion].nbytes], "words": distinct})
-
-    n_bytes, n_words = (
-        texts.mapInArrow(summaries, "n_bytes long, words array<long>")
-        .select("n_bytes", F.posexplode_outer("words"))
-        .select(F.expr("sum(IF(pos > 0, 0, n_bytes))"), F.count_distinct("col"))
+            n_repeated = len(batch) - len(distinct_documents(batch.select(KEY)))
+            for portion in portions(batch["text"], _VOCABULARY_BYTES):
+                yield summary(batch[portion], 0 if portion.start else n_repeated)
+
+    sums = (F.expr(f"coalesce(sum(IF(pos > 0, 0, {name})), 0)") for name in ("bytes", "repeats"))
+    return tuple(
+        texts.mapInArrow(summaries, "bytes long, repeats long, words array<long>")
+        .select("bytes", "repeats", F.posexplode_outer("words"))
+        .select(*sums, F.count_distinct("col"))
         .first()
     )
-    return n_bytes or 0, n_words
+
+
+def _mean_loss(
+    tokens: Ragged, counts: list[np.ndarray], interpolation: float, vocabulary: int
+) -> np.ndarray:
+    """Each text's bits per token; `counts[n]` counts the n-gram that ends at each token."""
+    chance = np.full(len(tokens.values), 1 / vocabulary)
+    for n in range(1, len(counts)):
+        context = np.roll(counts[n - 1], 1)
+        # As many texts begin as end, which gives the count of the padding.
+        context[tokens.starts] = counts[min(n - 1, 1)][tokens.stops - 1]
+        seen = np.where(context > 0, counts[n] / np.maximum(context, 1), chance)
+        chance += interpolation * (seen - chance)
+    return np.add.reduceat(-np.log2(chance), tokens.starts) / tokens.lengths
 
 
 class _Block:
-    """The tokens of a block's documents, and which of its distinct n-grams ends at each token."""
+    """The documents of a block, and the hashes of the n-grams that end at each of their tokens."""
 
     def __init__(self, rows: pa.Table, target_ids: pa.ChunkedArray, order: int):
         rows = distinct_documents(rows)
-        words = _words(rows["text"].combine_chunks())
-        self._rows = rows.drop_columns("text")
-        self._tokens = Ragged(np.insert(words.values, words.stops, _END_OF_TEXT), words.lengths + 1)
-        is_target = np.isin(rows["id"].to_numpy(), target_ids.to_numpy())
-        self._in_target = np.repeat(is_target, self._tokens.lengths)
-        # The n-gram of no tokens ends at every token, so its count is the size of a model.
-        grams = np.stack([0 * self._tokens.values, *ngrams(self._tokens, order)])
-        grams >>= 64 - HASH_BITS
-        ranking = np.argsort(grams, axis=None)
-        ordered = grams.ravel()[ranking]
-        fresh = changes(ordered)
-        self._hashes = ordered[fresh]
-        self._codes = np.empty(grams.shape, np.int32)
-        self._codes.ravel()[ranking] = np.cumsum(fresh, dtype=np.int32) - 1
+        self._rows, self._order = rows.drop_columns("text"), order
+        self._is_target = np.isin(rows["id"].to_numpy(), target_ids.to_numpy())
+        grams, lengths = [], []
+        for words in _words(rows["text"].combine_chunks()):
+            tokens = Ragged(np.insert(words.values, words.stops, _END_OF_TEXT), words.lengths + 1)
+            grams.append(np.column_stack(ngrams(tokens, order)).ravel() >> (64 - HASH_BITS))
+            lengths.append(tokens.lengths)
+        self._grams, self._n_tokens = np.concatenate(grams), np.concatenate(lengths)
+        self._portions = list(pairwise(accumulate(map(len, lengths), initial=0)))
 
     def requests(self, tier: Tier) -> pa.Table:
         """The counts of its n-grams in its target documents and in all, for a tier's shards."""
-        in_target = np.bincount(self._codes[:, self._in_target].ravel(), None, len(self._hashes))
-        counts = np.column_stack([in_target, np.bincount(self._codes.ravel())])
-        return tier.requests(self._rows["block"][0].as_py(), self._hashes, counts)
+        # The lowest bit carries through the sort whether an n-gram stands in a target document.
+        ordered = self._grams << 1
+        ordered |= np.repeat(self._is_target, self._n_tokens * self._order)
+        ordered.sort()
+        in_target = np.cumsum(ordered.astype(np.uint8) & 1, dtype=np.int32)
+        ordered >>= 1
+        lasts = np.flatnonzero(np.roll(changes(ordered), -1))
+        # The n-gram of no tokens, hash 0, ends at every token, so its count is the size of a model.
+        counts = np.empty((len(lasts) + 1, 2), np.int32)
+        counts[0] = self._n_tokens[self._is_target].sum(), self._n_tokens.sum()
+        counts[1:, 0] = np.diff(in_target[lasts], prepend=np.int32(0))
+        counts[1:, 1] = np.diff(lasts, prepend=-1)
+        hashes = np.insert(ordered[lasts], 0, 0)
+        return tier.requests(self._rows["block"][0].as_py(), hashes, counts)
 
     def losses(self, totals: np.ndarray, interpolation: float, vocabulary: int) -> pa.Table:
         """Each document's mean losses, given both models' totals for each distinct n-gram."""
-        tokens = self._tokens
-        own_counts = [self._counts_in_own_document(codes) for codes in self._codes]
-
-        def mean_loss(model: np.ndarray, is_counted: np.ndarray | bool) -> np.ndarray:
-            counts = [model[c] - own * is_counted for c, own in zip(self._codes, own_counts)]
-            chance = np.full(len(tokens.values), 1 / vocabulary)
-            for n in range(1, len(counts)):
-                context = np.roll(counts[n - 1], 1)
-                # As many texts begin as end, which gives the count of the padding.
-                context[tokens.starts] = counts[min(n - 1, 1)][tokens.stops - 1]
-                seen = np.divide(counts[n], context, out=chance.copy(), where=context > 0)
-                chance += interpolation * (seen - chance)
-            return np.add.reduceat(-np.log2(chance), tokens.starts) / tokens.lengths
-
+        totals = totals.view(np.int64)
+        codes, elsewhere = self._counts_elsewhere(totals)
+        sizes = totals[0] - np.column_stack([self._n_tokens * self._is_target, self._n_tokens])
+        losses = np.empty((2, len(codes)))
+        for first, stop in self._portions:
+            own = codes.values[codes.starts[first] : codes.stops[stop - 1]]
+            tokens = Ragged(elsewhere.take(own, axis=0), codes.lengths[first:stop])
+            for model, found in enumerate(tokens.values.T):
+                counts = [np.repeat(sizes[first:stop, model], tokens.lengths), *found]
+                losses[model, first:stop] = _mean_loss(tokens, counts, interpolation, vocabulary)
         return pa.table(
             {
                 "id": self._rows["id"],
                 "digest": self._rows["digest"],
-                "n_tokens": tokens.lengths,
-                "target_loss": mean_loss(totals[:, 0].astype(np.int64), self._in_target),
-                "background_loss": mean_loss(totals[:, 1].astype(np.int64), True),
+                "n_tokens": self._n_tokens,
+                "target_loss": losses[0],
+                "background_loss": losses[1],
             }
         )
 
-    def _counts_in_own_document(self, codes: np.ndarray) -> np.ndarray:
-        tally, counts = np.zeros(len(self._hashes), np.int64), np.empty_like(codes)
-        for start, stop in zip(self._tokens.starts, self._tokens.stops):
-            own = codes[start:stop]
-            np.add.at(tally, own, 1)
-            counts[start:stop] = tally[own]
-            tally[own] = 0
-        return counts
+    def _counts_elsewhere(self, totals: np.ndarray) -> tuple[Ragged, np.ndarray]:
+        """Number the distinct n-grams of each document, and take its own counts off their totals.
+
+        Returns the numbers of the n-grams that end at each token, and what is left for each number.
+        """
+        ordered, places = sort_with_places(self._grams)
+        documents = np.arange(len(self._n_tokens), dtype=np.int32)
+        owners = np.repeat(documents, self._n_tokens * self._order).take(places)
+        is_new_gram = changes(ordered)
+        is_new = is_new_gram | changes(owners)
+        codes = np.empty(len(places), np.int32)
+        codes[places] = np.cumsum(is_new, dtype=np.int32) - 1
+        del ordered, places
+
+        firsts = np.flatnonzero(is_new)
+        own = np.diff(firsts, append=len(codes))
+        elsewhere = totals.take(np.cumsum(is_new_gram[firsts]), axis=0)
+        elsewhere[:, 1] -= own
+        own *= self._is_target[owners[firsts]]
+        elsewhere[:, 0] -= own
+        return Ragged(codes.reshape(-1, self._order), self._n_tokens), elsewhere

@@ -1,39 +1,67 @@
-"""Lists of unsigned integers as compact binary values, seven bits to a byte (LEB128)."""
+"""Lists of unsigned integers as compact binary values: in LEB128, or all of one width."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
 
-from haulyard.llm.arrays import Ragged, bytes_of
+from haulyard.llm.arrays import Ragged, bytes_of, eight_byte_windows
 
 _MORE = 128
 
 
 def pack(lists: Ragged) -> pa.Array:
-    """One binary value per list; no list may be empty."""
-    rest = lists.values.astype(np.uint64, copy=False)
-    widths = np.ones(len(rest), np.uint8)
-    for bits in range(7, int(rest.max(initial=0)).bit_length(), 7):
-        widths += rest >= 1 << bits
-    stops = np.cumsum(widths, dtype=np.int64)
-    data, places = np.empty(widths.sum(), np.uint8), stops - widths
+    """One binary value per list, seven bits to a byte; fastest where most integers need one."""
+    long = np.flatnonzero(lists.values >= _MORE)
+    rest = lists.values[long].astype(np.uint64)
+    n_further = np.ones(len(long), np.uint8)
+    for bits in range(14, int(rest.max(initial=0)).bit_length(), 7):
+        n_further += rest >= 1 << bits
+    further_before = np.append(0, np.cumsum(n_further, dtype=np.int64))
+    heads = lists.values.astype(np.uint8)
+    heads[long] = rest.astype(np.uint8) | _MORE
+
+    data = np.empty(len(heads) + further_before[-1], np.uint8)
+    is_head, places = np.ones(len(data), bool), long + further_before[:-1]
     while len(rest):
+        places, rest = places + 1, rest >> 7
         more = rest >= _MORE
-        data[places] = rest.astype(np.uint8) | (more.view(np.uint8) << 7)
-        places, rest = places[more] + 1, rest[more] >> 7
-    buffers = [None, pa.py_buffer(np.append(0, stops[lists.stops - 1])), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).cast(pa.binary())
+        data[places], is_head[places] = rest.astype(np.uint8) | (more.view(np.uint8) << 7), False
+        places, rest = places[more], rest[more]
+    data[is_head] = heads
+    return _binary(data, lists.stops + further_before[np.searchsorted(long, lists.stops)])
 
 
 def unpack(packed: pa.ChunkedArray) -> Ragged:
     """The lists that `pack` was given."""
     data = bytes_of(packed.combine_chunks())
     is_last = data.values < _MORE
-    places = np.flatnonzero(is_last)
-    widths = np.diff(places, prepend=-1).astype(np.uint8)
-    values = data.values[places].astype(np.uint64)
-    for back in range(1, int(widths.max(initial=0))):
-        longer = np.flatnonzero(widths > back)
-        values[longer] = (values[longer] << 7) | (data.values[places[longer] - back] & (_MORE - 1))
-    return Ragged(values, data.count(is_last))
+    values = data.values[is_last].astype(np.uint64)
+    inner = np.flatnonzero(~is_last)
+    before_last = np.flatnonzero(is_last[inner + 1])
+    places = inner[before_last]
+    long = places - before_last
+    while len(long):
+        values[long] = (values[long] << 7) | (data.values[places] & (_MORE - 1))
+        more = ~is_last[places - 1]
+        places, long = places[more] - 1, long[more]
+    return Ragged(values, np.diff(data.stops - np.searchsorted(inner, data.stops), prepend=0))
+
+
+def pack_fixed(lists: Ragged, width: int) -> pa.Array:
+    """One binary value per list, with the lowest `width` bytes of each integer."""
+    values = np.ascontiguousarray(lists.values, "<u8")
+    lowest = np.ndarray(len(values), f"V{width}", values, strides=8)
+    return _binary(lowest.copy().view(np.uint8), lists.stops * width)
+
+
+def unpack_fixed(packed: pa.ChunkedArray, width: int) -> Ragged:
+    """The lists that `pack_fixed` was given."""
+    data = bytes_of(packed.combine_chunks())
+    windows = eight_byte_windows(np.pad(data.values, (0, 7)))
+    return Ragged(windows[::width] & ((1 << 8 * width) - 1), data.lengths // width)
+
+
+def _binary(data: np.ndarray, stops: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(np.append(0, stops)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(stops), buffers).cast(pa.binary())

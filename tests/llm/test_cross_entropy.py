@@ -11,11 +11,12 @@ import pyarrow as pa
 import pytest
 
 from haulyard.llm import jobs
-from haulyard.llm.arrays import Ragged
+from haulyard.llm.arrays import Ragged, hash_trimmed_words, sort_with_places
 from haulyard.llm.count_exchange import HASH_BITS, plan_tiers
 from haulyard.llm.cross_entropy import score_cross_entropy
-from haulyard.llm.varints import pack, unpack
+from haulyard.llm.varints import pack, pack_fixed, unpack, unpack_fixed
 from tests.llm.samples import by_id, documents, stored_texts, words_of
+from tests.support import physical_plan
 
 
 def brute_force(texts, targets, order):
@@ -106,3 +107,36 @@ def test_integers_survive_packing():
     assert packed[:2].to_pylist() == [b"\x00\x7f", b"\x80\x01"]
     restored = unpack(pa.chunked_array([packed[:1], packed[1:]]))
     assert (restored.values.tolist(), restored.lengths.tolist()) == (values.tolist(), [2, 1, 4])
+
+
+@pytest.mark.parametrize("width", [1, 5, 7])
+def test_integers_of_one_width_survive_packing(width):
+    values = np.array([0, 256**width - 1, 1, 256**width // 3], np.uint64)
+    packed = pack_fixed(Ragged(values, np.array([1, 3])), width)
+    assert [len(row) for row in packed.to_pylist()] == [width, 3 * width]
+    restored = unpack_fixed(pa.chunked_array([packed[:1], packed[1:]]), width)
+    assert (restored.values.tolist(), restored.lengths.tolist()) == (values.tolist(), [1, 3])
+
+
+def test_words_share_a_hash_exactly_if_they_are_equal_without_their_marks():
+    # Made-up scraps of text, with control characters and with marks in every position.
+    dice, scraps = random.Random(5), [*"ab.( \t\r\0\x1c\xa0é", "abcdefgh", "12345678"]
+    texts = ["".join(dice.choices(scraps, k=n % 30)) for n in range(3000)] + ["." * 99, "x" * 999]
+    trimmed = [[*filter(None, (word.strip(".(") for word in words_of(text)))] for text in texts]
+    hashes = hash_trimmed_words(pa.array(texts), b".(")
+    assert hashes.lengths.tolist() == [len(words) for words in trimmed]
+    pairs = set(zip((word for words in trimmed for word in words), hashes.values.tolist()))
+    assert len(pairs) == len(dict(pairs)) == len(set(hashes.values.tolist()))
+    assert hash_trimmed_words(pa.array(["", " . "]), b".(").lengths.tolist() == [0, 0]
+
+
+def test_sorting_tells_apart_values_that_differ_only_in_their_last_bits():
+    values = np.array(random.Random(6).choices([0, 1, 2, 2**63, 2**63 + 1], k=500), np.uint64)
+    ordered, places = sort_with_places(values)
+    assert list(zip(ordered.tolist(), places.tolist())) == sorted(zip(values.tolist(), range(500)))
+
+
+def test_texts_take_an_extra_pass_through_python_only_if_rows_repeat(spark):
+    docs = documents(spark, ["a b", "a b", "c"])
+    assert "MapInArrow" not in physical_plan(score_cross_entropy(docs, docs))
+    assert "MapInArrow" in physical_plan(score_cross_entropy(docs.union(docs).coalesce(1), docs))
