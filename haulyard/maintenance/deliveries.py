@@ -15,7 +15,7 @@ from haulyard.maintenance import silver
 from haulyard.operators.expectations import rule_report
 from haulyard.operators.ranking import first_per_key
 from haulyard.rules import EVENT_RULES, checked, record_rule_counts
-from haulyard.session import run_together
+from haulyard.session import measured_broadcasts, run_together
 from haulyard.sources.upsert import BatchWriter
 from haulyard.sources.warehouse import Table, Warehouse
 
@@ -49,7 +49,7 @@ def upsert_events(
     run_id = run_id or f"{event_table.name}-{batch_id}"
     events = BatchWriter(warehouse, event_table, batch_id)
     ranks = BatchWriter(warehouse, rank_table, batch_id)
-    with warehouse.working_folder() as folder:
+    with measured_broadcasts(warehouse.spark), warehouse.working_folder() as folder:
         if ranks.is_first:
             winners = best_of_batch(deliveries).drop(RANK)
             valid, record = checked(warehouse, winners, EVENT_RULES, run_id)

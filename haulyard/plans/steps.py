@@ -13,7 +13,7 @@ from haulyard.operators.expectations import RuleSet
 from haulyard.operators.joins import join_summary
 from haulyard.operators.lineage import materialize, temporary_results
 from haulyard.rules import checked
-from haulyard.session import run_together
+from haulyard.session import measured_broadcasts, run_together
 from haulyard.sources.editions import StoredTable
 from haulyard.sources.warehouse import Source, Table, Warehouse, new_run_id
 
@@ -60,9 +60,10 @@ def run_steps(
 
     order = TopologicalSorter({n: set(step.inputs) - set(sources) for n, step in by_name.items()})
     order.prepare()
-    while ready := order.get_ready():
-        run_together(warehouse.spark, [partial(update, by_name[name]) for name in ready])
-        order.done(*ready)
+    with measured_broadcasts(warehouse.spark):
+        while ready := order.get_ready():
+            run_together(warehouse.spark, [partial(update, by_name[name]) for name in ready])
+            order.done(*ready)
 
 
 def _update(

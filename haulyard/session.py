@@ -1,9 +1,10 @@
-"""Session defaults, and running independent Spark jobs side by side."""
+"""Session defaults, a limit on broadcasts, and running independent Spark jobs side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -30,6 +31,10 @@ DEFAULTS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+_ESTIMATED_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+_MEASURED_LIMIT = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+_TRUSTED_ESTIMATE_BYTES = 128 * 1024
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -39,6 +44,31 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def measured_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Within the block, the session broadcasts a side of a join only if it is tiny or was measured.
+
+    Spark estimates a few columns of a wide Parquet table as their share of its compressed bytes,
+    which can be a hundredth of their size in memory. So the session's limit is applied to the sizes
+    that adaptive execution measures instead.
+    """
+    limit, wanted = spark._jconf.autoBroadcastJoinThreshold(), {}
+    if limit > _TRUSTED_ESTIMATE_BYTES:
+        measured = spark.conf.get(_MEASURED_LIMIT, str(limit))
+        wanted = {_MEASURED_LIMIT: measured, _ESTIMATED_LIMIT: _TRUSTED_ESTIMATE_BYTES}
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent jobs at once, so that the tail of one does not idle the cluster."""
     # Each job needs its own copy of the thread's properties, where Spark notes the running query.

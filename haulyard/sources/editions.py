@@ -34,13 +34,16 @@ VIEW_PARTS = ("base", "changes")
 
 _MAX_BUCKETS = 4096
 _NOTE = "_edition.json"
+# Spark takes the keys of wide rows for far smaller than they are, and would broadcast millions of
+# them on every read. Changes with more stored bytes than this are joined by a shuffle instead.
+_SMALL_CHANGE_BYTES = 4 * 1024**2
 
 _NEWEST_CHANGES = """
-    SELECT * FROM {changes}
-    LEFT SEMI JOIN (SELECT {key}, max(_layer) AS _layer FROM {changes} GROUP BY {key})
+    SELECT {hint} * FROM {changes}
+    LEFT SEMI JOIN (SELECT {key}, max(_layer) AS _layer FROM {changes} GROUP BY {key}) AS changed
     USING ({key}, _layer)"""
 _CURRENT_ROWS = f"""
-    SELECT {{columns}} FROM {{base}} LEFT ANTI JOIN {{changes}} USING ({{key}})
+    SELECT {{hint}} {{columns}} FROM {{base}} LEFT ANTI JOIN {{changes}} AS changed USING ({{key}})
     UNION ALL
     SELECT {{columns}} FROM ({_NEWEST_CHANGES}) WHERE NOT _removed"""
 
@@ -123,7 +126,7 @@ class StoredTable:
         paths = self._paths(layers, matching)
         if self.table.key and len(layers) > 1:
             changes = self._scan_changes(sum(paths[1:], []))
-            rows = self._query(_CURRENT_ROWS, base=self.scan(paths[0]), changes=changes)
+            rows = self._query(_CURRENT_ROWS, layers[1:], base=self.scan(paths[0]), changes=changes)
         else:
             rows = self.scan(sum(paths, []))
         if matching is None:
@@ -216,7 +219,7 @@ class StoredTable:
             return
         if start and self.table.key:
             changes = self._scan_changes(sum(self._paths(layers[start:]), []))
-            rows = self._query(_NEWEST_CHANGES, changes=changes)
+            rows = self._query(_NEWEST_CHANGES, layers[start:], changes=changes)
         else:
             rows = self.read(layers[start:])
         n_buckets = self._buckets_for(layers[start:])
@@ -240,7 +243,8 @@ class StoredTable:
             part = replace(self.table, name=f"{self.table.name}__{role}")
             self._warehouse.register(part, schema, self._location(folders))
             names[role] = self._warehouse.full_name(part.name)
-        self._warehouse.register_view(self.table, self._sql(_CURRENT_ROWS, **names))
+        query = self._sql(_CURRENT_ROWS, self.latest.layers[1:], **names)
+        self._warehouse.register_view(self.table, query)
 
     def unused_editions(self) -> list[Folder]:
         """The edition folders that nothing refers to. Only their own run ever removes them."""
@@ -309,12 +313,14 @@ class StoredTable:
     def _last_change(self) -> DataFrame:
         return self._scan_changes(self.latest.change.folders)
 
-    def _sql(self, template: str, **tables: str) -> str:
+    def _sql(self, template: str, newer: Sequence[Layer], **tables: str) -> str:
         columns = ", ".join(f"`{name}`" for name in self.schema.names)
-        return template.format(columns=columns, key=", ".join(self.table.key), **tables)
+        hint = "/*+ MERGE(changed) */" if _bytes_of(newer) > _SMALL_CHANGE_BYTES else ""
+        return template.format(hint=hint, columns=columns, key=", ".join(self.table.key), **tables)
 
-    def _query(self, template: str, **frames: DataFrame) -> DataFrame:
-        return self._spark.sql(self._sql(template, **{n: f"{{{n}}}" for n in frames}), **frames)
+    def _query(self, template: str, newer: Sequence[Layer], **frames: DataFrame) -> DataFrame:
+        query = self._sql(template, newer, **{name: f"{{{name}}}" for name in frames})
+        return self._spark.sql(query, **frames)
 
 
 def _bucket(values: Sequence[Column | str], n_buckets: int) -> Column:

@@ -12,17 +12,19 @@ from haulyard.maintenance.jobs.ingest import bronze_ingest
 from haulyard.plans import jobs
 from haulyard.plans.mart import CONTROL_TOTALS, refresh_mart
 from haulyard.plans.refresh import MAINTENANCE_STEPS, TRANSPORT_STEPS, refresh
+from haulyard.plans.steps import Step, run_steps
 from haulyard.rules import RULE_COUNTS
 from haulyard.sources.editions import StoredTable
 from haulyard.sources.inputs import read_source
 from haulyard.sources.json_lines import adopt_bronze_rows, replay_archived_lines
-from haulyard.sources.warehouse import Warehouse
+from haulyard.sources.warehouse import Source, Table, Warehouse
 from tests.awkward import awkward_tables
 from tests.support import (
     assert_rows,
     by_sql,
     failure,
     frame,
+    physical_plan,
     repair,
     rows_of,
     stop_after,
@@ -151,6 +153,26 @@ def test_an_incremental_refresh_equals_a_rebuild(spark, awkward_dir, landed_rows
     assert_rows(jobs.maintenance_incremental_refresh(spark, awkward_dir), expected)
 
 
+def test_a_step_does_not_broadcast_keys_that_only_look_small(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    warehouse, plans = Warehouse.scratch(session, "maintenance"), []
+    keys = session.range(30_000).selectExpr("lpad(string(id), 200, '0') AS key")
+    stored, settings = warehouse.folder.hold(keys), session.conf.getAll
+
+    def known(rows):
+        matched = rows.join(rows.distinct(), "key", "semi").groupBy().count()
+        assert matched.collect() == [(30_000,)]
+        plans.append(physical_plan(matched))
+        return matched
+
+    step = Step(Table("known", "gold", "The number of known keys"), known, ["keys"])
+    run_steps(warehouse, [step], {"keys": Source(stored, None)})
+    known(stored)
+    assert ["Broadcast" in plan for plan in plans] == [False, True]
+    assert session.conf.getAll == settings
+
+
 def test_a_repeated_transport_refresh_stores_the_defined_tables(spark, awkward_dir):
     warehouse = Warehouse.scratch(spark, "transport")
     refresh(warehouse, awkward_dir)

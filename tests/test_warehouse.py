@@ -168,6 +168,17 @@ def test_layers_are_merged_and_a_lookup_reads_only_its_buckets(spark):
     assert len(set(stored.read().inputFiles()) - set(found.inputFiles())) >= 6
 
 
+def test_only_the_keys_of_small_changes_are_broadcast_on_reading(spark, warehouse):
+    notes = Table("notes", "silver", "A note per id", key=("id",))
+    rows = spark.range(60_000).selectExpr("id", "sha2(string(id), 512) AS note")
+    warehouse.replace(notes, rows.where("id < 5"))
+    for n_changed, is_small in ((10, True), (60_000, False)):
+        warehouse.append(notes, rows.where(F.col("id") < n_changed))
+        for current in (warehouse.read(notes), spark.table(warehouse.full_name("notes"))):
+            assert ("Broadcast" in physical_plan(current)) == is_small
+            assert current.count() == n_changed
+
+
 def test_an_old_batch_number_is_refused(warehouse):
     upsert(warehouse, 5, bolt=1)
     with pytest.raises(ValueError, match="past batch 4"):
