@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,13 +106,21 @@ def _layer(stored: StoredTable, folders: list[str], layout: str) -> Layer:
 def _write_months(
     rows: DataFrame, time_column: str, n_files: Mapping[str, int], place: Folder
 ) -> list[str]:
-    """Deal each month's rows evenly into its files, and return the months' folders."""
+    """Deal each month's rows evenly into its files, and return the months' folders.
+
+    Each file has a task of its own; hashing would hand several files to some tasks.
+    """
     if not n_files:
         return []
-    wanted = F.create_map(*(F.lit(value) for pair in n_files.items() for value in pair))
+
+    def of_month(numbers: Iterable[int]) -> Column:
+        pairs = (F.lit(value) for pair in zip(n_files, numbers) for value in pair)
+        return F.create_map(*pairs)[F.col("_month")]
+
+    task = of_month(accumulate(n_files.values(), initial=0)) + F.col("_file")
     (
-        rows.withColumn("_file", F.pmod(F.xxhash64(*rows.columns), wanted[F.col("_month")]))
-        .repartition(sum(n_files.values()), "_month", "_file")
+        rows.withColumn("_file", F.pmod(F.xxhash64(*rows.columns), of_month(n_files.values())))
+        .repartitionById(sum(n_files.values()), task.cast("int"))
         .sortWithinPartitions("_month", "_file", time_column)
         .write.parquet(place.path, partitionBy=["_month", "_file"])
     )

@@ -57,6 +57,14 @@ def test_months_get_few_sorted_files_and_only_changed_months_are_rewritten(spark
     assert warehouse.read(LOG).count() == 2110
 
 
+def test_every_file_is_written_by_a_task_of_its_own(spark, warehouse):
+    warehouse.append(LOG, entries(spark, 0, 9000))
+    compact(warehouse, LOG, "at", 80_000)
+    tasks = [os.path.basename(file).split("-")[1] for file in files_of(warehouse.read(LOG))]
+    assert len(set(tasks)) == len(tasks) > 24
+    assert warehouse.read(LOG).count() == 9000
+
+
 def test_compacting_folds_upserts_in_and_their_batch_can_still_be_repeated(spark, warehouse):
     days = Table("days", "gold", "One row per day", key=("id",))
     rows = spark.range(40).selectExpr("id", "date_add(DATE '2025-01-01', int(id)) AS day")
