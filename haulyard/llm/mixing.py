@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from haulyard.llm.corpus import Corpus, count_words
 from haulyard.operators.joins import join_summary
 from haulyard.operators.lineage import materialize
-from haulyard.operators.ordered import POSITION, SLICE, sorted_slices, with_row_number
+from haulyard.operators.ordered import (
+    POSITION,
+    SLICE,
+    slice_per_task,
+    sorted_slices,
+    with_row_number,
+)
 
 _RANDOM_BITS = 52
 # Not 0, so that the documents without a priority still have a random order among themselves.
@@ -147,7 +153,7 @@ def _last_ranks(sizes: DataFrame) -> DataFrame:
         .select("source", SLICE, (up_to_slice - F.col("words")).alias("in_earlier_slices"))
     )
     in_slice = F.sum("size").over(Window.partitionBy("source", SLICE).orderBy(POSITION))
-    summed = slices.withColumn("in_slice", in_slice)
+    summed = slice_per_task(slices).withColumn("in_slice", in_slice)
     return (
         join_summary(summed, earlier, ["source", SLICE], null_safe=True)
         .where("in_earlier_slices + in_slice - size / 2 <= remainder")

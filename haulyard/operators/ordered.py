@@ -2,9 +2,9 @@
 
 A window sends all rows of a key to one task, and a global one sends it the whole table. These
 operators sort the rows across the cluster instead, which cuts even a single key into slices of
-about equal size. Each slice is worked on by itself and learns what came before it from a summary
-with one row per slice. The summary is bounded by the number of shuffle partitions, not by the
-data, so it is safe to broadcast.
+about equal size. More rows make more slices, not larger ones. Each slice is worked on by a task of
+its own and learns what came before it from a summary with one row per slice, which is small enough
+to broadcast.
 """
 
 from __future__ import annotations
@@ -16,11 +16,18 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from haulyard.functions.numbers import or_zero
-from haulyard.operators.lineage import checkpoint
+from haulyard.operators.lineage import checkpoint, materialize, temporary_results
 
 SLICE = "_slice"
 POSITION = "_position"
 
+# A slice holds about this many rows at most, which bounds the memory of its task.
+SLICE_ROWS_SETTING = "spark.haulyard.rowsPerSlice"
+DEFAULT_SLICE_ROWS = 500_000
+
+# The column of slices carries their number in its metadata, under this name.
+_N_SLICES = "n_slices"
+
 # A position holds its slice in the upper bits and counts the slice's rows in the lower 33.
 _POSITIONS_PER_SLICE = 2**33
 
@@ -31,8 +38,27 @@ def sorted_slices(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     End `order` with a unique column: rows that tie cannot be spread over slices. The result is
     checkpointed because slice bounds come from a sample and must not move between reads.
     """
+    spark, columns = df.sparkSession, [*keys, *order]
+    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    with temporary_results():
+        rows = materialize(df)
+        needed = -(-rows.count() // slice_rows)
+        if needed <= 1:
+            return _marked(rows.orderBy(*columns))
+        n_slices = max(needed, spark.sparkContext.defaultParallelism)
+        ordered = rows.repartitionByRange(n_slices, *columns).sortWithinPartitions(*columns)
+        return _marked(ordered).withMetadata(SLICE, {_N_SLICES: n_slices})
+
+
+def slice_per_task(slices: DataFrame) -> DataFrame:
+    """Lay `sorted_slices` out for a window over each; hashing would hand several to one task."""
+    n_slices = slices.schema[SLICE].metadata.get(_N_SLICES)
+    return slices.repartitionById(n_slices, SLICE) if n_slices else slices
+
+
+def _marked(ordered: DataFrame) -> DataFrame:
     marks = {SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
-    return checkpoint(df.orderBy(*keys, *order).withColumns(marks))
+    return checkpoint(ordered.withColumns(marks))
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -41,7 +67,7 @@ def _earlier(window: WindowSpec) -> WindowSpec:
 
 def with_row_number(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Put a first column `name` that numbers all rows in `order`, from 1 and without gaps."""
-    slices = sorted_slices(df, [], order)
+    slices = _marked(df.orderBy(*order))
     # One row per slice.
     sizes = dict(slices.groupBy(SLICE).count().collect())
     before = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
@@ -60,8 +86,9 @@ def with_running_totals(slices: DataFrame, **values: Column) -> DataFrame:
         .agg(*(F.sum(value).alias(name) for name, value in values.items()))
         .select(SLICE, carried.alias("_carry"))
     )
-    totals = {name: F.col("_carry")[name] + F.sum(v).over(here) for name, v in values.items()}
-    return slices.join(F.broadcast(carries), SLICE).withColumns(totals).drop("_carry")
+    result = slice_per_task(slices).withColumns({n: F.sum(v).over(here) for n, v in values.items()})
+    totals = {name: F.col("_carry")[name] + F.col(name) for name in values}
+    return result.join(F.broadcast(carries), SLICE).withColumns(totals).drop("_carry")
 
 
 def with_max_before(slices: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
@@ -71,7 +98,8 @@ def with_max_before(slices: DataFrame, keys: Sequence[str], **values: Column) ->
     row of a key gets null, and null keys form groups.
     """
     earlier_here = _earlier(Window.partitionBy(SLICE, *keys).orderBy(POSITION))
-    result = slices.withColumns({n: F.max(value).over(earlier_here) for n, value in values.items()})
+    maxima = {name: F.max(value).over(earlier_here) for name, value in values.items()}
+    result = slice_per_task(slices).withColumns(maxima)
 
     # Keys ascend with the slices, so the greatest (key, value) pair of all earlier slices
     # belongs to the only key that can run on into this one.

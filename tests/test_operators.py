@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import date, timedelta
 from unittest.mock import Mock
 
@@ -14,10 +15,12 @@ from haulyard.operators.joins import join_summary
 from haulyard.operators.lineage import materialize, shared_folder
 from haulyard.operators.ordered import (
     SLICE,
+    SLICE_ROWS_SETTING,
     asof_join,
     sorted_slices,
     with_max_before,
     with_row_number,
+    with_running_totals,
 )
 from haulyard.operators.ranking import top_per_key
 from haulyard.operators.versions import join_all_versions, join_one_version
@@ -53,6 +56,20 @@ def test_a_hot_key_is_cut_into_even_slices(spread_spark):
     assert len(sizes) >= 4 and max(size for _, size in sizes) < 1600
 
 
+@pytest.mark.parametrize("n_rows", [2000, 6000])
+def test_more_rows_make_more_tasks_and_not_larger_ones(spark, n_rows):
+    session = spark.newSession()
+    session.conf.set(SLICE_ROWS_SETTING, "250")
+    slices = sorted_slices(session.range(n_rows).withColumn("key", F.lit("hot")), ["key"], ["id"])
+    totals = with_running_totals(slices, found=F.col("id"))
+    maxima = with_max_before(slices, ["key"], found=F.col("id"))
+    sums, previous = [n * (n + 1) // 2 for n in range(n_rows)], [None, *range(n_rows - 1)]
+    for result, expected in ((totals, sums), (maxima, previous)):
+        rows = sorted(result.select("id", "found", F.spark_partition_id().alias("task")).collect())
+        assert [row.found for row in rows] == expected
+        assert max(Counter(row.task for row in rows).values()) < 500
+
+
 def test_running_maximum_crosses_slices_but_not_keys(session):
     rows = skewed_rows(400, seed=1)
     table = frame(session, rows, "id int, key string, t int, v int")
