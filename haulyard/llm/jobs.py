@@ -72,7 +72,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all copies of any repeated 400-byte string are removed."""
+    """What each document loses when all copies of any repeated 400-byte string are removed.
+
+    `n_bytes` is its size before the removal, and `has_repeats` says whether it loses anything.
+    """
     docs = read_table(spark, data_dir, "documents")
     return remove_repeated_substrings(docs, min_bytes=400, keep_first=False).select(
         "doc_id",
@@ -80,6 +83,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_removed",
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        (F.col("n_removed") > 0).alias("has_repeats"),
     )
 
 

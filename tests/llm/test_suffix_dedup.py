@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from haulyard.llm import jobs
@@ -17,8 +18,9 @@ from haulyard.llm.suffix_dedup import (
     remove_repeated_substrings,
     sort_suffixes,
 )
+from haulyard.sources.inputs import source_path
 from tests.llm.samples import DOCUMENTS, by_id, documents, prose, stored_texts
-from tests.support import assert_rows, frame, physical_plan
+from tests.support import arrow_table, assert_rows, frame, physical_plan
 
 
 def brute_force(texts, width, keep_first):
@@ -95,3 +97,25 @@ def test_the_job_removes_all_copies_and_shuffles_the_texts_once(spread_spark, sa
     rows = sorted(result.collect())
     assert [(row.n_removed, row.n_spans, row.kept_sha256) for row in rows] == expected
     assert "ReusedExchange" in physical_plan(result)
+
+
+def test_the_job_flags_the_documents_that_lose_bytes(spark, tmp_path):
+    # Made-up passages of exactly 400 bytes, and one that is a byte too short to be removed.
+    shared, own, short = (
+        prose(seed).replace("é", "e")[:size] for seed, size in enumerate([400, 400, 399])
+    )
+    cases = [
+        (f"<{shared}>", 400, True),
+        (f"[{shared}]", 400, True),
+        (f"{own}|{own}", 800, True),
+        (f"<{short}>", 0, False),
+        (f"[{short}]", 0, False),
+        (prose("long", 2_000), 0, False),
+        ("", 0, False),
+        (None, 0, False),
+    ]
+    rows = [{"doc_id": n, "text": case[0]} for n, case in enumerate(cases)]
+    pq.write_table(arrow_table(rows, DOCUMENTS), source_path(str(tmp_path), "documents"))
+    result = jobs.repeated_substrings(spark, str(tmp_path))
+    assert by_id(result, "n_removed", "has_repeats") == [case[1:] for case in cases]
+    assert result.columns[:5] == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
