@@ -75,15 +75,19 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all copies of any repeated 400-byte string are removed.
 
     `n_bytes` is its size before the removal, and `has_repeats` says whether it loses anything.
+    `n_shared_words` counts its words in passages of over 50 words that another document has too,
+    including those that stay because they have fewer than 400 bytes.
     """
     docs = read_table(spark, data_dir, "documents")
-    return remove_repeated_substrings(docs, min_bytes=400, keep_first=False).select(
+    cleaned = remove_repeated_substrings(docs, min_bytes=400, keep_first=False, report_words=51)
+    return cleaned.select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
         (F.col("n_removed") > 0).alias("has_repeats"),
+        "n_shared_words",
     )
 
 

@@ -32,6 +32,11 @@ OPERATORS = {
     "mixing": (lambda docs: plan_mix(docs, repeating_weights(docs, [2, 1])), "copies", 0),
     "quality": (apply_rules, "kept", False),
     "suffix_dedup": (remove_repeated_substrings, "n_removed", 0),
+    "shared_words": (
+        lambda docs: remove_repeated_substrings(docs, report_words=2),
+        "n_shared_words",
+        0,
+    ),
     "line_dedup": (remove_repeated_lines, "n_lines", 0),
     "sharding": (assign_shards, "n_bytes", 0),
     "near_dedup": (find_near_duplicates, "kept", True),

@@ -19,7 +19,7 @@ from haulyard.llm.suffix_dedup import (
     sort_suffixes,
 )
 from haulyard.sources.inputs import source_path
-from tests.llm.samples import DOCUMENTS, by_id, documents, prose, stored_texts
+from tests.llm.samples import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, stored_texts, words_of
 from tests.support import arrow_table, assert_rows, frame, physical_plan
 
 
@@ -39,6 +39,21 @@ def brute_force(texts, width, keep_first):
     return results
 
 
+def shared_by_brute_force(texts, width):
+    """For each text, the number and the spans of its words in windows that another text has too."""
+    split = [words_of(text) for text in texts]
+    windows = [[tuple(w[at : at + width]) for at in range(len(w) - width + 1)] for w in split]
+    holders, results = Counter(w for own in windows for w in set(own)), []
+    for words, own in zip(split, windows):
+        shared = bytearray(len(words))
+        for at, window in enumerate(own):
+            if holders[window] > 1:
+                shared[at : at + width] = b"\1" * width
+        spans = [{"start": run.start(), "stop": run.end()} for run in re.finditer(b"\1+", shared)]
+        results.append((sum(shared), spans))
+    return results
+
+
 @pytest.mark.parametrize("least", [1, 4])
 def test_longest_previous_factors_against_their_definition(least):
     text, depth = bytes(random.Random(1).choices(b"ab\0", k=300)), 12
@@ -119,3 +134,49 @@ def test_the_job_flags_the_documents_that_lose_bytes(spark, tmp_path):
     result = jobs.repeated_substrings(spark, str(tmp_path))
     assert by_id(result, "n_removed", "has_repeats") == [case[1:] for case in cases]
     assert result.columns[:5] == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+
+
+def test_the_job_reports_passages_of_over_50_words_that_are_too_short_to_remove(spark, tmp_path):
+    # Made-up passages of short words, all well under 400 bytes.
+    shared, own, short = (
+        " ".join(f"{letter}{n}" for n in range(size)) for letter, size in zip("abc", [51, 51, 50])
+    )
+    cases = [
+        (f"{prose(1)} {shared} {prose(2)}", 51),
+        (f"{prose(3)} {shared}", 51),
+        (shared.replace(" ", "\r\n"), 51),
+        (f"{own} | {own}", 0),
+        (f"{prose(4)} {short} {prose(5)}", 0),
+        (f"{prose(6)} {short} {prose(7)}", 0),
+        ("", 0),
+        (None, 0),
+    ]
+    rows = [{"doc_id": n, "text": text} for n, (text, _) in enumerate(cases)]
+    pq.write_table(arrow_table(rows, DOCUMENTS), source_path(str(tmp_path), "documents"))
+    result = jobs.repeated_substrings(spark, str(tmp_path))
+    assert by_id(result, "n_shared_words", "n_removed") == [(count, 0) for _, count in cases]
+
+
+@pytest.mark.parametrize("width, bucket_windows", [(1, 40), (9, 8), (51, 60), (51, 1 << 16)])
+def test_shared_words_of_random_periodic_and_long_text(spread_spark, width, bucket_windows):
+    dice, shared = random.Random(width), prose("shared", 70).split()
+    texts = [" ".join(dice.choices("ab", k=dice.randrange(70))) for _ in range(20)]
+    texts += [
+        " ".join([prose(n, 5), *shared[n % 9 : -1 - n % 17], prose(-n, 5)]) for n in range(1, 40)
+    ]
+    texts += ["x " * 300, "v w " * 200, "w v " * 26, "y " * width, "y\t" * (width - 1), texts[3]]
+    texts += [*ODD_TEXTS[:-1], prose("long", bucket_windows + 900)]
+    texts += [texts[-1][-8_000:]]
+    found = remove_repeated_substrings(
+        documents(spread_spark, texts), bucket_windows=bucket_windows, report_words=width
+    )
+    assert by_id(found, "n_shared_words", "shared_spans") == shared_by_brute_force(texts, width)
+    assert by_id(found, "kept_bytes", "removed_spans") == brute_force(texts, 400, True)
+
+
+def test_every_row_counts_as_a_document_that_may_share_words(spread_spark):
+    cases = [(1, "a b c", 3), (1, "a b c", 3), (1, "d e f", 0), (2, "g h", 0), (2, "g h", 0)]
+    cases += [(None, "i j k l", 3), (None, "j k l m", 3), (None, None, 0)]
+    docs = frame(spread_spark, [case[:2] for case in cases], DOCUMENTS)
+    found = remove_repeated_substrings(docs, report_words=3)
+    assert_rows(found.select("doc_id", "text", "n_shared_words"), cases)
